@@ -38,11 +38,11 @@ def merge_history(history: Table, staged: DataFrame, full_refresh: bool = False)
     They replace the stored rows of their keys, however old their snapshot dates are, and their new
     columns widen the table. An absent or empty history, or a full refresh, takes all staged rows.
     """
-    mark = None if full_refresh else history.high_water_mark("ingested_time")
-    if mark is None:
+    if full_refresh:
         history.overwrite(staged)
-    else:
-        history.upsert(ingested_after(staged, mark), ["property_sk"], key_fixes_date=True)
+        return
+    delta = ingested_after(staged, history.high_water_mark("ingested_time"))
+    history.upsert(delta, ["property_sk"], key_fixes_date=True)
 
 
 def catch_up_history(history: Table, staged: DataFrame, full_refresh: bool = False) -> None:

@@ -13,7 +13,7 @@ from lotline.plans.facts import fact_table, latest_facts, merge_facts, snapshot_
 from lotline.plans.history import backfill_history, history_table, latest_listings, merge_history
 from lotline.plans.landing import FileAudit, Landing
 from lotline.plans.staging import DEFAULT_DISTRICT, Source, stage_listings
-from lotline.quality.checks import QualityReport, check_results
+from lotline.quality.checks import QualityReport, check_results, freshness
 from lotline.quality.suite import WAREHOUSE_CHECKS
 from lotline.schemas import PROPERTY_DAY
 from lotline.sources.deliveries import CsvFormat, Delivery
@@ -131,6 +131,10 @@ class Warehouse:
         """Run the declared data checks over the stored models and store their outcome."""
         return self._check(self.publish_views())
 
+    def freshness(self, clock: datetime) -> DataFrame:
+        """The age at ``clock`` of the newest landed row, and whether that is recent enough."""
+        return freshness(self.landing.listings.read(), "ingested_time", clock)
+
     def current_listings(self) -> DataFrame:
         """Each property's latest fact, its attributes, and how many facts it has."""
         facts = self.fact.read().where(F.col("property_id").isNotNull())

@@ -1,18 +1,29 @@
-"""Readers for a folder of input tables, each stored as ``<name>.parquet``."""
+"""Readers for the input tables of a query.
+
+``data_dir`` is either a folder that holds each table as ``<name>.parquet``, or a warehouse.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotline.schemas import DISTRICT_RULES_SCHEMA, HISTORY_SCHEMA
+from lotline.sources.table import Table
+
+# Where a warehouse keeps the input tables.
+WAREHOUSE_PATHS = {
+    "raw_listings": "raw/listings",
+    "district_rules": "silver/district_rules",
+    "listing_history": "silver/listing_history",
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where the named table lies in a folder of input tables."""
+    """Where the named table lies in a folder of Parquet tables."""
     return f"{data_dir}/{name}.parquet"
 
 
 def read_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings as they were delivered: text, with whichever optional columns the table has."""
-    return spark.read.parquet(table_path(data_dir, "raw_listings"))
+    return _read(spark, data_dir, "raw_listings")
 
 
 def read_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,12 +33,12 @@ def read_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned snapshots of earlier loads."""
-    return spark.read.schema(HISTORY_SCHEMA).parquet(table_path(data_dir, "listing_history"))
+    return _read(spark, data_dir, "listing_history", HISTORY_SCHEMA)
 
 
 def read_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyword rules that assign districts."""
-    return read_rules_file(spark, table_path(data_dir, "district_rules"))
+    return _read(spark, data_dir, "district_rules", DISTRICT_RULES_SCHEMA)
 
 
 def read_rules_file(spark: SparkSession, path: str) -> DataFrame:
@@ -36,3 +47,11 @@ def read_rules_file(spark: SparkSession, path: str) -> DataFrame:
     if path.lower().endswith(".csv"):
         return reader.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
     return reader.parquet(path)
+
+
+def _read(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
+    in_warehouse = Table(spark, f"{data_dir}/{WAREHOUSE_PATHS[name]}")
+    if in_warehouse.exists():
+        return in_warehouse.read()
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(table_path(data_dir, name))

@@ -1,35 +1,20 @@
 """The SQL that states what each query must return.
 
 Each ``sql/<name>.sql`` file is one DuckDB statement over the input tables, written for plainness
-rather than speed. The tests compare the Spark jobs with them. A statement may read another one by
-name if it lists it in a first line such as ``-- uses: daily_rows, dim_property``.
+rather than speed. The tests compare the Spark jobs with them. ``{{other}}`` in a statement stands
+for the statement of that name, as a subquery.
 """
 
-from graphlib import TopologicalSorter
+import re
 from pathlib import Path
 
-_USES = "-- uses:"
-
 
 def sql_specs(*more_folders: Path) -> dict[str, str]:
     """Every statement of the library, and of any further folders, in a form that runs alone."""
     folders = (Path(__file__).parent, *more_folders)
     texts = {path.stem: path.read_text("utf-8") for top in folders for path in top.rglob("*.sql")}
-    uses = {name: _uses(text) for name, text in texts.items()}
-
-    needs: dict[str, list[str]] = {}
-    for name in TopologicalSorter(uses).static_order():
-        needs[name] = list(dict.fromkeys(n for used in uses[name] for n in (*needs[used], used)))
 
     def standalone(name: str) -> str:
-        parts = ",\n".join(f"{part} AS (\n{texts[part]})" for part in (*needs[name], name))
-        return f"WITH {parts}\nSELECT * FROM {name}"
+        return re.sub(r"\{\{(\w+)\}\}", lambda used: f"(\n{standalone(used[1])})", texts[name])
 
     return {name: standalone(name) for name in texts}
-
-
-def _uses(text: str) -> list[str]:
-    first_line = text.partition("\n")[0]
-    if not first_line.startswith(_USES):
-        return []
-    return [name.strip() for name in first_line.removeprefix(_USES).split(",")]
