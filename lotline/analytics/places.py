@@ -56,7 +56,7 @@ def listing_hotspots(
     A hotspot is named for its least cell.
     """
     cell = _cell(*(F.floor(F.col(axis) * cells_per_degree) for axis in ("latitude", "longitude")))
-    dense, n_dense = scratch.save_counting(
+    dense = scratch.save(
         located_homes(history)
         .groupBy(cell.alias("node"))
         .agg(F.count("*").alias("properties"))
@@ -67,7 +67,7 @@ def listing_hotspots(
     touching = dense.select(F.col("node").alias("source"), F.explode(onward).alias("target")).join(
         dense.select(F.col("node").alias("target")), "target", "left_semi"
     )
-    labels, _ = connected_components(touching, scratch)
+    labels = connected_components(touching, scratch)
 
     cells = dense.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     hotspots = cells.groupBy("component").agg(
@@ -76,7 +76,7 @@ def listing_hotspots(
         F.count("*").alias("hotspot_cells"),
         F.sum("properties").alias("hotspot_properties"),
     )
-    described = lookup_join(cells, hotspots, ["component"], left_rows=n_dense)
+    described = lookup_join(cells, hotspots, ["component"])
     return described.select("node.*", "properties", *hotspots.columns[1:])
 
 
@@ -88,19 +88,19 @@ def duplicate_property_groups(history: DataFrame, scratch: Scratch) -> DataFrame
     linked to its least holder, never to each other.
     """
     identified = history.where(all_present("property_id"))
-    claims, n_claims = scratch.save_counting(_claims(identified))
+    claims = scratch.save(_claims(identified))
     shared = (
         claims.groupBy("place")
         .agg(F.min("property_id").alias("target"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    links = lookup_join(claims, shared, ["place"], "inner", left_rows=n_claims)
-    members, n_members = connected_components(links.withColumnRenamed("property_id", "source"), scratch)
+    links = lookup_join(claims, shared, ["place"], "inner")
+    members = connected_components(links.withColumnRenamed("property_id", "source"), scratch)
 
     groups = members.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
-    grouped = lookup_join(members, groups, ["component"], left_rows=n_members)
+    grouped = lookup_join(members, groups, ["component"])
     return (
         identified.select("property_id")
         .distinct()

@@ -26,8 +26,7 @@ def parse_decimal(text: Column, decimal_type: str) -> Column:
     Commas and outer spaces are ignored. Any other character, or a value too large, gives null.
     """
     bare = without_commas(text)
-    readable = F.when(bare.rlike(_NUMBER), bare).try_cast(decimal_type)
-    return F.coalesce(readable, F.when(bare.rlike(_ZERO), 0).cast(decimal_type))
+    return F.when(bare.rlike(_NUMBER), bare).when(bare.rlike(_ZERO), "0").try_cast(decimal_type)
 
 
 def parse_integer(text: Column) -> Column:

@@ -33,7 +33,11 @@ def asof_join(
     over one row per minute hands the last observation on to later minutes.
     """
     slot = floor_divide(F.unix_micros(time), _SLOT_MICROS).alias("_slot")
-    distinct = latest_per_key(observations.where(all_present(key, time)), [key, time], tie_break)
+    first, last = events.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+    reach = tolerance // timedelta(microseconds=1)
+    start, end = F.timestamp_micros(F.lit(first) - reach), F.timestamp_micros(F.lit(last))
+    relevant = observations.where(all_present(key) & F.col(time).between(start, end))
+    distinct = latest_per_key(relevant, [key, time], tie_break)
     seen = distinct.select(key, time, slot, F.struct(*observations.columns).alias("_seen"))
     asked = events.select(key, time, slot, F.struct(*events.columns).alias("_event"))
     timeline = seen.unionByName(asked, allowMissingColumns=True)
@@ -61,6 +65,5 @@ def asof_join(
         .join(handed_on, [key, "_slot"], "left")
     )
     match = F.coalesce("_near", "_earlier")
-    age = F.unix_micros(time) - F.unix_micros(match[time])
-    recent = age <= tolerance // timedelta(microseconds=1)
+    recent = F.unix_micros(time) - F.unix_micros(match[time]) <= reach
     return matched.select("_event.*", F.when(recent, match).alias(output))

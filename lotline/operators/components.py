@@ -1,62 +1,67 @@
 """Connected components of a graph, by randomised contraction.
 
-The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
-Each pass merges every node into the lowest-ranking node of its neighbourhood, with a new ranking
-each time. That shrinks a graph of any shape by a constant factor in expectation, so long chains
-take a logarithmic number of passes, and all passes together cost a few times the first.
+The method follows Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local
+Contractions" (2018). Each pass ranks the nodes anew by a hash and merges every node into a
+low-ranking one at most two steps away. That shrinks a graph of any shape by a constant factor in
+expectation: a star takes one pass, and a long chain a logarithmic number.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.operators.joins import lookup_join
 from lotline.sources.scratch import Scratch
 
+_ENDS = ("source", "target")
 
-def connected_components(edges: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
-    """Label the nodes of the undirected edges ``source`` to ``target``, and count them.
+
+def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """Label the nodes of the undirected edges from ``source`` to ``target``.
 
     Gives ``node`` and ``component`` for every node with an edge to another one. The label is one of
     the component's nodes, the same in every run. Each pass is written to ``scratch``, so a lost
     executor costs only its own tasks.
     """
     edges, n_edges = scratch.save_counting(_simplified(edges))
+    if not n_edges:
+        return edges.toDF("node", "component")
+
     passes = []
     while n_edges:
-        leaders, n_nodes = scratch.save_counting(_leaders(edges, len(passes)))
-        passes.append((leaders, n_nodes))
-        for end in ("source", "target"):
-            edges = _relabelled(edges, end, leaders, n_edges)
+        leaders = scratch.save(_leaders(edges, seed=len(passes)))
+        passes.append(leaders)
+        for end in _ENDS:
+            edges = _relabelled(edges, end, leaders)
         edges, n_edges = scratch.save_counting(_simplified(edges))
 
-    if not passes:
-        return edges.toDF("node", "component"), 0
-    labels, _ = passes.pop()
-    for leaders, n_nodes in reversed(passes):
-        labels = _relabelled(leaders, "component", labels, n_nodes)
-    return scratch.save_counting(labels)
+    labels = passes.pop()
+    for leaders in reversed(passes):
+        labels = scratch.save(_relabelled(leaders, "component", labels))
+    return labels
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    ends = ("source", "target")
     proper = edges.where(F.col("source") != F.col("target"))
-    return proper.select(F.least(*ends), F.greatest(*ends)).toDF(*ends).distinct()
-
-
-def _leaders(edges: DataFrame, pass_no: int) -> DataFrame:
-    # The first pass ranks nodes by value, which collapses stars around a least node at once.
-    ranked = [
-        F.struct(F.xxhash64(F.lit(pass_no), end) if pass_no else F.lit(0), F.col(end).alias("node"))
-        for end in ("source", "target")
-    ]
-    return (
-        edges.select(F.explode(F.array("source", "target")), F.least(*ranked))
-        .toDF("node", "lower_end")
+    return proper.select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS).distinct()
+
+
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, the lower of its lowest neighbour and that neighbour's lowest neighbour."""
+
+    def ranked(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("node"))
+
+    both_ways = F.expr("inline(arrays_zip(array(source, target), array(target, source)))")
+    lowest = (
+        edges.select(both_ways.alias("node", "neighbour"))
         .groupBy("node")
-        .agg(F.min("lower_end")["node"].alias("component"))
+        .agg(F.min(ranked("neighbour"))["node"].alias("neighbour"))
     )
+    two_steps = lookup_join(lowest, lowest.toDF("neighbour", "beyond"), ["neighbour"])
+    leader = F.least(ranked("neighbour"), ranked("beyond"))["node"]
+    return two_steps.select("node", leader.alias("component"))
 
 
-def _relabelled(rows: DataFrame, column: str, labels: DataFrame, n_rows: int) -> DataFrame:
-    joined = lookup_join(rows, labels.toDF(column, "_label"), [column], left_rows=n_rows)
+def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    joined = lookup_join(rows, labels.toDF(column, "_label"), [column])
     return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")

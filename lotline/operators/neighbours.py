@@ -35,22 +35,19 @@ def nearest_neighbours(
     reach = max_distance_m + 1
     side = 2.0 ** math.ceil(math.log2(2 * reach))
     corners = [_cell(side, shift) for shift in product((-reach, reach), repeat=len(AXES))]
-    searching, n_open = scratch.save_counting(
-        subjects.select(
-            F.struct(*subjects.columns).alias("subject"),
-            F.explode(F.array_distinct(F.array(*corners))).alias("parent"),
-            F.lit(max_distance_m).alias("bound"),
-        )
+    searching = subjects.select(
+        F.struct(*subjects.columns).alias("subject"),
+        F.explode(F.array_distinct(F.array(*corners))).alias("parent"),
+        F.lit(max_distance_m).alias("bound"),
     )
-    remaining, n_remaining = scratch.save_counting(candidates)
 
-    finished, held = [], []
-    while n_open or not finished:
-        nodes, remaining, n_remaining = _open_cells(remaining, n_remaining, side, scratch)
+    is_cell = F.col("cell").isNotNull()
+    finished, held, n_open = [], [], None
+    while n_open != 0:
+        nodes, candidates = _open_cells(candidates, side, scratch)
         side /= _REFINEMENT
-        met = lookup_join(searching, nodes, ["parent"], "inner", left_rows=n_open)
+        met = lookup_join(searching, nodes, ["parent"], "inner")
         entries = reduce(DataFrame.unionByName, held, _within_bound(met))
-        is_cell = F.col("cell").isNotNull()
         kept, n_open = scratch.save_counting(_up_to_kth_point(entries, k, max_distance_m), is_cell)
 
         finished.append(kept.where(~F.col("undecided")))
@@ -66,17 +63,15 @@ def _cell(side: float, shift: tuple[int, ...] = (0, 0, 0)) -> Column:
     return F.expr(f"struct(kind, {', '.join(places)})")
 
 
-def _open_cells(
-    points: DataFrame, n_points: int, side: float, scratch: Scratch
-) -> tuple[DataFrame, DataFrame, int]:
+def _open_cells(points: DataFrame, side: float, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """Divide cells of this side: the entries of each, and the points not yet offered."""
     placed = points.withColumns({"parent": _cell(side), "cell": _cell(side / _REFINEMENT)})
     leading = top_per_key(placed, ["cell"], ["id"], _OFFERED_PER_CELL + 1, "place")
     is_offered = F.col("place") <= _OFFERED_PER_CELL
 
     crowded = leading.where(~is_offered).select("cell", F.col("id").alias("first_withheld"))
-    in_crowd = lookup_join(placed, crowded, ["cell"], "inner", spread_by=["id"], left_rows=n_points)
-    withheld, n_withheld = scratch.save_counting(in_crowd.where("id >= first_withheld"))
+    in_crowd = lookup_join(placed, crowded, ["cell"], "inner", spread_by=["id"])
+    withheld = scratch.save(in_crowd.where("id >= first_withheld"))
 
     offers = leading.where(is_offered).select(
         "parent",
@@ -91,7 +86,7 @@ def _open_cells(
         F.struct(*(F.max(f"position.{axis}").alias(axis) for axis in AXES)).alias("high"),
     )
     nodes = offers.unionByName(boxes, allowMissingColumns=True)
-    return nodes, withheld.select(*points.columns), n_withheld
+    return nodes, withheld.select(*points.columns)
 
 
 def _within_bound(met: DataFrame) -> DataFrame:

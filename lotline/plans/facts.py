@@ -14,7 +14,7 @@ from lotline.plans.dimensions import PROPERTY_ATTRIBUTES, calendar_parts, locati
 from lotline.plans.snapshots import dated_rows
 from lotline.plans.staging import property_day_key
 from lotline.schemas import AMOUNT, FACT_COLUMNS, MEASURES, PROPERTY_DAY
-from lotline.sources.table import Grain, Table
+from lotline.sources.table import Grain, Table, write_side_by_side
 
 # The high-water mark of a fact table that exists but is empty.
 EMPTY_FACT_MARK = datetime(1900, 1, 1, tzinfo=UTC)
@@ -37,7 +37,7 @@ def merge_facts(fact: Table, history: DataFrame, full_refresh: bool = False) ->
     """
     facts = snapshot_facts(history)
     if full_refresh or not fact.exists():
-        fact.overwrite(facts)
+        fact.overwrite(facts, from_scan=True)
         return
     mark = fact.high_water_mark("digested_time") or EMPTY_FACT_MARK
     fact.upsert(facts.where(F.col("digested_time") >= mark), PROPERTY_DAY, key_fixes_date=True)
@@ -62,8 +62,11 @@ def daily_facts(facts: DataFrame) -> DataFrame:
 
 def write_daily_facts(history: DataFrame, fact: Table, quarantine: Table) -> None:
     """Store the fact at its declared grain, and set aside the rows that lack an id or a date."""
-    fact.overwrite(daily_facts(snapshot_facts(history)))
-    quarantine.overwrite(history.where(~all_present(*PROPERTY_DAY)))
+    write_side_by_side(
+        fact.spark,
+        lambda: fact.overwrite(daily_facts(snapshot_facts(history))),
+        lambda: quarantine.overwrite(history.where(~all_present(*PROPERTY_DAY)).hint("rebalance")),
+    )
 
 
 def star_join(facts: DataFrame, properties: DataFrame) -> DataFrame:

@@ -38,8 +38,8 @@ def merge_history(history: Table, staged: DataFrame, full_refresh: bool = False)
     They replace the stored rows of their keys, however old their snapshot dates are, and their new
     columns widen the table. An absent or empty history, or a full refresh, takes all staged rows.
     """
-    if full_refresh:
-        history.overwrite(staged)
+    if full_refresh or not history.exists():
+        history.overwrite(staged, from_scan=True)
         return
     delta = ingested_after(staged, history.high_water_mark("ingested_time"))
     history.upsert(delta, ["property_sk"], key_fixes_date=True)

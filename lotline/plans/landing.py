@@ -20,7 +20,7 @@ from lotline.sources.deliveries import (
     scan_deliveries,
 )
 from lotline.sources.scratch import Scratch
-from lotline.sources.table import Grain, Table
+from lotline.sources.table import Grain, Table, write_side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -84,8 +84,11 @@ class Landing:
         last_row_id = max(self.listings.high_water_mark("row_id") or 0, row_ids_above or 0)
         with Scratch(self.spark, "load") as scratch:
             scan = scan_deliveries(self.spark, deliveries, scratch, self._csv_format)
-            self.set_aside(scan)
-            written = self._append_unseen(scan.records, last_row_id)
+            written, _ = write_side_by_side(
+                self.spark,
+                lambda: self._append_unseen(scan.records, last_row_id),
+                lambda: self.set_aside(scan),
+            )
             audits = _audit(deliveries, scan, written)
         for audit in audits:
             log.info("%s", audit)

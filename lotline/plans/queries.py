@@ -230,7 +230,7 @@ def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _copy_of_history(spark: SparkSession, data_dir: str) -> Table:
     table = history.history_table(spark, f"{_layer(spark, 'silver')}/listing_history")
-    table.overwrite(read_history(spark, data_dir))
+    table.overwrite(read_history(spark, data_dir), from_scan=True)
     return table
 
 

@@ -1,7 +1,8 @@
 """Staging: turning landed listings into typed, enriched rows, one for one and without a shuffle."""
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from lotline.schemas import (
     OPTIONAL_FIELDS,
     REQUIRED_FIELDS,
 )
-from lotline.sources.table import Table
+from lotline.sources.table import Table, write_side_by_side
 
 # The district of a listing about whose location nothing at all is known.
 DEFAULT_DISTRICT = "Las Vegas"
@@ -180,7 +181,7 @@ def stage_listings(
             **source.lot_area(),
             **source.categories(),
             **source.flags(),
-            **source.price_change_time(),
+            **{name: _unfused(time) for name, time in source.price_change_time().items()},
             **_district_clues(source),
         }
     )
@@ -213,17 +214,28 @@ def split_off_unreadable(source: Source, accepted: Table, quarantine: Table) ->
 
     Quarantined rows list their bad fields in ``failures``, as ``column_name`` and ``raw_value``.
     """
+    unreadable = {name: source.is_unreadable(name) for name in _PARSED_TYPES}
+    has_failed = reduce(or_, unreadable.values())
     failures = (
-        F.when(
-            source.is_unreadable(name),
-            F.struct(F.lit(name).alias("column_name"), source.text(name).alias("raw_value")),
-        )
-        for name in _PARSED_TYPES
+        F.when(bad, F.struct(F.lit(name).alias("column_name"), source.text(name).alias("raw_value")))
+        for name, bad in unreadable.items()
     )
-    judged = source.rows.withColumn("failures", F.array_compact(F.array(*failures)))
-    has_failed = F.size("failures") > 0
-    quarantine.overwrite(judged.where(has_failed))
-    accepted.overwrite(judged.where(~has_failed).drop("failures"))
+    failed = source.rows.where(has_failed).withColumn("failures", F.array_compact(F.array(*failures)))
+    write_side_by_side(
+        accepted.spark,
+        lambda: accepted.overwrite(source.rows.where(~has_failed)),
+        lambda: quarantine.overwrite(failed.hint("rebalance")),
+    )
+
+
+def _unfused(column: Column) -> Column:
+    """The same value, in a form that keeps its projection out of whole-stage code generation.
+
+    Fused, the cleaning of all fields is one method too long for the JVM to compile, and runs at
+    half the speed. Spark splits a projection that holds a lambda into small methods instead. Narrow
+    reads prune this column away and stay fused.
+    """
+    return F.when(F.exists(F.array(F.lit(True)), lambda always: always), column)
 
 
 def _district_clues(source: Source) -> dict[str, Column]:

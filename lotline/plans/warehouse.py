@@ -1,7 +1,7 @@
 """The warehouse as a whole: its layers, its refresh, and what it publishes."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from typing import NamedTuple
 
@@ -17,7 +17,7 @@ from lotline.quality.checks import QualityReport, check_results, freshness
 from lotline.quality.suite import WAREHOUSE_CHECKS
 from lotline.schemas import PROPERTY_DAY
 from lotline.sources.deliveries import CsvFormat, Delivery
-from lotline.sources.table import Grain, Table
+from lotline.sources.table import Grain, Table, write_side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -62,6 +62,7 @@ class Warehouse:
     ) -> None:
         if not location:
             raise ValueError("a warehouse needs a location")
+        self.spark = spark
         self.landing = Landing(spark, f"{location}/raw", grain, csv_format)
         self.district_rules = Table(spark, f"{location}/silver/district_rules")
         self.history = history_table(spark, f"{location}/silver/listing_history", grain)
@@ -76,9 +77,12 @@ class Warehouse:
         """Start from copies of the landing table and history of an earlier warehouse."""
         if self.landing.listings.exists() or self.history.exists():
             raise ValueError("only an empty warehouse can adopt tables")
-        self.landing.listings.overwrite(landed)
-        self.history.overwrite(history)
-        merge_facts(self.fact, history, full_refresh=True)
+        write_side_by_side(
+            self.spark,
+            lambda: self.landing.listings.overwrite(landed, from_scan=True),
+            lambda: self.history.overwrite(history, from_scan=True),
+            lambda: merge_facts(self.fact, history, full_refresh=True),
+        )
 
     def refresh(
         self,
@@ -104,18 +108,16 @@ class Warehouse:
         audits = self.landing.load(files, clock, self.history.high_water_mark("row_id"))
         staged = self.staged_listings()
         merge_history(self.history, staged, full_refresh)
-        self._rebuild_dimensions()
-        merge_facts(self.fact, self.history.read(), full_refresh)
+        self._update_gold(lambda: merge_facts(self.fact, self.history.read(), full_refresh))
         return RefreshReport(first_run, audits, self._check(self._publish(staged)))
 
     def backfill(self, first: date, last: date) -> None:
         """Repair a range of snapshot dates from the landing table, in the history and in gold."""
         staged = self.staged_listings()
         backfill_history(self.history, staged, first, last)
-        self._rebuild_dimensions()
         nearby = self.history.read(self.history.periods_between(first, last))
         repaired = snapshot_facts(nearby.where(F.col("snapshot_date").between(first, last)))
-        self.fact.upsert(repaired, PROPERTY_DAY, key_fixes_date=True)
+        self._update_gold(lambda: self.fact.upsert(repaired, PROPERTY_DAY, key_fixes_date=True))
         self._publish(staged)
 
     def staged_listings(self) -> DataFrame:
@@ -157,10 +159,14 @@ class Warehouse:
         of_history = totals("history", self.history, "ingested_time")
         return of_history.union(totals("fact", self.fact, "digested_time"))
 
-    def _rebuild_dimensions(self) -> None:
+    def _update_gold(self, update_fact: Callable[[], None]) -> None:
         history = self.history.read()
-        self.dim_property.overwrite(property_dimension(history))
-        self.dim_date.overwrite(date_dimension(history))
+        write_side_by_side(
+            self.spark,
+            update_fact,
+            lambda: self.dim_property.overwrite(property_dimension(history)),
+            lambda: self.dim_date.overwrite(date_dimension(history)),
+        )
 
     def _publish(self, staged: DataFrame) -> dict[str, DataFrame]:
         history, facts = self.history.read(), self.fact.read()

@@ -261,26 +261,20 @@ def _parse(lines: DataFrame, splits: DataFrame, width: int, csv_format: CsvForma
         .join(splits, ["path", "split"])
     )
     n_fields = F.length(F.regexp_replace(text, '"[^"]*+"|[^",]++', "")) + 1
-    too_long = n_fields > F.col("width")
+    reason = F.when(n_fields > F.col("width"), "more fields than the header has")
     by_position = ", ".join(f"c{at} string" for at in range(width))
-    parsed = records.withColumn("parsed", F.from_csv(text, by_position, {"escape": '"'}))
-    located = parsed.withColumns(
-        {
-            "cells": F.array("parsed.*"),
-            "reason": F.when(too_long, "more fields than the header has"),
-            "markers": F.lit(["", *csv_format.null_markers]),
-        }
-    )
-    cells = (f"get(cells, columns[{at}])" for at in range(len(LISTING_FIELDS)))
-    return located.selectExpr(
-        "position_base + line_number AS position",
-        "file_id",
-        *LOAD_STAMPS,
-        *(
-            f"IF(array_contains(markers, {cell}), NULL, {cell}) AS {name}"
-            for name, cell in zip(LISTING_FIELDS, cells, strict=True)
-        ),
-        "line_number",
-        "reason",
-        "IF(reason IS NULL, NULL, text) AS csv_text",
+    missing = ["", *csv_format.null_markers]
+    cells = F.transform(F.array("parsed.*"), lambda cell: F.when(~cell.isin(missing), cell))
+    return (
+        records.withColumn("parsed", F.from_csv(text, by_position, {"escape": '"'}))
+        .withColumns({"cells": cells, "reason": reason})
+        .selectExpr(
+            "position_base + line_number AS position",
+            "file_id",
+            *LOAD_STAMPS,
+            *(f"get(cells, columns[{at}]) AS {name}" for at, name in enumerate(LISTING_FIELDS)),
+            "line_number",
+            "reason",
+            "IF(reason IS NULL, NULL, text) AS csv_text",
+        )
     )

@@ -1,6 +1,5 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-from collections.abc import Iterable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -36,14 +35,10 @@ class Files:
         system, path = self._open(location)
         return system.makeQualified(path).toString()
 
-    def hold_at_least(self, locations: Iterable[str], size: int) -> bool:
-        """Whether the files add up to ``size`` bytes. Stops asking as soon as they do."""
-        for location in locations:
-            system, path = self._open(location)
-            size -= system.getFileStatus(path).getLen()
-            if size <= 0:
-                return True
-        return False
+    def exists(self, location: str) -> bool:
+        """Whether there is a file or folder at a path."""
+        system, path = self._open(location)
+        return system.exists(path)
 
     def read_text(self, location: str) -> str:
         """The content of a small UTF-8 file."""

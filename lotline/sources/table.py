@@ -13,11 +13,10 @@ assumed.
 """
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import date
 from typing import Any, Literal
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from lotline.operators.joins import lookup_join
 from lotline.operators.merge import greatest_value, replace_keys
-from lotline.session import setting
+from lotline.session import input_bytes, setting, side_by_side
 from lotline.sources.files import Files
 
 Grain = Literal["day", "month"]
@@ -33,6 +32,13 @@ Grain = Literal["day", "month"]
 # A table first built from less input than this is split by month, to avoid tiny files.
 DAILY_PARTITIONS_FROM_BYTES = 4 << 30
 
+# Input this large is checked for being in date order already, in which case it is not shuffled.
+CHECK_ORDER_FROM_BYTES = 256 << 20
+_MAX_FILES_PER_TASK = 8
+
+# Spark's default encoding of timestamps has no statistics by which readers could skip files.
+_TIMESTAMPS_WITH_STATISTICS = ("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+
 PERIOD = "period"
 UNDATED = "undated"
 
@@ -75,6 +81,7 @@ class Table:
         self._grain = grain
         self._data = f"{self.path}/data"
         self._files = Files(spark)
+        self._last_seen: _State | None = None
 
     def exists(self) -> bool:
         """Whether the table has been built completely at least once."""
@@ -115,13 +122,20 @@ class Table:
         """The ``change_id`` given with the last change, by which a writer can spot a repeat."""
         return self._state().change_id
 
-    def overwrite(self, rows: DataFrame, change_id: str | None = None) -> None:
-        """Build the table anew. Until that succeeds the table counts as absent."""
-        state = self._state()
+    def overwrite(
+        self, rows: DataFrame, *, from_scan: bool = False, change_id: str | None = None
+    ) -> None:
+        """Build the table anew. Until that succeeds the table counts as absent.
+
+        ``from_scan`` says that the rows come from files without a shuffle, so that they may still
+        lie in date order, and that it is cheap to find out.
+        """
+        state, size = self._state(), input_bytes(rows)
+        grain = self._grain or ("day" if size >= DAILY_PARTITIONS_FROM_BYTES else "month")
+        in_order = from_scan and size >= CHECK_ORDER_FROM_BYTES and self._lies_in_order(rows, grain)
         if state.schema is not None:
             state = self._note(_State(state.number))
-        grain = self._grain or self._grain_for(rows)
-        self._write(self._clustered(rows, grain), self._data, "overwrite")
+        self._write(self._arranged(rows, grain, in_order), self._data, "overwrite")
         self._note(_State(state.number, rows.schema.toNullable().jsonValue(), grain, change_id))
 
     def append(self, rows: DataFrame) -> None:
@@ -129,11 +143,8 @@ class Table:
         if not self.recover():
             self.overwrite(rows)
             return
-        state = self._state()
-        schema = self._widened(state, rows)
-        if schema != state.schema:
-            self._note(replace(state, schema=schema))
-        self._write(self._clustered(rows, state.grain), self._data, "append")
+        self._widen(rows)
+        self._write(self._arranged(rows, self._state().grain), self._data, "append")
 
     def upsert(
         self,
@@ -152,13 +163,15 @@ class Table:
         of its delta rows or among the undated rows. ``delta`` is evaluated more than once.
         """
         if not self.recover():
-            self.overwrite(delta, change_id)
+            self.overwrite(delta, change_id=change_id)
             return
         outdated = delta if remove is None else delta.unionByName(remove, allowMissingColumns=True)
         periods = self._periods_touched(delta, outdated, keys, key_fixes_date)
         if periods:
             merged = replace_keys(self.read(periods), delta, keys, remove)
             self.replace_periods(merged, periods, change_id)
+        else:
+            self._widen(delta)
 
     def replace_periods(
         self, rows: DataFrame, periods: Collection[str], change_id: str | None = None
@@ -172,7 +185,7 @@ class Table:
         schema = self._widened(state, rows)
         staged = self._files.new_folder(f"{self.path}/staged", "change")
         try:
-            self._write(self._clustered(rows, state.grain), staged.path, "errorifexists")
+            self._write(self._arranged(rows, state.grain), staged.path, "errorifexists")
         except Exception:
             staged.remove()
             raise
@@ -217,20 +230,27 @@ class Table:
         start = F.trunc(self._dated_by, "month") if grain == "month" else self._dated_by
         return F.coalesce(start.cast("string"), F.lit(UNDATED)).alias(PERIOD)
 
-    def _clustered(self, rows: DataFrame, grain: Grain | None) -> DataFrame:
-        """Arrange rows into files of a good size; adaptive execution splits a large period."""
+    def _lies_in_order(self, rows: DataFrame, grain: Grain) -> bool:
+        """Whether tasks hold so few periods each that they can write files of a good size."""
+        files = rows.select(F.spark_partition_id().alias("task"), self._period(grain)).distinct()
+        n_files, n_tasks = files.agg(F.count("*"), F.count_distinct("task")).first()
+        return n_files <= _MAX_FILES_PER_TASK * n_tasks
+
+    def _arranged(self, rows: DataFrame, grain: Grain, in_order: bool = False) -> DataFrame:
+        """Bring each period's rows together; adaptive execution splits a large period again."""
         placed = rows.select("*", self._period(grain))
-        return placed if self._dated_by is None else placed.hint("rebalance", PERIOD)
+        return placed if in_order or self._dated_by is None else placed.hint("rebalance", PERIOD)
 
     def _write(self, rows: DataFrame, target: str, mode: str, replacing: str = "static") -> None:
-        # Spark's default encoding of timestamps has no statistics by which readers could skip files.
-        with setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
+        with setting(rows.sparkSession, *_TIMESTAMPS_WITH_STATISTICS):
             writer = rows.write.option("partitionOverwriteMode", replacing)
             writer.parquet(target, mode, partitionBy=PERIOD)
 
-    def _grain_for(self, rows: DataFrame) -> Grain:
-        inputs = () if self._dated_by is None else map(unquote, rows.inputFiles())
-        return "day" if self._files.hold_at_least(inputs, DAILY_PARTITIONS_FROM_BYTES) else "month"
+    def _widen(self, rows: DataFrame) -> None:
+        state = self._state()
+        schema = self._widened(state, rows)
+        if schema != state.schema:
+            self._note(replace(state, schema=schema))
 
     def _widened(self, state: _State, rows: DataFrame) -> dict:
         schema = StructType.fromJson(state.schema)
@@ -249,13 +269,29 @@ class Table:
         return {name.removeprefix(f"{PERIOD}=") for name in self._files.names(folder)}
 
     def _state(self) -> _State:
-        notes = self._files.names(f"{self.path}/state")
-        if not notes:
-            return _State()
-        return _State(**json.loads(self._files.read_text(f"{self.path}/state/{notes[-1]}")))
+        """The latest note. The folder is listed once; after that only newer notes are sought."""
+        if self._last_seen is None:
+            notes = self._files.names(f"{self.path}/state")
+            self._last_seen = self._read_note(int(notes[-1].split(".")[0])) if notes else _State()
+        while self._files.exists(self._note_path(self._last_seen.number + 1)):
+            self._last_seen = self._read_note(self._last_seen.number + 1)
+        return self._last_seen
 
     def _note(self, state: _State) -> _State:
         state = replace(state, number=state.number + 1)
-        location = f"{self.path}/state/{state.number:010d}.json"
-        self._files.create_text(location, json.dumps(asdict(state)))
+        self._files.create_text(self._note_path(state.number), json.dumps(asdict(state)))
+        self._last_seen = state
         return state
+
+    def _read_note(self, number: int) -> _State:
+        return _State(**json.loads(self._files.read_text(self._note_path(number))))
+
+    def _note_path(self, number: int) -> str:
+        return f"{self.path}/state/{number:010d}.json"
+
+
+def write_side_by_side(spark: SparkSession, *writes: Callable[[], object]) -> list:
+    """Run writes to different tables at once, and give their results."""
+    # Set here as well, so that the first write to end doesn't take the setting from the others.
+    with setting(spark, *_TIMESTAMPS_WITH_STATISTICS):
+        return side_by_side(spark, *writes)

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotline.functions.geo import EARTH_RADIUS_M, position
+from lotline.operators import joins
 from lotline.operators.asof import asof_join
 from lotline.operators.columns import MissingColumnsError, conform
 from lotline.operators.components import connected_components
@@ -25,6 +26,11 @@ from tests.support.helpers import rows_of
 from tests.support.tables import at
 
 
+@pytest.fixture(autouse=True)
+def every_input_counts_as_large(monkeypatch):
+    monkeypatch.setattr(joins, "SMALL_INPUT_BYTES", 0)
+
+
 def test_conform_matches_names_by_case_and_fills_in_optional_columns(spark):
     source = spark.sql("SELECT 1 AS key, 'x' AS City, 'a' AS state, 'b' AS STATE")
     fitted = conform(source, ["id"], ["city", "state"], renames={"key": "id"})
@@ -162,11 +168,10 @@ def test_components_follow_long_chains_and_large_stars(spark, scratch):
     others = [(3000, 3001), (3001, 3000), (4000, 4000), (5000, None)]
     edges = small_frame(spark, chain + star + others, "source int, target int")
 
-    labels, count = connected_components(edges, scratch)
+    labels = connected_components(edges, scratch)
     members = labels.groupBy("component").agg(F.collect_list("node")).collect()
     expected = [list(range(401)), [*range(1000, 1500), 1999], [3000, 3001]]
     assert sorted(sorted(nodes) for _, nodes in members) == expected
-    assert count == sum(map(len, expected))
 
 
 def test_nearest_neighbours_in_crowds_at_the_pole_and_across_the_date_line(spark, scratch):
