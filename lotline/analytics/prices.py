@@ -18,7 +18,7 @@ from lotline.plans.snapshots import (
     last_snapshot_date,
     latest_rows,
 )
-from lotline.schemas import AMOUNT, PROPERTY_DAY, SOLD
+from lotline.schemas import AMOUNT, FOR_SALE, PROPERTY_DAY, SOLD
 
 DISTRICT_MONTH = ("district", "month_start")
 
@@ -134,6 +134,32 @@ def estimate_accuracy(history: DataFrame) -> DataFrame:
     ).select("district", "sales", "median_error", "median_ratio", "within_5_percent", "within_10_percent")
 
 
+def sale_to_list_ratio(history: DataFrame) -> DataFrame:
+    """Per district and month, how sale prices compare with the asking prices just before them.
+
+    A sale counts if its property's previous row with a price, for sale or sold, was for sale.
+    """
+    price, asked = F.col("price"), F.col("asked")
+    sales = (
+        daily_rows(history)
+        .where(has_status(FOR_SALE, SOLD) & (price > 0))
+        .withColumn("asked", F.lag(F.when(has_status(FOR_SALE), price)).over(by_date()))
+        .where(has_status(SOLD) & asked.isNotNull())
+        .withColumn("month_start", month_start("snapshot_date"))
+        .withColumn("ratio", price.cast("double") / asked)
+    )
+    return aggregate_with_quantiles(
+        sales,
+        DISTRICT_MONTH,
+        [
+            F.count("*").alias("sales"),
+            F.count_if(price > asked).alias("above_asking"),
+            F.count_if(price < asked).alias("below_asking"),
+        ],
+        {"median_ratio": median_of("ratio")},
+    )
+
+
 def rent_yield(history: DataFrame) -> DataFrame:
     """Median price, rent and gross rental yield of the homes for sale, by district and type."""
     rent = F.col("rent_estimate")

@@ -38,6 +38,11 @@ def estimate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.estimate_accuracy(read_history(spark, data_dir))
 
 
+def sale_to_list_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether homes sell above or below their last asking price, by district and month."""
+    return prices.sale_to_list_ratio(read_history(spark, data_dir))
+
+
 def rent_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gross rental yield of homes for sale, by district and property type."""
     return prices.rent_yield(read_history(spark, data_dir))

@@ -4,10 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MANTISSA = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
-_NUMBER = rf"\A *+[+-]?{_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,4}})? *+\z"
 
 # Spark expands an exponent before it casts, so extreme ones are settled by pattern instead:
 # zero times any power of ten, and anything times a vanishing power, is zero at every scale.
+_NUMBER = rf"\A *+[+-]?(?![0.]++[eE]){_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,4}})? *+\z"
 _ZERO = (
     r"\A *+[+-]?"
     rf"(?:(?:0++\.?+0*+|\.0++)[eE][+-]?[0-9]++|{_MANTISSA}[eE]-0*+[0-9]{{5,}}+)"

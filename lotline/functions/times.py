@@ -1,5 +1,7 @@
 """Reading dates and instants from text, and UTC calendar arithmetic."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,9 +16,14 @@ _ISO_CLOCK = r"[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]++)?"
 _ISO_ZONE = r"(?:Z|[+-][0-9]{2}:[0-9]{2})"
 
 
-def parse_date(text: Column) -> Column:
-    """Read ``YYYYMMDD`` or ``YYYY-MM-DD``; other text and impossible days give null."""
-    return F.when(text.rlike(_DATE), F.regexp_replace(text, _DATE, "$1-$3-$4")).try_cast("date")
+def parse_date(text: Column, other_formats: Sequence[str] = ()) -> Column:
+    """Read ``YYYYMMDD``, ``YYYY-MM-DD`` or one of some Spark patterns such as ``MM/dd/yyyy``.
+
+    Other text and impossible days give null.
+    """
+    iso = F.when(text.rlike(_DATE), F.regexp_replace(text, _DATE, "$1-$3-$4"))
+    others = (F.try_to_date(F.trim(text), pattern) for pattern in other_formats)
+    return F.coalesce(iso.try_cast("date"), *others)
 
 
 def parse_timestamp(text: Column) -> Column:

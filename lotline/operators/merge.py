@@ -21,6 +21,11 @@ def greatest_value(rows: DataFrame, column: str) -> Any:
     return None if micros is None else epoch + timedelta(microseconds=micros)
 
 
+def rows_with_keys(stored: DataFrame, delta: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key occurs in ``delta``: those that a merge would replace."""
+    return lookup_join(stored, delta.select(*keys).distinct(), keys, "left_semi", nulls_match=True)
+
+
 def replace_keys(
     stored: DataFrame, delta: DataFrame, keys: Sequence[str], remove: DataFrame | None = None
 ) -> DataFrame:

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.functions.times import month_start, utc_date
+from lotline.operators.merge import greatest_value, rows_with_keys
 from lotline.operators.ranking import all_latest_per_key, latest_per_key
 from lotline.plans.staging import property_day_key
 from lotline.sources.scratch import Scratch
-from lotline.sources.table import Grain, Table
+from lotline.sources.table import UNDATED, Grain, Table
 
 
 def history_table(spark: SparkSession, path: str, grain: Grain | None = None) -> Table:
@@ -68,9 +69,8 @@ def merge_newest_loads(history: Table, staged: DataFrame) -> None:
     with Scratch(history.spark, "merge") as scratch:
         incoming = scratch.save(staged)
         if history.recover():
-            nearby = history.read(history.periods_of(incoming))
-            rivals = nearby.join(incoming.select("property_sk").distinct(), "property_sk", "left_semi")
-            incoming = _pooled(rivals, incoming)
+            nearby = history.read({*history.periods_of(incoming), UNDATED})
+            incoming = _pooled(rows_with_keys(nearby, incoming, ["property_sk"]), incoming)
         winners = scratch.save(_newest_loads(incoming))
         history.upsert(winners, ["property_sk"], key_fixes_date=True)
 
@@ -85,12 +85,26 @@ def backfill_history(history: Table, staged: DataFrame, first: date, last: date)
         raise ValueError(f"the range from {first} to {last} is empty")
     history.recover()
     in_range = F.coalesce(F.col("snapshot_date").between(first, last), F.lit(False))
-    periods = history.periods_between(first, last)
-    stored = history.read(periods)
+    outdated = history.read(history.periods_between(first, last)).where(in_range)
+    periods = history.periods_of(outdated)
     with Scratch(history.spark, "backfill") as scratch:
-        pooled = scratch.save(_pooled(stored.where(in_range), staged.where(in_range)))
-        repaired = stored.where(~in_range).unionByName(_newest_loads(pooled), allowMissingColumns=True)
-        history.replace_periods(repaired, periods)
+        repaired = _newest_loads(scratch.save(_pooled(outdated, staged.where(in_range))))
+        bystanders = history.read(periods).where(~in_range)
+        history.replace_periods(bystanders.unionByName(repaired, allowMissingColumns=True), periods)
+
+
+def preview_merge(history: DataFrame, staged: DataFrame) -> DataFrame:
+    """Per snapshot date, how many rows the next merge would add and replace. Nothing is written."""
+    columns = ["snapshot_date", "property_sk"]
+    delta = ingested_after(staged, greatest_value(history, "ingested_time")).select(*columns)
+    replaced = rows_with_keys(history.select(*columns), delta, ["property_sk"])
+    is_new = F.col("is_new")
+    return (
+        delta.withColumn("is_new", F.lit(True))
+        .union(replaced.withColumn("is_new", F.lit(False)))
+        .groupBy("snapshot_date")
+        .agg(F.count_if(is_new).alias("rows_added"), F.count_if(~is_new).alias("rows_replaced"))
+    )
 
 
 def latest_listings(history: DataFrame) -> DataFrame:

@@ -104,7 +104,7 @@ class Landing:
         """Append the new records and return them as the table now holds them."""
         table = self.listings
         periods = table.periods_of(records) if table.exists() else None
-        stored = table.read(periods) if periods else None
+        stored = None if periods is None else table.read(periods)
         key = ["property_id", "extracted_at", parse_decimal(F.col("price"), AMOUNT).alias("amount")]
         unseen = unseen_rows(records, stored, key, ["position"])
         row_id = (F.col("position") + last_row_id).alias("row_id")
@@ -112,6 +112,13 @@ class Landing:
         return table.read(periods).where(F.col("row_id") > last_row_id)
 
 
+def load_deliveries(
+    spark: SparkSession, files: str | Sequence[Delivery], target: str, clock: datetime
+) -> list[FileAudit]:
+    """Load CSV files into the raw layer at ``target``, creating it if need be."""
+    return Landing(spark, target).load(files, clock)
+
+
 def _audit(deliveries: Sequence[Delivery], scan: Scan, written: DataFrame) -> list[FileAudit]:
     def tagged(rows: DataFrame, outcome: str) -> DataFrame:
         return rows.select("file_id", F.lit(outcome).alias("outcome"))
@@ -121,7 +128,8 @@ def _audit(deliveries: Sequence[Delivery], scan: Scan, written: DataFrame) -> li
         .union(tagged(scan.problems, "malformed"))
         .union(tagged(written, "inserted"))
     )
-    counts = {(file_id, outcome): n for file_id, outcome, n in outcomes.groupBy("file_id", "outcome").count().collect()}
+    tallies = outcomes.groupBy("file_id", "outcome").count().collect()
+    counts = {(file_id, outcome): count for file_id, outcome, count in tallies}
 
     def audit(delivery: Delivery) -> FileAudit:
         file_id, file_key = delivery.file_id, delivery.file_key

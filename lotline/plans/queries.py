@@ -9,13 +9,12 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.operators.joins import lookup_join
-from lotline.operators.merge import greatest_value, replace_keys
+from lotline.operators.merge import greatest_value
 from lotline.plans import dimensions, facts, history, staging, versions
 from lotline.plans.staging import LEGACY_EXTRAS, LEGACY_RENAMES, Source
 from lotline.plans.warehouse import publish_view
 from lotline.quality.checks import QualityReport, Relationship, check_results
-from lotline.schemas import FACT_COLUMNS, PROPERTY_DAY
+from lotline.schemas import FACT_COLUMNS
 from lotline.sources.inputs import read_history, read_landing, read_legacy, read_rules
 from lotline.sources.scratch import Scratch
 from lotline.sources.table import Table
@@ -90,6 +89,12 @@ def history_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def history_merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows the next merge would add to and replace in each date of the history."""
+    staged = staging.stage_identity(Source(read_landing(spark, data_dir)))
+    return history.preview_merge(read_history(spark, data_dir), staged)
+
+
 def history_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """A history built from nothing, by one run for each month of loads in the landing table."""
     table = history.history_table(spark, f"{_layer(spark, 'silver')}/listing_history")
@@ -153,14 +158,8 @@ def dim_property_scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     before = read_history(spark, data_dir)
     table = _stored_versions(before)
     mark = greatest_value(before, "ingested_time")
-    landed = history.ingested_after(_staged(spark, data_dir), mark)
-    with Scratch(spark, "delta") as scratch:
-        delta = scratch.save(landed.select(*versions.HISTORY_COLUMNS))
-        before = before.select(*delta.columns)
-        keys = delta.select("property_sk").distinct()
-        replaced = lookup_join(before, keys, ["property_sk"], "left_semi", spread_by=["row_id"])
-        changed = delta.union(replaced).select(*PROPERTY_DAY)
-        versions.merge_location_versions(table, replace_keys(before, delta, ["property_sk"]), changed)
+    delta = history.ingested_after(_staged(spark, data_dir), mark)
+    versions.merge_location_versions(table, before, delta)
     return table.read()
 
 

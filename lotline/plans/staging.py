@@ -63,7 +63,6 @@ _PARSED_TYPES = {
 }
 _PARSERS: Mapping[str, Callable[[Column], Column]] = {
     "int": parse_integer,
-    "date": parse_date,
     "timestamp": parse_timestamp,
     **{kind: partial(parse_decimal, decimal_type=kind) for kind in (AMOUNT, COORDINATE, LOT_AREA)},
 }
@@ -72,9 +71,10 @@ _PARSERS: Mapping[str, Callable[[Column], Column]] = {
 class Source:
     """A table of landed listings, checked for its columns, and the cleaning of each field.
 
-    Fields may be text or have inferred types. ``keep`` names further columns to carry along, and
-    ``renames`` maps the source's own column names to the listing fields. With ``strict``, a number,
-    date or time that cannot be read stops the job instead of becoming null.
+    Fields may be text or have inferred types. ``keep`` names further columns to carry along,
+    ``renames`` maps the source's own column names to the listing fields, and ``date_formats`` lists
+    further spellings of the snapshot date. With ``strict``, a number, date or time that cannot be
+    read stops the job instead of becoming null.
     """
 
     def __init__(
@@ -82,9 +82,12 @@ class Source:
         landed: DataFrame,
         keep: Sequence[str] = ("row_id",),
         renames: Mapping[str, str] | None = None,
+        date_formats: Sequence[str] = (),
         strict: bool = False,
     ) -> None:
-        self.rows = conform(landed, [*keep, *REQUIRED_FIELDS, *LOAD_STAMPS], OPTIONAL_FIELDS, renames)
+        required = [*keep, *REQUIRED_FIELDS, *LOAD_STAMPS]
+        self.rows = conform(landed, required, OPTIONAL_FIELDS, renames)
+        self._parsers = {**_PARSERS, "date": partial(parse_date, other_formats=date_formats)}
         self._types = dict(self.rows.dtypes)
         self._keep = keep
         self._strict = strict
@@ -162,7 +165,7 @@ class Source:
 
     def _parsed(self, name: str) -> Column:
         kind = _PARSED_TYPES[name]
-        return F.col(name) if self._types[name] == kind else _PARSERS[kind](self.text(name))
+        return F.col(name) if self._types[name] == kind else self._parsers[kind](self.text(name))
 
 
 def property_day_key() -> Column:

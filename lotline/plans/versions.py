@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lotline.operators.merge import replace_keys, rows_with_keys
 from lotline.operators.runs import runs
 from lotline.plans.snapshots import LOAD_ORDER, daily_rows, dated_rows
 from lotline.schemas import LOCATION, PROPERTY_DAY
@@ -10,7 +11,7 @@ from lotline.sources.scratch import Scratch
 from lotline.sources.table import Grain, Table
 
 # All that the versions need to know of a history row.
-HISTORY_COLUMNS = ("property_sk", *PROPERTY_DAY, *LOAD_ORDER, *LOCATION)
+_HISTORY_COLUMNS = ("property_sk", *PROPERTY_DAY, *LOAD_ORDER, *LOCATION)
 
 
 def versions_table(spark: SparkSession, path: str, grain: Grain | None = None) -> Table:
@@ -27,28 +28,23 @@ def location_versions(history: DataFrame) -> DataFrame:
     return _versions_of(daily_rows(history))
 
 
-def merge_location_versions(versions: Table, history: DataFrame, changed: DataFrame) -> None:
-    """Bring stored versions in line with ``history``, to or from which ``changed`` rows have moved.
+def merge_location_versions(versions: Table, history: DataFrame, delta: DataFrame) -> None:
+    """Turn the stored versions of ``history`` into those of ``history`` with ``delta`` merged in.
 
     A late snapshot can split, join or renumber versions, but only from its own date on. So each
     affected property is replayed from its first changed day, starting from its stored versions
     before that day. Only the versions that come out different are written.
     """
     versions.recover()
+    history = history.select(*_HISTORY_COLUMNS)
     with Scratch(versions.spark, "versions") as scratch:
-        affected = scratch.save(
-            dated_rows(changed).groupBy("property_id").agg(F.min("snapshot_date").alias("since"))
-        )
-        earliest = affected.agg(F.min("since")).first()[0]
-        if earliest is None:
-            return
-        stored = versions.read().join(affected, "property_id")
-        settled = stored.where("valid_from < since").withColumnRenamed("valid_from", "snapshot_date")
-        recent = daily_rows(history.where(F.col("snapshot_date") >= earliest))
-        replayed = recent.join(affected, "property_id").where("snapshot_date >= since")
-        columns = [*PROPERTY_DAY, *LOCATION]
-        fresh = _versions_of(settled.select(*columns).union(replayed.select(*columns)))
+        delta = scratch.save(delta.select(*_HISTORY_COLUMNS))
+        changed = dated_rows(delta.union(rows_with_keys(history, delta, ["property_sk"])))
+        first_changes = changed.groupBy("property_id").agg(F.min("snapshot_date").alias("since"))
+        affected = scratch.save(first_changes)
 
+        stored = versions.read().join(affected, "property_id")
+        fresh = _replayed(stored, replace_keys(history, delta, ["property_sk"]), affected)
         balance = scratch.save(_difference(fresh, stored.drop("since")))
         versions.upsert(
             balance.where("surplus > 0").drop("surplus"),
@@ -89,6 +85,16 @@ def _versions_of(daily: DataFrame) -> DataFrame:
     )
 
 
+def _replayed(stored: DataFrame, history: DataFrame, affected: DataFrame) -> DataFrame:
+    """The versions of affected properties: as stored before ``since``, then from the history."""
+    earliest = affected.agg(F.min("since")).first()[0]
+    recent = daily_rows(history.where(F.col("snapshot_date") >= F.lit(earliest)))
+    later = recent.join(affected, "property_id").where("snapshot_date >= since")
+    earlier = stored.where("valid_from < since").withColumnRenamed("valid_from", "snapshot_date")
+    columns = [*PROPERTY_DAY, *LOCATION]
+    return _versions_of(earlier.select(*columns).union(later.select(*columns)))
+
+
 def _difference(new: DataFrame, old: DataFrame) -> DataFrame:
     """The rows that only one side has, with a ``surplus`` of 1 if new and of -1 if old."""
     signed = new.withColumn("surplus", F.lit(1)).unionByName(old.withColumn("surplus", F.lit(-1)))

@@ -183,3 +183,14 @@ class Warehouse:
     def _check(self, models: dict[str, DataFrame]) -> QualityReport:
         self.check_results.overwrite(check_results(WAREHOUSE_CHECKS, models))
         return QualityReport.of(self.check_results.read())
+
+
+def refresh_warehouse(
+    spark: SparkSession,
+    files: str | Sequence[Delivery],
+    location: str,
+    clock: datetime,
+    rules: DataFrame | None = None,
+) -> RefreshReport:
+    """Build the warehouse at ``location`` from CSV files, or bring an existing one up to date."""
+    return Warehouse(spark, location).refresh(files, clock, rules)

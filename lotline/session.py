@@ -10,15 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(app_name: str = "lotline", master: str | None = None) -> SparkSession:
     """Get or start a session. Cluster sizing is left to ``spark-submit``.
 
     No result depends on the session's time zone; UTC only makes printed times match stored ones.
+    Streaming state grows with the number of properties, so it is kept on disk rather than the heap.
     """
     builder = (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
         .config("spark.ui.enabled", "false")
     )
     return (builder.master(master) if master else builder).getOrCreate()

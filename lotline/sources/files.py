@@ -61,6 +61,15 @@ class Files:
         if system.exists(path) or not system.rename(draft, path):
             raise FileExistsError(location)
 
+    def move_files(self, source: str, target: str) -> None:
+        """Move a folder's files into another folder. Repeating an interrupted move completes it."""
+        system, folder = self._open(target)
+        system.mkdirs(folder)
+        for name in self.names(source):
+            moved = self._path_type(folder, name)
+            if not system.exists(moved) and not system.rename(self._path_type(source, name), moved):
+                raise OSError(f"could not move {name} from {source} to {target}")
+
     def new_folder(self, parent: str, label: str) -> "OwnFolder":
         """Reserve a folder below ``parent`` whose name nobody else has."""
         location = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"

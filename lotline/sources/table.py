@@ -1,15 +1,14 @@
-"""Parquet tables that can be merged into, and that survive a crash in the middle of a merge.
+"""Parquet tables that can be merged into, and that survive a crash in the middle of a change.
 
 A table is a folder with three parts::
 
     data/     the rows, in one ``period=...`` partition per day or month
+    staged/   the files of a change that is about to be made
     state/    numbered notes, the last of which gives the schema and any unfinished change
-    staged/   the new content of the partitions that a change is about to replace
 
-Spark replaces partitions one after another, so a crash can leave some new and some old. A change is
-therefore written to ``staged`` and noted as pending first. Copying it into ``data`` can be repeated
-any number of times, and whoever uses the table next for writing does so. One writer at a time is
-assumed.
+Spark commits partitions one after another, so a crash can leave some new and some old. A change is
+therefore written to ``staged`` and noted as pending first. Bringing it into ``data`` can be repeated
+any number of times, and the next writer does so. One writer at a time is assumed.
 """
 
 import json
@@ -22,13 +21,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotline.operators.joins import lookup_join
-from lotline.operators.merge import greatest_value, replace_keys
+from lotline.operators.merge import greatest_value, replace_keys, rows_with_keys
 from lotline.session import input_bytes, setting, side_by_side
 from lotline.sources.files import Files
 
 Grain = Literal["day", "month"]
 
+PERIOD = "period"
+UNDATED = "undated"
+
 # A table first built from less input than this is split by month, to avoid tiny files.
 DAILY_PARTITIONS_FROM_BYTES = 4 << 30
 
@@ -39,9 +40,6 @@ _MAX_FILES_PER_TASK = 8
 # Spark's default encoding of timestamps has no statistics by which readers could skip files.
 _TIMESTAMPS_WITH_STATISTICS = ("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
-PERIOD = "period"
-UNDATED = "undated"
-
 
 class TableNotReadyError(RuntimeError):
     """The table has not been built, or a change to it was interrupted and needs ``recover``."""
@@ -53,17 +51,17 @@ class _State:
     schema: dict | None = None
     grain: Grain | None = None
     change_id: str | None = None
-    pending_folder: str | None = None
-    pending_periods: Sequence[str] = ()
+    # The folder of an unfinished change, and the stored partitions that it replaces.
+    pending: str | None = None
+    replacing: Sequence[str] = ()
 
 
 class Table:
     """A stored table at ``path``.
 
     ``dated_by`` is the date column or expression that places a row in a partition. Rows for which
-    it is null go to the ``undated`` partition, which every selection of periods includes. Without
-    ``dated_by`` all rows go there. ``grain`` is fixed when the table is built, by default from the
-    size of the input.
+    it is null, and all rows of a table without it, go to the ``undated`` partition. ``grain`` is
+    fixed when the table is built, by default from the size of the input.
     """
 
     def __init__(
@@ -84,7 +82,7 @@ class Table:
         self._last_seen: _State | None = None
 
     def exists(self) -> bool:
-        """Whether the table has been built completely at least once."""
+        """Whether the table has been built completely."""
         return self._state().schema is not None
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
@@ -92,24 +90,24 @@ class Table:
         state = self._state()
         if state.schema is None:
             raise TableNotReadyError(f"{self.path} has not been built")
-        if state.pending_folder:
+        if state.pending:
             raise TableNotReadyError(f"{self.path} is in the middle of a change")
-        schema = StructType.fromJson(state.schema)
+        reader = self.spark.read.schema(StructType.fromJson(state.schema))
         if periods is None:
-            return self.spark.read.schema(schema).parquet(self._data).drop(PERIOD)
+            return reader.parquet(self._data).drop(PERIOD)
         present = sorted(self._periods_in(self._data).intersection(periods))
-        return self.spark.read.schema(schema).parquet(*map(self._partition, present))
+        return reader.parquet(*(_partition(self._data, period) for period in present))
 
     def periods_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which these rows belong. Their number is bounded by the calendar."""
         found = rows.select(self._period(self._state().grain)).distinct().collect()
-        return {UNDATED, *(row[PERIOD] for row in found)}
+        return {row[PERIOD] for row in found}
 
-    def periods_between(self, first: date, last: date = date.max) -> set[str]:
-        """The stored partitions that can hold rows dated from ``first`` to ``last``."""
+    def periods_between(self, first: date, last: date) -> set[str]:
+        """The stored partitions that can hold rows of these dates, the undated one included."""
         start = first.replace(day=1) if self._state().grain == "month" else first
         stored = self._periods_in(self._data)
-        return {UNDATED, *(p for p in stored if start.isoformat() <= p <= last.isoformat())}
+        return {p for p in stored if p == UNDATED or start.isoformat() <= p <= last.isoformat()}
 
     def high_water_mark(self, column: str) -> Any:
         """The greatest stored value of a column; ``None`` if the table is absent or empty.
@@ -139,12 +137,11 @@ class Table:
         self._note(_State(state.number, rows.schema.toNullable().jsonValue(), grain, change_id))
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows in new files, building the table if it is absent. No stored file is touched."""
-        if not self.recover():
+        """Add all rows or none, building the table if it is absent. No stored file is touched."""
+        if self.recover():
+            self.replace_periods(rows, ())
+        else:
             self.overwrite(rows)
-            return
-        self._widen(rows)
-        self._write(self._arranged(rows, self._state().grain), self._data, "append")
 
     def upsert(
         self,
@@ -155,9 +152,8 @@ class Table:
         remove: DataFrame | None = None,
         change_id: str | None = None,
     ) -> None:
-        """Replace the stored rows whose key occurs in ``delta`` by the whole delta.
+        """Replace the stored rows whose key occurs in ``delta`` or ``remove`` by the whole delta.
 
-        Rows whose key occurs in ``remove`` are deleted. New columns of the delta widen the table.
         Only the partitions that gain or lose rows are rewritten. To find the latter, the stored key
         columns are searched, unless ``key_fixes_date`` says that a key can only be in the partition
         of its delta rows or among the undated rows. ``delta`` is evaluated more than once.
@@ -166,17 +162,20 @@ class Table:
             self.overwrite(delta, change_id=change_id)
             return
         outdated = delta if remove is None else delta.unionByName(remove, allowMissingColumns=True)
-        periods = self._periods_touched(delta, outdated, keys, key_fixes_date)
-        if periods:
-            merged = replace_keys(self.read(periods), delta, keys, remove)
-            self.replace_periods(merged, periods, change_id)
+        if key_fixes_date:
+            periods = self.periods_of(outdated)
+            if periods and UNDATED in self._periods_in(self._data) - periods:
+                periods |= self.periods_of(rows_with_keys(self.read([UNDATED]), outdated, keys))
         else:
-            self._widen(delta)
+            losing = rows_with_keys(self.read(), outdated, keys)
+            periods = self.periods_of(losing.unionByName(delta, allowMissingColumns=True))
+        merged = replace_keys(self.read(periods), delta, keys, remove)
+        self.replace_periods(merged, periods, change_id)
 
     def replace_periods(
         self, rows: DataFrame, periods: Collection[str], change_id: str | None = None
     ) -> None:
-        """Make ``rows`` the whole content of ``periods`` and of any other partition they fall in.
+        """Drop what ``periods`` hold and add ``rows``, whose new columns widen the table.
 
         The rows may be computed from the table itself. The change either does not happen or can
         be completed by ``recover``.
@@ -190,39 +189,32 @@ class Table:
             staged.remove()
             raise
         folder = staged.path.rsplit("/", 1)[1]
-        self._note(_State(state.number, schema, state.grain, change_id, folder, sorted(periods)))
+        replacing = sorted(self._periods_in(self._data).intersection(periods))
+        self._note(_State(state.number, schema, state.grain, change_id, folder, replacing))
         self.recover()
         staged.remove()
 
     def recover(self) -> bool:
         """Complete the pending change, if there is one, and tell whether the table exists."""
         state = self._state()
-        if state.pending_folder:
-            folder = f"{self.path}/staged/{state.pending_folder}"
-            schema = StructType.fromJson(state.schema).add(PERIOD, "string")
-            staged = self.spark.read.schema(schema).parquet(folder)
-            self._install(staged)
-            outdated = self._periods_in(self._data).intersection(state.pending_periods)
-            for emptied in outdated - self._periods_in(folder):
-                staged.drop(PERIOD).limit(0).write.parquet(self._partition(emptied), "overwrite")
-            self._note(replace(state, pending_folder=None, pending_periods=()))
+        if state.pending:
+            folder = f"{self.path}/staged/{state.pending}"
+            for period in self._periods_in(folder).difference(state.replacing):
+                self._files.move_files(_partition(folder, period), _partition(self._data, period))
+            self._overwrite_partitions(folder, state.replacing)
+            self._note(replace(state, pending=None, replacing=()))
         return state.schema is not None
 
-    def _install(self, staged: DataFrame) -> None:
-        self._write(staged, self._data, "overwrite", replacing="dynamic")
-
-    def _periods_touched(
-        self, delta: DataFrame, outdated: DataFrame, keys: Sequence[str], key_fixes_date: bool
-    ) -> set[str]:
-        period = self._period(self._state().grain)
-        if key_fixes_date:
-            touched = outdated.select(F.explode(F.array(period, F.lit(UNDATED))))
-        else:
-            wanted = outdated.select(*keys).distinct()
-            stored = self.read().select(*keys, period)
-            losing = lookup_join(stored, wanted, keys, "left_semi", nulls_match=True)
-            touched = losing.select(PERIOD).union(delta.select(period))
-        return {row[0] for row in touched.distinct().collect()}
+    def _overwrite_partitions(self, folder: str, periods: Sequence[str]) -> None:
+        schema = StructType.fromJson(self._state().schema)
+        refilled = self._periods_in(folder).intersection(periods)
+        for emptied in set(periods) - refilled:
+            no_rows = self.spark.read.schema(schema).parquet()
+            no_rows.write.parquet(_partition(self._data, emptied), "overwrite")
+        if refilled:
+            reader = self.spark.read.schema(schema.add(PERIOD, "string")).option("basePath", folder)
+            rows = reader.parquet(*(_partition(folder, period) for period in refilled))
+            self._write(rows, self._data, "overwrite", scope="dynamic")
 
     def _period(self, grain: Grain | None) -> Column:
         if self._dated_by is None:
@@ -230,6 +222,9 @@ class Table:
         start = F.trunc(self._dated_by, "month") if grain == "month" else self._dated_by
         return F.coalesce(start.cast("string"), F.lit(UNDATED)).alias(PERIOD)
 
+    def _periods_in(self, folder: str) -> set[str]:
+        return {name.removeprefix(f"{PERIOD}=") for name in self._files.names(folder)}
+
     def _lies_in_order(self, rows: DataFrame, grain: Grain) -> bool:
         """Whether tasks hold so few periods each that they can write files of a good size."""
         files = rows.select(F.spark_partition_id().alias("task"), self._period(grain)).distinct()
@@ -241,16 +236,9 @@ class Table:
         placed = rows.select("*", self._period(grain))
         return placed if in_order or self._dated_by is None else placed.hint("rebalance", PERIOD)
 
-    def _write(self, rows: DataFrame, target: str, mode: str, replacing: str = "static") -> None:
+    def _write(self, rows: DataFrame, target: str, mode: str, scope: str = "static") -> None:
         with setting(rows.sparkSession, *_TIMESTAMPS_WITH_STATISTICS):
-            writer = rows.write.option("partitionOverwriteMode", replacing)
-            writer.parquet(target, mode, partitionBy=PERIOD)
-
-    def _widen(self, rows: DataFrame) -> None:
-        state = self._state()
-        schema = self._widened(state, rows)
-        if schema != state.schema:
-            self._note(replace(state, schema=schema))
+            rows.write.option("partitionOverwriteMode", scope).parquet(target, mode, PERIOD)
 
     def _widened(self, state: _State, rows: DataFrame) -> dict:
         schema = StructType.fromJson(state.schema)
@@ -262,12 +250,6 @@ class Table:
                 raise TypeError(f"{self.path} stores {field.name} as {stored_type}")
         return schema.jsonValue()
 
-    def _partition(self, period: str) -> str:
-        return f"{self._data}/{PERIOD}={period}"
-
-    def _periods_in(self, folder: str) -> set[str]:
-        return {name.removeprefix(f"{PERIOD}=") for name in self._files.names(folder)}
-
     def _state(self) -> _State:
         """The latest note. The folder is listed once; after that only newer notes are sought."""
         if self._last_seen is None:
@@ -295,3 +277,7 @@ def write_side_by_side(spark: SparkSession, *writes: Callable[[], object]) -> li
     # Set here as well, so that the first write to end doesn't take the setting from the others.
     with setting(spark, *_TIMESTAMPS_WITH_STATISTICS):
         return side_by_side(spark, *writes)
+
+
+def _partition(folder: str, period: str) -> str:
+    return f"{folder}/{PERIOD}={period}"

@@ -10,6 +10,11 @@ class Crash(Exception):
     """Stands for a job that is killed."""
 
 
+def crash(*_arguments: object) -> None:
+    """Stands in for a step at which the job is killed."""
+    raise Crash
+
+
 def rows_of(frame: DataFrame, *columns: str) -> Counter:
     """The rows, or some of their columns, as a multiset of tuples."""
     return Counter(map(tuple, (frame.select(*columns) if columns else frame).collect()))

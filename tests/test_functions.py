@@ -68,7 +68,9 @@ def test_floats_are_written_plainly(spark):
 def test_dates(spark):
     readable = {"20260207": date(2026, 2, 7), " 2024-02-29 ": date(2024, 2, 29)}
     others = ["20260230", "2026-0207", "2026-2-7", "2026-02", "00000101", "2026-02-07T00", "", None]
-    check(spark, parse_date, readable | dict.fromkeys(others))
+    check(spark, parse_date, readable | dict.fromkeys([*others, "02/07/2026"]))
+    with_slashes = partial(parse_date, other_formats=["MM/dd/yyyy"])
+    check(spark, with_slashes, readable | {"02/07/2026": date(2026, 2, 7)} | dict.fromkeys(others))
 
 
 def test_timestamps_are_utc_unless_they_say_otherwise(spark):

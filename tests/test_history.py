@@ -124,11 +124,11 @@ def test_late_snapshots_split_join_and_renumber_location_versions(spark, tmp_pat
     versions.overwrite(location_versions(rows(*before)))
     unchanged = {name for name in data_files(versions.path) if "2025-01-01" in name}
 
-    merge_location_versions(versions, rows(*before, *late), rows(*late))
+    merge_location_versions(versions, rows(*before), rows(*late))
     assert rows_of(versions.read()) == rows_of(location_versions(rows(*before, *late)))
     assert values_of(versions.read(), "property_id") == ["join", "new", *["split"] * 4, "still"]
     files = data_files(versions.path)
     assert unchanged < files
 
-    merge_location_versions(versions, rows(*before, *late), rows(*late))
+    merge_location_versions(versions, rows(*before), rows(*late))
     assert data_files(versions.path) == files

@@ -77,6 +77,12 @@ def test_records_survive_being_cut_into_splits(spark, scratch, tmp_path, split_b
     assert in_order(found.records, "position", *HEADER.split(",")) == records
 
 
+def test_only_a_record_without_any_character_is_empty(spark, scratch, tmp_path):
+    write_csv(tmp_path / "a.csv", HEADER, "", " ", "\t", '""', ",", "\0x", HEADER)
+    found = in_order(scan(spark, scratch, str(tmp_path)).records, "position", "property_id")
+    assert found == [(" ",), ("\t",), (None,), (None,), ("\0x",), ("property_id",)]
+
+
 def test_a_suppliers_own_names_and_markers(spark, scratch, tmp_path):
     write_csv(tmp_path / "a.csv", 'listingId,extracted_at,"price"', "NA,t,-")
     own = CsvFormat(null_markers=["-"], renames={"listingId": "property_id"})

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from lotline.session import small_frame
 from lotline.sources import table as table_module
-from lotline.sources.scratch import Scratch, checkpoint_root
 from lotline.sources.files import Files
-from lotline.sources.table import PERIOD, Table, TableNotReadyError
-from tests.support.helpers import Crash, data_files, rows_of, values_of
+from lotline.sources.scratch import Scratch, checkpoint_root
+from lotline.sources.table import Table, TableNotReadyError
+from tests.support.helpers import Crash, crash, data_files, rows_of, values_of
 from tests.support.tables import at
 
 JANUARY, FEBRUARY, MARCH = date(2025, 1, 5), date(2025, 2, 5), date(2025, 3, 5)
@@ -65,11 +65,7 @@ def test_reading_periods_opens_only_their_files(table):
 
 
 def test_a_change_that_stops_half_way_is_hidden_and_then_finished(spark, table, monkeypatch):
-    def install_march_only(staged):
-        Table._install(table, staged.where(F.col(PERIOD).startswith("2025-03")))
-        raise Crash
-
-    monkeypatch.setattr(table, "_install", install_march_only)
+    monkeypatch.setattr(table, "_overwrite_partitions", crash)
     with pytest.raises(Crash):
         table.upsert(small_frame(spark, [("b", FEBRUARY, 5), ("c", MARCH, 9)], SCHEMA), ["key"], change_id="x")
 
@@ -81,6 +77,30 @@ def test_a_change_that_stops_half_way_is_hidden_and_then_finished(spark, table,
     assert restarted.last_change_id() == "x"
 
 
+def test_an_append_that_stops_half_way_is_finished_without_doubling_rows(spark, table, monkeypatch):
+    move_files = Files.move_files
+
+    def move_and_crash(*arguments):
+        move_files(*arguments)
+        crash()
+
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(Files, "move_files", move_and_crash)
+        table.append(small_frame(spark, [("c", JANUARY, 5), ("d", MARCH, 6)], SCHEMA))
+    table.append(small_frame(spark, [("e", MARCH, 7)], SCHEMA))
+    assert values_of(table.read(), "value") == [1, 2, 3, 4, 5, 6, 7]
+
+
+@pytest.mark.parametrize("day_of_row", ["id div 100", "id % 12"])
+def test_each_day_gets_one_file_whether_or_not_rows_lie_in_date_order(
+    spark, tmp_path, monkeypatch, day_of_row
+):
+    monkeypatch.setattr(table_module, "CHECK_ORDER_FROM_BYTES", 0)
+    rows = spark.range(1200, numPartitions=4).selectExpr(f"date'2025-01-01' + int({day_of_row}) day")
+    Table(spark, str(tmp_path), "day", "day").overwrite(rows, from_scan=True)
+    assert len(data_files(tmp_path)) == 12
+
+
 def test_a_change_that_cannot_be_computed_leaves_the_table_as_it_was(spark, table):
     delta = small_frame(spark, [("b", FEBRUARY, 5)], SCHEMA)
     with pytest.raises(PySparkException, match="no good"):
@@ -109,8 +129,8 @@ def test_a_table_built_from_much_input_gets_daily_partitions(spark, table, tmp_p
     small.overwrite(table.read())
     monkeypatch.setattr(table_module, "DAILY_PARTITIONS_FROM_BYTES", 1000)
     large.overwrite(table.read())
-    assert "2025-01-01" in small.periods_between(JANUARY)
-    assert "2025-01-05" in large.periods_between(JANUARY)
+    assert "2025-01-01" in small.periods_between(JANUARY, JANUARY)
+    assert "2025-01-05" in large.periods_between(JANUARY, JANUARY)
 
 
 def test_scratch_space_lies_in_the_checkpoint_folder_and_is_removed(spark):

@@ -10,8 +10,7 @@ from lotline.cli import main
 from lotline.plans.warehouse import Warehouse
 from lotline.sources.deliveries import Delivery
 from lotline.sources.inputs import read_rules_file
-from lotline.sources.table import Table
-from tests.support.helpers import Crash, rows_of, write_csv
+from tests.support.helpers import Crash, crash, rows_of, write_csv
 from tests.support.tables import at
 
 HEADER = "property_id,extracted_at,price,listing_status,address"
@@ -43,14 +42,10 @@ def test_a_refresh_that_crashes_in_a_merge_is_finished_by_the_next(
     report = warehouse.refresh(monday_file, MONDAY, read_rules_file(spark, rules_file))
     assert report.first_run and report.quality.passed and report.quality.results.count() == 23
 
-    def install_tuesday_only(staged):
-        Table._install(warehouse.history, staged.where("period = '2025-08-05'"))
-        raise Crash
-
     correction = write_csv(tmp_path / "fix.csv", HEADER, '2,2025-08-04T21:00:00Z,310000,SOLD,"2 Oak Ave, Ash"')
     tuesday = write_csv(tmp_path / "tuesday.csv", HEADER, "1,2025-08-05T21:00:00Z,440000,AUCTION,1 Quay Rd")
     deliveries = [Delivery(correction, 1, snapshot_date=MONDAY.date()), Delivery(tuesday, 2)]
-    monkeypatch.setattr(warehouse.history, "_install", install_tuesday_only)
+    monkeypatch.setattr(warehouse.history, "_overwrite_partitions", crash)
     with pytest.raises(Crash):
         warehouse.refresh(deliveries, TUESDAY)
 
