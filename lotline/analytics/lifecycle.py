@@ -19,7 +19,8 @@ def status_transitions(history: DataFrame) -> DataFrame:
     spells = _spells(daily_rows(history).where(F.col("listing_status") != ""))
     moves = (
         spells.where(~F.col("is_open"))
-        .groupBy(F.col("listing_status").alias("from_status"), F.col("next_status").alias("to_status"))
+        .withColumnsRenamed({"listing_status": "from_status", "next_status": "to_status"})
+        .groupBy("from_status", "to_status")
         .agg(F.count("*").alias("moves"), _median_days("days_to_next").alias("median_days"))
     )
     share = F.col("moves") / F.sum("moves").over(Window.partitionBy("from_status"))
@@ -30,7 +31,7 @@ def first_listings(history: DataFrame) -> DataFrame:
     """Each property's first daily row for sale, with the days from it to what came later.
 
     ``days_to_pending``, ``days_to_sold`` and ``days_to_deal`` (the earlier of the two) lead to the
-    first such row, ``days_to_last_sold`` to the last, and ``days_observed`` to the last of any kind.
+    first such row, ``days_to_last_sold`` to the last, and ``days_observed`` to the very last row.
     """
     day = F.col("snapshot_date")
     whole = by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -65,7 +66,7 @@ def cohort_funnel(history: DataFrame, horizons: tuple[int, ...] = (30, 60, 90))
             F.count("*").alias("listed"),
             F.count("days_to_pending").alias("reached_pending"),
             F.count_if(F.expr("days_to_last_sold > days_to_pending")).alias("sold_after_pending"),
-            *(F.count_if(F.col("days_to_sold") <= days).alias(f"sold_in_{days}") for days in horizons),
+            *(F.count_if(F.col("days_to_sold") <= n).alias(f"sold_in_{n}") for n in horizons),
         )
     )
 
@@ -77,7 +78,8 @@ def time_to_sale_survival(history: DataFrame) -> DataFrame:
     """
     endings = (
         first_listings(history)
-        .groupBy("property_type", F.coalesce("days_to_sold", "days_observed").alias("duration_days"))
+        .withColumn("duration_days", F.coalesce("days_to_sold", "days_observed"))
+        .groupBy("property_type", "duration_days")
         .agg(F.count("*").alias("ending"), F.count("days_to_sold").alias("sold"))
     )
     of_type = Window.partitionBy("property_type")
@@ -132,7 +134,7 @@ def relistings(history: DataFrame) -> DataFrame:
 
 
 def stale_listings(history: DataFrame, grace_days: int = 14) -> DataFrame:
-    """The listings that were last seen active, but not within ``grace_days`` of the last snapshot."""
+    """The listings last seen active, but more than ``grace_days`` before the last snapshot."""
     return (
         latest_rows(history)
         .where(has_status(FOR_SALE, FOR_RENT, PENDING))

@@ -45,7 +45,9 @@ def market_rollup(history: DataFrame) -> DataFrame:
     at_every_level = (
         latest_rows(history)
         .where(has_asking_price())
-        .select(*_AREA, "price", F.posexplode(F.lit(list(_AREA_LEVELS))).alias("depth", "area_level"))
+        .select(
+            *_AREA, "price", F.posexplode(F.lit(list(_AREA_LEVELS))).alias("depth", "area_level")
+        )
         .withColumns({name: F.when(depth > at, F.col(name)) for at, name in enumerate(_AREA)})
     )
     return aggregate_with_quantiles(
@@ -65,7 +67,11 @@ def daily_inventory(history: DataFrame, stands_for_days: int = 14) -> DataFrame:
     day = "snapshot_date"
     standing = Span(
         F.least(F.date_add(day, stands_for_days), "next_date"),
-        {"properties": F.lit(1), "priced": F.isnotnull("price").cast("int"), "price": F.col("price")},
+        {
+            "properties": F.lit(1),
+            "priced": F.isnotnull("price").cast("int"),
+            "price": F.col("price"),
+        },
     )
     totals = daily_totals(
         daily_rows(history).withColumn("next_date", F.lead(day).over(by_date())),
@@ -85,7 +91,7 @@ def daily_inventory(history: DataFrame, stands_for_days: int = 14) -> DataFrame:
 
 
 def monthly_market_flows(history: DataFrame) -> DataFrame:
-    """Per district and month: entries into each sale status, closing inventory, months of supply."""
+    """Per district and month: entries into each status, closing inventory, months of supply."""
     month = F.col("month_start")
     steps = (
         daily_rows(history)

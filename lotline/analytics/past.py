@@ -64,7 +64,9 @@ def snapshot_diff(history: DataFrame, old: date, new: date, stands_for_days: int
     )
 
 
-def attribute_changes(history: DataFrame, attributes: tuple[str, ...] = TRACKED_ATTRIBUTES) -> DataFrame:
+def attribute_changes(
+    history: DataFrame, attributes: tuple[str, ...] = TRACKED_ATTRIBUTES
+) -> DataFrame:
     """One row, with old and new value as text, per attribute that differs from the day before."""
     state = F.struct(*attributes)
     comparisons = (

@@ -37,8 +37,8 @@ def nearby_comparables(
             has_status(SOLD).alias("sold"),
         )
     )
-    pairs = nearest_neighbours(homes.where("NOT sold"), homes.where("sold"), count, max_distance_m, scratch)
-    return pairs.select(
+    on_sale, sold = homes.where("NOT sold"), homes.where("sold")
+    return nearest_neighbours(on_sale, sold, count, max_distance_m, scratch).select(
         F.col("subject.id").alias("property_id"),
         F.col("rank").alias("comparable_rank"),
         F.col("neighbour.id").alias("comparable_id"),
@@ -69,7 +69,8 @@ def listing_hotspots(
     )
     labels = connected_components(touching, scratch)
 
-    cells = dense.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = dense.join(labels, "node", "left")
+    cells = labelled.withColumn("component", F.coalesce("component", "node"))
     hotspots = cells.groupBy("component").agg(
         F.min("node")["cell_row"].alias("hotspot_row"),
         F.min("node")["cell_col"].alias("hotspot_col"),

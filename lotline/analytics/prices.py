@@ -1,4 +1,4 @@
-"""How asking prices, sale prices and rents stand and move. A null district is a group of its own."""
+"""How asking prices, sale prices and rents stand and move. Null is a district of its own."""
 
 from decimal import Decimal
 
@@ -65,11 +65,16 @@ def rolling_price_trend(history: DataFrame, window_days: int = 28) -> DataFrame:
         kept.withColumn("next_date", F.lead("snapshot_date").over(in_district)),
         ["district"],
         "snapshot_date",
-        [Span(leaves_window, sums), Span(F.least(leaves_window, "next_date"), {"properties": F.lit(1)})],
+        [
+            Span(leaves_window, sums),
+            Span(F.least(leaves_window, "next_date"), {"properties": F.lit(1)}),
+        ],
         last_snapshot_date(history),
     )
     per_sqft = F.col("price").cast("double") / F.col("living_area")
-    return totals.select("district", "date_day", "snapshots", "properties", per_sqft.alias("price_per_sqft"))
+    return totals.select(
+        "district", "date_day", "snapshots", "properties", per_sqft.alias("price_per_sqft")
+    )
 
 
 def price_history_summary(history: DataFrame) -> DataFrame:
@@ -120,9 +125,10 @@ def estimate_accuracy(history: DataFrame) -> DataFrame:
     sales = (
         first_per_key(sold, ["property_id"], ["snapshot_date"])
         .where(estimate.isNotNull())
-        .withColumns({"error": miss.cast("double") / price, "ratio": estimate.cast("double") / price})
+        .withColumn("error", miss.cast("double") / price)
+        .withColumn("ratio", estimate.cast("double") / price)
     )
-    return aggregate_with_quantiles(
+    accuracy = aggregate_with_quantiles(
         sales,
         ["district"],
         [
@@ -131,7 +137,10 @@ def estimate_accuracy(history: DataFrame) -> DataFrame:
             F.count_if(miss <= price * Decimal("0.10")).alias("within_10_percent"),
         ],
         {"median_error": median_of("error"), "median_ratio": median_of("ratio")},
-    ).select("district", "sales", "median_error", "median_ratio", "within_5_percent", "within_10_percent")
+    )
+    return accuracy.select(
+        "district", "sales", "median_error", "median_ratio", "within_5_percent", "within_10_percent"
+    )
 
 
 def sale_to_list_ratio(history: DataFrame) -> DataFrame:
@@ -197,7 +206,9 @@ def price_outliers(history: DataFrame, fence: int = 3, min_group_rows: int = 10)
 
     # Joining by day rather than month spreads a large district over thirty times as many keys.
     days_of_month = F.sequence("month_start", F.last_day("month_start"))
-    by_day = quartiles.select("district", F.explode(days_of_month).alias("snapshot_date"), "q1", "q3")
+    by_day = quartiles.select(
+        "district", F.explode(days_of_month).alias("snapshot_date"), "q1", "q3"
+    )
 
     value, q1, q3 = F.col("price_per_sqft"), F.col("q1"), F.col("q3")
     margin = (q3 - q1) * fence
@@ -205,7 +216,14 @@ def price_outliers(history: DataFrame, fence: int = 3, min_group_rows: int = 10)
     return (
         null_safe_join(kept, by_day, ["district", "snapshot_date"])
         .where(side.isNotNull())
-        .select(*PROPERTY_DAY, "district", value, q1.cast("double"), q3.cast("double"), side.alias("side"))
+        .select(
+            *PROPERTY_DAY,
+            "district",
+            value,
+            q1.cast("double"),
+            q3.cast("double"),
+            side.alias("side"),
+        )
     )
 
 

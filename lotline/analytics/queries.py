@@ -56,7 +56,8 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings, prices and days on the market by district and status, from the latest facts."""
     history = read_history(spark, data_dir)
-    return market.market_activity(latest_facts(snapshot_facts(history)), property_dimension(history))
+    latest = latest_facts(snapshot_facts(history))
+    return market.market_activity(latest, property_dimension(history))
 
 
 def market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +71,7 @@ def daily_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_market_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New listings, pending sales, sales, withdrawals and months of supply by district and month."""
+    """New listings, deals, sales, withdrawals and months of supply by district and month."""
     return market.monthly_market_flows(read_history(spark, data_dir))
 
 
@@ -143,7 +144,8 @@ def listing_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_property_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of ids under which one home was listed."""
-    return places.duplicate_property_groups(read_history(spark, data_dir), Scratch(spark, "duplicates"))
+    scratch = Scratch(spark, "duplicates")
+    return places.duplicate_property_groups(read_history(spark, data_dir), scratch)
 
 
 def approx_distinct_properties(spark: SparkSession, data_dir: str) -> DataFrame:

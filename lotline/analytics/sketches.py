@@ -29,7 +29,7 @@ def property_sketches(history: DataFrame) -> DataFrame:
 
 
 def distinct_properties(sketches: DataFrame) -> DataFrame:
-    """Distinct properties per district and month, district, month and overall, from the sketches."""
+    """Merge sketches into estimates per district and month, district, month and overall."""
     estimates = sketches.cube("district", "month_start").agg(
         F.get(F.lit(_GRAINS), F.grouping_id().cast("int")).alias("grain"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("properties"),
@@ -39,13 +39,15 @@ def distinct_properties(sketches: DataFrame) -> DataFrame:
 
 def price_quantiles(history: DataFrame, percents: tuple[int, ...] = (10, 50, 90, 99)) -> DataFrame:
     """Price percentiles over all snapshots by district and status. Each is a price that occurs."""
-    cents = (F.col("price") * 100).cast("bigint")
+    sketch_of_cents = F.kll_sketch_agg_bigint((F.col("price") * 100).cast("bigint"), _KLL_SIZE)
     summaries = (
         history.where(F.col("price") > 0)
         .groupBy("district", "listing_status")
-        .agg(F.count("*").alias("n_rows"), F.kll_sketch_agg_bigint(cents, _KLL_SIZE).alias("sketch"))
+        .agg(F.count("*").alias("n_rows"), sketch_of_cents.alias("sketch"))
     )
-    in_cents = {f"p{p}": F.kll_sketch_get_quantile_bigint("sketch", F.lit(p / 100)) for p in percents}
+    in_cents = {
+        f"p{p}": F.kll_sketch_get_quantile_bigint("sketch", F.lit(p / 100)) for p in percents
+    }
     prices = {name: (value * Decimal("0.01")).cast(AMOUNT) for name, value in in_cents.items()}
     return summaries.withColumns(prices).drop("sketch")
 

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
@@ -14,7 +15,7 @@ from lotline.plans.staging import DEFAULT_DISTRICT
 from lotline.plans.warehouse import Warehouse
 from lotline.quality.checks import QualityReport
 from lotline.session import build_session, small_frame
-from lotline.sources.deliveries import CsvFormat
+from lotline.sources.deliveries import CsvFormat, resolve_deliveries
 from lotline.sources.inputs import read_rules_file
 from lotline.streaming.loading import start_ingest
 
@@ -33,7 +34,11 @@ def _refresh(options: argparse.Namespace) -> int:
     """Load CSV files and bring all models up to date. Failed checks are shown, not fatal."""
     spark = _session()
     rules = read_rules_file(spark, options.rules) if options.rules else None
-    report = _warehouse(options).refresh(options.files, options.clock, rules, options.full_refresh)
+    files = [
+        replace(delivery, snapshot_date=options.snapshot_date)
+        for delivery in resolve_deliveries(spark, options.files, options.clock)
+    ]
+    report = _warehouse(options).refresh(files, options.clock, rules, options.full_refresh)
     small_frame(spark, report.files, AUDIT_SCHEMA).show(len(report.files), truncate=False)
     _show(report.quality)
     return 0
@@ -107,7 +112,8 @@ def _parser() -> argparse.ArgumentParser:
 
     refresh = command(_refresh, warehouse, clock)
     refresh.add_argument("files", nargs="?", default=(), help="a CSV file, a folder or a glob")
-    refresh.add_argument("--rules", help="district rules as CSV or Parquet; needed on the first run")
+    refresh.add_argument("--rules", help="district rules as CSV or Parquet; a first run needs them")
+    refresh.add_argument("--snapshot-date", type=date.fromisoformat, help="default: the load's day")
     refresh.add_argument("--full-refresh", action="store_true", help="rebuild history and fact")
 
     watch = command(_watch, warehouse)

@@ -1,7 +1,5 @@
 """Turning listing columns into model inputs that are never null and never wild."""
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,12 +10,8 @@ def clipped(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value.cast("double"))
 
 
-def with_missing_marks(values: Sequence[Column]) -> list[Column]:
-    """Each value with 0 in place of null, and beside it a mark that tells the two apart."""
-    filled = [F.coalesce(value.cast("double"), F.lit(0.0)) for value in values]
-    return filled + [value.isNull().cast("double") for value in values]
-
-
-def numeric_vector(values: Mapping[str, Column]) -> Column:
-    """A feature vector of the named values and their missing marks."""
-    return array_to_vector(F.array(*with_missing_marks(list(values.values()))))
+def numeric_vector(*values: Column) -> Column:
+    """A vector of the values with 0 in place of null, followed by marks that tell the two apart."""
+    filled = (F.coalesce(value.cast("double"), F.lit(0.0)) for value in values)
+    missing = (value.isNull().cast("double") for value in values)
+    return array_to_vector(F.array(*filled, *missing))

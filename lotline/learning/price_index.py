@@ -24,8 +24,8 @@ def repeat_sales(history: DataFrame) -> DataFrame:
 
     A sale is the first row of a stretch of sold rows; only a quarter's first sale counts.
     """
-    price, earlier_price = F.col("price"), F.col("earlier_price")
-    comparable = (price <= earlier_price * _MAX_PRICE_FACTOR) & (earlier_price <= price * _MAX_PRICE_FACTOR)
+    price, before = F.col("price"), F.col("earlier_price")
+    comparable = F.greatest(price, before) <= F.least(price, before) * _MAX_PRICE_FACTOR
     return (
         daily_rows(history)
         .withColumn("was_sold", F.lag("listing_status").over(by_date()).eqNullSafe(SOLD))
@@ -34,8 +34,8 @@ def repeat_sales(history: DataFrame) -> DataFrame:
         .withColumn("earlier", F.lag("later").over(by_date()))
         .where(~F.equal_null("earlier", "later"))
         .withColumn("earlier_price", F.lag(price).over(by_date()))
-        .where(comparable)
-        .select("earlier", "later", F.log(price.cast("double") / earlier_price).alias("log_ratio"))
+        .where(before.isNotNull() & comparable)
+        .select("earlier", "later", F.log(price.cast("double") / before).alias("log_ratio"))
     )
 
 

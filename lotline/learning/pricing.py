@@ -48,18 +48,18 @@ def predict_prices(model: LinearRegressionModel | None, homes: DataFrame) -> Dat
     """Add ``predicted_price``, which is positive and finite, or null without a model."""
     if model is None:
         return homes.withColumn("predicted_price", F.lit(None).cast("double"))
-    price = F.exp(clipped(F.col("prediction"), *_LOG_PRICE_RANGE))
-    return model.transform(_with_features(homes)).select(*homes.columns, price.alias("predicted_price"))
+    price = F.exp(clipped(F.col("prediction"), *_LOG_PRICE_RANGE)).alias("predicted_price")
+    return model.transform(_with_features(homes)).select(*homes.columns, price)
 
 
 def _with_features(homes: DataFrame) -> DataFrame:
-    measures = {
-        "living area": clipped(F.log("living_area"), 4, 11),
-        "lot area": clipped(F.log("normalized_lot_area_value"), 4, 16),
-        "bedrooms": clipped(F.col("bedrooms"), 0, 12),
-        "bathrooms": clipped(F.col("bathrooms"), 0, 12),
-        "years": F.datediff("snapshot_date", F.lit(_TREND_ORIGIN)) / 365.25,
-    }
-    hasher = FeatureHasher(numFeatures=_CATEGORY_SLOTS, inputCols=_CATEGORIES, outputCol="categories")
-    assembler = VectorAssembler(inputCols=["measures", "categories"], outputCol="features")
-    return assembler.transform(hasher.transform(homes.withColumn("measures", numeric_vector(measures))))
+    measures = numeric_vector(
+        clipped(F.log("living_area"), 4, 11),
+        clipped(F.log("normalized_lot_area_value"), 4, 16),
+        clipped(F.col("bedrooms"), 0, 12),
+        clipped(F.col("bathrooms"), 0, 12),
+        F.datediff("snapshot_date", F.lit(_TREND_ORIGIN)) / 365.25,
+    )
+    hasher = FeatureHasher(numFeatures=_CATEGORY_SLOTS, inputCols=_CATEGORIES, outputCol="hashed")
+    assembler = VectorAssembler(inputCols=["measures", "hashed"], outputCol="features")
+    return assembler.transform(hasher.transform(homes.withColumn("measures", measures)))

@@ -15,11 +15,14 @@ from lotline.sources.inputs import read_history
 from lotline.sources.scratch import Scratch
 
 
-def price_model(spark: SparkSession, data_dir: str, train_before: date = date(2025, 1, 1)) -> DataFrame:
+def price_model(
+    spark: SparkSession, data_dir: str, train_before: date = date(2025, 1, 1)
+) -> DataFrame:
     """The price of each later listing, beside the one that its size, type and place suggest."""
     scratch = Scratch(spark, "price-model")
     homes = pricing.priced_homes(read_history(spark, data_dir))
-    training, later = _split(homes.select("property_id", "price", *pricing.INPUTS), train_before, scratch)
+    examples = homes.select("property_id", "price", *pricing.INPUTS)
+    training, later = _split(examples, train_before, scratch)
     model = _saved_and_reloaded(pricing.fit_price_model(training), scratch)
     return pricing.predict_prices(model, later).select("property_id", "price", "predicted_price")
 
@@ -56,9 +59,9 @@ def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_index.repeat_sales_index(read_history(spark, data_dir))
 
 
-def _split(examples: DataFrame, train_before: date, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+def _split(examples: DataFrame, day: date, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     saved = scratch.save(examples)
-    is_early = F.col("snapshot_date") < train_before
+    is_early = F.col("snapshot_date") < day
     return saved.where(is_early), saved.where(~is_early)
 
 

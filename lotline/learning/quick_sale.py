@@ -30,7 +30,8 @@ def fit_quick_sale_model(outcomes: DataFrame) -> LogisticRegressionModel | None:
     if outcomes.isEmpty():
         return None
     examples = outcomes.withColumn("label", F.col("found_buyer").cast("double"))
-    return LogisticRegression(family="binomial", regParam=_RIDGE_PENALTY, tol=_TOLERANCE).fit(examples)
+    regression = LogisticRegression(family="binomial", regParam=_RIDGE_PENALTY, tol=_TOLERANCE)
+    return regression.fit(examples)
 
 
 def predict_quick_sales(model: LogisticRegressionModel | None, listings: DataFrame) -> DataFrame:
@@ -42,11 +43,10 @@ def predict_quick_sales(model: LogisticRegressionModel | None, listings: DataFra
 
 
 def _features() -> Column:
+    premium_over_estimate = F.log("price") - F.log("value_estimate")
     return numeric_vector(
-        {
-            "premium over the estimate": clipped(F.log("price") - F.log("value_estimate"), -0.3, 0.3),
-            "price": clipped(F.log("price"), 10, 16),
-            "days already listed": clipped(F.col("days_listed"), 0, 180),
-            **{flag: F.col(flag) for flag in FLAGS},
-        }
+        clipped(premium_over_estimate, -0.3, 0.3),
+        clipped(F.log("price"), 10, 16),
+        clipped(F.col("days_listed"), 0, 180),
+        *map(F.col, FLAGS),
     )

@@ -43,7 +43,9 @@ def market_segments(history: DataFrame, scratch: Scratch, segments: int = 8) ->
 
 
 def _cluster(points: DataFrame, k: int) -> KMeansModel:
-    k_means = KMeans(k=k, seed=_SEED, maxIter=_MAX_ITERATIONS, tol=_SETTLED, predictionCol="segment")
+    k_means = KMeans(
+        k=k, seed=_SEED, maxIter=_MAX_ITERATIONS, tol=_SETTLED, predictionCol="segment"
+    )
     for steps in _SEEDING_STEPS:
         model = k_means.setInitSteps(steps).fit(points)
         if all(model.summary.clusterSizes):

@@ -42,7 +42,8 @@ def asof_join(
     asked = events.select(key, time, slot, F.struct(*events.columns).alias("_event"))
     timeline = seen.unionByName(asked, allowMissingColumns=True)
 
-    earlier_slots = Window.partitionBy(key).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    by_slot = Window.partitionBy(key).orderBy("_slot")
+    earlier_slots = by_slot.rowsBetween(Window.unboundedPreceding, -1)
     handed_on = (
         timeline.groupBy(key, "_slot")
         .agg(

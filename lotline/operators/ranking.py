@@ -21,8 +21,8 @@ def top_per_key(
     """
     # Spark sorts by a prefix of the first column, which a hash of a composite key makes decisive.
     group = [F.xxhash64(*keys), *keys] if len(keys) > 1 else keys
-    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    return numbered.where(F.col(rank) <= limit)
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn(rank, place).where(F.col(rank) <= limit)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

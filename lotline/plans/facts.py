@@ -27,7 +27,8 @@ def fact_table(spark: SparkSession, path: str, grain: Grain | None = None) -> Ta
 
 def snapshot_facts(history: DataFrame) -> DataFrame:
     """The measures of every history row. ``row_id`` stays, as lineage and to break ties."""
-    return history.withColumnRenamed("ingested_time", "digested_time").select(*FACT_COLUMNS, "row_id")
+    renamed = history.withColumnRenamed("ingested_time", "digested_time")
+    return renamed.select(*FACT_COLUMNS, "row_id")
 
 
 def merge_facts(fact: Table, history: DataFrame, full_refresh: bool = False) -> None:
@@ -94,8 +95,8 @@ def listing_facts(snapshots: DataFrame) -> DataFrame:
     )
     # The source has no key, so the values themselves break ties.
     values = ["price", "location_id", "date_price_changed_id", "coming_soon", "contingent_type"]
-    winners = latest_per_key(dated_rows(keyed), PROPERTY_DAY, ["loaded_at", "extracted_at", *values])
-    return winners.select(
+    order = ["loaded_at", "extracted_at", *values]
+    return latest_per_key(dated_rows(keyed), PROPERTY_DAY, order).select(
         property_day_key().alias("property_listing_id"),
         "property_id",
         date_number("snapshot_date").alias("snapshot_date_id"),

@@ -199,7 +199,8 @@ def fact_one_row_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot fact with exactly one row per property and day."""
     gold = _layer(spark, "gold")
     table = facts.fact_table(spark, f"{gold}/fact_daily")
-    facts.write_daily_facts(read_history(spark, data_dir), table, Table(spark, f"{gold}/quarantine"))
+    quarantine = Table(spark, f"{gold}/fact_daily_quarantine")
+    facts.write_daily_facts(read_history(spark, data_dir), table, quarantine)
     return table.read()
 
 
@@ -215,7 +216,8 @@ def fact_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide table of every snapshot fact with its property and calendar attributes."""
     snapshots = read_history(spark, data_dir)
-    return facts.star_join(facts.snapshot_facts(snapshots), dimensions.property_dimension(snapshots))
+    properties = dimensions.property_dimension(snapshots)
+    return facts.star_join(facts.snapshot_facts(snapshots), properties)
 
 
 def _layer(spark: SparkSession, name: str) -> str:

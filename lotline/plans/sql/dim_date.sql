@@ -1,2 +1,3 @@
-SELECT date_day, year(date_day)::INT AS year, month(date_day)::INT AS month, day(date_day)::INT AS day
+SELECT
+    date_day, year(date_day)::INT AS year, month(date_day)::INT AS month, day(date_day)::INT AS day
 FROM {{calendar_days}}

@@ -1,6 +1,8 @@
 WITH cleaned AS (
     SELECT
-        * REPLACE (trim(property_id, ' ') AS property_id, try_cast(price AS DECIMAL(18, 2)) AS price),
+        * REPLACE (
+            trim(property_id, ' ') AS property_id, try_cast(price AS DECIMAL(18, 2)) AS price
+        ),
         CASE WHEN date_price_changed BETWEEN 0 AND 253402300799999
             THEN strftime(epoch_ms(date_price_changed), '%Y%m%d')::INT
         END AS date_price_changed_id

@@ -16,7 +16,8 @@ cleaned AS (
             WHEN time_text SIMILAR TO '\d{4}-\d\d-\d\d' THEN time_text || 'T00:00:00Z'
             WHEN time_text SIMILAR TO '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?'
                 THEN time_text || 'Z'
-            WHEN time_text SIMILAR TO '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)'
+            WHEN time_text
+                SIMILAR TO '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)'
                 THEN time_text
         END AS TIMESTAMPTZ) AS extracted_at,
         ingested_time,

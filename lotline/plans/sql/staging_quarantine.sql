@@ -17,4 +17,5 @@ given AS (
 )
 SELECT row_id, column_name, raw_value, source_file
 FROM given JOIN results USING (row_id, column_name)
-WHERE result IS NULL AND NOT (column_name IN ('latitude', 'longitude') AND raw_value SIMILAR TO ',*')
+WHERE result IS NULL
+    AND NOT (column_name IN ('latitude', 'longitude') AND raw_value SIMILAR TO ',*')

@@ -109,14 +109,14 @@ class Source:
         """A number, date or time field in its staged type."""
         if not self._strict:
             return self._parsed(name)
-        complaint = F.concat(F.lit(f"unreadable {name}: "), self.text(name))
-        return F.when(self.is_unreadable(name), F.raise_error(complaint)).otherwise(self._parsed(name))
+        stop = F.raise_error(F.concat(F.lit(f"unreadable {name}: "), self.text(name)))
+        return F.when(self.is_unreadable(name), stop).otherwise(self._parsed(name))
 
     def is_unreadable(self, name: str) -> Column:
         """Whether a field has text but no value. Only in coordinates does empty mean missing."""
-        text = self.text(name)
-        given = without_commas(text) != "" if _PARSED_TYPES[name] == COORDINATE else text.isNotNull()
-        return given & self._parsed(name).isNull()
+        text, is_coordinate = self.text(name), _PARSED_TYPES[name] == COORDINATE
+        given = without_commas(text) != "" if is_coordinate else F.lit(True)
+        return text.isNotNull() & given & self._parsed(name).isNull()
 
     def identity(self) -> dict[str, Column]:
         """The id, the three clocks and the file of origin."""
@@ -217,13 +217,15 @@ def split_off_unreadable(source: Source, accepted: Table, quarantine: Table) ->
 
     Quarantined rows list their bad fields in ``failures``, as ``column_name`` and ``raw_value``.
     """
+
+    def failure(name: str) -> Column:
+        found = F.struct(F.lit(name).alias("column_name"), source.text(name).alias("raw_value"))
+        return F.when(unreadable[name], found)
+
     unreadable = {name: source.is_unreadable(name) for name in _PARSED_TYPES}
     has_failed = reduce(or_, unreadable.values())
-    failures = (
-        F.when(bad, F.struct(F.lit(name).alias("column_name"), source.text(name).alias("raw_value")))
-        for name, bad in unreadable.items()
-    )
-    failed = source.rows.where(has_failed).withColumn("failures", F.array_compact(F.array(*failures)))
+    failures = F.array_compact(F.array(*map(failure, unreadable)))
+    failed = source.rows.where(has_failed).withColumn("failures", failures)
     write_side_by_side(
         accepted.spark,
         lambda: accepted.overwrite(source.rows.where(~has_failed)),

@@ -142,7 +142,8 @@ class Warehouse:
         facts = self.fact.read().where(F.col("property_id").isNotNull())
         attributes = self.dim_property.read().select("property_id", *PROPERTY_ATTRIBUTES)
         sizes = facts.groupBy("property_id").agg(F.count("*").alias("fact_rows"))
-        return latest_facts(facts).join(attributes, "property_id", "left").join(sizes, "property_id")
+        described = latest_facts(facts).join(attributes, "property_id", "left")
+        return described.join(sizes, "property_id")
 
     def control_totals(self) -> DataFrame:
         """Counts and sums per snapshot date of history and fact, for comparing two warehouses."""

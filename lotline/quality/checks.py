@@ -209,7 +209,7 @@ def _share_tallies(checks: Sequence[Check]) -> dict[tuple[str, tuple[str, ...]],
     for check in checks:
         columns = check.columns
         if isinstance(check, NotNull):
-            hosts = (own for model, own in needed if model == check.model and check.columns[0] in own)
+            hosts = (own for model, own in needed if model == check.model and columns[0] in own)
             columns = next(hosts, ())
         groups[check.model, columns].append(check)
     return groups

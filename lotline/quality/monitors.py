@@ -94,7 +94,7 @@ def rows_behind_watermark(staged: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def rebuild_drift(staged: DataFrame) -> DataFrame:
-    """The rows that a full rebuild keeps but a merge after every load replaces, and when it does."""
+    """The rows that a full rebuild keeps but a merge after every load replaces, and when."""
     load = ["property_sk", "ingested_time"]
     in_load_order = Window.partitionBy("property_sk").orderBy("ingested_time")
     replaced_loads = (
@@ -166,8 +166,9 @@ def reconcile_sources(
 ) -> DataFrame:
     """Whether each observation of a second source agrees with what the history had last seen."""
     observed = ["property_id", "extracted_at", "price", "listing_status"]
+    timed = second_source.where(all_present("property_id", "extracted_at"))
     matched = asof_join(
-        second_source.where(all_present("property_id", "extracted_at")).select(*observed).distinct(),
+        timed.select(*observed).distinct(),
         history.select(*observed, "row_id"),
         "property_id",
         "extracted_at",
@@ -175,7 +176,7 @@ def reconcile_sources(
         tie_break=["row_id"],
         output="known",
     )
-    agrees = F.equal_null("price", "known.price") & F.equal_null("listing_status", "known.listing_status")
+    agrees = F.expr("price <=> known.price AND listing_status <=> known.listing_status")
     outcome = F.when(F.isnull("known"), "unmatched").when(agrees, "same").otherwise("different")
     return matched.select(
         *observed,

@@ -128,7 +128,9 @@ def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitors.reconcile_sources(read_legacy(spark, data_dir), read_history(spark, data_dir))
 
 
-def _offending_values(declared: Sequence[checks.Check], models: checks.Models, name: str) -> DataFrame:
+def _offending_values(
+    declared: Sequence[checks.Check], models: checks.Models, name: str
+) -> DataFrame:
     found = (
         check.violations(models).select(
             F.lit(*check.columns).alias("column_name"),

@@ -7,6 +7,7 @@ SELECT
     count(DISTINCT field) AS distinct_values,
     max(length(field))::INT AS max_length
 FROM raw_listings UNPIVOT INCLUDE NULLS (
-    field FOR column_name IN (COLUMNS(* EXCLUDE (row_id, ingested_time, snapshot_date, source_file)))
+    field FOR column_name
+    IN (COLUMNS(* EXCLUDE (row_id, ingested_time, snapshot_date, source_file)))
 )
 GROUP BY ALL

@@ -226,7 +226,8 @@ def _assemble_records(lines: DataFrame, splits: DataFrame) -> DataFrame:
     in_split = Window.partitionBy("path", "split").orderBy("read_order")
     odd = F.col("odd")
     numbered = (
-        lines.withColumns({"line": F.row_number().over(in_split), "odds": F.sum(odd).over(in_split)})
+        lines.withColumn("line", F.row_number().over(in_split))
+        .withColumn("odds", F.sum(odd).over(in_split))
         .join(splits.select("path", "split", "lines_before", "odd_before"), ["path", "split"])
         .select(
             "path",

@@ -50,7 +50,7 @@ class Files:
             stream.close()
 
     def create_text(self, location: str, text: str) -> None:
-        """Create a small file that appears whole or not at all. An existing one is never replaced."""
+        """Create a small file that appears whole or not at all, and never replaces another."""
         system, path = self._open(location)
         draft = self._path_type(path.getParent(), f".draft-{uuid4().hex}")
         stream = system.create(draft, False)

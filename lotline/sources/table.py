@@ -7,8 +7,8 @@ A table is a folder with three parts::
     state/    numbered notes, the last of which gives the schema and any unfinished change
 
 Spark commits partitions one after another, so a crash can leave some new and some old. A change is
-therefore written to ``staged`` and noted as pending first. Bringing it into ``data`` can be repeated
-any number of times, and the next writer does so. One writer at a time is assumed.
+therefore written to ``staged`` and noted as pending first. Bringing it into ``data`` can be
+repeated any number of times, and the next writer does so. One writer at a time is assumed.
 """
 
 import json

@@ -52,5 +52,9 @@ def start_history_upsert(
     every: str | None = None,
 ) -> StreamingQuery:
     """Clean a stream of landed rows and keep, for each property and day, its newest load."""
+
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        merge_newest_loads(history, batch)
+
     staged = stage_listings(Source(landed), rules, default_district)
-    return start_batches(staged, lambda batch, _: merge_newest_loads(history, batch), checkpoint, every)
+    return start_batches(staged, merge, checkpoint, every)

@@ -67,12 +67,12 @@ class LatestListings(LiveSummary):
         return F.col("snapshot_date")
 
     def prepare(self, snapshots: DataFrame) -> DataFrame:
-        shown = F.struct("row_id", "snapshot_date", "extracted_at", "price", "listing_status", "district")
+        shown = ("row_id", "snapshot_date", "extracted_at", "price", "listing_status", "district")
         recency = F.struct("snapshot_date", "extracted_at", "ingested_time", "row_id")
         return (
             snapshots.where(all_present("property_id"))
             .groupBy("property_id")
-            .agg(F.max_by(shown, recency).alias("latest"), F.count("*").alias("n_rows"))
+            .agg(F.max_by(F.struct(*shown), recency).alias("latest"), F.count("*").alias("n_rows"))
             .select("property_id", "latest.*", "n_rows")
         )
 
@@ -134,7 +134,7 @@ class DailyActivity(LiveSummary):
     def merge(self, rows: DataFrame, scratch: Scratch, change_id: str) -> None:
         sightings, unseen = self._sightings, rows.distinct()
         periods = sightings.periods_of(rows) if sightings.exists() else None
-        if periods:
+        if periods is not None:
             unseen = null_safe_join(unseen, sightings.read(periods), rows.columns, "left_anti")
         sightings.append(unseen)
 
@@ -144,7 +144,8 @@ class DailyActivity(LiveSummary):
             F.min("price").alias("min_price"),
             F.max("price").alias("max_price"),
         )
-        self.table.upsert(scratch.save(summary), ["scrape_day"], key_fixes_date=True, change_id=change_id)
+        saved = scratch.save(summary)
+        self.table.upsert(saved, ["scrape_day"], key_fixes_date=True, change_id=change_id)
 
 
 class ListingSessions(LiveSummary):

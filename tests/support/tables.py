@@ -12,7 +12,15 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from lotline.functions.keys import NULL_PART
-from lotline.schemas import AMOUNT, COORDINATE, FLAGS, HISTORY_TYPES, LISTING_FIELDS, LOT_AREA
+from lotline.schemas import (
+    AMOUNT,
+    COORDINATE,
+    FLAGS,
+    HISTORY_TYPES,
+    LISTING_FIELDS,
+    LISTING_STATUSES,
+    LOT_AREA,
+)
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -112,6 +120,7 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+# Deliberately broken and ambiguous values, made up for the tests.
 _IDS = [None, "", " 7", "7", "07", "é", "～", "𝒳", *(f"p{n}" for n in range(60)), *["hot"] * 34]
 _DAYS = [
     None,
@@ -119,7 +128,7 @@ _DAYS = [
     *(date(2024, 12, 31) + timedelta(days) for days in (-1, 0, 1, 14, 15, 16, 28, 29, 45, 46, 59)),
     *(date(2025, 3, 31) + timedelta(days) for days in (-14, -13, 0, 1, 14, 15, 16, 29, 30)),
 ]
-_STATUSES = ["FOR_SALE"] * 8 + ["SOLD"] * 4 + ["PENDING", "OFF_MARKET", "FOR_RENT", "sold", "", None]
+_STATUSES = [*["FOR_SALE", "FOR_SALE", "SOLD"] * 3, *LISTING_STATUSES, "sold", "", None]
 _TYPES = ["CONDO"] * 6 + ["LOT", "Condo", "", None]
 _PLACES = ["Elm", "Elm", "Elm", "elm", " Oak ", "", None]
 _NUMBER_TEXTS = [
@@ -127,6 +136,8 @@ _NUMBER_TEXTS = [
     *("1E-3", "0.005", "-0.005", "$5", "3+", "NaN", "1 000", "5\t", "5\n", "٣", "2147483648"),
     *("9999999999999999.99", "9999999999999999.995", "99999999999999"),
 ]
+_EPOCH_TEXTS = [None, "1500.5", " 0 ", "1.2345", "-1", "1e3", "1.", "9" * 15]
+_FLOATS = [None, float("nan"), float("inf"), 0.0, 3.0, 2.5, 1.005, 0.1 + 0.2, 1e-7, 1e10, 1e30]
 _FLAG_TEXTS = [None, "", "TRUE", " y ", "0", "No", "on", "1.0", "t\t"]
 _SUBTYPES = [
     *(None, "{}", "{'is_FSBA': True}", "is_fsba=None", '{"is_openHouse": 1}'),
@@ -137,9 +148,17 @@ _ADDRESSES = [
     *("7 Oak Ave, , ZK  1", "8 Oak Ave,Elm,ZK", " 9 CÔTE Rd,  Elm , ZK ", "2 Mill\nRun, A\\B"),
 ]
 _RULES = [
-    *(("quay", "The Quays", 2), ("QUAY", "The Quays", 2), ("elm", "Elmwood", 2), ("oak", None, 1)),
-    *(("côte", "Côte", 0), ("mill_run", "Mill", None), ("2%run", "Runs", None), ("a\\b", "Ab", None)),
-    *((None, "Nowhere", 0), ("elm", "Elm Park", 2), ("never", "Never", 0)),
+    ("quay", "The Quays", 2),
+    ("QUAY", "The Quays", 2),
+    ("elm", "Elmwood", 2),
+    ("elm", "Elm Park", 2),
+    ("oak", None, 1),
+    ("côte", "Côte", 0),
+    ("mill_run", "Mill", None),
+    ("2%run", "Runs", None),
+    ("a\\b", "Backslash", None),
+    ("never", "Never", 0),
+    (None, "Nowhere", 0),
 ]
 
 
@@ -153,7 +172,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
 
     def history_row(row_id: int) -> dict:
         # Some homes left the market early and are only seen on the first days.
-        property_id, day = pick([(pick(_IDS), pick(_DAYS))] * 9 + [(f"gone{row_id % 20}", pick(_DAYS[:11]))])
+        property_id, day = pick(
+            [(pick(_IDS), pick(_DAYS))] * 9 + [(f"gone{row_id % 20}", pick(_DAYS[:11]))]
+        )
         latitude, longitude = pick(
             [(None, 1), (0, 0), (91, 0), (0, 179.999), (0, -179.999), (89.999, 0), (89.999, 180)]
             + [(-0.001, 0.001), (0.001, 0.001), (0.001, -0.001), (0.002, 0.001)] * 4
@@ -196,11 +217,13 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             },
             "row_id": row_id,
             "property_id": pick(_IDS),
-            "snapshot_date": pick([None, "", "20250230", "2025-4-1", *[f"{day}", f" {day:%Y%m%d}"] * 5]),
+            "snapshot_date": pick(
+                [None, "", "20250230", "2025-4-1", *[f"{day}", f" {day:%Y%m%d}"] * 5]
+            ),
             "extracted_at": pick([None, "", "soon", f"{day}T24:00:00", f"{day}T01:02", *times]),
             "ingested_time": moment(date(2025, 4, 30), [0, 12, 24, 48]),
             "source_file": pick(["a", " b ", ""]),
-            "date_price_changed": pick([None, "1500.5", " 0 ", "1.2345", "-1", "1e3", "1.", "9" * 15]),
+            "date_price_changed": pick(_EPOCH_TEXTS),
             "lot_area_unit": pick([None, " ", "Acres", " acre", "sqm", "SQFT"]),
             "property_type": pick([" CONDO ", "CONDO\t", *_TYPES]),
             "listing_status": pick(_STATUSES),
@@ -210,11 +233,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
 
     def legacy_row() -> dict:
         day = pick([*_DAYS, date(2023, 1, 1), date(2025, 5, 14)])
-        floats = [None, float("nan"), float("inf"), 0.0, 3.0, 2.5, 1.005, 0.1 + 0.2, 1e-7, 1e10, 1e30]
         return {
             **{name: pick(_PLACES) for name in _LEGACY_TEXTS},
             **{name: pick([None, 95, 100, 100, -1, 2**31, 10**16]) for name in _LEGACY_INTEGERS},
-            **{name: pick(floats) for name in _LEGACY_FLOATS},
+            **{name: pick(_FLOATS) for name in _LEGACY_FLOATS},
             **{name: pick([None, True, False]) for name in _LEGACY_FLAGS},
             "property_id": pick([*_IDS, "new"]),
             "snapshot_date": day,

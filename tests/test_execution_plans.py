@@ -46,7 +46,9 @@ def test_reports_read_only_their_columns_and_dates(spark, sample_dir):
     assert "street_address" not in plan
 
 
-@pytest.mark.parametrize("name", ["estimate_accuracy", "market_rollup", "price_outliers", "rent_yield"])
+@pytest.mark.parametrize(
+    "name", ["estimate_accuracy", "market_rollup", "price_outliers", "rent_yield"]
+)
 def test_exact_quantiles_read_the_history_once(spark, sample_dir, name):
     result = QUERIES[name](spark, sample_dir)
     result.collect()

@@ -36,7 +36,11 @@ def row_ids(table):
 
 
 def test_a_merge_takes_only_later_loads_and_replaces_their_keys(history, rows):
-    stored = [snapshot(1, "a", "2025-01-01"), snapshot(2, "a", "2025-01-02"), snapshot(3, None, None)]
+    stored = [
+        snapshot(1, "a", "2025-01-01"),
+        snapshot(2, "a", "2025-01-02"),
+        snapshot(3, None, None),
+    ]
     landed = [
         loaded(4, "b", "2025-01-02", "2025-01-02T12:00"),
         loaded(5, "a", "2025-01-01", "2025-01-09"),
@@ -58,7 +62,9 @@ def test_a_merge_takes_only_later_loads_and_replaces_their_keys(history, rows):
 
 
 def test_a_stored_key_is_found_even_if_its_row_has_another_date(history, rows):
-    merge_history(history, rows(snapshot(1, "z", "2024-06-01", property_sk=key_of("a", date(2025, 1, 1)))))
+    merge_history(
+        history, rows(snapshot(1, "z", "2024-06-01", property_sk=key_of("a", date(2025, 1, 1))))
+    )
     merge_history(history, rows(snapshot(2, "a", "2025-01-01")))
     assert row_ids(history) == [2]
 
@@ -80,7 +86,9 @@ def test_catching_up_merges_month_by_month_and_resumes(history, rows):
 
 def test_the_newest_load_wins_in_any_order_and_repeats_are_harmless(history, rows):
     newest = rows(loaded(2, "a", "2025-01-01", "2025-01-05"))
-    same_load_and_older = rows(loaded(3, "a", "2025-01-01", "2025-01-05"), snapshot(1, "a", "2025-01-01"))
+    same_load_and_older = rows(
+        loaded(3, "a", "2025-01-01", "2025-01-05"), snapshot(1, "a", "2025-01-01")
+    )
     for batch in (newest, same_load_and_older, newest):
         merge_newest_loads(history, batch)
     assert row_ids(history) == [2, 3]
@@ -119,7 +127,12 @@ def test_late_snapshots_split_join_and_renumber_location_versions(spark, tmp_pat
         *(seen(4, "join", 2, "A"), seen(5, "join", 3, "B"), seen(6, "join", 6, "A")),
         seen(7, "still", 1, "A"),
     ]
-    late = [seen(8, "split", 4, "B"), seen(9, "join", 3, "A"), seen(10, "new", 4, "C"), seen(11, "still", 9, "A")]
+    late = [
+        seen(8, "split", 4, "B"),
+        seen(9, "join", 3, "A"),
+        seen(10, "new", 4, "C"),
+        seen(11, "still", 9, "A"),
+    ]
     versions = versions_table(spark, str(tmp_path), "day")
     versions.overwrite(location_versions(rows(*before)))
     unchanged = {name for name in data_files(versions.path) if "2025-01-01" in name}

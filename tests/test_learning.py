@@ -27,13 +27,21 @@ def data_dir(request):
 
 
 def home(number, day, **values):
-    usual = {"listing_status": "FOR_SALE", "price": 100, "living_area": 10, "bedrooms": 1, "bathrooms": 1}
+    usual = {
+        "listing_status": "FOR_SALE",
+        "price": 100,
+        "living_area": 10,
+        "bedrooms": 1,
+        "bathrooms": 1,
+    }
     return snapshot(number, f"p{number}", day, **usual | values)
 
 
 def test_prices_are_predicted_far_better_than_by_the_median(spark, sample_dir):
     scored = queries.price_model(spark, sample_dir).toPandas().astype({"price": float})
-    earlier = run_sql(f"SELECT price::DOUBLE {PRICED_HOMES} AND snapshot_date < '2025-01-01'", sample_dir)
+    earlier = run_sql(
+        f"SELECT price::DOUBLE {PRICED_HOMES} AND snapshot_date < '2025-01-01'", sample_dir
+    )
 
     def typical_error(predicted):
         return np.median(abs(predicted / scored.price - 1))
@@ -56,7 +64,9 @@ def test_a_predicted_price_needs_no_price_or_estimate(spark, awkward_dir):
 
 def test_listings_that_found_a_buyer_got_higher_probabilities(spark, sample_dir):
     scored = queries.quick_sale_model(spark, sample_dir).toPandas()
-    sold, unsold = (scored.probability[scored.found_buyer == outcome].to_numpy() for outcome in (True, False))
+    sold, unsold = (
+        scored.probability[scored.found_buyer == outcome].to_numpy() for outcome in (True, False)
+    )
     area_under_curve = np.mean(np.sign(sold[:, None] - unsold) + 1) / 2
     assert area_under_curve >= 0.6
 
@@ -67,7 +77,8 @@ def test_every_later_listing_gets_its_outcome_and_a_probability(spark, data_dir)
         SELECT property_id,
             coalesce(least(list_min(pending_ages), list_min(sold_ages)) <= 45, false) AS found_buyer
         FROM ({SPECS["listing_starts"]})
-        WHERE snapshot_date BETWEEN '2024-11-01' AND (SELECT max(snapshot_date) - 45 FROM listing_history)
+        WHERE snapshot_date >= '2024-11-01'
+            AND snapshot_date <= (SELECT max(snapshot_date) - 45 FROM listing_history)
     """
     assert_matches_sql(scored.drop("probability"), outcomes, data_dir)
     assert all(0 <= row.probability <= 1 for row in scored.collect())
@@ -113,7 +124,7 @@ def test_predictions_are_null_only_without_training_examples(spark, tmp_path, qu
 
 def test_segments_are_tighter_than_price_bands(spark, data_dir):
     homes = run_sql(
-        "SELECT property_id, ln(price) AS a, ln(living_area) AS b, bedrooms, bathrooms::DOUBLE AS d "
+        "SELECT property_id, ln(price), ln(living_area), bedrooms, bathrooms::DOUBLE "
         f"{PRICED_HOMES} AND bedrooms + bathrooms IS NOT NULL ORDER BY price, property_id",
         data_dir,
     ).to_pandas()
@@ -138,7 +149,9 @@ def test_segments_are_tighter_than_price_bands(spark, data_dir):
 def test_equal_homes_share_a_segment_and_no_segment_is_wasted(spark, tmp_path, distinct_prices):
     prices = [100] * 50 + [100, 10**15, *range(101, 108)][:distinct_prices]
     homes = [home(n, "2025-01-01", price=price) for n, price in enumerate(prices)]
-    found = dict(queries.market_segments(spark, write_tables(tmp_path, listing_history=homes)).collect())
+    found = dict(
+        queries.market_segments(spark, write_tables(tmp_path, listing_history=homes)).collect()
+    )
     assert len({found[f"p{n}"] for n in range(51)}) == 1
     assert len(set(found.values())) == min(distinct_prices, 8)
 
@@ -161,10 +174,22 @@ def test_the_price_index_is_the_least_squares_fit_to_all_pairs(spark, data_dir):
 
 
 def test_quarters_that_no_pair_links_to_the_first_have_no_index(spark, tmp_path):
-    sales = [("a", "2023-01", 100), ("a", "2024-01", 200), ("b", "2023-04", 100), ("b", "2023-07", 90)]
+    sales = [
+        ("a", "2023-01", 100),
+        ("a", "2024-01", 200),
+        ("b", "2023-04", 100),
+        ("b", "2023-07", 90),
+    ]
     history = []
     for property_id, month, price in sales:
         history.append(snapshot(len(history), property_id, f"{month}-01", listing_status="PENDING"))
-        history.append(snapshot(len(history), property_id, f"{month}-02", listing_status="SOLD", price=price))
+        history.append(
+            snapshot(len(history), property_id, f"{month}-02", listing_status="SOLD", price=price)
+        )
     index = queries.repeat_sales_index(spark, write_tables(tmp_path, listing_history=history))
-    assert [row.price_index for row in sorted(index.collect())] == [100, None, None, pytest.approx(200)]
+    assert [row.price_index for row in sorted(index.collect())] == [
+        100,
+        None,
+        None,
+        pytest.approx(200),
+    ]

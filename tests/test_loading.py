@@ -27,8 +27,20 @@ def in_order(frame, by, *columns):
 
 
 def test_fields_are_bound_by_each_files_own_header(spark, scratch, tmp_path):
-    write_csv(tmp_path / "a [1] 50%.csv", HEADER, '007, t ,"1,000","a ""b""\n\nc"', "", "2", 'NA,"None", NA,""')
-    write_csv(tmp_path / "b.csv", "﻿price,City,snapshot_date,extracted_at,property_id", "5,x,y,t,#3", line_end="\r\n")
+    write_csv(
+        tmp_path / "a [1] 50%.csv",
+        HEADER,
+        '007, t ,"1,000","a ""b""\n\nc"',
+        "",
+        "2",
+        'NA,"None", NA,""',
+    )
+    write_csv(
+        tmp_path / "b.csv",
+        "\ufeffprice,City,snapshot_date,extracted_at,property_id",
+        "5,x,y,t,#3",
+        line_end="\r\n",
+    )
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n4,t,6,no line end".encode()))
 
     found = scan(spark, scratch, str(tmp_path))
@@ -65,7 +77,10 @@ def test_records_survive_being_cut_into_splits(spark, scratch, tmp_path, split_b
     draw = random.Random(2)
     letters = ['"', '"', ",", "\n", "\r\n", "\r", " ", "\\", "#", "é", "𝒳", "a", "\t", "'"]
     records = [
-        tuple("".join(draw.choices(letters, k=draw.choice([0, 1, 2, 5, 20]))) or None for _ in range(4))
+        tuple(
+            "".join(draw.choices(letters, k=draw.choice([0, 1, 2, 5, 20]))) or None
+            for _ in range(4)
+        )
         for _ in range(300)
     ]
     records[100] = ("a", "b", "c", "longer than a split\n" * 50)
@@ -86,13 +101,27 @@ def test_only_a_record_without_any_character_is_empty(spark, scratch, tmp_path):
 def test_a_suppliers_own_names_and_markers(spark, scratch, tmp_path):
     write_csv(tmp_path / "a.csv", 'listingId,extracted_at,"price"', "NA,t,-")
     own = CsvFormat(null_markers=["-"], renames={"listingId": "property_id"})
-    assert rows_of(scan(spark, scratch, str(tmp_path), own).records, "property_id", "price") == Counter([("NA", None)])
+    records = scan(spark, scratch, str(tmp_path), own).records
+    assert rows_of(records, "property_id", "price") == Counter([("NA", None)])
 
 
 def test_each_scrape_is_stored_once_and_the_first_record_wins(spark, tmp_path):
     landing = Landing(spark, str(tmp_path / "raw"))
-    first = write_csv(tmp_path / "z.csv", HEADER, "1,2025-07-01,100,first", "1,2025-07-01,100.0,second", ",,,third")
-    second = write_csv(tmp_path / "a.csv", HEADER, '1,2025-07-01,"1,00",fourth', ",,junk,fifth", " 1,2025-07-01,100,sixth", ",,,,")
+    first = write_csv(
+        tmp_path / "z.csv",
+        HEADER,
+        "1,2025-07-01,100,first",
+        "1,2025-07-01,100.0,second",
+        ",,,third",
+    )
+    second = write_csv(
+        tmp_path / "a.csv",
+        HEADER,
+        '1,2025-07-01,"1,00",fourth',
+        ",,junk,fifth",
+        " 1,2025-07-01,100,sixth",
+        ",,,,",
+    )
     deliveries = [Delivery(second, 1, "a", at("2025-08-02T00:00")), Delivery(first, 2, "z")]
 
     assert landing.load(deliveries, CLOCK) == [
@@ -100,7 +129,11 @@ def test_each_scrape_is_stored_once_and_the_first_record_wins(spark, tmp_path):
         FileAudit(1, "a", "loaded", rows_read=4, rows_malformed=1, rows_inserted=1, rows_skipped=2),
     ]
     stored = in_order(landing.listings.read(), "row_id", "address", "snapshot_date", "source_file")
-    assert stored == [("first", "20250801", "z"), ("third", "20250801", "z"), ("sixth", "20250802", "a")]
+    assert stored == [
+        ("first", "20250801", "z"),
+        ("third", "20250801", "z"),
+        ("sixth", "20250802", "a"),
+    ]
 
     files = data_files(landing.listings.path)
     replay = landing.load(deliveries, at("2026-01-01T00:00"))
@@ -114,10 +147,19 @@ def test_a_later_load_appends_above_the_stored_row_ids(spark, tmp_path):
     landing.load(write_csv(tmp_path / "a.csv", HEADER, "1,2025-07-01,5,old"), CLOCK)
     files = data_files(landing.listings.path)
 
-    path = write_csv(tmp_path / "b.csv", HEADER, "1,2025-07-02,5,new", "1,2025-07-01,5,again", "1,2025-07-01,4,cut")
+    path = write_csv(
+        tmp_path / "b.csv",
+        HEADER,
+        "1,2025-07-02,5,new",
+        "1,2025-07-01,5,again",
+        "1,2025-07-01,4,cut",
+    )
     landing.load([Delivery(path, 1, snapshot_date=date(2025, 7, 2))], CLOCK, row_ids_above=1000)
     added = landing.listings.read().where("row_id > 1000")
-    assert in_order(added, "row_id", "address", "snapshot_date") == [("new", "2025-07-02"), ("cut", "2025-07-02")]
+    assert in_order(added, "row_id", "address", "snapshot_date") == [
+        ("new", "2025-07-02"),
+        ("cut", "2025-07-02"),
+    ]
     assert files < data_files(landing.listings.path)
 
 

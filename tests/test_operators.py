@@ -9,6 +9,7 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions.geo import EARTH_RADIUS_M, position
@@ -44,14 +45,17 @@ def test_conform_matches_names_by_case_and_fills_in_optional_columns(spark):
 def test_lookup_join_gives_what_the_plain_join_gives(spark, how, nulls_match):
     keys = [7] * 300 + [None] * 200 + [8] * 200 + list(range(100, 300))
     left = small_frame(spark, enumerate(keys), "id bigint, key int")
-    right = small_frame(spark, [(7, "a"), (7, "b"), (None, "c"), (150, "d"), (2**40, "e")], "key bigint, v string")
-    plain = null_safe_join(left, right, ["key"], how) if nulls_match else left.join(right, "key", how)
+    right = small_frame(
+        spark, [(7, "a"), (7, "b"), (None, "c"), (150, "d"), (2**40, "e")], "key bigint, v string"
+    )
+    plain_join = null_safe_join if nulls_match else DataFrame.join
+    plain = plain_join(left, right, ["key"], how)
     joined = lookup_join(left, right, ["key"], how, nulls_match=nulls_match)
     assert rows_of(joined) == rows_of(plain, *joined.columns)
 
 
 def test_lookup_join_spreads_a_hot_key_over_the_partitions(spark):
-    left = spark.range(40_000).withColumn("key", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")))
+    left = spark.range(40_000).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
     right = spark.range(40_000).toDF("key")
     with (
         setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
@@ -79,13 +83,17 @@ def test_keyword_labels_are_the_same_inlined_and_joined(spark, max_inline_rules)
             parts = ({"%": ".*", "_": "."}.get(letter, re.escape(letter)) for letter in keyword)
             return text is not None and re.search("".join(parts), text.lower(), re.DOTALL)
 
-        found = [(p or 0, k.lower(), label is None, label) for k, label, p in rules if matches(k.lower())]
+        found = [
+            (p or 0, k.lower(), label is None, label) for k, label, p in rules if matches(k.lower())
+        ]
         return min(found)[-1] if found else None
 
     labelled = with_best_label(
         small_frame(spark, zip(texts), "text string"),
         F.col("text"),
-        small_frame(spark, [*rules, (None, "z", -99)], "keyword string, label string, priority int"),
+        small_frame(
+            spark, [*rules, (None, "z", -99)], "keyword string, label string, priority int"
+        ),
         "label",
         max_inline_rules,
     )
@@ -120,7 +128,9 @@ def test_quantiles_are_exact(spark):
 def test_quantiles_of_decimals_lose_no_digit(spark):
     values = [Decimal("9999999999999999.98"), Decimal("9999999999999999.99")]
     rows = small_frame(spark, [(1, value) for value in values], "key int, value decimal(18,2)")
-    result = aggregate_with_quantiles(rows, ["key"], [F.count("*").alias("n")], {"q": Quantile("value", 0.25)})
+    result = aggregate_with_quantiles(
+        rows, ["key"], [F.count("*").alias("n")], {"q": Quantile("value", 0.25)}
+    )
     assert result.first().q == Decimal("9999999999999999.9825")
 
 
@@ -128,12 +138,20 @@ def test_asof_join_finds_the_last_observation_within_the_tolerance(spark):
     draw, start, tolerance = random.Random(7), at("1969-12-31T23:30"), timedelta(seconds=140)
 
     def rows(count):
-        return [(draw.choice(["a", "a", "b", None]), start + timedelta(seconds=draw.randrange(0, 3600, 20)), n) for n in range(count)]
+        return [
+            (
+                draw.choice(["a", "a", "b", None]),
+                start + timedelta(seconds=draw.randrange(0, 3600, 20)),
+                n,
+            )
+            for n in range(count)
+        ]
 
     events, observations = rows(300), rows(120)
 
     def match(key, moment):
-        earlier = [(t, n) for k, t, n in observations if key and k == key and moment - tolerance <= t <= moment]
+        own = [(time, n) for other, time, n in observations if key and other == key]
+        earlier = [(time, n) for time, n in own if moment - tolerance <= time <= moment]
         return max(earlier)[1] if earlier else None
 
     schema = "key string, time timestamp, n int"
@@ -154,12 +172,17 @@ def test_a_late_event_joins_two_stored_sessions(spark):
     gap, start = timedelta(hours=1), at("2025-01-01T00:30")
 
     def pieces(*offsets):
-        events = small_frame(spark, [("a", start + offset) for offset in offsets], "key string, t timestamp")
+        events = small_frame(
+            spark, [("a", start + offset) for offset in offsets], "key string, t timestamp"
+        )
         return session_pieces(events, "key", "t", gap)
 
-    stored = merge_sessions(pieces(0 * gap, 0 * gap, 2 * gap, 3 * gap + timedelta(microseconds=1)), "key", gap)
+    stored = merge_sessions(
+        pieces(0 * gap, 0 * gap, 2 * gap, 3 * gap + timedelta(microseconds=1)), "key", gap
+    )
     assert rows_of(stored, "n_rows") == Counter([(2,), (1,), (1,)])
-    assert rows_of(merge_sessions(stored.union(pieces(gap)), "key", gap), "n_rows") == Counter([(4,), (1,)])
+    extended = merge_sessions(stored.union(pieces(gap)), "key", gap)
+    assert rows_of(extended, "n_rows") == Counter([(4,), (1,)])
 
 
 def test_components_follow_long_chains_and_large_stars(spark, scratch):
@@ -198,7 +221,9 @@ def test_nearest_neighbours_in_crowds_at_the_pole_and_across_the_date_line(spark
     def metres(one, other):
         lat1, lon1, lat2, lon2 = map(math.radians, (*one[2:], *other[2:]))
         across = math.cos(lat1) * math.cos(lat2) * math.sin((lon2 - lon1) / 2) ** 2
-        return round(2 * EARTH_RADIUS_M * math.asin(math.sqrt(math.sin((lat2 - lat1) / 2) ** 2 + across)))
+        return round(
+            2 * EARTH_RADIUS_M * math.asin(math.sqrt(math.sin((lat2 - lat1) / 2) ** 2 + across))
+        )
 
     def located(rows):
         plain = small_frame(spark, rows, "id int, kind string, lat double, lon double")
@@ -208,7 +233,9 @@ def test_nearest_neighbours_in_crowds_at_the_pole_and_across_the_date_line(spark
     expected = Counter()
     for subject in subjects:
         nearest = sorted((metres(subject, c), c[0]) for c in candidates if c[1] == subject[1])[:5]
-        expected.update((subject[0], *hit, rank) for rank, hit in enumerate(nearest, 1) if hit[0] <= 1000)
+        expected.update(
+            (subject[0], *hit, rank) for rank, hit in enumerate(nearest, 1) if hit[0] <= 1000
+        )
 
     found = nearest_neighbours(located(subjects), located(candidates), 5, 1000, scratch)
     assert rows_of(found, "subject.id", "distance_m", "neighbour.id", "rank") == expected

@@ -26,13 +26,16 @@ def test_distinct_properties_at_every_grain(spark, data_dir):
         """
         SELECT ['district_month', 'district', 'month', 'all'][grouping(district, month_start) + 1],
             district, month_start, count(DISTINCT property_id)
-        FROM (SELECT *, date_trunc('month', snapshot_date)::DATE AS month_start FROM listing_history)
+        FROM (SELECT *, date_trunc('month', snapshot_date)::DATE month_start FROM listing_history)
         WHERE property_id IS NOT NULL AND snapshot_date IS NOT NULL
         GROUP BY CUBE (district, month_start)
         """,
         data_dir,
     )
-    found = {row[:3]: row.properties for row in queries.approx_distinct_properties(spark, data_dir).collect()}
+    found = {
+        row[:3]: row.properties
+        for row in queries.approx_distinct_properties(spark, data_dir).collect()
+    }
     assert found == {group: pytest.approx(count, rel=0.05, abs=2) for group, count in truth.items()}
 
 
@@ -42,7 +45,8 @@ def test_price_quantiles_are_prices_of_nearly_the_right_rank(spark, data_dir):
         "FROM listing_history WHERE price > 0 GROUP BY ALL",
         data_dir,
     )
-    for district, status, n_rows, *found in queries.approx_price_quantiles(spark, data_dir).collect():
+    estimates = queries.approx_price_quantiles(spark, data_dir)
+    for district, status, n_rows, *found in estimates.collect():
         prices = prices_by_group.pop((district, status))
         assert n_rows == len(prices) and found == sorted(found)
         for price, fraction in zip(found, (0.1, 0.5, 0.9, 0.99), strict=True):
@@ -58,7 +62,8 @@ def test_frequent_listings_are_all_found(spark, data_dir):
         data_dir,
     )
     total = sum(counts.values())
-    for property_id, estimate, total_rows in queries.approx_frequent_listings(spark, data_dir).collect():
+    frequent = queries.approx_frequent_listings(spark, data_dir)
+    for property_id, estimate, total_rows in frequent.collect():
         count = counts.pop((property_id,))
         assert total_rows == total and count >= 0.005 * total
         assert abs(estimate - count) <= math.ceil(0.002 * total)
@@ -74,8 +79,10 @@ def test_estimates_hold_when_the_sketches_overflow(spark):
         F.lit("SOLD").alias("listing_status"),
         (number + 1).cast("decimal(18,2)").alias("price"),
     )
-    overall = sketches.distinct_properties(sketches.property_sketches(history)).where("grain = 'all'")
-    assert overall.first().properties == pytest.approx(0.99 * n_rows, rel=0.05)
-    assert float(sketches.price_quantiles(history).first().p90) == pytest.approx(0.9 * n_rows, abs=0.01 * n_rows)
+    distinct = sketches.distinct_properties(sketches.property_sketches(history))
+    overall = distinct.where("grain = 'all'").first().properties
+    assert overall == pytest.approx(0.99 * n_rows, rel=0.05)
+    p90 = sketches.price_quantiles(history).first().p90
+    assert float(p90) == pytest.approx(0.9 * n_rows, abs=0.01 * n_rows)
     ((property_id, estimate, _),) = sketches.frequent_listings(history).collect()
     assert (property_id, estimate) == ("hot", pytest.approx(0.01 * n_rows, abs=0.002 * n_rows))

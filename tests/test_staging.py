@@ -1,4 +1,4 @@
-"""Staging's options and its handling of a source's columns."""
+"""Staging's options and its handling of a source's columns. The broken values are made up."""
 
 import pytest
 from pyspark.errors import PySparkException
@@ -18,12 +18,15 @@ def landed(spark, **values):
 
 @pytest.fixture
 def rules(spark, tmp_path):
-    path = write_csv(tmp_path / "rules.csv", "keyword,district,priority", "strip,The Strip,2", "elm,Elmwood,1")
+    path = write_csv(
+        tmp_path / "rules.csv", "keyword,district,priority", "strip,The Strip,2", "elm,Elmwood,1"
+    )
     return read_rules_file(spark, path)
 
 
 @pytest.mark.parametrize(
-    "field, text", [("price", "$5"), ("bedrooms", "3.5"), ("snapshot_date", "20250230"), ("extracted_at", "")]
+    "field, text",
+    [("price", "$5"), ("bedrooms", "3.5"), ("snapshot_date", "20250230"), ("extracted_at", "")],
 )
 def test_strict_staging_stops_where_lenient_staging_gives_null(spark, rules, field, text):
     rows = landed(spark, **{field: text})

@@ -14,7 +14,12 @@ from lotline.plans.landing import Landing
 from lotline.schemas import HISTORY_SCHEMA, LANDING_SCHEMA
 from lotline.streaming.loading import start_history_upsert, start_ingest
 from lotline.streaming.runner import parquet_stream
-from lotline.streaming.summaries import DailyActivity, LatestListings, ListingSessions, PriceDropWatch
+from lotline.streaming.summaries import (
+    DailyActivity,
+    LatestListings,
+    ListingSessions,
+    PriceDropWatch,
+)
 from tests.support.helpers import Crash, rows_of, values_of, write_csv
 from tests.support.tables import arrow_table, at, frame, snapshot
 
@@ -44,7 +49,8 @@ def follow(spark, tmp_path):
                 raise Crash
 
         arrive(tmp_path / "inbox", "listing_history", rows)
-        stream, path = parquet_stream(spark, str(tmp_path / "inbox"), HISTORY_SCHEMA), str(tmp_path / "live")
+        stream = parquet_stream(spark, str(tmp_path / "inbox"), HISTORY_SCHEMA)
+        path = str(tmp_path / "live")
         if crash:
             with pytest.raises(StreamingQueryException):
                 Dying(spark, path).start(stream).awaitTermination()
@@ -56,19 +62,34 @@ def follow(spark, tmp_path):
 
 
 def test_a_late_snapshot_is_counted_but_displaces_no_newer_one(follow):
-    follow(LatestListings, scraped(1, "a", "2025-03-01"), snapshot(2, "b", None), scraped(3, None, "2025-03-01"))
-    latest = follow(LatestListings, scraped(4, "a", "2024-01-01"), scraped(5, "b", "2024-01-01"), crash=True)
+    follow(
+        LatestListings,
+        scraped(1, "a", "2025-03-01"),
+        snapshot(2, "b", None),
+        scraped(3, None, "2025-03-01"),
+    )
+    latest = follow(
+        LatestListings, scraped(4, "a", "2024-01-01"), scraped(5, "b", "2024-01-01"), crash=True
+    )
     assert rows_of(latest, "property_id", "row_id", "n_rows") == Counter([("a", 1, 2), ("b", 5, 2)])
 
 
 def test_the_watch_list_adds_updates_and_withdraws(follow):
-    first = [scraped(1, "a", "2025-01-01"), scraped(2, "a", "2025-01-02", 95), scraped(3, "b", "2025-02-02", 90)]
+    first = [
+        scraped(1, "a", "2025-01-01"),
+        scraped(2, "a", "2025-01-02", 95),
+        scraped(3, "b", "2025-02-02", 90),
+    ]
     first += [scraped(4, "c", "2025-02-01"), scraped(5, "c", "2025-02-02", 90)]
     assert values_of(follow(PriceDropWatch, *first), "property_id") == ["a", "c"]
 
-    recovery, late_peak, further_cut = scraped(6, "a", "2025-03-01", 96), scraped(7, "b", "2024-01-01"), scraped(8, "c", "2025-03-01", 80)
+    recovery = scraped(6, "a", "2025-03-01", 96)
+    late_peak = scraped(7, "b", "2024-01-01")
+    further_cut = scraped(8, "c", "2025-03-01", 80)
     watched = follow(PriceDropWatch, recovery, late_peak, further_cut, crash=True)
-    assert rows_of(watched, "property_id", "drop_amount") == Counter([("b", Decimal(10)), ("c", Decimal(20))])
+    assert rows_of(watched, "property_id", "drop_amount") == Counter(
+        [("b", Decimal(10)), ("c", Decimal(20))]
+    )
 
 
 def test_a_repeated_scrape_is_one_sighting_however_late_it_comes(follow):
@@ -81,10 +102,16 @@ def test_a_repeated_scrape_is_one_sighting_however_late_it_comes(follow):
 
 
 def test_a_late_row_joins_two_sessions_and_counts_once(follow):
-    assert follow(ListingSessions, scraped(1, "a", "2025-01-10"), scraped(2, "a", "2025-02-07")).count() == 2
+    apart = follow(ListingSessions, scraped(1, "a", "2025-01-10"), scraped(2, "a", "2025-02-07"))
+    assert apart.count() == 2
     sessions = follow(ListingSessions, scraped(3, "a", "2025-01-24"), crash=True)
     assert sessions.toArrow().to_pylist() == [
-        {"property_id": "a", "first_seen": at("2025-01-10T12:00"), "last_seen": at("2025-02-07T12:00"), "n_rows": 3}
+        {
+            "property_id": "a",
+            "first_seen": at("2025-01-10T12:00"),
+            "last_seen": at("2025-02-07T12:00"),
+            "n_rows": 3,
+        }
     ]
 
 
@@ -92,11 +119,13 @@ def test_ingest_takes_new_files_of_any_layout_and_age(spark, tmp_path):
     inbox, landing = tmp_path / "in box", Landing(spark, str(tmp_path / "raw"))
 
     def drain():
-        start_ingest(str(inbox), landing, str(tmp_path / "checkpoint"), files_per_batch=1).awaitTermination()
+        checkpoint = str(tmp_path / "checkpoint")
+        start_ingest(str(inbox), landing, checkpoint, files_per_batch=1).awaitTermination()
 
     write_csv(inbox / "a.csv", "property_id,extracted_at,price,city", "1,t,5,first")
     drain()
-    os.utime(write_csv(inbox / "b.csv", "city,price,extracted_at,property_id", "again,5.0,t,1", "new,5,t,2"), (1, 1))
+    write_csv(inbox / "b.csv", "city,price,extracted_at,property_id", "again,5.0,t,1", "new,5,t,2")
+    os.utime(inbox / "b.csv", (1, 1))
     write_csv(inbox / "c.csv", "property_id,price", "3,5")
     drain()
     assert values_of(landing.listings.read(), "city") == ["first", "new"]
@@ -104,10 +133,16 @@ def test_ingest_takes_new_files_of_any_layout_and_age(spark, tmp_path):
 
 
 def test_the_streamed_history_keeps_each_keys_newest_load(spark, tmp_path):
-    history, rules = history_table(spark, str(tmp_path / "history")), frame(spark, "district_rules", [])
+    history = history_table(spark, str(tmp_path / "history"))
+    rules, checkpoint = frame(spark, "district_rules", []), str(tmp_path / "checkpoint")
 
     def landed(row_id, property_id, loaded):
-        return {"row_id": row_id, "property_id": property_id, "snapshot_date": "20250101", "ingested_time": at(loaded)}
+        return {
+            "row_id": row_id,
+            "property_id": property_id,
+            "snapshot_date": "20250101",
+            "ingested_time": at(loaded),
+        }
 
     for rows in (
         [landed(1, "a", "2025-01-02"), landed(2, None, "2025-01-02")],
@@ -115,5 +150,5 @@ def test_the_streamed_history_keeps_each_keys_newest_load(spark, tmp_path):
     ):
         arrive(tmp_path / "inbox", "raw_listings", rows)
         stream = parquet_stream(spark, str(tmp_path / "inbox"), LANDING_SCHEMA)
-        start_history_upsert(stream, rules, history, str(tmp_path / "checkpoint")).awaitTermination()
+        start_history_upsert(stream, rules, history, checkpoint).awaitTermination()
     assert values_of(history.read(), "row_id") == [1, 4, 5]

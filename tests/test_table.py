@@ -46,10 +46,14 @@ def test_upsert_finds_a_key_in_another_partition_and_can_empty_it(spark, table):
 
 
 def test_new_columns_widen_the_table_and_none_is_dropped(spark, table):
-    table.upsert(small_frame(spark, [(True, MARCH, "c")], "flag boolean, day date, key string"), ["key"])
+    table.upsert(
+        small_frame(spark, [(True, MARCH, "c")], "flag boolean, day date, key string"), ["key"]
+    )
     reopened = Table(spark, table.path).read()
     assert reopened.columns == ["key", "day", "value", "flag"]
-    assert rows_of(reopened.where("key IN ('a', 'c')"), "value", "flag") == Counter([(1, None), (None, True)])
+    assert rows_of(reopened.where("key IN ('a', 'c')"), "value", "flag") == Counter(
+        [(1, None), (None, True)]
+    )
 
 
 def test_a_column_cannot_change_its_type(spark, table):
@@ -67,7 +71,11 @@ def test_reading_periods_opens_only_their_files(table):
 def test_a_change_that_stops_half_way_is_hidden_and_then_finished(spark, table, monkeypatch):
     monkeypatch.setattr(table, "_overwrite_partitions", crash)
     with pytest.raises(Crash):
-        table.upsert(small_frame(spark, [("b", FEBRUARY, 5), ("c", MARCH, 9)], SCHEMA), ["key"], change_id="x")
+        table.upsert(
+            small_frame(spark, [("b", FEBRUARY, 5), ("c", MARCH, 9)], SCHEMA),
+            ["key"],
+            change_id="x",
+        )
 
     restarted = Table(spark, table.path, "day")
     with pytest.raises(TableNotReadyError):
@@ -96,7 +104,9 @@ def test_each_day_gets_one_file_whether_or_not_rows_lie_in_date_order(
     spark, tmp_path, monkeypatch, day_of_row
 ):
     monkeypatch.setattr(table_module, "CHECK_ORDER_FROM_BYTES", 0)
-    rows = spark.range(1200, numPartitions=4).selectExpr(f"date'2025-01-01' + int({day_of_row}) day")
+    rows = spark.range(1200, numPartitions=4).selectExpr(
+        f"date'2025-01-01' + int({day_of_row}) day"
+    )
     Table(spark, str(tmp_path), "day", "day").overwrite(rows, from_scan=True)
     assert len(data_files(tmp_path)) == 12
 
@@ -121,7 +131,8 @@ def test_instants_are_stored_with_statistics_and_come_back_exactly(spark, tmp_pa
     stored.overwrite(small_frame(spark, [(moment,)], "loaded timestamp"))
     assert stored.high_water_mark("loaded") == moment
     (file,) = data_files(tmp_path)
-    assert pq.read_metadata(tmp_path / "data" / file).row_group(0).column(0).statistics.max == moment
+    footer = pq.read_metadata(tmp_path / "data" / file)
+    assert footer.row_group(0).column(0).statistics.max == moment
 
 
 def test_a_table_built_from_much_input_gets_daily_partitions(spark, table, tmp_path, monkeypatch):

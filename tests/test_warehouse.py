@@ -1,4 +1,4 @@
-"""The warehouse from end to end, through its class and its command line. The listings are made up."""
+"""The warehouse from end to end, as a class and on the command line. The listings are made up."""
 
 from collections import Counter
 from datetime import date
@@ -42,8 +42,12 @@ def test_a_refresh_that_crashes_in_a_merge_is_finished_by_the_next(
     report = warehouse.refresh(monday_file, MONDAY, read_rules_file(spark, rules_file))
     assert report.first_run and report.quality.passed and report.quality.results.count() == 23
 
-    correction = write_csv(tmp_path / "fix.csv", HEADER, '2,2025-08-04T21:00:00Z,310000,SOLD,"2 Oak Ave, Ash"')
-    tuesday = write_csv(tmp_path / "tuesday.csv", HEADER, "1,2025-08-05T21:00:00Z,440000,AUCTION,1 Quay Rd")
+    correction = write_csv(
+        tmp_path / "fix.csv", HEADER, '2,2025-08-04T21:00:00Z,310000,SOLD,"2 Oak Ave, Ash"'
+    )
+    tuesday = write_csv(
+        tmp_path / "tuesday.csv", HEADER, "1,2025-08-05T21:00:00Z,440000,AUCTION,1 Quay Rd"
+    )
     deliveries = [Delivery(correction, 1, snapshot_date=MONDAY.date()), Delivery(tuesday, 2)]
     monkeypatch.setattr(warehouse.history, "_overwrite_partitions", crash)
     with pytest.raises(Crash):
@@ -54,28 +58,36 @@ def test_a_refresh_that_crashes_in_a_merge_is_finished_by_the_next(
     assert not report.first_run
     assert [audit.rows_inserted for audit in report.files] == [0, 0]
     assert report.quality.summary() == "accepted_values of staged_listings(listing_status)"
-    assert rows_of(restarted.current_listings(), "property_id", "price", "district", "fact_rows") == Counter(
+    current = restarted.current_listings()
+    assert rows_of(current, "property_id", "price", "district", "fact_rows") == Counter(
         [("1", Decimal(440000), "The Quays", 2), ("2", Decimal(310000), "Ash", 1)]
     )
     views = ("silver_staged_listings", "silver_listing_latest", "gold_fact_latest")
     assert [spark.table(view).count() for view in views] == [4, 2, 2]
 
 
-def test_the_command_line_builds_checks_repairs_and_reports(spark, tmp_path, rules_file, monday_file, capsys):
+def test_the_command_line_builds_checks_repairs_and_reports(
+    spark, tmp_path, rules_file, monday_file, capsys
+):
     location, output = str(tmp_path / "warehouse"), str(tmp_path / "report")
-    assert main(["refresh", location, monday_file, "--rules", rules_file, "--clock", "2025-08-04T23:00"]) == 0
+    first_run = ["--rules", rules_file, "--clock", "2025-08-04T23:00"]
+    assert main(["refresh", location, monday_file, *first_run]) == 0
     assert main(["check", location, "--clock", "2025-08-07T23:00"]) == 0
     assert "freshness: warn" in capsys.readouterr().out
     assert main(["check", location, "--clock", "2025-08-09"]) == 1
 
     # A load that is stamped before the history's newest one stays behind until it is backfilled.
     sunday = write_csv(tmp_path / "sunday.csv", "listingId,extracted_at,price", "3,2025-08-03,5")
-    assert main(["refresh", location, sunday, "--clock", "2025-08-03", "--rename", "listingId=property_id"]) == 0
+    renamed = ["--rename", "listingId=property_id"]
+    assert main(["refresh", location, sunday, "--clock", "2025-08-03", *renamed]) == 0
     warehouse = Warehouse(spark, location)
     assert warehouse.fact.read().count() == 2
-    assert main(["backfill", location, "2025-08-03", "2025-08-03", "--default-district", "Unknown"]) == 0
+    days = ["2025-08-03", "2025-08-03"]
+    assert main(["backfill", location, *days, "--default-district", "Unknown"]) == 0
     assert warehouse.fact.read().count() == 3
-    assert rows_of(warehouse.dim_date.read(), "date_day") == Counter([(date(2025, 8, 3),), (MONDAY.date(),)])
+    assert rows_of(warehouse.dim_date.read(), "date_day") == Counter(
+        [(date(2025, 8, 3),), (MONDAY.date(),)]
+    )
 
     assert main(["query", "market_activity", location, "--output", output]) == 0
     assert rows_of(spark.read.parquet(output), "district", "listings") == Counter(
