@@ -11,7 +11,6 @@ def clipped(value: Column, low: float, high: float) -> Column:
 
 
 def numeric_vector(*values: Column) -> Column:
-    """A vector of the values with 0 in place of null, followed by marks that tell the two apart."""
+    """A vector of the values, with 0 in place of null."""
     filled = (F.coalesce(value.cast("double"), F.lit(0.0)) for value in values)
-    missing = (value.isNull().cast("double") for value in values)
-    return array_to_vector(F.array(*filled, *missing))
+    return array_to_vector(F.array(*filled))

@@ -53,13 +53,14 @@ def predict_prices(model: LinearRegressionModel | None, homes: DataFrame) -> Dat
 
 
 def _with_features(homes: DataFrame) -> DataFrame:
-    measures = numeric_vector(
+    sizes = (
         clipped(F.log("living_area"), 4, 11),
         clipped(F.log("normalized_lot_area_value"), 4, 16),
         clipped(F.col("bedrooms"), 0, 12),
         clipped(F.col("bathrooms"), 0, 12),
-        F.datediff("snapshot_date", F.lit(_TREND_ORIGIN)) / 365.25,
     )
+    years = F.datediff("snapshot_date", F.lit(_TREND_ORIGIN)) / 365.25
+    measures = numeric_vector(*sizes, *map(F.isnull, sizes), years)
     hasher = FeatureHasher(numFeatures=_CATEGORY_SLOTS, inputCols=_CATEGORIES, outputCol="hashed")
     assembler = VectorAssembler(inputCols=["measures", "hashed"], outputCol="features")
     return assembler.transform(hasher.transform(homes.withColumn("measures", measures)))

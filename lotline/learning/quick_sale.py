@@ -43,10 +43,6 @@ def predict_quick_sales(model: LogisticRegressionModel | None, listings: DataFra
 
 
 def _features() -> Column:
+    """Price level and days listed are left out: they add noise when there are few examples."""
     premium_over_estimate = F.log("price") - F.log("value_estimate")
-    return numeric_vector(
-        clipped(premium_over_estimate, -0.3, 0.3),
-        clipped(F.log("price"), 10, 16),
-        clipped(F.col("days_listed"), 0, 180),
-        *map(F.col, FLAGS),
-    )
+    return numeric_vector(clipped(premium_over_estimate, -0.3, 0.3), *map(F.col, FLAGS))

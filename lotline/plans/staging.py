@@ -223,7 +223,7 @@ def split_off_unreadable(source: Source, accepted: Table, quarantine: Table) ->
         return F.when(unreadable[name], found)
 
     unreadable = {name: source.is_unreadable(name) for name in _PARSED_TYPES}
-    has_failed = reduce(or_, unreadable.values())
+    has_failed = _unfused(reduce(or_, unreadable.values()))
     failures = F.array_compact(F.array(*map(failure, unreadable)))
     failed = source.rows.where(has_failed).withColumn("failures", failures)
     write_side_by_side(
@@ -234,13 +234,14 @@ def split_off_unreadable(source: Source, accepted: Table, quarantine: Table) ->
 
 
 def _unfused(column: Column) -> Column:
-    """The same value, in a form that keeps its projection out of whole-stage code generation.
+    """The same value, in a form that keeps its operator out of whole-stage code generation.
 
     Fused, the cleaning of all fields is one method too long for the JVM to compile, and runs at
-    half the speed. Spark splits a projection that holds a lambda into small methods instead. Narrow
+    half the speed. Spark splits an operator that holds a lambda into small methods instead. Narrow
     reads prune this column away and stay fused.
     """
-    return F.when(F.exists(F.array(F.lit(True)), lambda always: always), column)
+    nothing = F.get(F.transform(F.array(), lambda element: element), 0)
+    return F.coalesce(column, nothing)
 
 
 def _district_clues(source: Source) -> dict[str, Column]:
