@@ -7,7 +7,7 @@ WITH kept AS (
     FROM {{asking_rows}}
     WHERE living_area > 0
 ),
-judged AS (
+compared AS (
     SELECT
         *,
         quantile_cont(cents::DOUBLE, 0.25) OVER peers AS low,
@@ -24,5 +24,5 @@ SELECT
     low / 100 AS q1,
     high / 100 AS q3,
     if(cents < low, 'low', 'high') AS side
-FROM judged
+FROM compared
 WHERE cents NOT BETWEEN low - 3 * (high - low) AND high + 3 * (high - low)

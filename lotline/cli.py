@@ -3,10 +3,12 @@
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime
 
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from lotline.catalog import available_queries
@@ -17,9 +19,11 @@ from lotline.quality.checks import QualityReport
 from lotline.session import build_session, small_frame
 from lotline.sources.deliveries import CsvFormat, resolve_deliveries
 from lotline.sources.inputs import read_rules_file
+from lotline.sources.table import TableNotReadyError
 from lotline.streaming.loading import start_ingest
 
 CHECKS_FAILED = 1
+COULD_NOT_RUN = 2
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -27,7 +31,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("lotline").setLevel(logging.INFO)
-    return options.run(options)
+    try:
+        return options.run(options)
+    except (FileNotFoundError, PySparkException, TableNotReadyError, ValueError) as error:
+        print(f"lotline: {error}", file=sys.stderr)
+        return COULD_NOT_RUN
 
 
 def _refresh(options: argparse.Namespace) -> int:

@@ -15,7 +15,7 @@ _TOLERANCE = 1e-4
 
 
 def listing_outcomes(history: DataFrame, within_days: int = 45) -> DataFrame:
-    """Each first listing that is old enough to judge, with its ``features`` and ``found_buyer``."""
+    """Each first listing whose outcome is known, with its ``features`` and ``found_buyer``."""
     age = F.datediff(last_snapshot_date(history), "snapshot_date")
     found_buyer = F.coalesce(F.col("days_to_deal") <= within_days, F.lit(False))
     return (

@@ -79,7 +79,8 @@ def backfill_history(history: Table, staged: DataFrame, first: date, last: date)
     """Repair the snapshot dates from ``first`` to ``last``, regardless of the high-water mark.
 
     Of the stored and staged rows of those dates, each key keeps its newest load. Other dates stay
-    as they are, and only the partitions of the range are rewritten.
+    as they are, and only the partitions of the range are rewritten. New loads in the range raise
+    the high-water mark, so merge what is waiting for other dates first.
     """
     if first > last:
         raise ValueError(f"the range from {first} to {last} is empty")

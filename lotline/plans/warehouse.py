@@ -112,12 +112,21 @@ class Warehouse:
         return RefreshReport(first_run, audits, self._check(self._publish(staged)))
 
     def backfill(self, first: date, last: date) -> None:
-        """Repair a range of snapshot dates from the landing table, in the history and in gold."""
+        """Repair a range of snapshot dates from the landing table, in the history and in gold.
+
+        Rows that are still waiting are merged first, so the repair moves no mark past them.
+        """
+
+        def repair_fact() -> None:
+            merge_facts(self.fact, self.history.read())
+            nearby = self.history.read(self.history.periods_between(first, last))
+            repaired = snapshot_facts(nearby.where(F.col("snapshot_date").between(first, last)))
+            self.fact.upsert(repaired, PROPERTY_DAY, key_fixes_date=True)
+
         staged = self.staged_listings()
+        merge_history(self.history, staged)
         backfill_history(self.history, staged, first, last)
-        nearby = self.history.read(self.history.periods_between(first, last))
-        repaired = snapshot_facts(nearby.where(F.col("snapshot_date").between(first, last)))
-        self._update_gold(lambda: self.fact.upsert(repaired, PROPERTY_DAY, key_fixes_date=True))
+        self._update_gold(repair_fact)
         self._publish(staged)
 
     def staged_listings(self) -> DataFrame:

@@ -85,9 +85,11 @@ def rows_behind_watermark(staged: DataFrame, history: DataFrame) -> DataFrame:
     mark = F.lit(greatest_value(history, "ingested_time")).cast("timestamp")
     stored_days = history.select("property_sk", F.lit(False).alias("day_missing")).distinct()
     too_old = staged.where(F.col("ingested_time") <= mark)
+    # Row ids rise with the loads, so this bound lets the scan skip nearly all of the history.
+    stored_ids = history.where(F.col("row_id") >= too_old.agg(F.min("row_id")).scalar())
     return (
         lookup_join(too_old, stored_days, ["property_sk"], spread_by=["row_id"])
-        .join(history.select("row_id"), "row_id", "left_anti")
+        .join(stored_ids.select("row_id"), "row_id", "left_anti")
         .fillna(True, "day_missing")
         .select("row_id", *PROPERTY_DAY, "ingested_time", "source_file_key", "day_missing")
     )

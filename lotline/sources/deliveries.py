@@ -30,6 +30,13 @@ from lotline.sources.scratch import Scratch
 # What exporters write for a missing value, besides leaving the field empty.
 NULL_MARKERS = ("NA", "N/A", "NULL", "null", "NaN", "nan", "None")
 
+# A quote between two ordinary characters, as in 12" tiles, neither opens nor closes a field.
+_STRUCTURAL_QUOTE = r'"(?:(?<![^,"]")|(?![^,"\r]))'
+_ALL_BUT_SEPARATORS = r'(?<![^,])"(?:[^"]++|"")*+"|[^,]++'
+
+# A longer first line is no header, but a file without line feeds.
+_MAX_HEADER_BYTES = 1 << 20
+
 _STAMPS_SCHEMA = "file_id bigint, ingested_time timestamp, snapshot_date string, source_file string"
 _SPLITS_SCHEMA = (
     "path string, split bigint, position_base bigint, lines_before bigint, odd_before bigint, "
@@ -161,7 +168,7 @@ class _Split(NamedTuple):
 
 def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    quotes = F.regexp_count("value", F.lit(_STRUCTURAL_QUOTE))
     return spark.read.text(literal_paths, lineSep="\n").select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
@@ -173,7 +180,8 @@ def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def _summarize_splits(lines: DataFrame) -> list[Row]:
     """One row per split, which is no more than the list of splits that Spark itself keeps."""
-    first_line = F.min_by("text", F.when(F.col("split") == 0, F.col("read_order")))
+    short_text = F.when(F.octet_length("text") <= _MAX_HEADER_BYTES, F.col("text"))
+    first_line = F.min_by(short_text, F.when(F.col("split") == 0, F.col("read_order")))
     summaries = lines.groupBy("path", "split").agg(
         F.count("*").alias("lines"), F.sum("odd").alias("odd"), first_line.alias("header")
     )
@@ -186,7 +194,7 @@ def _place_splits(
     """Where each split of an acceptable file starts, and a problem row for each other file."""
     splits, rejections, position_base = [], [], 0
     for delivery, parts in zip(deliveries, summaries, strict=True):
-        header = parts[0].header.removesuffix("\r") if parts else ""
+        header = (parts[0].header or "").removesuffix("\r") if parts else ""
         names = [csv_format.renames.get(name, name) for name in _header_names(header)]
         reason = _rejection(names, sum(part.odd for part in parts))
         if reason:
@@ -261,7 +269,7 @@ def _parse(lines: DataFrame, splits: DataFrame, width: int, csv_format: CsvForma
         .where((F.col("line_number") > 1) & (text != ""))
         .join(splits, ["path", "split"])
     )
-    n_fields = F.length(F.regexp_replace(text, '"[^"]*+"|[^",]++', "")) + 1
+    n_fields = F.length(F.regexp_replace(text, _ALL_BUT_SEPARATORS, "")) + 1
     reason = F.when(n_fields > F.col("width"), "more fields than the header has")
     by_position = ", ".join(f"c{at} string" for at in range(width))
     missing = ["", *csv_format.null_markers]

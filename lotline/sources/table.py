@@ -87,12 +87,7 @@ class Table:
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions. Columns added later are null in older rows."""
-        state = self._state()
-        if state.schema is None:
-            raise TableNotReadyError(f"{self.path} has not been built")
-        if state.pending:
-            raise TableNotReadyError(f"{self.path} is in the middle of a change")
-        reader = self.spark.read.schema(StructType.fromJson(state.schema))
+        reader = self.spark.read.schema(StructType.fromJson(self._ready_state().schema))
         if periods is None:
             return reader.parquet(self._data).drop(PERIOD)
         present = sorted(self._periods_in(self._data).intersection(periods))
@@ -123,7 +118,7 @@ class Table:
     def overwrite(
         self, rows: DataFrame, *, from_scan: bool = False, change_id: str | None = None
     ) -> None:
-        """Build the table anew. Until that succeeds the table counts as absent.
+        """Build the table anew. If the rows cannot be computed, it stays as it was.
 
         ``from_scan`` says that the rows come from files without a shuffle, so that they may still
         lie in date order, and that it is cheap to find out.
@@ -131,10 +126,13 @@ class Table:
         state, size = self._state(), input_bytes(rows)
         grain = self._grain or ("day" if size >= DAILY_PARTITIONS_FROM_BYTES else "month")
         in_order = from_scan and size >= CHECK_ORDER_FROM_BYTES and self._lies_in_order(rows, grain)
-        if state.schema is not None:
-            state = self._note(_State(state.number))
-        self._write(self._arranged(rows, grain, in_order), self._data, "overwrite")
-        self._note(_State(state.number, rows.schema.toNullable().jsonValue(), grain, change_id))
+        arranged = self._arranged(rows, grain, in_order)
+        built = _State(state.number, rows.schema.toNullable().jsonValue(), grain, change_id)
+        if state.schema is None:
+            self._write(arranged, self._data, "overwrite")
+            self._note(built)
+        else:
+            self._change(arranged, self._periods_in(self._data), built)
 
     def append(self, rows: DataFrame) -> None:
         """Add all rows or none, building the table if it is absent. No stored file is touched."""
@@ -180,19 +178,9 @@ class Table:
         The rows may be computed from the table itself. The change either does not happen or can
         be completed by ``recover``.
         """
-        state = self._state()
-        schema = self._widened(state, rows)
-        staged = self._files.new_folder(f"{self.path}/staged", "change")
-        try:
-            self._write(self._arranged(rows, state.grain), staged.path, "errorifexists")
-        except Exception:
-            staged.remove()
-            raise
-        folder = staged.path.rsplit("/", 1)[1]
-        replacing = sorted(self._periods_in(self._data).intersection(periods))
-        self._note(_State(state.number, schema, state.grain, change_id, folder, replacing))
-        self.recover()
-        staged.remove()
+        state = self._ready_state()
+        changed = replace(state, schema=self._widened(state, rows), change_id=change_id)
+        self._change(self._arranged(rows, state.grain), periods, changed)
 
     def recover(self) -> bool:
         """Complete the pending change, if there is one, and tell whether the table exists."""
@@ -205,6 +193,18 @@ class Table:
             self._note(replace(state, pending=None, replacing=()))
         return state.schema is not None
 
+    def _change(self, arranged: DataFrame, periods: Collection[str], outcome: _State) -> None:
+        staged = self._files.new_folder(f"{self.path}/staged", "change")
+        try:
+            self._write(arranged, staged.path, "errorifexists")
+        except Exception:
+            staged.remove()
+            raise
+        replacing = sorted(self._periods_in(self._data).intersection(periods))
+        self._note(replace(outcome, pending=staged.path.rsplit("/", 1)[1], replacing=replacing))
+        self.recover()
+        staged.remove()
+
     def _overwrite_partitions(self, folder: str, periods: Sequence[str]) -> None:
         schema = StructType.fromJson(self._state().schema)
         refilled = self._periods_in(folder).intersection(periods)
@@ -250,6 +250,14 @@ class Table:
                 raise TypeError(f"{self.path} stores {field.name} as {stored_type}")
         return schema.jsonValue()
 
+    def _ready_state(self) -> _State:
+        state = self._state()
+        if state.schema is None:
+            raise TableNotReadyError(f"{self.path} has not been built")
+        if state.pending:
+            raise TableNotReadyError(f"{self.path} is in the middle of a change")
+        return state
+
     def _state(self) -> _State:
         """The latest note. The folder is listed once; after that only newer notes are sought."""
         if self._last_seen is None:

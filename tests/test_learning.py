@@ -1,4 +1,4 @@
-"""The models, judged on later listings that they were not fitted to, and on odd inputs."""
+"""The models, scored on later listings that they were not fitted to, and on odd inputs."""
 
 import math
 from collections import Counter

@@ -98,6 +98,14 @@ def test_only_a_record_without_any_character_is_empty(spark, scratch, tmp_path):
     assert found == [(" ",), ("\t",), (None,), (None,), ("\0x",), ("property_id",)]
 
 
+def test_a_stray_quote_never_swallows_records_silently(spark, scratch, tmp_path):
+    write_csv(tmp_path / "a.csv", HEADER, '1,t,5,12" tiles', "2,t,5,x", '3,t,5" or 6,7" tiles')
+    write_csv(tmp_path / "b.csv", HEADER, '4,t,5,12"', "5,t,5,x", '6,t,5,12"', "7,t,5,y")
+    found = scan(spark, scratch, str(tmp_path))
+    assert values_of(found.records, "address") == ['12" tiles', '7" tiles', "x", "y"]
+    assert values_of(found.problems, "csv_text") == ['4,t,5,12"\n5,t,5,x\n6,t,5,12"']
+
+
 def test_a_suppliers_own_names_and_markers(spark, scratch, tmp_path):
     write_csv(tmp_path / "a.csv", 'listingId,extracted_at,"price"', "NA,t,-")
     own = CsvFormat(null_markers=["-"], renames={"listingId": "property_id"})

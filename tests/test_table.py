@@ -112,12 +112,19 @@ def test_each_day_gets_one_file_whether_or_not_rows_lie_in_date_order(
 
 
 def test_a_change_that_cannot_be_computed_leaves_the_table_as_it_was(spark, table):
-    delta = small_frame(spark, [("b", FEBRUARY, 5)], SCHEMA)
-    with pytest.raises(PySparkException, match="no good"):
-        table.upsert(delta.withColumn("value", F.raise_error("no good").cast("int")), ["key"])
+    sound = small_frame(spark, [("b", FEBRUARY, 5)], SCHEMA)
+    broken = sound.withColumn("value", F.raise_error("no good").cast("int"))
+    for change in (table.append, table.overwrite, lambda rows: table.upsert(rows, ["key"])):
+        with pytest.raises(PySparkException, match="no good"):
+            change(broken)
     assert values_of(table.read(), "value") == [1, 2, 3, 4]
 
 
+def test_a_table_can_be_rebuilt_from_itself_with_other_columns(table):
+    table.overwrite(table.read().where("value > 2").drop("key"))
+    assert rows_of(table.read()) == Counter([(FEBRUARY, 3), (None, 4)])
+
+
 def test_absent_and_empty_tables_have_no_high_water_mark(spark, tmp_path):
     stored = Table(spark, str(tmp_path), "day")
     assert not stored.exists() and stored.high_water_mark("value") is None

@@ -10,7 +10,7 @@ from lotline.cli import main
 from lotline.plans.warehouse import Warehouse
 from lotline.sources.deliveries import Delivery
 from lotline.sources.inputs import read_rules_file
-from tests.support.helpers import Crash, crash, rows_of, write_csv
+from tests.support.helpers import Crash, crash, rows_of, values_of, write_csv
 from tests.support.tables import at
 
 HEADER = "property_id,extracted_at,price,listing_status,address"
@@ -95,6 +95,22 @@ def test_the_command_line_builds_checks_repairs_and_reports(
     )
 
 
+def test_a_backfill_leaves_no_waiting_row_behind_the_mark(spark, tmp_path, rules_file, monday_file):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.refresh(monday_file, MONDAY, read_rules_file(spark, rules_file))
+    wednesday = at("2025-08-06T23:00")
+    warehouse.landing.load(write_csv(tmp_path / "tuesday.csv", HEADER, "3,t,5"), TUESDAY)
+    warehouse.landing.load(write_csv(tmp_path / "wednesday.csv", HEADER, "4,t,5"), wednesday)
+
+    warehouse.backfill(wednesday.date(), wednesday.date())
+    assert values_of(warehouse.fact.read(), "property_id") == ["1", "2", "3", "4"]
+
+
+def test_the_command_line_tells_a_mistake_from_failed_checks(spark, tmp_path, capsys):
+    assert main(["check", str(tmp_path)]) == 2
+    assert "has not been built" in capsys.readouterr().err
+
+
 def test_the_command_line_lists_the_queries(capsys):
     assert main(["list"]) == 0
     assert "price_trend" in capsys.readouterr().out
