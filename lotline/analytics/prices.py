@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotline.functions.times import month_start
-from lotline.operators.joins import null_safe_join
+from lotline.operators.joins import lookup_join
 from lotline.operators.quantiles import Quantile, aggregate_with_quantiles, median_of
 from lotline.operators.ranking import first_per_key, top_per_key
 from lotline.operators.spans import Span, daily_totals
@@ -191,11 +191,12 @@ def price_outliers(history: DataFrame, fence: int = 3, min_group_rows: int = 10)
     Far out is more than ``fence`` interquartile ranges beyond a quartile. Smaller groups than
     ``min_group_rows`` have no quartiles worth the name and flag nothing.
     """
+    month = month_start("snapshot_date")
     per_sqft = F.round(F.try_divide("price", "living_area"), 2).cast("decimal(20,2)")
     kept = (
         daily_rows(history)
         .where(has_asking_price() & (F.col("living_area") > 0))
-        .withColumns({"month_start": month_start("snapshot_date"), "price_per_sqft": per_sqft})
+        .withColumns({"month_start": month, "price_per_sqft": per_sqft})
     )
     quartiles = aggregate_with_quantiles(
         kept,
@@ -204,17 +205,19 @@ def price_outliers(history: DataFrame, fence: int = 3, min_group_rows: int = 10)
         {"q1": Quantile("price_per_sqft", 0.25), "q3": Quantile("price_per_sqft", 0.75)},
     ).where(F.col("group_rows") >= min_group_rows)
 
-    # Joining by day rather than month spreads a large district over thirty times as many keys.
-    days_of_month = F.sequence("month_start", F.last_day("month_start"))
-    by_day = quartiles.select(
-        "district", F.explode(days_of_month).alias("snapshot_date"), "q1", "q3"
-    )
-
     value, q1, q3 = F.col("price_per_sqft"), F.col("q1"), F.col("q3")
     margin = (q3 - q1) * fence
     side = F.when(value < q1 - margin, "low").when(value > q3 + margin, "high")
     return (
-        null_safe_join(kept, by_day, ["district", "snapshot_date"])
+        lookup_join(
+            kept,
+            quartiles,
+            DISTRICT_MONTH,
+            "inner",
+            spread_by=PROPERTY_DAY,
+            nulls_match=True,
+            keys_like=history.withColumn("month_start", month),
+        )
         .where(side.isNotNull())
         .select(
             *PROPERTY_DAY,

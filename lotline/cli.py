@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Sequence
@@ -11,7 +12,7 @@ from datetime import UTC, date, datetime
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
-from lotline.catalog import available_queries
+from lotline.catalog import Query, available_queries
 from lotline.plans.landing import AUDIT_SCHEMA
 from lotline.plans.staging import DEFAULT_DISTRICT
 from lotline.plans.warehouse import Warehouse
@@ -33,7 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("lotline").setLevel(logging.INFO)
     try:
         return options.run(options)
-    except (FileNotFoundError, PySparkException, TableNotReadyError, ValueError) as error:
+    except (OSError, PySparkException, TableNotReadyError, ValueError) as error:
         print(f"lotline: {error}", file=sys.stderr)
         return COULD_NOT_RUN
 
@@ -77,7 +78,9 @@ def _check(options: argparse.Namespace) -> int:
 
 def _query(options: argparse.Namespace) -> int:
     """Run a model or report on a warehouse or on a folder of input tables."""
-    result = available_queries()[options.name](_session(), options.data)
+    query = available_queries()[options.name]
+    arguments = _arguments(query, dict(options.set))
+    result = query(_session(), options.data, **arguments)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -86,9 +89,11 @@ def _query(options: argparse.Namespace) -> int:
 
 
 def _list(_options: argparse.Namespace) -> int:
-    """List the models and reports."""
+    """List the models and reports, with their parameters and defaults."""
     for name, query in available_queries().items():
         print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
+        for parameter in _parameters(query):
+            print(f"{'':30}{parameter.name}={parameter.default}")
     return 0
 
 
@@ -111,7 +116,7 @@ def _parser() -> argparse.ArgumentParser:
         "--rename",
         action="append",
         default=[],
-        type=_renaming,
+        type=_pair,
         metavar="HEADER=FIELD",
         help="read a CSV column as this listing field",
     )
@@ -137,6 +142,14 @@ def _parser() -> argparse.ArgumentParser:
     query = command(_query)
     query.add_argument("name", choices=available_queries(), metavar="NAME")
     query.add_argument("data", help="a warehouse, or a folder of <table>.parquet")
+    query.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        type=_pair,
+        metavar="PARAMETER=VALUE",
+        help="a parameter of the query, such as day=2025-03-31",
+    )
     query.add_argument("--output", help="a new folder for the result; default: show its first rows")
 
     command(_list)
@@ -148,11 +161,24 @@ def _instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-def _renaming(text: str) -> tuple[str, str]:
-    header, _, field = text.rpartition("=")
-    if not header or not field:
-        raise argparse.ArgumentTypeError("expected HEADER=FIELD")
-    return header, field
+def _pair(text: str) -> tuple[str, str]:
+    name, _, value = text.rpartition("=")
+    if not name or not value:
+        raise argparse.ArgumentTypeError("expected two parts joined by =")
+    return name, value
+
+
+def _parameters(query: Query) -> list[inspect.Parameter]:
+    """What a query takes besides the session and its input."""
+    return list(inspect.signature(query).parameters.values())[2:]
+
+
+def _arguments(query: Query, texts: dict[str, str]) -> dict[str, object]:
+    readers = {date: date.fromisoformat, datetime: _instant, int: int, bool: json.loads}
+    known = {parameter.name: readers[parameter.annotation] for parameter in _parameters(query)}
+    if not texts.keys() <= known.keys():
+        raise ValueError(f"{query.__name__} takes {', '.join(known) or 'no parameters'}")
+    return {name: known[name](text) for name, text in texts.items()}
 
 
 def _session() -> SparkSession:

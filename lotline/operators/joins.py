@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lotline.session import input_bytes
 
 # An input this small is no burden for a task even if all its rows share one key.
-SMALL_INPUT_BYTES = 4 << 20
+SMALL_INPUT_BYTES = 2 << 20
 
 _HOT_KEYS_SOUGHT = 256
 _KEYS_TRACKED = 4096
@@ -32,18 +32,21 @@ def lookup_join(
     *,
     spread_by: Sequence[str] | None = None,
     nulls_match: bool = False,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``left``, whose keys may be very uneven, to ``right``, which has few rows per key.
 
     One pass over the left keys with a fixed-size sketch finds those that would overfill a shuffle
     partition. Their rows are dealt into slices, and their right rows are repeated once per slice.
     The slice is a hash of the columns ``spread_by`` (all by default), so a retried task deals the
-    same way.
+    same way. If ``left`` is costly to compute, the pass can read ``keys_like`` instead: cheaper
+    rows in which the keys have about the same shares.
 
     The result is that of the plain join. Whether ``right`` is broadcast is left to Spark, which
     decides by its measured size.
     """
-    slices_by_hash = hot_key_slices(left, keys) if input_bytes(left) > SMALL_INPUT_BYTES else {}
+    probed = left if keys_like is None else keys_like
+    slices_by_hash = hot_key_slices(probed, keys) if input_bytes(left) > SMALL_INPUT_BYTES else {}
     if not slices_by_hash:
         return _join(left, right, keys, how, nulls_match)
 

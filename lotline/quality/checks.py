@@ -5,6 +5,7 @@ Tallies are counted before the shuffle, so a hot value is one row, and checks sh
 """
 
 import logging
+from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -29,7 +30,7 @@ class DataQualityError(RuntimeError):
     """Checks that had to pass did not."""
 
 
-class Check:
+class Check(ABC):
     """A rule about some columns of a named model."""
 
     name: ClassVar[str]
@@ -53,9 +54,9 @@ class Check:
         """Add to a tally whatever ``offends`` needs."""
         return tally
 
+    @abstractmethod
     def offends(self) -> Column:
         """Whether a row of a tally breaks the rule."""
-        raise NotImplementedError
 
 
 class NotNull(Check):

@@ -55,12 +55,14 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(leaves.apply(at).stats().sizeInBytes()) for at in range(leaves.size()))
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def small_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A DataFrame of a few rows of metadata.
 
     Handing the rows over as Arrow gives a relation whose size Spark knows when it plans a join,
     and which needs no Python worker to be read.
     """
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

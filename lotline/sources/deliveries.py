@@ -259,7 +259,7 @@ def _assemble_records(lines: DataFrame, splits: DataFrame) -> DataFrame:
         .drop("record")
     )
     records = numbered.where(stands_alone).select(*joined.columns).union(joined)
-    return records.withColumn("text", F.rtrim("text", F.lit("\r")))
+    return records.withColumn("text", F.expr(r"trim(TRAILING '\r' FROM text)"))
 
 
 def _parse(lines: DataFrame, splits: DataFrame, width: int, csv_format: CsvFormat) -> DataFrame:

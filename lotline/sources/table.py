@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotline.operators.merge import greatest_value, replace_keys, rows_with_keys
-from lotline.session import input_bytes, setting, side_by_side
+from lotline.session import input_bytes, setting, side_by_side, small_frame
 from lotline.sources.files import Files
 
 Grain = Literal["day", "month"]
@@ -87,11 +87,13 @@ class Table:
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions. Columns added later are null in older rows."""
-        reader = self.spark.read.schema(StructType.fromJson(self._ready_state().schema))
+        schema = StructType.fromJson(self._ready_state().schema)
+        reader = self.spark.read.schema(schema)
         if periods is None:
             return reader.parquet(self._data).drop(PERIOD)
         present = sorted(self._periods_in(self._data).intersection(periods))
-        return reader.parquet(*(_partition(self._data, period) for period in present))
+        folders = [_partition(self._data, period) for period in present]
+        return reader.parquet(*folders) if folders else small_frame(self.spark, [], schema)
 
     def periods_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which these rows belong. Their number is bounded by the calendar."""
@@ -123,8 +125,9 @@ class Table:
         ``from_scan`` says that the rows come from files without a shuffle, so that they may still
         lie in date order, and that it is cheap to find out.
         """
-        state, size = self._state(), input_bytes(rows)
-        grain = self._grain or ("day" if size >= DAILY_PARTITIONS_FROM_BYTES else "month")
+        state, size = self._claim(), input_bytes(rows)
+        by_size = "day" if size >= DAILY_PARTITIONS_FROM_BYTES else "month"
+        grain = None if self._dated_by is None else self._grain or by_size
         in_order = from_scan and size >= CHECK_ORDER_FROM_BYTES and self._lies_in_order(rows, grain)
         arranged = self._arranged(rows, grain, in_order)
         built = _State(state.number, rows.schema.toNullable().jsonValue(), grain, change_id)
@@ -209,7 +212,7 @@ class Table:
         schema = StructType.fromJson(self._state().schema)
         refilled = self._periods_in(folder).intersection(periods)
         for emptied in set(periods) - refilled:
-            no_rows = self.spark.read.schema(schema).parquet()
+            no_rows = small_frame(self.spark, [], schema)
             no_rows.write.parquet(_partition(self._data, emptied), "overwrite")
         if refilled:
             reader = self.spark.read.schema(schema.add(PERIOD, "string")).option("basePath", folder)
@@ -217,24 +220,26 @@ class Table:
             self._write(rows, self._data, "overwrite", scope="dynamic")
 
     def _period(self, grain: Grain | None) -> Column:
-        if self._dated_by is None:
+        if grain is None:
             return F.lit(UNDATED).alias(PERIOD)
+        if self._dated_by is None:
+            raise ValueError(f"{self.path} is partitioned by date, so writing to it needs dated_by")
         start = F.trunc(self._dated_by, "month") if grain == "month" else self._dated_by
         return F.coalesce(start.cast("string"), F.lit(UNDATED)).alias(PERIOD)
 
     def _periods_in(self, folder: str) -> set[str]:
         return {name.removeprefix(f"{PERIOD}=") for name in self._files.names(folder)}
 
-    def _lies_in_order(self, rows: DataFrame, grain: Grain) -> bool:
+    def _lies_in_order(self, rows: DataFrame, grain: Grain | None) -> bool:
         """Whether tasks hold so few periods each that they can write files of a good size."""
         files = rows.select(F.spark_partition_id().alias("task"), self._period(grain)).distinct()
         n_files, n_tasks = files.agg(F.count("*"), F.count_distinct("task")).first()
         return n_files <= _MAX_FILES_PER_TASK * n_tasks
 
-    def _arranged(self, rows: DataFrame, grain: Grain, in_order: bool = False) -> DataFrame:
+    def _arranged(self, rows: DataFrame, grain: Grain | None, in_order: bool = False) -> DataFrame:
         """Bring each period's rows together; adaptive execution splits a large period again."""
         placed = rows.select("*", self._period(grain))
-        return placed if in_order or self._dated_by is None else placed.hint("rebalance", PERIOD)
+        return placed if in_order or grain is None else placed.hint("rebalance", PERIOD)
 
     def _write(self, rows: DataFrame, target: str, mode: str, scope: str = "static") -> None:
         with setting(rows.sparkSession, *_TIMESTAMPS_WITH_STATISTICS):
@@ -250,6 +255,15 @@ class Table:
                 raise TypeError(f"{self.path} stores {field.name} as {stored_type}")
         return schema.jsonValue()
 
+    def _claim(self) -> _State:
+        """The latest note. A first one marks the folder as a table, unless it holds other data."""
+        state = self._state()
+        if state.number:
+            return state
+        if self._files.exists(self._data):
+            raise FileExistsError(f"{self._data} exists and belongs to no table")
+        return self._note(state)
+
     def _ready_state(self) -> _State:
         state = self._state()
         if state.schema is None:

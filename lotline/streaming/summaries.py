@@ -4,6 +4,7 @@ What is one row per property is kept in Spark's state store. What grows with tim
 and sessions, is kept in partitioned tables, of which a batch rewrites only the parts it touches.
 """
 
+from abc import ABC, abstractmethod
 from datetime import timedelta
 from decimal import Decimal
 
@@ -22,7 +23,7 @@ from lotline.sources.table import Grain, Table
 from lotline.streaming.runner import start_batches
 
 
-class LiveSummary:
+class LiveSummary(ABC):
     """A stored ``table`` and the checkpoint of the stream that updates it, both below ``path``."""
 
     output_mode = "append"
@@ -45,17 +46,17 @@ class LiveSummary:
             if not self.table.recover() or self.table.last_change_id() != change_id:
                 self.merge(rows, scratch, change_id)
 
+    @abstractmethod
     def dated_by(self) -> Column:
         """The date by which the table is partitioned."""
-        raise NotImplementedError
 
+    @abstractmethod
     def prepare(self, snapshots: DataFrame) -> DataFrame:
         """The part of the work that is expressed on the stream itself."""
-        raise NotImplementedError
 
+    @abstractmethod
     def merge(self, rows: DataFrame, scratch: Scratch, change_id: str) -> None:
         """Work a batch into the table, as one change that carries ``change_id``."""
-        raise NotImplementedError
 
 
 class LatestListings(LiveSummary):
@@ -84,7 +85,16 @@ class PriceDropWatch(LiveSummary):
     """The homes whose asking price is at most ``threshold`` times their peak, while it stays so."""
 
     output_mode = "update"
-    threshold = Decimal("0.95")
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        grain: Grain | None = None,
+        threshold: Decimal = Decimal("0.95"),
+    ) -> None:
+        super().__init__(spark, path, grain)
+        self.threshold = threshold
 
     def dated_by(self) -> Column:
         return utc_date("last_seen")
@@ -151,7 +161,15 @@ class DailyActivity(LiveSummary):
 class ListingSessions(LiveSummary):
     """The periods in which each listing was seen with no longer ``gap`` between two scrapes."""
 
-    gap = timedelta(days=14)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        grain: Grain | None = None,
+        gap: timedelta = timedelta(days=14),
+    ) -> None:
+        super().__init__(spark, path, grain)
+        self.gap = gap
 
     def dated_by(self) -> Column:
         return utc_date("last_seen")

@@ -34,6 +34,11 @@ def test_staging_needs_no_shuffle_and_lets_the_high_water_mark_reach_the_scan(sp
     assert "GreaterThan(ingested_time" in plan
 
 
+def test_staging_generates_no_method_too_long_for_the_jvm_to_compile(spark, sample_dir, capsys):
+    QUERIES["staged_listings"](spark, sample_dir).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 @pytest.mark.parametrize("name", ["listing_latest", "fact_latest", "point_in_time", "relistings"])
 def test_repeated_rows_are_thinned_out_before_the_first_shuffle(spark, sample_dir, name):
     below_first_shuffle = plan_of(QUERIES[name](spark, sample_dir)).rpartition("Exchange")[2]

@@ -14,7 +14,7 @@ from lotline.sources import table as table_module
 from lotline.sources.files import Files
 from lotline.sources.scratch import Scratch, checkpoint_root
 from lotline.sources.table import Table, TableNotReadyError
-from tests.support.helpers import Crash, crash, data_files, rows_of, values_of
+from tests.support.helpers import Crash, crash, data_files, rows_of, values_of, write_csv
 from tests.support.tables import at
 
 JANUARY, FEBRUARY, MARCH = date(2025, 1, 5), date(2025, 2, 5), date(2025, 3, 5)
@@ -125,6 +125,18 @@ def test_a_table_can_be_rebuilt_from_itself_with_other_columns(table):
     assert rows_of(table.read()) == Counter([(FEBRUARY, 3), (None, 4)])
 
 
+def test_a_table_is_not_built_over_other_data(spark, tmp_path):
+    theirs = write_csv(tmp_path / "data" / "theirs.csv", "keep me")
+    with pytest.raises(FileExistsError):
+        Table(spark, str(tmp_path)).overwrite(spark.range(1))
+    assert Files(spark).exists(theirs)
+
+
+def test_a_partitioned_table_is_not_written_without_its_date(spark, table):
+    with pytest.raises(ValueError, match="dated_by"):
+        Table(spark, table.path).append(table.read())
+
+
 def test_absent_and_empty_tables_have_no_high_water_mark(spark, tmp_path):
     stored = Table(spark, str(tmp_path), "day")
     assert not stored.exists() and stored.high_water_mark("value") is None

@@ -111,6 +111,13 @@ def test_the_command_line_tells_a_mistake_from_failed_checks(spark, tmp_path, ca
     assert "has not been built" in capsys.readouterr().err
 
 
+def test_the_command_line_passes_parameters_to_a_query(spark, awkward_dir, tmp_path):
+    command, output = ["query", "point_in_time", awkward_dir], str(tmp_path / "report")
+    assert main([*command, "--set", "day=2024-02-28", "--output", output]) == 0
+    assert set(values_of(spark.read.parquet(output), "snapshot_date")) == {date(2024, 2, 28)}
+    assert main([*command, "--set", "night=2024-02-28"]) == 2
+
+
 def test_the_command_line_lists_the_queries(capsys):
     assert main(["list"]) == 0
     assert "price_trend" in capsys.readouterr().out
