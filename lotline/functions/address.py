@@ -20,11 +20,17 @@ def split_address(address: Column) -> AddressParts:
 
     An extra piece such as ``Unit 2`` therefore shifts the ones after it.
     """
-    pieces = F.split(F.trim(address), ", ")
-    region = F.split(F.get(pieces, 2), " ")
+    address = F.trim(address)
+    region = _piece(address, ", ", 3)
     return AddressParts(
-        street=F.get(pieces, 0),
-        city=F.get(pieces, 1),
-        state=empty_to_null(F.get(region, 0)),
-        zip_code=empty_to_null(F.get(region, 1)),
+        street=F.substring_index(address, ", ", 1),
+        city=F.when(address.contains(", "), _piece(address, ", ", 2)),
+        state=empty_to_null(F.substring_index(region, " ", 1)),
+        zip_code=empty_to_null(_piece(region, " ", 2)),
     )
+
+
+def _piece(text: Column, separator: str, number: int) -> Column:
+    """Like ``split_part``, which would compile a regular expression for every row."""
+    padded = F.concat(text, F.lit(separator * (number - 1)))
+    return F.substring_index(F.substring_index(padded, separator, number), separator, -1)

@@ -13,7 +13,7 @@ from lotline.plans.facts import fact_table, latest_facts, merge_facts, snapshot_
 from lotline.plans.history import backfill_history, history_table, latest_listings, merge_history
 from lotline.plans.landing import FileAudit, Landing
 from lotline.plans.staging import DEFAULT_DISTRICT, Source, stage_listings
-from lotline.quality.checks import QualityReport, check_results, freshness
+from lotline.quality.checks import Check, QualityReport, check_results, freshness
 from lotline.quality.suite import WAREHOUSE_CHECKS
 from lotline.schemas import PROPERTY_DAY
 from lotline.sources.deliveries import CsvFormat, Delivery
@@ -47,7 +47,8 @@ class Warehouse:
     """The raw, silver and gold layers below ``location``.
 
     All state is in the stored tables, and every step works out from them what is left to do. So a
-    refresh that stopped anywhere is finished by running it again.
+    refresh that stopped anywhere is finished by running it again. ``checks`` is the suite that
+    runs after each refresh.
     """
 
     def __init__(
@@ -59,6 +60,7 @@ class Warehouse:
         csv_format: CsvFormat = CsvFormat(),
         default_district: str = DEFAULT_DISTRICT,
         strict: bool = False,
+        checks: Sequence[Check] = WAREHOUSE_CHECKS,
     ) -> None:
         if not location:
             raise ValueError("a warehouse needs a location")
@@ -72,6 +74,7 @@ class Warehouse:
         self.check_results = Table(spark, f"{location}/gold/check_results")
         self._default_district = default_district
         self._strict = strict
+        self._checks = checks
 
     def adopt(self, landed: DataFrame, history: DataFrame) -> None:
         """Start from copies of the landing table and history of an earlier warehouse."""
@@ -191,7 +194,7 @@ class Warehouse:
         }
 
     def _check(self, models: dict[str, DataFrame]) -> QualityReport:
-        self.check_results.overwrite(check_results(WAREHOUSE_CHECKS, models))
+        self.check_results.overwrite(check_results(self._checks, models))
         return QualityReport.of(self.check_results.read())
 
 

@@ -10,6 +10,7 @@ import pytest
 
 from lotline.plans.landing import FileAudit, Landing
 from lotline.session import setting
+from lotline.sources import deliveries as reader
 from lotline.sources.deliveries import CsvFormat, Delivery, resolve_deliveries, scan_deliveries
 from tests.support.helpers import data_files, rows_of, values_of, write_csv
 from tests.support.tables import at
@@ -92,6 +93,27 @@ def test_records_survive_being_cut_into_splits(spark, scratch, tmp_path, split_b
     assert in_order(found.records, "position", *HEADER.split(",")) == records
 
 
+def test_a_scan_survives_losing_its_cache_and_a_change_of_split_size(
+    spark, scratch, tmp_path, monkeypatch
+):
+    place_splits, split_size = reader._place_splits, "spark.sql.files.maxPartitionBytes"
+
+    def lose_executors_between_the_passes(*arguments):
+        cached = list(spark.sparkContext._jsc.getPersistentRDDs().values())
+        assert cached
+        for blocks in cached:
+            blocks.unpersist(True)
+        spark.conf.set(split_size, "170")
+        return place_splits(*arguments)
+
+    monkeypatch.setattr(reader, "_place_splits", lose_executors_between_the_passes)
+    write_csv(tmp_path / "a.csv", HEADER, *(f'{n},t,5,"two\nlines"' for n in range(100)))
+    with setting(spark, split_size, "300"):
+        found = scan(spark, scratch, str(tmp_path))
+    expected = [(str(n), "two\nlines") for n in range(100)]
+    assert in_order(found.records, "position", "property_id", "address") == expected
+
+
 def test_only_a_record_without_any_character_is_empty(spark, scratch, tmp_path):
     write_csv(tmp_path / "a.csv", HEADER, "", " ", "\t", '""', ",", "\0x", HEADER)
     found = in_order(scan(spark, scratch, str(tmp_path)).records, "position", "property_id")

@@ -96,7 +96,7 @@ def test_the_command_line_builds_checks_repairs_and_reports(
 
 
 def test_a_backfill_leaves_no_waiting_row_behind_the_mark(spark, tmp_path, rules_file, monday_file):
-    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), checks=[])
     warehouse.refresh(monday_file, MONDAY, read_rules_file(spark, rules_file))
     wednesday = at("2025-08-06T23:00")
     warehouse.landing.load(write_csv(tmp_path / "tuesday.csv", HEADER, "3,t,5"), TUESDAY)
