@@ -96,7 +96,7 @@ class Landing:
 
     def set_aside(self, scan: Scan) -> None:
         """Record rejected files and malformed records, once per delivery."""
-        known = self.quarantine.read() if self.quarantine.exists() else None
+        known = self.quarantine.read() if self.quarantine.recover() else None
         key = ["source_file", "ingested_time", "line_number", "csv_text"]
         self.quarantine.append(unseen_rows(scan.problems, known, key, ["file_id"]))
 

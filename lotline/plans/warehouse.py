@@ -100,15 +100,15 @@ class Warehouse:
         refresh rebuilds history and fact from what the landing table still holds. Failed checks are
         reported and remove no rows.
         """
-        if rules is not None:
-            self.district_rules.overwrite(rules)
-        elif not self.district_rules.exists():
+        if rules is None and not self.district_rules.recover():
             raise ValueError("the first refresh needs district rules")
         first_run = not self.history.exists()
         log.info("starting %s", "the first run" if first_run else "an incremental run")
 
         # Old loads may have been purged from the landing table while the history keeps their ids.
         audits = self.landing.load(files, clock, self.history.high_water_mark("row_id"))
+        if rules is not None:
+            self.district_rules.overwrite(rules)
         staged = self.staged_listings()
         merge_history(self.history, staged, full_refresh)
         self._update_gold(lambda: merge_facts(self.fact, self.history.read(), full_refresh))

@@ -143,7 +143,7 @@ class DailyActivity(LiveSummary):
 
     def merge(self, rows: DataFrame, scratch: Scratch, change_id: str) -> None:
         sightings, unseen = self._sightings, rows.distinct()
-        periods = sightings.periods_of(rows) if sightings.exists() else None
+        periods = sightings.periods_of(rows) if sightings.recover() else None
         if periods is not None:
             unseen = null_safe_join(unseen, sightings.read(periods), rows.columns, "left_anti")
         sightings.append(unseen)

@@ -12,7 +12,8 @@ from lotline.plans.landing import FileAudit, Landing
 from lotline.session import setting
 from lotline.sources import deliveries as reader
 from lotline.sources.deliveries import CsvFormat, Delivery, resolve_deliveries, scan_deliveries
-from tests.support.helpers import data_files, rows_of, values_of, write_csv
+from lotline.sources.files import Files
+from tests.support.helpers import Crash, crash, data_files, rows_of, values_of, write_csv
 from tests.support.tables import at
 
 HEADER = "property_id,extracted_at,price,address"
@@ -193,6 +194,19 @@ def test_a_later_load_appends_above_the_stored_row_ids(spark, tmp_path):
     assert files < data_files(landing.listings.path)
 
 
+def test_an_interrupted_load_is_completed_by_repeating_it(spark, tmp_path, monkeypatch):
+    landing = Landing(spark, str(tmp_path / "raw"))
+    landing.load(write_csv(tmp_path / "a.csv", HEADER, "1,t,5"), CLOCK)
+    second = write_csv(tmp_path / "b.csv", HEADER, "2,t,5", "3,t,5,too,long")
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(Files, "move_files", crash)
+        landing.load(second, CLOCK)
+
+    landing.load(second, CLOCK)
+    assert values_of(landing.listings.read(), "property_id") == ["1", "2"]
+    assert landing.quarantine.read().count() == 1
+
+
 def test_a_load_refuses_missing_or_unclear_arguments(spark, tmp_path):
     landing, path = Landing(spark, str(tmp_path / "raw")), write_csv(tmp_path / "a.csv", HEADER)
     for files, clock, complaint in [

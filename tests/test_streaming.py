@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from lotline.plans.history import history_table
 from lotline.plans.landing import Landing
 from lotline.schemas import HISTORY_SCHEMA, LANDING_SCHEMA
+from lotline.sources.files import Files
 from lotline.streaming.loading import start_history_upsert, start_ingest
 from lotline.streaming.runner import parquet_stream
 from lotline.streaming.summaries import (
@@ -20,7 +21,7 @@ from lotline.streaming.summaries import (
     ListingSessions,
     PriceDropWatch,
 )
-from tests.support.helpers import Crash, rows_of, values_of, write_csv
+from tests.support.helpers import Crash, crash, rows_of, values_of, write_csv
 from tests.support.tables import arrow_table, at, frame, snapshot
 
 
@@ -38,11 +39,11 @@ def scraped(row_id, property_id, day, price=100, time="12:00"):
 def follow(spark, tmp_path):
     """Feed rows to a summary, whose stream is resumed from its checkpoint each time.
 
-    With ``crash``, the first attempt dies after it has updated the table but before Spark has
+    With ``twice``, the first attempt dies after it has updated the table but before Spark has
     recorded the batch as done, so that the batch comes again.
     """
 
-    def run(kind, *rows, crash=False):
+    def run(kind, *rows, twice=False):
         class Dying(kind):
             def apply_batch(self, batch, batch_id):
                 super().apply_batch(batch, batch_id)
@@ -51,7 +52,7 @@ def follow(spark, tmp_path):
         arrive(tmp_path / "inbox", "listing_history", rows)
         stream = parquet_stream(spark, str(tmp_path / "inbox"), HISTORY_SCHEMA)
         path = str(tmp_path / "live")
-        if crash:
+        if twice:
             with pytest.raises(StreamingQueryException):
                 Dying(spark, path).start(stream).awaitTermination()
         summary = kind(spark, path)
@@ -69,7 +70,7 @@ def test_a_late_snapshot_is_counted_but_displaces_no_newer_one(follow):
         scraped(3, None, "2025-03-01"),
     )
     latest = follow(
-        LatestListings, scraped(4, "a", "2024-01-01"), scraped(5, "b", "2024-01-01"), crash=True
+        LatestListings, scraped(4, "a", "2024-01-01"), scraped(5, "b", "2024-01-01"), twice=True
     )
     assert rows_of(latest, "property_id", "row_id", "n_rows") == Counter([("a", 1, 2), ("b", 5, 2)])
 
@@ -86,7 +87,7 @@ def test_the_watch_list_adds_updates_and_withdraws(follow):
     recovery = scraped(6, "a", "2025-03-01", 96)
     late_peak = scraped(7, "b", "2024-01-01")
     further_cut = scraped(8, "c", "2025-03-01", 80)
-    watched = follow(PriceDropWatch, recovery, late_peak, further_cut, crash=True)
+    watched = follow(PriceDropWatch, recovery, late_peak, further_cut, twice=True)
     assert rows_of(watched, "property_id", "drop_amount") == Counter(
         [("b", Decimal(10)), ("c", Decimal(20))]
     )
@@ -95,16 +96,24 @@ def test_the_watch_list_adds_updates_and_withdraws(follow):
 def test_a_repeated_scrape_is_one_sighting_however_late_it_comes(follow):
     follow(DailyActivity, scraped(1, "a", "2025-01-01", None), scraped(2, "a", "2025-06-01"))
     late = [scraped(3, "a", "2025-01-01", None), scraped(4, "a", "2025-01-01", 7, "23:59:59")]
-    activity = follow(DailyActivity, *late, crash=True)
+    activity = follow(DailyActivity, *late, twice=True)
     assert rows_of(activity, "scrape_day", "sightings", "min_price") == Counter(
         [(date(2025, 1, 1), 2, Decimal(7)), (date(2025, 6, 1), 1, Decimal(100))]
     )
 
 
+def test_daily_activity_resumes_after_a_crash_between_its_two_tables(follow, monkeypatch):
+    follow(DailyActivity, scraped(1, "a", "2025-01-01"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Files, "move_files", crash)
+        follow(DailyActivity, scraped(2, "b", "2025-01-01"))
+    assert values_of(follow(DailyActivity), "sightings") == [2]
+
+
 def test_a_late_row_joins_two_sessions_and_counts_once(follow):
     apart = follow(ListingSessions, scraped(1, "a", "2025-01-10"), scraped(2, "a", "2025-02-07"))
     assert apart.count() == 2
-    sessions = follow(ListingSessions, scraped(3, "a", "2025-01-24"), crash=True)
+    sessions = follow(ListingSessions, scraped(3, "a", "2025-01-24"), twice=True)
     assert sessions.toArrow().to_pylist() == [
         {
             "property_id": "a",
