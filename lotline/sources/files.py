@@ -49,13 +49,13 @@ class Files:
         finally:
             stream.close()
 
-    def create_text(self, location: str, text: str) -> None:
+    def create(self, location: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all, and never replaces another."""
         system, path = self._open(location)
         draft = self._path_type(path.getParent(), f".draft-{uuid4().hex}")
         stream = system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if system.exists(path) or not system.rename(draft, path):

@@ -283,7 +283,7 @@ class Table:
 
     def _note(self, state: _State) -> _State:
         state = replace(state, number=state.number + 1)
-        self._files.create_text(self._note_path(state.number), json.dumps(asdict(state)))
+        self._files.create(self._note_path(state.number), json.dumps(asdict(state)).encode())
         self._last_seen = state
         return state
 
