@@ -20,6 +20,7 @@ _VARIETY_BINS = 32
 _PRESENCE_WEIGHT = 0.1
 _EPOCHS = 4
 _LEARNING_RATE = 0.5
+_SMOOTHING = 5
 
 
 @dataclass(frozen=True)
@@ -98,7 +99,8 @@ def _described(texts: pa.Array, encoder: Encoder) -> Iterator[tuple[int, np.ndar
 
 
 def _fitted(examples: list[tuple], n_features: int, n_domains: int) -> np.ndarray:
-    """Minimise the cross-entropy by AdaGrad, which lets rare but telling tokens learn fast."""
+    """Minimise the cross-entropy by AdaGrad, with telling tokens learning fastest."""
+    paces = _LEARNING_RATE * _evidence(examples, n_features, n_domains)
     weights = np.zeros((n_features, n_domains), np.float32)
     squares = np.full_like(weights, 1e-2)
     shuffler = np.random.default_rng(0)
@@ -109,10 +111,26 @@ def _fitted(examples: list[tuple], n_features: int, n_domains: int) -> np.ndarra
             error[truth] -= 1
             gradient = np.outer(values, error)
             squares[features] += gradient**2
-            weights[features] -= _LEARNING_RATE * gradient / np.sqrt(squares[features])
+            weights[features] -= paces[features] * gradient / np.sqrt(squares[features])
     return weights
 
 
+def _evidence(examples: list[tuple], n_features: int, n_domains: int) -> np.ndarray:
+    """How far each token's odds of occurring in a domain are from those of chance."""
+    inside = np.zeros((n_features, n_domains), np.float32)
+    for features, _, truth in examples:
+        inside[features, truth] += 1
+    overall = inside.sum(axis=1, keepdims=True)
+    by_chance = overall * inside.sum(axis=0) / max(inside.sum(), 1)
+
+    def odds(count: np.ndarray) -> np.ndarray:
+        return (count + _SMOOTHING) / (overall - count + _SMOOTHING)
+
+    evidence = abs(np.log(odds(inside) / odds(by_chance)))
+    evidence[-_LENGTH_BINS - _VARIETY_BINS :] = 1
+    return evidence
+
+
 def _softmax(scores: np.ndarray) -> np.ndarray:
     odds = np.exp(scores.astype(np.float64) - scores.max(initial=-np.inf))
     return odds / odds.sum()
