@@ -1,6 +1,6 @@
 """Exact set membership from a cascade of Bloom filters, with built-in Spark functions only.
 
-The construction is that of Larisch et al., "CRLite" (2017). The first level encodes the listed keys,
+The method is that of Larisch et al., "CRLite" (2017). The first level encodes the listed keys,
 the second those other keys of the universe that the first lets through, the third the listed keys
 that the second lets through, and so on until a level makes no mistake. The first level that turns
 a key away decides. For keys of the universe the answer is exact, at a few bytes per listed key.

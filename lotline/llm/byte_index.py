@@ -1,6 +1,6 @@
 """Linking 64-bit fingerprints that differ in few bits, by an inverted index of their bytes.
 
-Two fingerprints within ``d`` bits differ in at most ``d`` of their 8 bytes, so they meet in at least
+Two fingerprints within ``d`` bits differ in at most ``d`` of their 8 bytes, so meet in at least
 ``8 - d`` of the index's (position, byte) lists. Meetings are tallied per pair, the pairs that reach
 that minimum are retained, and their distance is verified.
 

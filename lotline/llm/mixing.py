@@ -69,7 +69,7 @@ def fit_mixture(
     tolerance: float = 1e-3,
     max_passes: int = 40,
 ) -> Mixture:
-    """Fit rates from 0 to ``max_rate`` to all rows' ``n_tokens`` and ``posteriors`` over ``domains``.
+    """Fit rates from 0 to ``max_rate`` to all ``n_tokens`` and ``posteriors`` over ``domains``.
 
     ``weights`` share ``total_tokens`` among the domains that they name and that have any tokens;
     other domains are left free. The total defaults to what those domains hold, or to less if the

@@ -22,7 +22,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains if the
     URL's path starts with its own. The longest rule wins, then the one with the longer host; where
     a rule is listed with both verdicts, it blocks. A rule's null path is empty, and a rule without
-    a host or a known verdict is ignored. With no rule, ``rule`` is null and the verdict ``default``.
+    a host or a known verdict is ignored. If none fits, ``rule`` is null and ``default`` holds.
 
     The cascades are built over all keys of these very pages, which makes them exact. The pages are
     read three times but never shuffled, so a hot host costs nothing. Every row stays.
