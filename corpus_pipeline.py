@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
-Every stage takes the session, what the stage before it kept, and the folder of input tables. All but
-the last give back the columns that they were given. Null and empty texts leave at the first stage,
-and repeated rows at the second; a later stage that meets them all the same treats them as its
-operator says. No documents give no rows.
+Every stage takes the session, what the stage before it kept, and the folder of input tables. All
+but the last give back the columns that they were given. Null and empty texts leave at the first
+stage, and repeated rows at the second; a later stage that meets them all the same treats them as
+its operator says. No documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
