@@ -11,8 +11,8 @@ from lotline.operators.columns import all_present
 from lotline.plans.snapshots import dated_rows
 from lotline.schemas import AMOUNT
 
-# 2^15 registers give distinct counts a standard error of about 0.6%.
-_HLL_REGISTER_BITS = 15
+# Keeping the 2^14 smallest hashes gives distinct counts a standard error of about 0.8%.
+_THETA_SIZE_BITS = 14
 # A KLL sketch of this size misses a rank by well under 0.2%.
 _KLL_SIZE = 2048
 
@@ -21,9 +21,12 @@ _GRAINS = ["district_month", "district", "month", "all"]
 
 
 def property_sketches(history: DataFrame) -> DataFrame:
-    """One mergeable HyperLogLog sketch of the properties seen in each district and month."""
+    """One mergeable theta sketch of the properties seen in each district and month.
+
+    Unlike with HyperLogLog, merged estimates depend on the set of ids alone, not on row order.
+    """
     # Hashing first lets an empty id count too, which the sketch would otherwise pass over.
-    sketch = F.hll_sketch_agg(F.xxhash64("property_id"), _HLL_REGISTER_BITS)
+    sketch = F.theta_sketch_agg(F.xxhash64("property_id"), _THETA_SIZE_BITS)
     month = month_start("snapshot_date").alias("month_start")
     return dated_rows(history).groupBy("district", month).agg(sketch.alias("sketch"))
 
@@ -32,7 +35,7 @@ def distinct_properties(sketches: DataFrame) -> DataFrame:
     """Merge sketches into estimates per district and month, district, month and overall."""
     estimates = sketches.cube("district", "month_start").agg(
         F.get(F.lit(_GRAINS), F.grouping_id().cast("int")).alias("grain"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("properties"),
+        F.theta_sketch_estimate(F.theta_union_agg("sketch", _THETA_SIZE_BITS)).alias("properties"),
     )
     return estimates.select("grain", "district", "month_start", "properties")
 

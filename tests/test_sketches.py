@@ -86,3 +86,19 @@ def test_estimates_hold_when_the_sketches_overflow(spark):
     assert float(p90) == pytest.approx(0.9 * n_rows, abs=0.01 * n_rows)
     ((property_id, estimate, _),) = sketches.frequent_listings(history).collect()
     assert (property_id, estimate) == ("hot", pytest.approx(0.01 * n_rows, abs=0.002 * n_rows))
+
+
+def test_repeating_and_reordering_rows_changes_no_distinct_count(spark):
+    history = spark.range(240_000).selectExpr(
+        "string(id) property_id",
+        "add_months(date'2025-01-01', int(id % 2)) snapshot_date",
+        "string(id div 2 % 2) district",
+    )
+    doubled = history.union(history).repartition(5)
+    once, twice = (
+        {row[:3]: row[3] for row in sketches.distinct_properties(summaries).collect()}
+        for summaries in map(sketches.property_sketches, [history, doubled])
+    )
+    assert once == twice
+    sizes = {"district_month": 60_000, "district": 120_000, "month": 120_000, "all": 240_000}
+    assert once == {group: pytest.approx(sizes[group[0]], rel=0.05) for group in once}
