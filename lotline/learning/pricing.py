@@ -1,6 +1,5 @@
 """A hedonic price model: ridge regression of the log price on size, type, place and date."""
 
-import math
 from datetime import date
 
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
@@ -21,8 +20,8 @@ INPUTS = (*_CATEGORIES, *_MEASURES)
 # Hashing keeps the model's size fixed however many places there are, and takes unseen ones too.
 _CATEGORY_SLOTS = 1024
 _RIDGE_PENALTY = 0.01
-# A price per square foot this many times off the median is a typing error, not something to learn.
-_IMPLAUSIBLE_FACTOR = 5
+# In each further fit, the error in the log price at which a home has half its weight.
+_RESIDUAL_SCALES = (0.6, 0.3)
 _LOG_PRICE_RANGE = (-5.0, 37.0)
 _TREND_ORIGIN = date(2020, 1, 1)
 
@@ -34,14 +33,21 @@ def priced_homes(history: DataFrame) -> DataFrame:
 
 
 def fit_price_model(homes: DataFrame) -> LinearRegressionModel | None:
-    """Fit the model to priced homes; ``None`` without any."""
-    log_per_sqft = F.log("price") - F.log("living_area")
-    typical = homes.agg(F.percentile_approx(log_per_sqft, 0.5)).first()[0]
-    if typical is None:
+    """Fit the model to all priced homes; ``None`` without any.
+
+    Some prices are typing errors. So the fit is repeated with each home weighted by how well the
+    last one explained it, as for a Cauchy loss. A whole dear market is explained by its place.
+    """
+    if homes.isEmpty():
         return None
-    plausible = homes.where(F.abs(log_per_sqft - typical) <= math.log(_IMPLAUSIBLE_FACTOR))
-    examples = _with_features(plausible).withColumn("label", F.log("price"))
-    return LinearRegression(regParam=_RIDGE_PENALTY, solver="normal").fit(examples)
+    examples = _with_features(homes).select("features", F.log("price").alias("label"))
+    regression = LinearRegression(regParam=_RIDGE_PENALTY, solver="normal", weightCol="weight")
+    model = regression.fit(examples.withColumn("weight", F.lit(1.0)))
+    for scale in _RESIDUAL_SCALES:
+        weight = 1 / (1 + ((F.col("label") - F.col("prediction")) / scale) ** 2)
+        weighted = model.transform(examples).withColumn("weight", weight)
+        model = regression.fit(weighted.drop("prediction"))
+    return model
 
 
 def predict_prices(model: LinearRegressionModel | None, homes: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from lotline.learning import price_index, pricing, queries, quick_sale
 from lotline.sources.inputs import read_history
 from lotline.specs import sql_specs
 from tests.support.compare import assert_matches_sql, run_sql
-from tests.support.helpers import rows_of
+from tests.support.helpers import rows_of, values_of
 from tests.support.tables import snapshot, write_tables
 
 SPECS = sql_specs()
@@ -49,6 +49,14 @@ def test_prices_are_predicted_far_better_than_by_the_median(spark, sample_dir):
     assert typical_error(scored.predicted_price) <= 0.6 * typical_error(np.median(earlier[0]))
 
 
+def test_a_dear_market_is_learned_and_typing_errors_are_not(spark, tmp_path):
+    asked = [*[("Elm", 1000)] * 60, *[("Elm", 1)] * 3, *[("Quay", 20_000)] * 10]
+    homes = [home(n, "2024-06-01", district=d, price=price) for n, (d, price) in enumerate(asked)]
+    homes += [home(100, "2025-01-01", district="Elm"), home(101, "2025-01-01", district="Quay")]
+    scored = queries.price_model(spark, write_tables(tmp_path, listing_history=homes))
+    assert values_of(scored, "predicted_price") == pytest.approx([1000, 20_000], rel=0.05)
+
+
 def test_every_later_home_gets_a_finite_positive_price(spark, awkward_dir):
     scored = queries.price_model(spark, awkward_dir)
     later = f"SELECT property_id, price {PRICED_HOMES} AND snapshot_date >= '2025-01-01'"
