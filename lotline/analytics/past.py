@@ -18,6 +18,8 @@ from lotline.plans.snapshots import (
 )
 from lotline.schemas import FACT_COLUMNS, PROPERTY_DAY
 
+STANDS_FOR_DAYS = 14
+
 TRACKED_ATTRIBUTES = (
     "price",
     "listing_status",
@@ -39,14 +41,21 @@ def point_in_time(history: DataFrame, day: date) -> DataFrame:
     return snapshot_facts(latest).select(*FACT_COLUMNS)
 
 
-def snapshot_diff(history: DataFrame, old: date, new: date, stands_for_days: int = 14) -> DataFrame:
+def days_standing_on(day: date, stands_for_days: int = STANDS_FOR_DAYS) -> tuple[date, date]:
+    """The first and last date whose snapshots still count on ``day``."""
+    return day - timedelta(days=stands_for_days - 1), day
+
+
+def snapshot_diff(
+    history: DataFrame, old: date, new: date, stands_for_days: int = STANDS_FOR_DAYS
+) -> DataFrame:
     """The properties that were added, removed, or changed in price or status between two dates.
 
     A property is present on a date if it was seen in the ``stands_for_days`` that end with it.
     """
 
     def state_on(day: date, side: str) -> DataFrame:
-        recent = F.col("snapshot_date").between(day - timedelta(days=stands_for_days - 1), day)
+        recent = F.col("snapshot_date").between(*days_standing_on(day, stands_for_days))
         state = F.struct("price", F.col("listing_status").alias("status"))
         return latest_rows(history.where(recent)).select("property_id", state.alias(side))
 

@@ -77,7 +77,7 @@ def monthly_market_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_in_time(spark: SparkSession, data_dir: str, day: date = date(2024, 12, 31)) -> DataFrame:
     """Every property as it stood on a date."""
-    return past.point_in_time(read_history(spark, data_dir), day)
+    return past.point_in_time(read_history(spark, data_dir, (date.min, day)), day)
 
 
 def point_in_time_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,8 @@ def snapshot_diff(
     spark: SparkSession, data_dir: str, old: date = date(2025, 2, 28), new: date = date(2025, 3, 31)
 ) -> DataFrame:
     """The properties that appeared, disappeared or changed between two dates."""
-    return past.snapshot_diff(read_history(spark, data_dir), old, new)
+    history = read_history(spark, data_dir, past.days_standing_on(old), past.days_standing_on(new))
+    return past.snapshot_diff(history, old, new)
 
 
 def attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:

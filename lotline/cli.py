@@ -17,11 +17,13 @@ from lotline.plans.landing import AUDIT_SCHEMA
 from lotline.plans.staging import DEFAULT_DISTRICT
 from lotline.plans.warehouse import Warehouse
 from lotline.quality.checks import QualityReport
+from lotline.quality.suite import WAREHOUSE_CHECKS, FreshnessLimit, Suite
 from lotline.session import build_session, small_frame
 from lotline.sources.deliveries import CsvFormat, resolve_deliveries
 from lotline.sources.inputs import read_rules_file
+from lotline.sources.scratch import releasing_scratch
 from lotline.sources.table import TableNotReadyError
-from lotline.streaming.loading import start_ingest
+from lotline.streaming.loading import start_ingest, start_warehouse
 
 CHECKS_FAILED = 1
 COULD_NOT_RUN = 2
@@ -54,37 +56,52 @@ def _refresh(options: argparse.Namespace) -> int:
 
 
 def _watch(options: argparse.Namespace) -> int:
-    """Load the CSV files that appear in a folder into the landing table."""
-    landing, checkpoint = _warehouse(options).landing, f"{options.warehouse}/raw/checkpoint"
-    start_ingest(options.folder, landing, checkpoint, every=options.every).awaitTermination()
+    """Load the CSV files that appear in a folder, into the landing table or into all models."""
+    warehouse, checkpoint = _warehouse(options), f"{options.warehouse}/raw/checkpoint"
+    if options.all_layers:
+        stream = start_warehouse(options.folder, warehouse, checkpoint, every=options.every)
+    else:
+        stream = start_ingest(options.folder, warehouse.landing, checkpoint, every=options.every)
+    stream.awaitTermination()
     return 0
 
 
 def _backfill(options: argparse.Namespace) -> int:
     """Repair a range of snapshot dates from the landing table."""
-    _warehouse(options).backfill(options.first, options.last)
+    _show(_warehouse(options).backfill(options.first, options.last, not options.range_only))
+    return 0
+
+
+def _withdraw(options: argparse.Namespace) -> int:
+    """Take the loads of a period out of all models, and bring back what they had replaced."""
+    _warehouse(options).withdraw(options.start, options.end)
+    return 0
+
+
+def _publish(options: argparse.Namespace) -> int:
+    """Put the warehouse's tables and views into the catalog, and list their SQL names."""
+    print(*_warehouse(options).publish().values(), sep="\n")
     return 0
 
 
 def _check(options: argparse.Namespace) -> int:
-    """Run the data checks and the freshness check; the exit status is 1 if any fails."""
-    warehouse = _warehouse(options)
-    report = warehouse.run_checks()
+    """Run the data checks and freshness limits; the exit status is 1 if any fails."""
+    suite = Suite(WAREHOUSE_CHECKS, [FreshnessLimit("raw_listings", "ingested_time")])
+    report = _warehouse(options, suite).run_checks(options.clock, options.failing_rows)
     _show(report)
-    age = warehouse.freshness(options.clock).first()
-    print(f"freshness: {age.status} (last load {age.age_seconds} seconds ago)")
-    return 0 if report.passed and age.status != "error" else CHECKS_FAILED
+    return 0 if report.passed else CHECKS_FAILED
 
 
 def _query(options: argparse.Namespace) -> int:
     """Run a model or report on a warehouse or on a folder of input tables."""
     query = available_queries()[options.name]
     arguments = _arguments(query, dict(options.set))
-    result = query(_session(), options.data, **arguments)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=False)
+    with releasing_scratch():
+        result = query(_session(), options.data, **arguments)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show(truncate=False)
     return 0
 
 
@@ -109,7 +126,14 @@ def _parser() -> argparse.ArgumentParser:
 
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("warehouse", help="the warehouse's folder")
-    warehouse.add_argument("--grain", choices=("day", "month"), help="partitions of new tables")
+    warehouse.add_argument("--grain", choices=("day", "month"), default="day", help="of new tables")
+    warehouse.add_argument("--prefix", help="of the layers' SQL names; default: from the folder")
+    warehouse.add_argument("--checks", help="a TOML file of checks and freshness limits")
+    warehouse.add_argument("--country", help="of all locations; starts the listing fact's star")
+    warehouse.add_argument("--keep-unknown", action="store_true", help="land every CSV column")
+    warehouse.add_argument(
+        "--carry", action="append", default=[], help="an unknown CSV column to keep in the history"
+    )
     warehouse.add_argument("--default-district", default=DEFAULT_DISTRICT)
     warehouse.add_argument("--strict", action="store_true", help="stop on an unreadable value")
     warehouse.add_argument(
@@ -132,12 +156,21 @@ def _parser() -> argparse.ArgumentParser:
     watch = command(_watch, warehouse)
     watch.add_argument("folder")
     watch.add_argument("--every", help="such as '5 minutes'; default: stop when all are loaded")
+    watch.add_argument("--all-layers", action="store_true", help="update all models per batch")
 
     backfill = command(_backfill, warehouse)
     backfill.add_argument("first", type=date.fromisoformat)
     backfill.add_argument("last", type=date.fromisoformat)
+    backfill.add_argument("--range-only", action="store_true", help="don't merge waiting rows")
+
+    withdraw = command(_withdraw, warehouse)
+    withdraw.add_argument("start", type=_instant, help="the first load time to withdraw")
+    withdraw.add_argument("end", type=_instant, help="the first load time after those")
+
+    command(_publish, warehouse)
 
-    command(_check, warehouse, clock)
+    check = command(_check, warehouse, clock)
+    check.add_argument("--failing-rows", help="a new folder for the rows of each failed check")
 
     query = command(_query)
     query.add_argument("name", choices=available_queries(), metavar="NAME")
@@ -174,8 +207,8 @@ def _parameters(query: Query) -> list[inspect.Parameter]:
 
 
 def _arguments(query: Query, texts: dict[str, str]) -> dict[str, object]:
-    readers = {date: date.fromisoformat, datetime: _instant, int: int, bool: json.loads}
-    known = {parameter.name: readers[parameter.annotation] for parameter in _parameters(query)}
+    readers = {date: date.fromisoformat, datetime: _instant, bool: json.loads}
+    known = {p.name: readers.get(p.annotation, p.annotation) for p in _parameters(query)}
     if not texts.keys() <= known.keys():
         raise ValueError(f"{query.__name__} takes {', '.join(known) or 'no parameters'}")
     return {name: known[name](text) for name, text in texts.items()}
@@ -185,18 +218,24 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
-def _warehouse(options: argparse.Namespace) -> Warehouse:
+def _warehouse(options: argparse.Namespace, checks: Suite = Suite(WAREHOUSE_CHECKS)) -> Warehouse:
+    keep_unknown = options.keep_unknown or bool(options.carry)
     return Warehouse(
         _session(),
         options.warehouse,
         grain=options.grain,
-        csv_format=CsvFormat(renames=dict(options.rename)),
+        csv_format=CsvFormat(renames=dict(options.rename), keep_unknown=keep_unknown),
+        carry=options.carry,
         default_district=options.default_district,
         strict=options.strict,
+        checks=Suite.read(_session(), options.checks) if options.checks else checks,
+        country=options.country,
+        prefix=options.prefix,
     )
 
 
 def _show(report: QualityReport) -> None:
-    print("all data checks passed" if report.passed else "failed data checks:")
-    for check in report.failed:
-        print(f"  {check.check_name} of {check.model}({check.column_name}): {check.failures}")
+    print("no data check failed" if report.passed else "data checks failed")
+    for check in report.results.where("status != 'pass'").collect():
+        count = "" if check.failures is None else f" ({check.failures})"
+        print(f"  {check.check_name} of {check.model}({check.column_name}): {check.status}{count}")

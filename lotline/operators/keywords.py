@@ -55,6 +55,24 @@ def with_best_label(
     return lookup_join(rows, labels, ["_text"]).drop("_text")
 
 
+def best_label_statement(rows: str, text: str, rules: str, output: str) -> str:
+    """``with_best_label`` as SQL for a stored view, which tries every rule of a hand-kept list."""
+    return rf"""
+        SELECT * EXCEPT (_text, _rules),
+            get(filter(_rules, rule -> _text LIKE rule.pattern), 0).label AS {output}
+        FROM (
+            SELECT *, lower({text}) AS _text, (
+                SELECT sort_array(collect_list(struct(
+                    priority IS NULL, priority, lower(keyword), label IS NULL, label,
+                    '%' || replace(lower(keyword), '\\', '\\\\') || '%' AS pattern
+                )))
+                FROM {rules}
+            ) AS _rules
+            FROM {rows}
+        )
+    """
+
+
 def match_rules(rows: DataFrame, text: str, rules: DataFrame) -> DataFrame:
     """One row per input row and rule that matches it. Texts and keywords must be in lower case.
 
@@ -68,7 +86,8 @@ def match_rules(rows: DataFrame, text: str, rules: DataFrame) -> DataFrame:
 
     substrings = [F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{n}}}))")) for n in lengths]
     probes = rows.withColumn("_anchor", F.explode(F.array_distinct(F.concat(*substrings))))
-    return probes.join(anchored, "_anchor").where(F.like(text, _pattern())).drop("_anchor")
+    found = lookup_join(probes, anchored, ["_anchor"], "inner", spread_by=[text])
+    return found.where(F.like(text, _pattern())).drop("_anchor")
 
 
 def _pattern() -> Column:

@@ -57,3 +57,9 @@ def unseen_rows(
     if stored is not None:
         firsts = firsts.join(stored.select(packed).distinct(), "_key", "left_anti")
     return firsts.drop("_key")
+
+
+def difference(new: DataFrame, old: DataFrame) -> DataFrame:
+    """The rows that only one side has, with a ``surplus`` of 1 if new and of -1 if old."""
+    signed = new.withColumn("surplus", F.lit(1)).unionByName(old.withColumn("surplus", F.lit(-1)))
+    return signed.groupBy(*new.columns).agg(F.sum("surplus").alias("surplus")).where("surplus != 0")

@@ -47,13 +47,18 @@ def date_dimension(history: DataFrame) -> DataFrame:
 
 
 def extended_date_dimension(history: DataFrame, fiscal_first_month: int = 7) -> DataFrame:
-    """The calendar with weekdays, names, quarters, and fiscal years named for their end."""
+    """The calendar over the span of the snapshots, with all attributes of ``described_days``."""
+    return described_days(calendar_days(history), fiscal_first_month)
+
+
+def described_days(days: DataFrame, fiscal_first_month: int = 7) -> DataFrame:
+    """Each ``date_day`` with its weekday, names, quarter, and fiscal year named for its end."""
     if not 1 <= fiscal_first_month <= 12:
         raise ValueError("the fiscal year must start in a month from 1 to 12")
     day = "date_day"
     weekday = F.weekday(day) + 1
     fiscal_day = F.add_months(day, (13 - fiscal_first_month) % 12)
-    return calendar_days(history).select(
+    return days.select(
         date_number(day).alias("date_id"),
         day,
         weekday.alias("day_of_week"),

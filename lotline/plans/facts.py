@@ -20,9 +20,9 @@ from lotline.sources.table import Grain, Table, write_side_by_side
 EMPTY_FACT_MARK = datetime(1900, 1, 1, tzinfo=UTC)
 
 
-def fact_table(spark: SparkSession, path: str, grain: Grain | None = None) -> Table:
+def fact_table(spark: SparkSession, path: str, grain: Grain = "day") -> Table:
     """A stored fact, partitioned by snapshot date."""
-    return Table(spark, path, "snapshot_date", grain)
+    return Table(spark, path, "snapshot_date", grain, marked=["digested_time"])
 
 
 def snapshot_facts(history: DataFrame) -> DataFrame:
@@ -31,17 +31,20 @@ def snapshot_facts(history: DataFrame) -> DataFrame:
     return renamed.select(*FACT_COLUMNS, "row_id")
 
 
-def merge_facts(fact: Table, history: DataFrame, full_refresh: bool = False) -> None:
+def merge_facts(fact: Table, history: DataFrame | Table, full_refresh: bool = False) -> None:
     """Build the snapshot fact, or replace the property days that were loaded since its last run.
 
     The last stored load is processed again, in case more rows have arrived with the same stamp.
+    Of a stored history, only the segments that hold such loads are opened.
     """
-    facts = snapshot_facts(history)
+    is_stored = isinstance(history, Table)
     if full_refresh or not fact.exists():
-        fact.overwrite(facts, from_scan=True)
+        fact.overwrite(snapshot_facts(history.read() if is_stored else history), from_scan=True)
         return
     mark = fact.high_water_mark("digested_time") or EMPTY_FACT_MARK
-    fact.upsert(facts.where(F.col("digested_time") >= mark), PROPERTY_DAY, key_fixes_date=True)
+    recent = history.read_above("ingested_time", mark, or_at=True) if is_stored else history
+    delta = snapshot_facts(recent).where(F.col("digested_time") >= mark)
+    fact.upsert(delta, PROPERTY_DAY, key_fixes_date=True)
 
 
 def latest_facts(facts: DataFrame) -> DataFrame:
@@ -70,16 +73,21 @@ def write_daily_facts(history: DataFrame, fact: Table, quarantine: Table) -> Non
     )
 
 
-def star_join(facts: DataFrame, properties: DataFrame) -> DataFrame:
+def star_join(
+    facts: DataFrame, properties: DataFrame, calendar: DataFrame | None = None
+) -> DataFrame:
     """Every fact with its property's and its day's attributes; null keys match nothing.
 
-    The facts of a promoted listing are spread over many tasks. The calendar spans all snapshot
-    dates and follows from the date alone, so its attributes are computed rather than joined.
+    The facts of a promoted listing are spread over many tasks. A day's attributes follow from the
+    date alone, so without a stored ``calendar`` they are computed.
     """
     attributes = properties.select("property_id", *PROPERTY_ATTRIBUTES)
     joined = lookup_join(facts, attributes, ["property_id"], spread_by=["row_id"])
     wide = joined.select(*FACT_COLUMNS, *PROPERTY_ATTRIBUTES)
-    return wide.withColumns(calendar_parts("snapshot_date"))
+    if calendar is None:
+        return wide.withColumns(calendar_parts("snapshot_date"))
+    days = calendar.withColumnRenamed("date_day", "snapshot_date")
+    return lookup_join(wide, days, ["snapshot_date"], keys_like=facts)
 
 
 def listing_facts(snapshots: DataFrame) -> DataFrame:

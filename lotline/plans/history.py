@@ -6,26 +6,34 @@ one merge all stay, while a later merge replaces all rows of the keys that it br
 
 from datetime import UTC, date, datetime, time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.functions.times import month_start, utc_date
 from lotline.operators.merge import greatest_value, rows_with_keys
 from lotline.operators.ranking import all_latest_per_key, latest_per_key
+from lotline.plans.facts import snapshot_facts
+from lotline.plans.snapshots import LOAD_ORDER
 from lotline.plans.staging import property_day_key
 from lotline.sources.scratch import Scratch
 from lotline.sources.table import UNDATED, Grain, Table
 
+LISTING_RECENCY = ("snapshot_date", "extracted_at", *LOAD_ORDER)
 
-def history_table(spark: SparkSession, path: str, grain: Grain | None = None) -> Table:
+
+def history_table(spark: SparkSession, path: str, grain: Grain = "day") -> Table:
     """The stored history, partitioned by snapshot date.
 
     The date is part of the key, so a merge only has to open the partitions of its own dates. A row
     taken over from elsewhere may carry a key that its id and date don't give. Such a row is filed
     with the undated ones, where every merge looks.
     """
-    keyed_date = F.when(F.col("property_sk") == property_day_key(), F.col("snapshot_date"))
-    return Table(spark, path, keyed_date, grain)
+    return Table(spark, path, keyed_date("property_sk"), grain, marked=LOAD_ORDER)
+
+
+def keyed_date(key: str) -> Column:
+    """A row's snapshot date, if its key is the one that its id and date give."""
+    return F.when(F.col(key) == property_day_key(), F.col("snapshot_date"))
 
 
 def ingested_after(rows: DataFrame, mark: datetime | None) -> DataFrame:
@@ -60,19 +68,40 @@ def catch_up_history(history: Table, staged: DataFrame, full_refresh: bool = Fal
         merge_history(history, loaded, full_refresh and run == 0)
 
 
-def merge_newest_loads(history: Table, staged: DataFrame) -> None:
+def merge_newest_loads(
+    history: Table, staged: DataFrame, fact: Table | None = None, withdrawn: Column | None = None
+) -> None:
     """Merge staged rows in whatever order they come, keeping for each key its newest load.
 
     Unlike ``merge_history`` this needs no high-water mark: an old load that arrives late replaces
-    nothing, and rows that are merged twice are stored once.
+    nothing, and rows that are merged twice are stored once. Of the keys that ``staged`` brings,
+    rows that meet the condition ``withdrawn`` leave the history or stay out of it.
+
+    A ``fact`` that mirrors the history gets the same change, and gets it first. After a crash in
+    between, the unchanged history then leads to the same change again.
     """
     with Scratch(history.spark, "merge") as scratch:
         incoming = scratch.save(staged)
+        stored = incoming.limit(0)
         if history.recover():
             nearby = history.read({*history.periods_of(incoming), UNDATED})
-            incoming = _pooled(rows_with_keys(nearby, incoming, ["property_sk"]), incoming)
-        winners = scratch.save(_newest_loads(incoming))
-        history.upsert(winners, ["property_sk"], key_fixes_date=True)
+            stored = scratch.save(rows_with_keys(nearby, incoming, ["property_sk"]))
+        pooled = _pooled(stored, incoming)
+        winners = newest_loads(pooled if withdrawn is None else pooled.where(~withdrawn))
+        if fact is not None:
+            winners = scratch.save(winners)
+            fact.upsert(snapshot_facts(winners), ["row_id"], key_fixes_date=True, remove=stored)
+        history.upsert(winners, ["property_sk"], key_fixes_date=True, remove=stored)
+
+
+def restore_replaced(
+    history: Table, bad: DataFrame, staged: DataFrame, fact: Table, withdrawn: Column
+) -> None:
+    """Give each key of the ``bad`` history rows its newest load that is not ``withdrawn``."""
+    alternatives = rows_with_keys(staged, bad, ["property_sk"])
+    # The bad rows themselves bring the keys whose loads are no longer in the landing table.
+    brought = alternatives.unionByName(bad, allowMissingColumns=True)
+    merge_newest_loads(history, brought, fact, withdrawn)
 
 
 def backfill_history(history: Table, staged: DataFrame, first: date, last: date) -> None:
@@ -85,13 +114,19 @@ def backfill_history(history: Table, staged: DataFrame, first: date, last: date)
     if first > last:
         raise ValueError(f"the range from {first} to {last} is empty")
     history.recover()
-    in_range = F.coalesce(F.col("snapshot_date").between(first, last), F.lit(False))
-    outdated = history.read(history.periods_between(first, last)).where(in_range)
-    periods = history.periods_of(outdated)
+    outdated = history.read_between("snapshot_date", first, last)
+    incoming = staged.where(F.col("snapshot_date").between(first, last))
     with Scratch(history.spark, "backfill") as scratch:
-        repaired = _newest_loads(scratch.save(_pooled(outdated, staged.where(in_range))))
-        bystanders = history.read(periods).where(~in_range)
-        history.replace_periods(bystanders.unionByName(repaired, allowMissingColumns=True), periods)
+        repaired = newest_loads(scratch.save(_pooled(outdated, incoming)))
+        replace_dates(history, repaired, first, last)
+
+
+def replace_dates(table: Table, rows: DataFrame, first: date, last: date) -> None:
+    """Put ``rows`` in place of a range of snapshot dates, rewriting only the periods with those."""
+    periods = table.periods_of(table.read_between("snapshot_date", first, last))
+    in_range = F.coalesce(F.col("snapshot_date").between(first, last), F.lit(False))
+    bystanders = table.read(periods).where(~in_range)
+    table.replace_periods(bystanders.unionByName(rows, allowMissingColumns=True), periods)
 
 
 def preview_merge(history: DataFrame, staged: DataFrame) -> DataFrame:
@@ -110,16 +145,16 @@ def preview_merge(history: DataFrame, staged: DataFrame) -> DataFrame:
 
 def latest_listings(history: DataFrame) -> DataFrame:
     """The most recent snapshot of each property. A backfill of an older date never displaces it."""
-    recency = ["snapshot_date", "extracted_at", "ingested_time", "row_id"]
-    latest = latest_per_key(history, ["property_id"], recency)
+    latest = latest_per_key(history, ["property_id"], LISTING_RECENCY)
     return latest.withColumn("row_num", F.lit(1).cast("bigint"))
 
 
+def newest_loads(rows: DataFrame) -> DataFrame:
+    """Of each key, all rows of its newest load."""
+    return all_latest_per_key(rows, ["property_sk"], "ingested_time", "row_id")
+
+
 def _pooled(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Both sets of rows. A row that is in both counts once, as it was cleaned last."""
     others = stored.join(incoming.select("row_id"), "row_id", "left_anti")
     return incoming.unionByName(others, allowMissingColumns=True)
-
-
-def _newest_loads(rows: DataFrame) -> DataFrame:
-    return all_latest_per_key(rows, ["property_sk"], "ingested_time", "row_id")

@@ -1,7 +1,7 @@
 """Loading CSV deliveries into the append-only landing table, storing each scrape once."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from lotline.functions.numbers import parse_decimal
 from lotline.functions.times import parse_timestamp, utc_date
 from lotline.operators.merge import unseen_rows
-from lotline.schemas import AMOUNT, LISTING_FIELDS, LOAD_STAMPS
+from lotline.plans.snapshots import LOAD_ORDER
+from lotline.schemas import AMOUNT
 from lotline.sources.deliveries import (
     CsvFormat,
     Delivery,
@@ -48,32 +49,35 @@ class Landing:
     The rows are partitioned by when they were scraped, not loaded. The scrape time is part of the
     load key, so a load compares its records only with the partitions of their own scrape days,
     even if a file is delivered again months later.
+
+    Old loads may be purged from here while later layers keep their row ids. ``ids_taken`` gives the
+    greatest id that is in use elsewhere, and every load numbers its rows above it.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        grain: Grain | None = None,
+        grain: Grain = "day",
         csv_format: CsvFormat = CsvFormat(),
+        ids_taken: Callable[[], int | None] = lambda: None,
     ) -> None:
         if not path:
             raise ValueError("the landing table needs a path")
         scrape_day = utc_date(parse_timestamp(F.col("extracted_at")))
         self.spark = spark
-        self.listings = Table(spark, f"{path}/listings", scrape_day, grain)
+        self.listings = Table(spark, f"{path}/listings", scrape_day, grain, LOAD_ORDER)
         self.quarantine = Table(spark, f"{path}/quarantine")
         self._csv_format = csv_format
+        self._ids_taken = ids_taken
 
-    def load(
-        self, files: str | Sequence[Delivery], clock: datetime, row_ids_above: int | None = None
-    ) -> list[FileAudit]:
+    def load(self, files: str | Sequence[Delivery], clock: datetime) -> list[FileAudit]:
         """Append the records whose load key is new, and report on each file.
 
         ``files`` is a path, folder or glob, or a list of deliveries. ``clock`` stamps those that
         bring no load time of their own. The load key is the id and scrape time as text and the
         price as a number. Stored rows win, then earlier files, then earlier records. New rows are
-        numbered in that order, above the stored ones and above ``row_ids_above``.
+        numbered in that order, above all ids in use.
 
         Repeating a load adds nothing, and repeating an interrupted one adds what is missing.
         """
@@ -81,7 +85,7 @@ class Landing:
             if value is None or value == "":
                 raise ValueError(f"a load needs {name}")
         deliveries = resolve_deliveries(self.spark, files, clock)
-        last_row_id = max(self.listings.high_water_mark("row_id") or 0, row_ids_above or 0)
+        last_row_id = max(self.listings.high_water_mark("row_id") or 0, self._ids_taken() or 0)
         with Scratch(self.spark, "load") as scratch:
             scan = scan_deliveries(self.spark, deliveries, scratch, self._csv_format)
             written, _ = write_side_by_side(
@@ -103,13 +107,12 @@ class Landing:
     def _append_unseen(self, records: DataFrame, last_row_id: int) -> DataFrame:
         """Append the new records and return them as the table now holds them."""
         table = self.listings
-        periods = table.periods_of(records) if table.exists() else None
-        stored = None if periods is None else table.read(periods)
+        stored = table.read(table.periods_of(records)) if table.exists() else None
         key = ["property_id", "extracted_at", parse_decimal(F.col("price"), AMOUNT).alias("amount")]
         unseen = unseen_rows(records, stored, key, ["position"])
         row_id = (F.col("position") + last_row_id).alias("row_id")
-        table.append(unseen.select(row_id, *LISTING_FIELDS, *LOAD_STAMPS, "file_id"))
-        return table.read(periods).where(F.col("row_id") > last_row_id)
+        table.append(unseen.select(row_id, "*").drop("position"))
+        return table.read_above("row_id", last_row_id)
 
 
 def load_deliveries(

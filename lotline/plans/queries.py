@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from lotline.operators.merge import greatest_value
 from lotline.plans import dimensions, facts, history, staging, versions
 from lotline.plans.staging import LEGACY_EXTRAS, LEGACY_RENAMES, Source
-from lotline.plans.warehouse import publish_view
+from lotline.plans.views import publish_view
+from lotline.plans.warehouse import Warehouse
 from lotline.quality.checks import QualityReport, Relationship, check_results
 from lotline.schemas import FACT_COLUMNS
 from lotline.sources.inputs import read_history, read_landing, read_legacy, read_rules
@@ -220,6 +221,36 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.star_join(facts.snapshot_facts(snapshots), properties)
 
 
+def warehouse_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    first: date = date(2025, 4, 15),
+    last: date = date(2025, 5, 5),
+) -> DataFrame:
+    """The wide facts of a copy of the warehouse in which a range of dates has been repaired."""
+    warehouse = _copy_of_warehouse(spark, data_dir, read_history(spark, data_dir))
+    warehouse.backfill(first, last, merge_waiting=False)
+    return warehouse.wide_facts()
+
+
+def warehouse_load_rollback(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = datetime(2025, 6, 1, tzinfo=UTC),
+    end: datetime = datetime(2025, 6, 8, tzinfo=UTC),
+) -> DataFrame:
+    """The wide facts of a warehouse of all landed rows, after some loads have been withdrawn."""
+    warehouse = _copy_of_warehouse(spark, data_dir, history.newest_loads(_staged(spark, data_dir)))
+    warehouse.withdraw(start, end)
+    return warehouse.wide_facts()
+
+
+def _copy_of_warehouse(spark: SparkSession, data_dir: str, snapshots: DataFrame) -> Warehouse:
+    warehouse = Warehouse(spark, Scratch(spark, "warehouse").path)
+    warehouse.adopt(read_landing(spark, data_dir), snapshots, read_rules(spark, data_dir))
+    return warehouse
+
+
 def _layer(spark: SparkSession, name: str) -> str:
     return f"{Scratch(spark, 'warehouse').path}/{name}"
 

@@ -15,7 +15,7 @@ from lotline.functions.numbers import float_to_text, parse_decimal, parse_intege
 from lotline.functions.text import blank_to_null
 from lotline.functions.times import parse_date, parse_epoch_millis, parse_timestamp
 from lotline.operators.columns import conform
-from lotline.operators.keywords import with_best_label
+from lotline.operators.keywords import best_label_statement, with_best_label
 from lotline.schemas import (
     AMOUNT,
     COORDINATE,
@@ -26,6 +26,7 @@ from lotline.schemas import (
     OPTIONAL_FIELDS,
     REQUIRED_FIELDS,
 )
+from lotline.sources.sql_names import select_list
 from lotline.sources.table import Table, write_side_by_side
 
 # The district of a listing about whose location nothing at all is known.
@@ -177,22 +178,33 @@ def stage_listings(
     source: Source, rules: DataFrame, default_district: str = DEFAULT_DISTRICT
 ) -> DataFrame:
     """The staging model: the source's kept columns and the 31 cleaned ones, for every row."""
-    cleaned = source.select(
-        {
-            **source.identity(),
-            **source.numbers(),
-            **source.lot_area(),
-            **source.categories(),
-            **source.flags(),
-            **{name: _unfused(time) for name, time in source.price_change_time().items()},
-            **_district_clues(source),
-        }
-    )
+    unfused = {name: _unfused(time) for name, time in source.price_change_time().items()}
+    cleaned = source.select(_cleaned(source) | unfused)
     located = _with_district(cleaned, rules, default_district)
     kept = [name for name in cleaned.columns if name not in (*STAGED_COLUMNS, "address")]
     return located.withColumn("property_sk", property_day_key()).select(*kept, *STAGED_COLUMNS)
 
 
+def staging_statement(
+    source: Source, landed: str, rules: str, default_district: str = DEFAULT_DISTRICT
+) -> str:
+    """The staging model as SQL over the tables so named, for a view that is stored in a catalog.
+
+    ``source`` only has to have the columns of ``landed``. Rules are read anew with every query.
+    """
+    cleaned = {name: F.col(name) for name in source.select({}).columns} | _cleaned(source)
+    matched = source.select(_cleaned(source)).withColumn("_by_keyword", F.lit(""))
+    kept = [name for name in cleaned if name not in (*STAGED_COLUMNS, "address")]
+    staged = {name: F.col(name) for name in (*kept, *STAGED_COLUMNS)} | {
+        "district": F.coalesce(*_ranked_clues(default_district).values()),
+        "property_sk": property_day_key(),
+    }
+    rows = f"(SELECT {select_list(source.rows, cleaned)} FROM {landed})"
+    keywords = f"(SELECT keyword, district AS label, priority FROM {rules})"
+    labelled = best_label_statement(rows, "trim(address)", keywords, "_by_keyword")
+    return f"SELECT {select_list(matched, staged)} FROM ({labelled})"
+
+
 def stage_identity(source: Source) -> DataFrame:
     """Only the identifying columns of the staging model, which need no district rules."""
     return source.select(source.identity()).withColumn("property_sk", property_day_key())
@@ -244,19 +256,35 @@ def _unfused(column: Column) -> Column:
     return F.coalesce(column, nothing)
 
 
-def _district_clues(source: Source) -> dict[str, Column]:
-    explicit = blank_to_null(source.text("district"))
-    return {**source.address(), "address": source.text("address"), "district": explicit}
+def _cleaned(source: Source) -> dict[str, Column]:
+    return {
+        **source.identity(),
+        **source.numbers(),
+        **source.lot_area(),
+        **source.categories(),
+        **source.flags(),
+        **source.price_change_time(),
+        **_district_clues(source),
+    }
 
 
-def _with_district(rows: DataFrame, rules: DataFrame, default_district: str) -> DataFrame:
-    matched = with_best_label(rows, F.trim("address"), keyword_rules(rules), "_by_keyword")
-    clues = {
+def _ranked_clues(default_district: str) -> dict[str, Column]:
+    return {
         "explicit": F.col("district"),
         "keyword": F.col("_by_keyword"),
         "city": blank_to_null("city"),
         "default": F.lit(default_district),
     }
+
+
+def _district_clues(source: Source) -> dict[str, Column]:
+    explicit = blank_to_null(source.text("district"))
+    return {**source.address(), "address": source.text("address"), "district": explicit}
+
+
+def _with_district(rows: DataFrame, rules: DataFrame, default_district: str) -> DataFrame:
+    matched = with_best_label(rows, F.trim("address"), keyword_rules(rules), "_by_keyword")
+    clues = _ranked_clues(default_district)
     decisive = F.coalesce(*(F.when(clue.isNotNull(), name) for name, clue in clues.items()))
     decided = {"district": F.coalesce(*clues.values()), "district_source": decisive}
     return matched.withColumns(decided).drop("_by_keyword")

@@ -1,9 +1,13 @@
 """A slowly changing dimension of type 2 that keeps every location a property has had."""
 
+from collections.abc import Callable, Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotline.operators.merge import replace_keys, rows_with_keys
+from lotline.operators.joins import lookup_join
+from lotline.operators.merge import difference, replace_keys, rows_with_keys
 from lotline.operators.runs import runs
 from lotline.plans.snapshots import LOAD_ORDER, daily_rows, dated_rows
 from lotline.schemas import LOCATION, PROPERTY_DAY
@@ -14,8 +18,8 @@ from lotline.sources.table import Grain, Table
 _HISTORY_COLUMNS = ("property_sk", *PROPERTY_DAY, *LOAD_ORDER, *LOCATION)
 
 
-def versions_table(spark: SparkSession, path: str, grain: Grain | None = None) -> Table:
-    """The stored versions, partitioned by the day on which each began."""
+def versions_table(spark: SparkSession, path: str, grain: Grain = "month") -> Table:
+    """The stored versions, partitioned by when each began. They are far fewer than snapshots."""
     return Table(spark, path, "valid_from", grain)
 
 
@@ -39,13 +43,33 @@ def merge_location_versions(versions: Table, history: DataFrame, delta: DataFram
     history = history.select(*_HISTORY_COLUMNS)
     with Scratch(versions.spark, "versions") as scratch:
         delta = scratch.save(delta.select(*_HISTORY_COLUMNS))
-        changed = dated_rows(delta.union(rows_with_keys(history, delta, ["property_sk"])))
-        first_changes = changed.groupBy("property_id").agg(F.min("snapshot_date").alias("since"))
-        affected = scratch.save(first_changes)
+        changed = delta.union(rows_with_keys(history, delta, ["property_sk"]))
+        merged = replace_keys(history, delta, ["property_sk"])
+        replay_versions(versions, lambda day: merged.where(F.col("snapshot_date") >= day), changed)
+
 
+def replay_versions(
+    versions: Table, history_from: Callable[[date], DataFrame], changed: DataFrame
+) -> None:
+    """Bring the stored versions up to date after the property days in ``changed`` have changed.
+
+    ``history_from`` gives the history from a date on. Only the affected properties' rows of it are
+    ranked.
+    """
+    with Scratch(versions.spark, "versions") as scratch:
+        since = F.min("snapshot_date").alias("since")
+        affected = scratch.save(dated_rows(changed).groupBy("property_id").agg(since))
+        earliest = affected.agg(F.min("since")).first()[0]
+        if earliest is None:
+            return
+        columns = [*PROPERTY_DAY, *LOCATION]
+        recent = history_from(earliest).select(*columns, *LOAD_ORDER)
+        theirs = lookup_join(recent, affected, ["property_id"], "inner", spread_by=["row_id"])
+        later = daily_rows(theirs.where("snapshot_date >= since")).select(*columns)
         stored = versions.read().join(affected, "property_id")
-        fresh = _replayed(stored, replace_keys(history, delta, ["property_sk"]), affected)
-        balance = scratch.save(_difference(fresh, stored.drop("since")))
+        earlier = stored.where("valid_from < since").select("property_id", "valid_from", *LOCATION)
+        fresh = _versions_of(later.union(earlier))
+        balance = scratch.save(difference(fresh, stored.drop("since")))
         versions.upsert(
             balance.where("surplus > 0").drop("surplus"),
             ["property_id", "valid_from"],
@@ -55,22 +79,25 @@ def merge_location_versions(versions: Table, history: DataFrame, delta: DataFram
 
 
 def versions_on_days(observations: DataFrame, versions: DataFrame) -> DataFrame:
-    """Each observed property day, its number of rows, and the version that was valid on it.
+    """Each observed property day, its number of rows, and the version that was valid on it."""
+    days = dated_rows(observations).groupBy(*PROPERTY_DAY).agg(F.count("*").alias("n_rows"))
+    return with_valid_version(days, versions, ["version", *LOCATION])
+
+
+def with_valid_version(days: DataFrame, versions: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add to each property day some columns, ``version`` first, of the version valid on it.
 
     Days and versions are merged into one timeline per property instead of being paired by range.
     """
-    days = dated_rows(observations).groupBy(*PROPERTY_DAY).agg(F.count("*").alias("n_rows"))
     starts = versions.select(
-        "property_id",
-        F.col("valid_from").alias("snapshot_date"),
-        F.struct("version", *LOCATION).alias("valid"),
+        "property_id", F.col("valid_from").alias("snapshot_date"), F.struct(*columns).alias("begun")
     )
     so_far = Window.partitionBy("property_id").orderBy("snapshot_date")
     return (
         days.unionByName(starts, allowMissingColumns=True)
-        .withColumn("valid", F.max("valid").over(so_far))
-        .where(F.col("n_rows").isNotNull())
-        .select(*PROPERTY_DAY, "n_rows", "valid.*")
+        .withColumn("valid", F.max("begun").over(so_far))
+        .where(F.isnull("begun"))
+        .select(*days.columns, "valid.*")
     )
 
 
@@ -83,19 +110,3 @@ def _versions_of(daily: DataFrame) -> DataFrame:
         F.col("next_first_day").alias("valid_to"),
         F.isnull("next_first_day").alias("is_current"),
     )
-
-
-def _replayed(stored: DataFrame, history: DataFrame, affected: DataFrame) -> DataFrame:
-    """The versions of affected properties: as stored before ``since``, then from the history."""
-    earliest = affected.agg(F.min("since")).first()[0]
-    recent = daily_rows(history.where(F.col("snapshot_date") >= F.lit(earliest)))
-    later = recent.join(affected, "property_id").where("snapshot_date >= since")
-    earlier = stored.where("valid_from < since").withColumnRenamed("valid_from", "snapshot_date")
-    columns = [*PROPERTY_DAY, *LOCATION]
-    return _versions_of(earlier.select(*columns).union(later.select(*columns)))
-
-
-def _difference(new: DataFrame, old: DataFrame) -> DataFrame:
-    """The rows that only one side has, with a ``surplus`` of 1 if new and of -1 if old."""
-    signed = new.withColumn("surplus", F.lit(1)).unionByName(old.withColumn("surplus", F.lit(-1)))
-    return signed.groupBy(*new.columns).agg(F.sum("surplus").alias("surplus")).where("surplus != 0")

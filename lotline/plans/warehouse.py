@@ -1,33 +1,32 @@
-"""The warehouse as a whole: its layers, its refresh, and what it publishes."""
+"""The warehouse as a whole: its layers, the ways of changing it, and what it publishes."""
 
 import logging
+import re
+import zlib
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotline.plans import facts, history, views
 from lotline.plans.dimensions import PROPERTY_ATTRIBUTES, date_dimension, property_dimension
-from lotline.plans.facts import fact_table, latest_facts, merge_facts, snapshot_facts
-from lotline.plans.history import backfill_history, history_table, latest_listings, merge_history
 from lotline.plans.landing import FileAudit, Landing
-from lotline.plans.staging import DEFAULT_DISTRICT, Source, stage_listings
-from lotline.quality.checks import Check, QualityReport, check_results, freshness
-from lotline.quality.suite import WAREHOUSE_CHECKS
-from lotline.schemas import PROPERTY_DAY
-from lotline.sources.deliveries import CsvFormat, Delivery
+from lotline.plans.listing_star import ListingStar
+from lotline.plans.staging import DEFAULT_DISTRICT, Source, stage_listings, staging_statement
+from lotline.quality.checks import QualityReport
+from lotline.quality.suite import STAR_FOREIGN_KEYS, WAREHOUSE_CHECKS, Suite
+from lotline.schemas import HISTORY_TYPES
+from lotline.session import small_frame
+from lotline.sources.deliveries import CsvFormat, Delivery, unknown_columns
+from lotline.sources.files import Files
 from lotline.sources.table import Grain, Table, write_side_by_side
 
 log = logging.getLogger(__name__)
 
-# The models that are not stored, and the session views under which they are published.
-VIEWS = {
-    "staged_listings": "silver_staged_listings",
-    "listing_latest": "silver_listing_latest",
-    "fact_latest": "gold_fact_latest",
-}
-
 
 class RefreshReport(NamedTuple):
     """What a refresh did with each file, and how the data checks came out afterwards."""
@@ -37,18 +36,16 @@ class RefreshReport(NamedTuple):
     quality: QualityReport
 
 
-def publish_view(model: str, rows: DataFrame) -> DataFrame:
-    """Make a model available to SQL under its layer's name, and return that view."""
-    rows.createOrReplaceTempView(VIEWS[model])
-    return rows.sparkSession.table(VIEWS[model])
-
-
 class Warehouse:
     """The raw, silver and gold layers below ``location``.
 
     All state is in the stored tables, and every step works out from them what is left to do. So a
-    refresh that stopped anywhere is finished by running it again. ``checks`` is the suite that
-    runs after each refresh.
+    job that stopped anywhere is finished by running it again.
+
+    ``checks`` run after each refresh and repair. ``carry`` names unknown CSV columns, which
+    ``csv_format`` must keep, that pass into the history from now on. With a ``country``, the tables
+    of a ``ListingStar`` are maintained from now on too. The layers are published as SQL databases
+    whose names start with ``prefix``, by default the folder's name and a checksum of its path.
     """
 
     def __init__(
@@ -56,36 +53,65 @@ class Warehouse:
         spark: SparkSession,
         location: str,
         *,
-        grain: Grain | None = None,
+        grain: Grain = "day",
         csv_format: CsvFormat = CsvFormat(),
+        carry: Sequence[str] = (),
         default_district: str = DEFAULT_DISTRICT,
         strict: bool = False,
-        checks: Sequence[Check] = WAREHOUSE_CHECKS,
+        checks: Suite = Suite(WAREHOUSE_CHECKS),
+        country: str | None = None,
+        prefix: str | None = None,
     ) -> None:
         if not location:
             raise ValueError("a warehouse needs a location")
         self.spark = spark
-        self.landing = Landing(spark, f"{location}/raw", grain, csv_format)
+        self.landing = Landing(spark, f"{location}/raw", grain, csv_format, self._last_row_id)
+        self.withdrawals = Table(spark, f"{location}/raw/withdrawals")
         self.district_rules = Table(spark, f"{location}/silver/district_rules")
-        self.history = history_table(spark, f"{location}/silver/listing_history", grain)
+        self.history = history.history_table(spark, f"{location}/silver/listing_history", grain)
         self.dim_property = Table(spark, f"{location}/gold/dim_property")
         self.dim_date = Table(spark, f"{location}/gold/dim_date")
-        self.fact = fact_table(spark, f"{location}/gold/fact_snapshot", grain)
+        self.fact = facts.fact_table(spark, f"{location}/gold/fact_snapshot", grain)
+        self.star = ListingStar(spark, f"{location}/gold", country, self.history.grain())
+        self.landed_counts = Table(spark, f"{location}/gold/landed_counts")
         self.check_results = Table(spark, f"{location}/gold/check_results")
+        self._carry = carry
         self._default_district = default_district
         self._strict = strict
         self._checks = checks
 
-    def adopt(self, landed: DataFrame, history: DataFrame) -> None:
-        """Start from copies of the landing table and history of an earlier warehouse."""
+        self._prefix = _default_prefix(spark, location) if prefix is None else prefix
+        if not re.fullmatch(r"\w*", self._prefix, re.ASCII):
+            raise ValueError("a prefix may hold only letters, digits and underscores")
+        self._tables = {
+            "raw.raw_listings": self.landing.listings,
+            "silver.district_rules": self.district_rules,
+            "silver.listing_history": self.history,
+            "gold.dim_property": self.dim_property,
+            "gold.dim_date": self.dim_date,
+            "gold.fact_snapshot": self.fact,
+            **{f"gold.{name}": table for name, table in self.star.tables().items()},
+        }
+        for relation, table in self._tables.items():
+            table.sql_name = self.sql_name(relation)
+
+    def adopt(
+        self, landed: DataFrame, snapshots: DataFrame, rules: DataFrame | None = None
+    ) -> None:
+        """Start from copies of the landing table and history of an earlier warehouse.
+
+        With ``rules``, the warehouse is complete at once; otherwise after its first refresh.
+        """
         if self.landing.listings.exists() or self.history.exists():
             raise ValueError("only an empty warehouse can adopt tables")
         write_side_by_side(
             self.spark,
             lambda: self.landing.listings.overwrite(landed, from_scan=True),
-            lambda: self.history.overwrite(history, from_scan=True),
-            lambda: merge_facts(self.fact, history, full_refresh=True),
+            lambda: self.history.overwrite(snapshots, from_scan=True),
+            lambda: facts.merge_facts(self.fact, snapshots, full_refresh=True),
         )
+        if rules is not None:
+            self._update_dimensions(lambda: self.district_rules.overwrite(rules))
 
     def refresh(
         self,
@@ -96,106 +122,200 @@ class Warehouse:
     ) -> RefreshReport:
         """Load deliveries, bring every model up to date, and run the data checks.
 
-        ``rules`` replace the stored district rules and must be given on the first run. A full
-        refresh rebuilds history and fact from what the landing table still holds. Failed checks are
-        reported and remove no rows.
+        ``rules`` replace the stored district rules and must be given on the first run. Without
+        files, the landing table is only read. A full refresh rebuilds history and fact from what
+        the landing table still holds. Failed checks are reported and remove no rows.
         """
         if rules is None and not self.district_rules.recover():
             raise ValueError("the first refresh needs district rules")
-        first_run = not self.history.exists()
+        first_run = not self.history.recover()
         log.info("starting %s", "the first run" if first_run else "an incremental run")
 
-        # Old loads may have been purged from the landing table while the history keeps their ids.
-        audits = self.landing.load(files, clock, self.history.high_water_mark("row_id"))
+        landed = self.landing.listings
+        audits = [] if files in ((), []) and landed.exists() else self.landing.load(files, clock)
         if rules is not None:
             self.district_rules.overwrite(rules)
-        staged = self.staged_listings()
-        merge_history(self.history, staged, full_refresh)
-        self._update_gold(lambda: merge_facts(self.fact, self.history.read(), full_refresh))
-        return RefreshReport(first_run, audits, self._check(self._publish(staged)))
+        self._merge_waiting(full_refresh)
+        self._update_dimensions(lambda: facts.merge_facts(self.fact, self.history, full_refresh))
+        self.publish()
+        return RefreshReport(first_run, audits, self.run_checks(clock))
 
-    def backfill(self, first: date, last: date) -> None:
+    def absorb_landed(self) -> None:
+        """Work the rows landed since the last call into all models, and into ``landed_counts``.
+
+        This is the refresh for a stream: each property day keeps its newest load, in whatever order
+        and batches the loads come. The counts are written last and record how far it has come.
+        """
+        self._recover()
+        newest = self.landing.listings.greatest("row_id")
+        staged = self.stage(self.landing.listings.read_above("row_id", self._last_counted_row()))
+        history.merge_newest_loads(self.history, staged, self.fact, self._withdrawn())
+        self._update_dimensions()
+
+        counts = staged.select("property_id", F.lit(1).alias("landed_rows"))
+        if self.landed_counts.exists():
+            counts = counts.union(self.landed_counts.read())
+        totals = counts.groupBy("property_id").agg(F.sum("landed_rows").alias("landed_rows"))
+        reached = self.landed_counts.last_change_id() if newest is None else str(newest)
+        self.landed_counts.overwrite(totals, change_id=reached)
+        self.publish()
+
+    def backfill(self, first: date, last: date, merge_waiting: bool = True) -> QualityReport:
         """Repair a range of snapshot dates from the landing table, in the history and in gold.
 
-        Rows that are still waiting are merged first, so the repair moves no mark past them.
+        New loads in the range raise the high-water mark. So rows of other dates that are still
+        waiting are merged first, unless ``merge_waiting`` says to touch nothing but the range.
         """
 
         def repair_fact() -> None:
-            merge_facts(self.fact, self.history.read())
-            nearby = self.history.read(self.history.periods_between(first, last))
-            repaired = snapshot_facts(nearby.where(F.col("snapshot_date").between(first, last)))
-            self.fact.upsert(repaired, PROPERTY_DAY, key_fixes_date=True)
+            if merge_waiting:
+                facts.merge_facts(self.fact, self.history)
+            repaired = self.history.read_between("snapshot_date", first, last)
+            history.replace_dates(self.fact, facts.snapshot_facts(repaired), first, last)
+
+        self._recover()
+        if merge_waiting:
+            self._merge_waiting()
+        staged = self.staged_listings().where(~self._withdrawn())
+        history.backfill_history(self.history, staged, first, last)
+        self._update_dimensions(repair_fact)
+        self.publish()
+        return self.run_checks()
+
+    def withdraw(self, start: datetime, end: datetime) -> None:
+        """Take the loads from ``start`` until before ``end`` out of all models, for good.
+
+        Each property day that loses rows gets its newest remaining load back from the landing
+        table, which itself stays as it is. Only the dates of those days are rewritten.
+        """
+        if None in (start.tzinfo, end.tzinfo) or start >= end:
+            raise ValueError("a withdrawal needs a period of some length, with time zones")
+        self._recover()
+        if (start, end) not in self._withdrawn_periods():
+            period = small_frame(self.spark, [(start, end)], "start timestamp, end timestamp")
+            self.withdrawals.append(period)
+        withdrawn = self._withdrawn()
+        bad = self.history.read_above("ingested_time", start, or_at=True).where(withdrawn)
+        history.restore_replaced(self.history, bad, self.staged_listings(), self.fact, withdrawn)
+        self._update_dimensions()
+        self.publish()
+
+    def sql_name(self, relation: str) -> str:
+        """The name in the catalog of a table or view such as ``gold.fact_latest``."""
+        return self._prefix + relation
+
+    def publish(self) -> dict[str, str]:
+        """Put all tables and views into the catalog, and give the ``sql_name`` of each.
+
+        Every session that shares the catalog then sees each later change without doing anything.
+        """
+        for table in self._tables.values():
+            table.publish()
+        name = self.sql_name
+        source = self._source(self.landing.listings.read(()))
+        staging = source, name("raw.raw_listings"), name("silver.district_rules")
+        statements = {
+            "silver.staged_listings": staging_statement(*staging, self._default_district),
+            "silver.listing_latest": views.latest_listings(name("silver.listing_history")),
+            "gold.fact_latest": views.latest_facts(name("gold.fact_snapshot")),
+        }
+        for relation, statement in statements.items():
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name(relation)} AS {statement}")
+        return {relation: name(relation) for relation in (*self._tables, *statements)}
+
+    def run_checks(
+        self, clock: datetime | None = None, failing_rows: str | None = None
+    ) -> QualityReport:
+        """Run the data checks as ``Suite.run`` does, over the models, and store their outcome."""
+        models = {name.split(".")[1]: table.read() for name, table in self._tables.items()}
+        models |= {
+            "staged_listings": self.stage(models["raw_listings"]),
+            "listing_latest": history.latest_listings(models["listing_history"]),
+            "fact_snapshot_full": models["fact_snapshot"],
+            "fact_latest": facts.latest_facts(models["fact_snapshot"]),
+        }
+        suite = self._checks.plus(STAR_FOREIGN_KEYS) if self.star.country else self._checks
+        self.check_results.overwrite(suite.run(models, clock, failing_rows))
+        return QualityReport.of(self.check_results.read())
 
-        staged = self.staged_listings()
-        merge_history(self.history, staged)
-        backfill_history(self.history, staged, first, last)
-        self._update_gold(repair_fact)
-        self._publish(staged)
+    def stage(self, landed: DataFrame) -> DataFrame:
+        """The staging model over some rows, or a stream, of the landing table."""
+        rules = self.district_rules.read()
+        return stage_listings(self._source(landed), rules, self._default_district)
 
     def staged_listings(self) -> DataFrame:
         """The staging model over the landing table as it is now."""
-        source = Source(self.landing.listings.read(), strict=self._strict)
-        return stage_listings(source, self.district_rules.read(), self._default_district)
+        return self.stage(self.landing.listings.read())
 
-    def publish_views(self) -> dict[str, DataFrame]:
-        """Publish the views in this session, and return all models by name."""
-        return self._publish(self.staged_listings())
-
-    def run_checks(self) -> QualityReport:
-        """Run the declared data checks over the stored models and store their outcome."""
-        return self._check(self.publish_views())
-
-    def freshness(self, clock: datetime) -> DataFrame:
-        """The age at ``clock`` of the newest landed row, and whether that is recent enough."""
-        return freshness(self.landing.listings.read(), "ingested_time", clock)
+    def wide_facts(self) -> DataFrame:
+        """Every stored fact with the stored attributes of its property and its day."""
+        return facts.star_join(self.fact.read(), self.dim_property.read(), self.dim_date.read())
 
     def current_listings(self) -> DataFrame:
         """Each property's latest fact, its attributes, and how many facts it has."""
-        facts = self.fact.read().where(F.col("property_id").isNotNull())
+        known = self.fact.read().where(F.col("property_id").isNotNull())
         attributes = self.dim_property.read().select("property_id", *PROPERTY_ATTRIBUTES)
-        sizes = facts.groupBy("property_id").agg(F.count("*").alias("fact_rows"))
-        described = latest_facts(facts).join(attributes, "property_id", "left")
+        sizes = known.groupBy("property_id").agg(F.count("*").alias("fact_rows"))
+        described = facts.latest_facts(known).join(attributes, "property_id", "left")
         return described.join(sizes, "property_id")
 
     def control_totals(self) -> DataFrame:
         """Counts and sums per snapshot date of history and fact, for comparing two warehouses."""
 
-        def totals(name: str, table: Table, loaded: str) -> DataFrame:
-            by_day = table.read().groupBy(F.lit(name).alias("table_name"), "snapshot_date")
-            return by_day.agg(
-                F.count("*").alias("n_rows"),
-                F.count_distinct("property_id").alias("properties"),
-                F.sum("price").alias("total_price"),
-                F.max(loaded).alias("last_loaded"),
-            )
+        def totals(name: str, table: Table) -> DataFrame:
+            rows = table.read()
+            by_day = rows.groupBy(F.lit(name).alias("table_name"), "snapshot_date")
+            return by_day.agg(*views.control_figures(rows))
+
+        return totals("history", self.history).union(totals("fact", self.fact))
 
-        of_history = totals("history", self.history, "ingested_time")
-        return of_history.union(totals("fact", self.fact, "digested_time"))
+    def _merge_waiting(self, full_refresh: bool = False) -> None:
+        mark = None if full_refresh else self.history.high_water_mark("ingested_time")
+        waiting = self.stage(self.landing.listings.read_above("ingested_time", mark))
+        history.merge_history(self.history, waiting.where(~self._withdrawn()), full_refresh)
 
-    def _update_gold(self, update_fact: Callable[[], None]) -> None:
-        history = self.history.read()
+    def _update_dimensions(self, *other_writes: Callable[[], None]) -> None:
+        snapshots = self.history.read()
         write_side_by_side(
             self.spark,
-            update_fact,
-            lambda: self.dim_property.overwrite(property_dimension(history)),
-            lambda: self.dim_date.overwrite(date_dimension(history)),
+            *other_writes,
+            lambda: self.dim_property.overwrite(property_dimension(snapshots)),
+            lambda: self.dim_date.overwrite(date_dimension(snapshots)),
         )
-
-    def _publish(self, staged: DataFrame) -> dict[str, DataFrame]:
-        history, facts = self.history.read(), self.fact.read()
-        return {
-            "staged_listings": publish_view("staged_listings", staged),
-            "listing_history": history,
-            "listing_latest": publish_view("listing_latest", latest_listings(history)),
-            "dim_property": self.dim_property.read(),
-            "dim_date": self.dim_date.read(),
-            "fact_snapshot_full": facts,
-            "fact_latest": publish_view("fact_latest", latest_facts(facts)),
-        }
-
-    def _check(self, models: dict[str, DataFrame]) -> QualityReport:
-        self.check_results.overwrite(check_results(self._checks, models))
-        return QualityReport.of(self.check_results.read())
+        if self.star.country:
+            self.star.update(self.history, self.dim_date.read())
+
+    def _recover(self) -> None:
+        for table in (self.district_rules, self.history, self.fact, self.landed_counts):
+            table.recover()
+
+    def _source(self, landed: DataFrame) -> Source:
+        carried = [
+            column
+            for column, header_name in unknown_columns(landed).items()
+            if column not in HISTORY_TYPES
+            and (header_name in self._carry or column in self.history.columns())
+        ]
+        return Source(landed, keep=["row_id", *carried], strict=self._strict)
+
+    def _withdrawn_periods(self) -> list[tuple[datetime, datetime]]:
+        """One for each call of ``withdraw``."""
+        if not self.withdrawals.recover():
+            return []
+        recorded = self.withdrawals.read().toArrow().to_pylist()
+        return [(period["start"], period["end"]) for period in recorded]
+
+    def _withdrawn(self) -> Column:
+        loaded = F.col("ingested_time")
+        within = ((loaded >= start) & (loaded < end) for start, end in self._withdrawn_periods())
+        return reduce(or_, within, F.lit(False))
+
+    def _last_counted_row(self) -> int | None:
+        reached = self.landed_counts.last_change_id()
+        return None if reached is None else int(reached)
+
+    def _last_row_id(self) -> int:
+        return max(self.history.greatest("row_id") or 0, self._last_counted_row() or 0)
 
 
 def refresh_warehouse(
@@ -207,3 +327,9 @@ def refresh_warehouse(
 ) -> RefreshReport:
     """Build the warehouse at ``location`` from CSV files, or bring an existing one up to date."""
     return Warehouse(spark, location).refresh(files, clock, rules)
+
+
+def _default_prefix(spark: SparkSession, location: str) -> str:
+    path = Files(spark).qualified(location)
+    folder = re.sub("[^a-z0-9]", "_", path.rsplit("/", 1)[1].lower())
+    return f"{folder}_{zlib.crc32(path.encode()):08x}_"

@@ -1,7 +1,8 @@
 """Declarative data checks. A check passes when it finds no violation.
 
 Every check can be decided from a tally: the distinct values of some columns with their ``n_rows``.
-Tallies are counted before the shuffle, so a hot value is one row, and checks share them.
+Tallies are counted before the shuffle, so a hot value is one row. All tallies of a model come from
+one pass over it.
 """
 
 import logging
@@ -11,25 +12,42 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import reduce
-from typing import ClassVar, Self
+from typing import ClassVar, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lotline.functions.times import MICROS_PER_SECOND, floor_divide
+from lotline.operators.joins import lookup_join
 from lotline.session import small_frame
 
 log = logging.getLogger(__name__)
 
 Models = Mapping[str, DataFrame]
 
-_RESULT_SCHEMA = "model string, check_name string, column_name string, failures bigint"
+_DECLARED_SCHEMA = (
+    "number int, model string, check_name string, column_name string, counts_rows boolean, "
+    "can_run boolean"
+)
 
 
 class DataQualityError(RuntimeError):
     """Checks that had to pass did not."""
 
 
+class _Probe(NamedTuple):
+    """What a check wants from a tally of ``columns``: the rows that meet ``condition``.
+
+    Those with equal ``key`` are taken together, and count for nothing if any of them ``excuses``.
+    """
+
+    model: str
+    columns: tuple[str, ...]
+    condition: Column
+    key: Column
+    excuses: bool = False
+
+
 class Check(ABC):
     """A rule about some columns of a named model."""
 
@@ -41,22 +59,31 @@ class Check(ABC):
         self.model = model
         self.columns = columns
 
+    def label(self) -> tuple[str, str, str]:
+        """The model, the kind of check and its columns, as results name them."""
+        return self.model, self.name, ",".join(self.columns)
+
     def violations(self, models: Models) -> DataFrame:
         """The offending values, each with the number of rows that hold it."""
-        tally = self.prepare(_tally(models[self.model], self.columns), models)
-        return tally.where(self.offends()).select(*self.columns, "n_rows")
+        return _tally(models[self.model], self.columns).where(self.offends())
+
+    def failing_rows(self, models: Models) -> DataFrame:
+        """The model's rows that take part in a failure, every repeat included."""
+        offending = self.violations(models).select(*self.columns)
+        rows = models[self.model]
+        return lookup_join(rows, offending, self.columns, "left_semi", nulls_match=True)
 
     def can_run(self, models: Models) -> bool:
         """Whether the tables and columns that the check names exist."""
-        return _has_columns(models, self.model, self.columns)
+        return has_columns(models, self.model, self.columns)
 
-    def prepare(self, tally: DataFrame, models: Models) -> DataFrame:
-        """Add to a tally whatever ``offends`` needs."""
-        return tally
+    def probes(self, models: Models) -> list[_Probe]:
+        """What the check wants from the tallies of its models."""
+        return [_Probe(self.model, self.columns, self.offends(), F.lit(""))]
 
     @abstractmethod
     def offends(self) -> Column:
-        """Whether a row of a tally breaks the rule."""
+        """Whether a row of a tally breaks the rule, unless another model excuses it."""
 
 
 class NotNull(Check):
@@ -69,6 +96,8 @@ class NotNull(Check):
         """The rows in which the column is null."""
         return models[self.model].where(self.offends())
 
+    failing_rows = violations
+
     def offends(self) -> Column:
         return F.isnull(*self.columns)
 
@@ -114,22 +143,34 @@ class Relationship(Check):
         super().__init__(model, column)
         self.parent = parent
         self.parent_column = parent_column
-        self._match = f"_{parent}_{parent_column}"
 
     def can_run(self, models: Models) -> bool:
-        return super().can_run(models) and _has_columns(models, self.parent, [self.parent_column])
+        return super().can_run(models) and has_columns(models, self.parent, [self.parent_column])
 
-    def prepare(self, tally: DataFrame, models: Models) -> DataFrame:
-        keys = models[self.parent].select(F.col(self.parent_column).alias(self._match)).distinct()
-        return tally.join(keys, F.col(*self.columns) == F.col(self._match), "left")
+    def violations(self, models: Models) -> DataFrame:
+        return super().violations(models).join(self._parents(models), [*self.columns], "left_anti")
+
+    def probes(self, models: Models) -> list[_Probe]:
+        both = models[self.model].select(*self.columns).union(self._parents(models))
+        own, theirs = (
+            F.col(name).try_cast(both.schema[0].dataType).cast("string")
+            for name in (*self.columns, self.parent_column)
+        )
+        return [
+            _Probe(self.model, self.columns, self.offends(), own),
+            _Probe(self.parent, (self.parent_column,), theirs.isNotNull(), theirs, excuses=True),
+        ]
 
     def offends(self) -> Column:
-        return F.isnotnull(*self.columns) & F.isnull(self._match)
+        return F.isnotnull(*self.columns)
+
+    def _parents(self, models: Models) -> DataFrame:
+        return models[self.parent].select(self.parent_column).toDF(*self.columns).distinct()
 
 
 @dataclass(frozen=True)
 class QualityReport:
-    """The results of a suite, and those among them that did not pass."""
+    """The results of a suite, and those among them that neither passed nor only warned."""
 
     results: DataFrame
     failed: Sequence[Row]
@@ -137,13 +178,13 @@ class QualityReport:
     @classmethod
     def of(cls, results: DataFrame) -> Self:
         """Evaluate ``check_results`` and log the verdict."""
-        report = cls(results, results.where(F.col("status") != "pass").collect())
+        report = cls(results, results.where(~F.col("status").isin("pass", "warn")).collect())
         log.info("data checks %s", "passed" if report.passed else f"failed: {report.summary()}")
         return report
 
     @property
     def passed(self) -> bool:
-        """Whether every check passed."""
+        """Whether no check failed."""
         return not self.failed
 
     def summary(self) -> str:
@@ -158,25 +199,43 @@ class QualityReport:
 
 
 def check_results(checks: Sequence[Check], models: Models) -> DataFrame:
-    """One row per check, with its number of ``failures`` and a ``status`` of pass or fail.
+    """One row per check, with its ``failures``, ``failing_rows`` and a ``status`` of pass or fail.
 
     All checks run in one query, so none is skipped because another fails. A check that names a
-    missing table or column gets the status ``error``.
+    missing table or column gets the status ``invalid`` and no counts.
     """
-    runnable = [check for check in checks if check.can_run(models)]
-    broken = [(*_label(check), None) for check in checks if check not in runnable]
-    results = [small_frame(next(iter(models.values())).sparkSession, broken, _RESULT_SCHEMA)]
-
-    for (model, columns), sharing in _share_tallies(runnable).items():
-        tally = _tally(models[model], columns)
-        for check in sharing:
-            tally = check.prepare(tally, models)
-        outcomes = (F.struct(*map(F.lit, _label(check)), _failures(check)) for check in sharing)
-        results.append(tally.agg(F.array(*outcomes).alias("all")).select(F.inline("all")))
-
-    failures = F.col("failures")
-    status = F.when(failures == 0, "pass").when(failures > 0, "fail").otherwise("error")
-    return reduce(DataFrame.union, results).withColumn("status", status)
+    declared, probes = [], defaultdict(list)
+    for number, check in enumerate(checks):
+        declared.append((number, *check.label(), check.counts_rows, check.can_run(models)))
+        for probe in check.probes(models) if check.can_run(models) else ():
+            probes[probe.model].append((number, probe, check.counts_rows))
+
+    spark = next(iter(models.values())).sparkSession
+    findings = [_findings(models[model], of_model) for model, of_model in probes.items()]
+    nothing = small_frame(spark, [], "number int, key string, excuses boolean, n_rows bigint")
+    totals = (
+        reduce(DataFrame.union, findings, nothing)
+        .groupBy("number", "key")
+        .agg(F.count("*"), F.sum("n_rows"), F.some("excuses"))
+        .toDF("number", "key", "n_values", "n_rows", "excused")
+        .where(~F.col("excused"))
+        .groupBy("number")
+        .agg(F.sum("n_values").alias("n_values"), F.sum("n_rows").alias("n_rows"))
+    )
+    n_values, n_rows = (F.when(F.col("can_run"), F.zeroifnull(n)) for n in ("n_values", "n_rows"))
+    status = F.when(n_rows == 0, "pass").when(n_rows > 0, "fail").otherwise("invalid")
+    return (
+        small_frame(spark, declared, _DECLARED_SCHEMA)
+        .join(totals, "number", "left")
+        .select(
+            "model",
+            "check_name",
+            "column_name",
+            F.when(F.col("counts_rows"), n_rows).otherwise(n_values).alias("failures"),
+            n_rows.alias("failing_rows"),
+            status.alias("status"),
+        )
+    )
 
 
 def freshness(
@@ -203,34 +262,28 @@ def freshness(
     )
 
 
-def _share_tallies(checks: Sequence[Check]) -> dict[tuple[str, tuple[str, ...]], list[Check]]:
-    """Group checks by the tally they need. Nulls can be counted in any tally with their column."""
-    needed = [(check.model, check.columns) for check in checks if not isinstance(check, NotNull)]
-    groups = defaultdict(list)
-    for check in checks:
-        columns = check.columns
-        if isinstance(check, NotNull):
-            hosts = (own for model, own in needed if model == check.model and columns[0] in own)
-            columns = next(hosts, ())
-        groups[check.model, columns].append(check)
-    return groups
-
-
-def _tally(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    if not columns:
-        return rows.withColumn("n_rows", F.lit(1))
-    return rows.groupBy(*columns).agg(F.count("*").alias("n_rows"))
-
-
-def _failures(check: Check) -> Column:
-    if not check.counts_rows:
-        return F.count_if(check.offends())
-    return F.coalesce(F.sum(F.when(check.offends(), F.col("n_rows"))), F.lit(0))
+def has_columns(models: Models, model: str, columns: Sequence[str]) -> bool:
+    """Whether there is a model of that name with those columns."""
+    return model in models and set(columns) <= set(models[model].columns)
 
 
-def _label(check: Check) -> tuple[str, str, str]:
-    return check.model, check.name, ",".join(check.columns)
+def _findings(rows: DataFrame, probes: Sequence[tuple[int, _Probe, bool]]) -> DataFrame:
+    """What the numbered probes find in one pass. Those that count rows can use any finer tally."""
+    sets = list(dict.fromkeys(frozenset(p.columns) for _, p, by_rows in probes if not by_rows))
+    names = sorted({name for _, probe, _ in probes for name in probe.columns})
+    found = []
+    for number, probe, by_rows in probes:
+        own = frozenset(probe.columns)
+        host = next((finer for finer in sets if own <= finer), own) if by_rows else own
+        if host not in sets:
+            sets.append(host)
+        left_out = sum(1 << bit for bit, name in enumerate(reversed(names)) if name not in host)
+        finding = F.struct(F.lit(number), probe.key, F.lit(probe.excuses), "n_rows")
+        found.append(F.when((F.col("_left_out") == left_out) & probe.condition, finding))
+    groups = rows.groupingSets([sorted(columns) for columns in sets], *names)
+    tallies = groups.agg(F.count("*").alias("n_rows"), F.grouping_id().alias("_left_out"))
+    return tallies.select(F.inline(F.array(*found))).where(F.col("n_rows").isNotNull())
 
 
-def _has_columns(models: Models, model: str, columns: Sequence[str]) -> bool:
-    return model in models and set(columns) <= set(models[model].columns)
+def _tally(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*columns).agg(F.count("*").alias("n_rows"))

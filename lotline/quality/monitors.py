@@ -15,7 +15,8 @@ from lotline.operators.merge import greatest_value
 from lotline.plans.dimensions import calendar_days
 from lotline.plans.snapshots import dated_rows
 from lotline.plans.staging import Source, keyword_rules
-from lotline.schemas import LISTING_FIELDS, PROPERTY_DAY
+from lotline.schemas import LISTING_FIELDS, LOAD_KEY, PROPERTY_DAY
+from lotline.sources.deliveries import unknown_columns
 
 # What must not differ between two snapshots of one property on one day.
 CONSISTENT_WITHIN_A_DAY = (
@@ -187,3 +188,18 @@ def reconcile_sources(
         F.col("known.listing_status").alias("history_status"),
         outcome.alias("outcome"),
     )
+
+
+def unknown_column_values(landed: DataFrame, history: DataFrame) -> DataFrame:
+    """Each landed value of a kept unknown CSV column, beside what its history row holds, if any."""
+    kept = unknown_columns(landed)
+
+    def values(rows: DataFrame, name: str, *others: str) -> DataFrame:
+        columns = [column for column in kept if column in rows.columns]
+        by_header = F.map_from_arrays(F.lit([kept[c] for c in columns]), F.array(*columns))
+        cells = F.explode(by_header.cast("map<string, string>")).alias("column_name", name)
+        return rows.select("row_id", *others, cells).where(F.col(name).isNotNull())
+
+    delivered = values(landed, "landed_value", *LOAD_KEY, "source_file")
+    both = delivered.join(values(history, "history_value"), ["row_id", "column_name"], "left")
+    return both.select(*delivered.columns[1:], "history_value")

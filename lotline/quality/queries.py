@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import reduce
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,25 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "fact_latest": latest_facts(facts),
     }
     results = Scratch(spark, "checks").save(checks.check_results(suite.WAREHOUSE_CHECKS, models))
-    return checks.QualityReport.of(results).results
+    return checks.QualityReport.of(results).results.drop("failing_rows")
+
+
+def declared_checks_file(
+    spark: SparkSession,
+    data_dir: str,
+    file: str = f"file:{Path(__file__).with_name('source_checks.toml')}",
+    clock: datetime = datetime(2025, 8, 1, tzinfo=UTC),
+    failing_rows: str = "",
+) -> DataFrame:
+    """The outcome of the checks that a file declares. Failing rows are kept for inspection."""
+    tables = {
+        "raw_listings": read_landing(spark, data_dir),
+        "listing_history": read_history(spark, data_dir),
+        "legacy_snapshots": read_legacy(spark, data_dir),
+    }
+    folder = failing_rows or Scratch(spark, "failing-rows").path
+    report = suite.run_declared_checks(file, tables, clock, folder)
+    return report.results.withColumnRenamed("model", "table_name")
 
 
 def source_freshness(

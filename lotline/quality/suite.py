@@ -1,7 +1,31 @@
-"""The data checks that run after every refresh of the warehouse."""
+"""Suites of data checks: how one is declared and run, and the warehouse's own."""
 
-from lotline.quality.checks import AcceptedValues, NotNull, Relationship, Unique, UniqueCombination
+import tomllib
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from datetime import UTC, datetime, timedelta
+from functools import reduce
+from typing import NamedTuple, Self
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lotline.quality.checks import (
+    AcceptedValues,
+    Check,
+    Models,
+    NotNull,
+    QualityReport,
+    Relationship,
+    Unique,
+    UniqueCombination,
+    check_results,
+    freshness,
+    has_columns,
+)
 from lotline.schemas import LISTING_STATUSES, PROPERTY_DAY, PROPERTY_TYPES
+from lotline.session import small_frame
+from lotline.sources.files import Files
 
 _ONE_SNAPSHOT_OF_A_FILE = (*PROPERTY_DAY, "source_file_key")
 
@@ -35,3 +59,108 @@ WAREHOUSE_CHECKS = (
     UniqueCombination("fact_snapshot_full", *PROPERTY_DAY),
     *FACT_FOREIGN_KEYS,
 )
+
+STAR_FOREIGN_KEYS = (
+    Relationship("fact_listing", "property_id", "dim_property_versions", "property_id"),
+    Relationship("fact_listing", "location_id", "dim_location", "location_id"),
+    Relationship("fact_listing", "snapshot_date_id", "dim_date_extended", "date_id"),
+    Relationship("fact_listing", "date_price_changed_id", "dim_date_extended", "date_id"),
+)
+
+
+class FreshnessLimit(NamedTuple):
+    """How old a model's newest load time may be."""
+
+    model: str
+    column: str
+    warn_after: timedelta = timedelta(days=2)
+    error_after: timedelta = timedelta(days=4)
+
+    def result(self, spark: SparkSession, models: Models, clock: datetime) -> DataFrame:
+        """One row like those of ``check_results``, without counts."""
+        if has_columns(models, self.model, [self.column]):
+            limits = self.warn_after, self.error_after
+            judged = freshness(models[self.model], self.column, clock, *limits)
+        else:
+            judged = small_frame(spark, [("invalid",)], "status string")
+        labels = self.model, "freshness", self.column, None, None
+        return judged.select(*map(F.lit, labels), "status")
+
+
+@dataclass(frozen=True)
+class Suite:
+    """Checks and freshness limits that are run together."""
+
+    checks: Sequence[Check] = ()
+    limits: Sequence[FreshnessLimit] = ()
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> Self:
+        """The suite declared in a TOML file, which has a section like this for each table::
+
+        [orders]
+        not_null = ["id", "day"]
+        unique = ["id"]
+        unique_combination = [["customer", "day"]]
+        accepted_values.status = ["open", "paid"]
+        relationships.customer = { table = "customers", column = "id" }
+        freshness.loaded_at = { warn_after = { hours = 6 }, error_after = { days = 1 } }
+        """
+        checks, limits = [], []
+        for model, section in tomllib.loads(Files(spark).read_text(path)).items():
+            try:
+                for column, ages in section.pop("freshness", {}).items():
+                    spans = {name: timedelta(**span) for name, span in ages.items()}
+                    limits.append(FreshnessLimit(model, column, **spans))
+                for kind, entries in section.items():
+                    checks += _declared(model, kind, entries)
+            except (AttributeError, KeyError, TypeError) as error:
+                raise ValueError(f"{path} declares {model} wrongly: {error!r}") from error
+        return cls(checks, limits)
+
+    def plus(self, checks: Sequence[Check]) -> Self:
+        """This suite with further checks."""
+        return replace(self, checks=[*self.checks, *checks])
+
+    def run(
+        self, models: Models, clock: datetime | None = None, failing_rows: str | None = None
+    ) -> DataFrame:
+        """The ``check_results``, and the status of each limit at ``clock``, by default now.
+
+        If ``failing_rows`` names a folder, the rows of each failed check are written to a new
+        ``<model>/<check>/<columns>`` below it.
+        """
+        results = check_results(self.checks, models)
+        spark = results.sparkSession
+        if failing_rows:
+            outcomes = results.collect()
+            failed = {row[:3] for row in outcomes if row.status == "fail"}
+            for label, check in {check.label(): check for check in self.checks}.items():
+                if label in failed:
+                    check.failing_rows(models).write.parquet("/".join([failing_rows, *label]))
+            results = small_frame(spark, outcomes, results.schema)
+        ages = (limit.result(spark, models, clock or datetime.now(UTC)) for limit in self.limits)
+        return reduce(DataFrame.union, ages, results)
+
+
+def run_declared_checks(
+    path: str, tables: Models, clock: datetime, failing_rows: str
+) -> QualityReport:
+    """Run the suite in a file over named tables, keep the failing rows, and give the verdict."""
+    suite = Suite.read(next(iter(tables.values())).sparkSession, path)
+    return QualityReport.of(suite.run(tables, clock, failing_rows))
+
+
+def _declared(model: str, kind: str, entries: list | Mapping) -> list[Check]:
+    match kind, entries:
+        case "not_null", list():
+            return [NotNull(model, column) for column in entries]
+        case "unique", list():
+            return [Unique(model, column) for column in entries]
+        case "unique_combination", [list(), *_]:
+            return [UniqueCombination(model, *columns) for columns in entries]
+        case "accepted_values", dict():
+            return [AcceptedValues(model, *entry) for entry in entries.items()]
+        case "relationships", dict():
+            return [Relationship(model, c, to["table"], to["column"]) for c, to in entries.items()]
+    raise KeyError(kind)

@@ -3,44 +3,52 @@
 Spark's own CSV source binds the columns of many files by position, and cannot split a file whose
 quoted fields hold line breaks. So the files are read as lines, in splits of the usual size:
 
-1. A first pass counts, for each split, its lines and those with an odd number of quotes, and picks
-   up each file's header. Running totals of these few numbers tell each split at which line it
-   starts and whether it starts inside a quoted field.
-2. A second pass joins the lines of multi-line records, has ``from_csv`` split each record, and
-   picks the fields by their position in the file's own header.
+1. A first pass sums up each split in three numbers, and finds the columns in each file's header.
+   Chained together, those numbers tell each split at which line it starts and in which record.
+2. A second pass numbers the lines and picks the fields by their position in the file's own header.
+   Only the lines of multi-line records are shuffled, to be joined.
 """
 
-import csv
 import re
+import zlib
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, field, replace
 from datetime import UTC, date, datetime
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lotline.schemas import LISTING_FIELDS, LOAD_KEY, LOAD_STAMPS
 from lotline.session import small_frame
+from lotline.sources import csv_lines
 from lotline.sources.files import Files
 from lotline.sources.scratch import Scratch
+from lotline.sources.table import SEGMENT
+from lotline.workers import ship_library
 
 # What exporters write for a missing value, besides leaving the field empty.
 NULL_MARKERS = ("NA", "N/A", "NULL", "null", "NaN", "nan", "None")
 
-# A quote between two ordinary characters, as in 12" tiles, neither opens nor closes a field.
-_STRUCTURAL_QUOTE = r'"(?:(?<![^,"]")|(?![^,"\r]))'
-_ALL_BUT_SEPARATORS = r'(?<![^,])"(?:[^"]++|"")*+"|[^,]++'
+# The key in a kept unknown column's metadata under which its name in the header is recorded.
+HEADER_NAME = "header_name"
 
-# A longer first line is no header, but a file without line feeds.
-_MAX_HEADER_BYTES = 1 << 20
+_KNOWN_NAMES = {"", "row_id", *LISTING_FIELDS, *LOAD_STAMPS}
+_OWN_NAMES = {"file_id", "position", SEGMENT}
 
 _STAMPS_SCHEMA = "file_id bigint, ingested_time timestamp, snapshot_date string, source_file string"
-_SPLITS_SCHEMA = (
-    "path string, split bigint, position_base bigint, lines_before bigint, odd_before bigint, "
-    f"width int, columns array<int>, {_STAMPS_SCHEMA}"
+_LAYOUTS_SCHEMA = (
+    f"{_STAMPS_SCHEMA}, lines_before bigint, width int, columns array<int>, fault string"
+)
+_SUMMARY_SCHEMA = (
+    "path string, split bigint, stretch array<bigint>, "
+    "header struct<width: int, places: map<string, int>, has_return: boolean>"
 )
 _PROBLEM_COLUMNS = ("file_id", *LOAD_STAMPS, "line_number", "reason", "csv_text")
 
@@ -51,7 +59,8 @@ class Delivery:
 
     ``file_id`` orders files with the same ``loaded_at``. ``file_key`` is the name recorded as the
     rows' source, by default the path. ``loaded_at`` defaults to the clock of the load, and
-    ``snapshot_date``, which a backfill can set, to the UTC day of ``loaded_at``.
+    ``snapshot_date``, which a backfill can set, to the UTC day of ``loaded_at``. A file that was
+    cut into parts between lines is ``continued_in`` the later parts, which have no header.
     """
 
     path: str
@@ -59,6 +68,7 @@ class Delivery:
     file_key: str | None = None
     loaded_at: datetime | None = None
     snapshot_date: date | None = None
+    continued_in: Sequence[str] = ()
 
     def stamps(self) -> tuple[int, datetime, str, str]:
         """The ``file_id``, ``ingested_time``, ``snapshot_date`` and ``source_file`` of its rows."""
@@ -69,10 +79,14 @@ class Delivery:
 
 @dataclass(frozen=True)
 class CsvFormat:
-    """How a supplier writes missing values, and its own names for the listing fields."""
+    """How a supplier writes missing values, and its own names for the listing fields.
+
+    Columns that are no listing field are ignored, unless ``keep_unknown`` makes each a text column.
+    """
 
     null_markers: Sequence[str] = NULL_MARKERS
     renames: Mapping[str, str] = field(default_factory=dict)
+    keep_unknown: bool = False
 
 
 class Scan(NamedTuple):
@@ -113,6 +127,23 @@ def resolve_deliveries(
     return sorted(complete, key=lambda one: (one.loaded_at, one.file_id))
 
 
+def column_for(header_name: str) -> str:
+    """The column that keeps an unknown CSV column.
+
+    Spark ignores case in names and a catalog allows few characters. So a name that is not plain
+    lower case, such as ``City``, gets a checksum that keeps it apart from ``city``.
+    """
+    if re.fullmatch("[a-z][a-z0-9_]*", header_name) and header_name not in _OWN_NAMES:
+        return header_name
+    plain = re.sub("[^a-z0-9]", "_", header_name.lower())
+    return f"{plain}_{zlib.crc32(header_name.encode()):08x}"
+
+
+def unknown_columns(landed: DataFrame) -> dict[str, str]:
+    """The name in the CSV header of each kept unknown column."""
+    return {f.name: f.metadata[HEADER_NAME] for f in landed.schema if HEADER_NAME in f.metadata}
+
+
 def scan_deliveries(
     spark: SparkSession,
     deliveries: Sequence[Delivery],
@@ -121,169 +152,168 @@ def scan_deliveries(
 ) -> Scan:
     """Parse resolved deliveries into ``scratch``, from where the result reads.
 
-    A file is rejected whole if its header lacks a column of the load key, or if a quote in it is
-    never closed. A record with more fields than its header is malformed. Empty lines are skipped,
-    unknown columns are ignored, and absent columns and fields are null.
+    A file is rejected whole if its header lacks a column of the load key, or if a quoted field in
+    it is never closed. A record with more fields than its header is malformed. Empty lines are
+    skipped, and absent columns and fields are null. Lines end in LF, CRLF or, throughout, CR.
     """
+    ship_library(spark)
     files = Files(spark)
-    paths = [files.qualified(one.path) for one in deliveries]
-    # Caching pins how the files are split, which both passes must agree on even if the cluster
-    # changes size between them. Lost blocks are read from the files again.
-    lines = _read_lines(spark, paths).persist()
-    try:
-        summaries = defaultdict(list)
-        for summary in _summarize_splits(lines):
-            summaries[files.qualified(unquote(summary.path))].append(summary)
-        splits, rejections = _place_splits(deliveries, [summaries[p] for p in paths], csv_format)
-        width = max((split.width for split in splits), default=1)
-        parsed = _parse(lines, small_frame(spark, splits, _SPLITS_SCHEMA), width, csv_format)
-        saved = scratch.save(parsed)
-    finally:
-        lines.unpersist()
-
-    rejected_files = small_frame(
-        spark, rejections, f"{_STAMPS_SCHEMA}, line_number bigint, reason string, csv_text string"
+    parts = [[files.qualified(p) for p in (one.path, *one.continued_in)] for one in deliveries]
+    with ExitStack() as cached:
+
+        def survey(with_returns: Sequence[bool]) -> tuple[DataFrame, list[list[Row]]]:
+            lines = _lines(spark, parts, with_returns)
+            # Caching pins how the files are split, which both passes must agree on even if the
+            # cluster changes size between them. Lost blocks are read from the files again.
+            cached.callback(lines.persist().unpersist)
+            by_path = defaultdict(list)
+            for summary in _summaries(lines, csv_format):
+                by_path[summary.path].append(summary)
+            found = {files.qualified(unquote(path)): splits for path, splits in by_path.items()}
+            return lines, [[s for path in paths for s in found.get(path, ())] for paths in parts]
+
+        lines, summaries = survey([False] * len(parts))
+        with_returns = [bool(splits) and splits[0].header.has_return for splits in summaries]
+        if any(with_returns):
+            lines, summaries = survey(with_returns)
+
+        faults = [_fault(splits) for splits in summaries]
+        headers = [splits[0].header for splits, fault in zip(summaries, faults) if not fault]
+        unknown = sorted({name for header in headers for name in header.places} - _KNOWN_NAMES)
+        names = [*LISTING_FIELDS, *unknown]
+        parsed = _parsed(lines, deliveries, summaries, names, csv_format, scratch)
+
+    cells = F.col("cells")
+    records = parsed.where(F.col("reason").isNull()).select(
+        "position",
+        "file_id",
+        *(cells[at].alias(name) for at, name in enumerate(LISTING_FIELDS)),
+        *LOAD_STAMPS,
+        *(
+            cells[at].alias(column_for(name), metadata={HEADER_NAME: name})
+            for at, name in enumerate(unknown, start=len(LISTING_FIELDS))
+        ),
     )
-    is_sound = F.col("reason").isNull()
-    return Scan(
-        records=saved.where(is_sound).select("position", "file_id", *LISTING_FIELDS, *LOAD_STAMPS),
-        problems=saved.where(~is_sound).select(*_PROBLEM_COLUMNS).unionByName(rejected_files),
-        rejected={file_id: reason for file_id, *_, reason, _header in rejections},
+    judged = list(zip(deliveries, summaries, faults, strict=True))
+    empty_files = small_frame(
+        spark,
+        [(*one.stamps(), 1, fault, "") for one, splits, fault in judged if not splits],
+        f"{_STAMPS_SCHEMA}, line_number bigint, reason string, csv_text string",
     )
-
-
-class _Split(NamedTuple):
-    path: str
-    split: int
-    position_base: int
-    lines_before: int
-    odd_before: int
-    width: int
-    columns: list[int | None]
-    file_id: int
-    ingested_time: datetime
-    snapshot_date: str
-    source_file: str
-
-
-def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
-    quotes = F.regexp_count("value", F.lit(_STRUCTURAL_QUOTE))
-    return spark.read.text(literal_paths, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("read_order"),
-        F.col("value").alias("text"),
-        (quotes % 2).alias("odd"),
-    )
-
-
-def _summarize_splits(lines: DataFrame) -> list[Row]:
-    """One row per split, which is no more than the list of splits that Spark itself keeps."""
-    short_text = F.when(F.octet_length("text") <= _MAX_HEADER_BYTES, F.col("text"))
-    first_line = F.min_by(short_text, F.when(F.col("split") == 0, F.col("read_order")))
-    summaries = lines.groupBy("path", "split").agg(
-        F.count("*").alias("lines"), F.sum("odd").alias("odd"), first_line.alias("header")
-    )
-    return sorted(summaries.collect(), key=lambda summary: summary.split)
-
-
-def _place_splits(
-    deliveries: Sequence[Delivery], summaries: Sequence[Sequence[Row]], csv_format: CsvFormat
-) -> tuple[list[_Split], list[tuple]]:
-    """Where each split of an acceptable file starts, and a problem row for each other file."""
-    splits, rejections, position_base = [], [], 0
-    for delivery, parts in zip(deliveries, summaries, strict=True):
-        header = (parts[0].header or "").removesuffix("\r") if parts else ""
-        names = [csv_format.renames.get(name, name) for name in _header_names(header)]
-        reason = _rejection(names, sum(part.odd for part in parts))
-        if reason:
-            rejections.append((*delivery.stamps(), 1, reason, header))
-            continue
-        columns = [names.index(name) if name in names else None for name in LISTING_FIELDS]
-        lines_before = odd_before = 0
-        for part in parts:
-            start = (part.path, part.split, position_base, lines_before, odd_before)
-            splits.append(_Split(*start, len(names), columns, *delivery.stamps()))
-            lines_before += part.lines
-            odd_before += part.odd
-        position_base += lines_before
-    return splits, rejections
-
-
-def _header_names(header: str) -> list[str]:
-    try:
-        return next(csv.reader([header]))
-    except csv.Error:
-        return []
-
-
-def _rejection(names: Sequence[str], odd_lines: int) -> str | None:
-    missing = [name for name in LOAD_KEY if name not in names]
+    problems = parsed.where(F.col("reason").isNotNull()).select(*_PROBLEM_COLUMNS)
+    rejected = {one.file_id: fault for one, _, fault in judged if fault}
+    return Scan(records, problems.unionByName(empty_files), rejected)
+
+
+def _lines(
+    spark: SparkSession, parts: Sequence[Sequence[str]], with_returns: Sequence[bool]
+) -> DataFrame:
+    by_line_end = {"\n": [], "\r": []}
+    for paths, returns in zip(parts, with_returns, strict=True):
+        by_line_end["\r" if returns else "\n"] += paths
+    fed, returned = (csv_lines.read_lines(spark, paths, end) for end, paths in by_line_end.items())
+    return fed.union(returned)
+
+
+def _summaries(lines: DataFrame, csv_format: CsvFormat) -> list[Row]:
+    """Three numbers per split, which is less than Spark's own list of splits, and the headers."""
+    schema = StructType.fromDDL(_SUMMARY_SCHEMA)
+
+    def header(line: str) -> dict:
+        # A carriage return within the first line shows that there are no line feeds.
+        text, _, more = line.partition("\r")
+        names = [csv_format.renames.get(name, name) for name in csv_lines.header_names(text)]
+        wanted = set(names if csv_format.keep_unknown else LISTING_FIELDS)
+        places = {name: at for at, name in reversed(list(enumerate(names))) if name in wanted}
+        return {"width": len(names), "places": places, "has_return": bool(more.strip("\r"))}
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [
+            dict(zip(schema.names, (path, at, [*stretch], None if at else header(line))))
+            for (path, at), stretch, line in csv_lines.stretches(batches)
+        ]
+        yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(schema))
+
+    return sorted(lines.mapInArrow(summarise, schema).collect(), key=lambda row: row.split)
+
+
+def _fault(splits: Sequence[Row]) -> str | None:
+    """Why a file is rejected, if it is."""
+    missing = [name for name in LOAD_KEY if not splits or name not in splits[0].header.places]
     if missing:
         return f"header lacks {', '.join(missing)}"
-    return "a quote is never closed" if odd_lines % 2 else None
+    return "a quote is never closed" if _places(splits)[-1].opened_at else None
 
 
-def _assemble_records(lines: DataFrame, splits: DataFrame) -> DataFrame:
-    """One row per record, under the split and number of its first line.
-
-    A line with an odd number of quotes opens a multi-line record and the next such line closes it.
-    So half the number of such lines before a line says which multi-line record it belongs to.
-    """
-    in_split = Window.partitionBy("path", "split").orderBy("read_order")
-    odd = F.col("odd")
-    numbered = (
-        lines.withColumn("line", F.row_number().over(in_split))
-        .withColumn("odds", F.sum(odd).over(in_split))
-        .join(splits.select("path", "split", "lines_before", "odd_before"), ["path", "split"])
-        .select(
-            "path",
-            "split",
-            (F.col("lines_before") + F.col("line")).alias("line_number"),
-            "text",
-            (F.col("odd_before") + F.col("odds") - odd).alias("odd_before"),
-            "odd",
-        )
-    )
-    stands_alone = (F.col("odd_before") % 2 == 0) & (odd == 0)
-    pieces = F.sort_array(F.collect_list(F.struct("line_number", "text")))
-    joined = (
-        numbered.where(~stands_alone)
-        .groupBy("path", F.shiftright("odd_before", 1).alias("record"))
-        .agg(
-            F.min("split").alias("split"),
-            F.min("line_number").alias("line_number"),
-            F.array_join(pieces["text"], "\n").alias("text"),
-        )
-        .drop("record")
-    )
-    records = numbered.where(stands_alone).select(*joined.columns).union(joined)
-    return records.withColumn("text", F.expr(r"trim(TRAILING '\r' FROM text)"))
+def _places(splits: Sequence[Row]) -> list[csv_lines.Place]:
+    """Where each split of a file starts, and where the last one ends."""
+    places = [csv_lines.Place()]
+    for split in splits:
+        places.append(places[-1].after(csv_lines.Stretch(*split.stretch)))
+    return places
 
 
-def _parse(lines: DataFrame, splits: DataFrame, width: int, csv_format: CsvFormat) -> DataFrame:
-    text = F.col("text")
-    records = (
-        _assemble_records(lines, splits)
-        .where((F.col("line_number") > 1) & (text != ""))
-        .join(splits, ["path", "split"])
+def _parsed(
+    lines: DataFrame,
+    deliveries: Sequence[Delivery],
+    summaries: Sequence[Sequence[Row]],
+    names: Sequence[str],
+    csv_format: CsvFormat,
+    scratch: Scratch,
+) -> DataFrame:
+    """The records of accepted files and the headers of rejected ones, with the ``cells`` named."""
+    spark, starts, layouts, lines_before = lines.sparkSession, {}, [], 0
+    for delivery, splits in zip(deliveries, summaries, strict=True):
+        if splits:
+            header, places = splits[0].header, _places(splits)
+            starts |= {(s.path, s.split): (delivery.file_id, p) for s, p in zip(splits, places)}
+            columns = [header.places.get(name) for name in names]
+            layout = (lines_before, header.width, columns, _fault(splits))
+            layouts.append((*delivery.stamps(), *layout))
+            lines_before += places[-1].lines
+    layouts = small_frame(spark, layouts, _LAYOUTS_SCHEMA)
+    shared = spark.sparkContext.broadcast(starts)
+    numbered = lines.mapInArrow(
+        lambda batches: csv_lines.numbered_lines(batches, shared.value),
+        "file_id bigint, line_number bigint, part_of bigint, text binary",
+    ).withColumn("text", F.col("text").cast("string"))
+
+    is_part = F.col("part_of").isNotNull()
+    saved, n_parts = scratch.save_counting(_with_cells(numbered, layouts, csv_format), is_part)
+    if not n_parts:
+        return saved
+    pieces = F.sort_array(F.collect_list(F.struct("line_number", "csv_text")))
+    joined = (
+        saved.where(is_part)
+        .groupBy("file_id", "part_of")
+        .agg(F.array_join(pieces["csv_text"], "\n").alias("text"))
+        .withColumns({"line_number": F.col("part_of"), "part_of": F.lit(None).cast("bigint")})
     )
-    n_fields = F.length(F.regexp_replace(text, _ALL_BUT_SEPARATORS, "")) + 1
-    reason = F.when(n_fields > F.col("width"), "more fields than the header has")
-    by_position = ", ".join(f"c{at} string" for at in range(width))
-    missing = ["", *csv_format.null_markers]
-    cells = F.transform(F.array("parsed.*"), lambda cell: F.when(~cell.isin(missing), cell))
+    return saved.where(~is_part).union(scratch.save(_with_cells(joined, layouts, csv_format)))
+
+
+def _with_cells(lines: DataFrame, layouts: DataFrame, csv_format: CsvFormat) -> DataFrame:
+    """Split the lines that are whole records. Faulty ones and parts keep their ``csv_text``."""
+    is_part, record = F.col("part_of").isNotNull(), F.expr(r"trim(TRAILING '\r' FROM text)")
+    in_body = (F.coalesce("part_of", "line_number") > 1) & (is_part | (record != ""))
+    wanted = F.when(F.isnull("fault"), in_body).otherwise(F.col("line_number") == 1)
+    too_wide = F.when(F.array_size("fields") > F.col("width"), "more fields than the header has")
+    reason = F.coalesce("fault", too_wide)
+    values = F.transform("columns", lambda at: csv_lines.unquoted(F.get("fields", at)))
+    cells = F.transform(values, lambda cell: F.when(~cell.isin("", *csv_format.null_markers), cell))
     return (
-        records.withColumn("parsed", F.from_csv(text, by_position, {"escape": '"'}))
-        .withColumns({"cells": cells, "reason": reason})
-        .selectExpr(
-            "position_base + line_number AS position",
+        # The layouts are one row per file, no more than the list of deliveries itself.
+        lines.join(F.broadcast(layouts), "file_id")
+        .where(wanted)
+        .withColumn("fields", F.when(~is_part, csv_lines.fields_of(record)))
+        .select(
+            (F.col("lines_before") + F.col("line_number")).alias("position"),
             "file_id",
             *LOAD_STAMPS,
-            *(f"get(cells, columns[{at}]) AS {name}" for at, name in enumerate(LISTING_FIELDS)),
             "line_number",
-            "reason",
-            "IF(reason IS NULL, NULL, text) AS csv_text",
+            "part_of",
+            cells.alias("cells"),
+            reason.alias("reason"),
+            F.when(is_part, F.col("text")).when(reason.isNotNull(), record).alias("csv_text"),
         )
     )

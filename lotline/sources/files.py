@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from collections.abc import Iterable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -9,7 +10,8 @@ class Files:
     """Listings and small metadata files. Table rows never pass through here."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
+        self._java = spark._jvm
+        self._path_type = getattr(self._java, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
     def names(self, folder: str) -> list[str]:
@@ -17,8 +19,11 @@ class Files:
         system, path = self._open(folder)
         if not system.exists(path):
             return []
-        found = (status.getPath().getName() for status in system.listStatus(path))
-        return sorted(name for name in found if not _is_hidden(name))
+        # Fetched as one text, since each call into the JVM takes longer than listing a name.
+        paths = self._java.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(path))
+        listed = self._java.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")
+        found = (each.rpartition("/")[2] for each in listed)
+        return sorted(name for name in found if name and not _is_hidden(name))
 
     def find(self, pattern: str) -> list[str]:
         """The sorted paths of the visible files that a path, folder or glob stands for."""
@@ -61,14 +66,19 @@ class Files:
         if system.exists(path) or not system.rename(draft, path):
             raise FileExistsError(location)
 
-    def move_files(self, source: str, target: str) -> None:
-        """Move a folder's files into another folder. Repeating an interrupted move completes it."""
-        system, folder = self._open(target)
-        system.mkdirs(folder)
-        for name in self.names(source):
-            moved = self._path_type(folder, name)
-            if not system.exists(moved) and not system.rename(self._path_type(source, name), moved):
-                raise OSError(f"could not move {name} from {source} to {target}")
+    def move_folders(self, source: str, target: str, names: Iterable[str]) -> None:
+        """Move folders of files to another parent. Repeating an interrupted move completes it."""
+        system, parent = self._open(target)
+        system.mkdirs(parent)
+        waiting, begun = set(self.names(source)), set(self.names(target))
+        for name in filter(waiting.__contains__, names):
+            # An object store moves a folder file by file, and so can stop half way.
+            rest = self.names(f"{source}/{name}") if name in begun else None
+            for entry in [name] if rest is None else [f"{name}/{file}" for file in rest]:
+                moved = self._path_type(f"{target}/{entry}")
+                renamed = system.rename(self._path_type(f"{source}/{entry}"), moved)
+                if not renamed and not system.exists(moved):
+                    raise OSError(f"could not move {entry} from {source} to {target}")
 
     def new_folder(self, parent: str, label: str) -> "OwnFolder":
         """Reserve a folder below ``parent`` whose name nobody else has."""

@@ -3,6 +3,9 @@
 ``data_dir`` is either a folder that holds each table as ``<name>.parquet``, or a warehouse.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lotline.schemas import DISTRICT_RULES_SCHEMA, HISTORY_SCHEMA
@@ -31,9 +34,12 @@ def read_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "legacy_snapshots"))
 
 
-def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned snapshots of earlier loads."""
-    return _read(spark, data_dir, "listing_history", HISTORY_SCHEMA)
+def read_history(spark: SparkSession, data_dir: str, *needed: tuple[date, date]) -> DataFrame:
+    """The cleaned snapshots of earlier loads.
+
+    If only some ranges of snapshot dates are ``needed``, a warehouse's other periods stay unopened.
+    """
+    return _read(spark, data_dir, "listing_history", HISTORY_SCHEMA, needed)
 
 
 def read_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +55,16 @@ def read_rules_file(spark: SparkSession, path: str) -> DataFrame:
     return reader.parquet(path)
 
 
-def _read(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
+def _read(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    schema: str | None = None,
+    needed: Sequence[tuple[date, date]] = (),
+) -> DataFrame:
     in_warehouse = Table(spark, f"{data_dir}/{WAREHOUSE_PATHS[name]}")
     if in_warehouse.exists():
-        return in_warehouse.read()
+        periods = {period for dates in needed for period in in_warehouse.periods_between(*dates)}
+        return in_warehouse.read(periods if needed else None)
     reader = spark.read.schema(schema) if schema else spark.read
     return reader.parquet(table_path(data_dir, name))

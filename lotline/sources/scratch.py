@@ -1,6 +1,9 @@
 """Intermediate results in the cluster's shared checkpoint folder, safe from executor loss."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from itertools import count
 from typing import Self
 
@@ -9,6 +12,8 @@ from pyspark.sql import functions as F
 
 from lotline.sources.files import Files
 
+_releasing: ContextVar[ExitStack | None] = ContextVar("releasing", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -25,6 +30,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """Remove, at the end of a ``with`` block, every ``Scratch`` that this thread made in it."""
+    with ExitStack() as made:
+        made.callback(_releasing.reset, _releasing.set(made))
+        yield
+
+
 class Scratch:
     """A new folder below the checkpoint root.
 
@@ -37,6 +50,8 @@ class Scratch:
         self._folder = Files(spark).new_folder(checkpoint_root(spark), f"lotline-{label}")
         self._numbers = count()
         self.path = self._folder.path
+        if (made := _releasing.get()) is not None:
+            made.push(self)
 
     def __enter__(self) -> Self:
         return self

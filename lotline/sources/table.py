@@ -1,44 +1,45 @@
 """Parquet tables that can be merged into, and that survive a crash in the middle of a change.
 
-A table is a folder with three parts::
+A table is a folder with four parts::
 
-    data/     the rows, in one ``period=...`` partition per day or month
-    staged/   the files of a change that is about to be made
-    state/    numbered notes, the last of which gives the schema and any unfinished change
+    data/     the rows, in ``segment=<period>.<change>`` folders that are never altered
+    staged/   the segments of a change that is about to be made
+    retired/  segments that have been replaced; nothing reads them, and nothing here deletes them
+    state/    numbered notes, the last of which gives schema, marks and any unfinished change
 
-Spark commits partitions one after another, so a crash can leave some new and some old. A change is
-therefore written to ``staged`` and noted as pending first. Bringing it into ``data`` can be
-repeated any number of times, and the next writer does so. One writer at a time is assumed.
+A change is written to ``staged`` once and noted as pending. After that it takes only moves, which
+can be repeated any number of times, and the next writer does so. One writer at a time is assumed.
 """
 
 import json
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, replace
-from datetime import date
-from typing import Any, Literal
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field, replace
+from datetime import UTC, date, datetime, timedelta
+from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
 from lotline.operators.merge import greatest_value, replace_keys, rows_with_keys
 from lotline.session import input_bytes, setting, side_by_side, small_frame
 from lotline.sources.files import Files
+from lotline.sources.scratch import Scratch
+from lotline.sources.sql_names import publish_table
 
 Grain = Literal["day", "month"]
+Mark = int | datetime
 
-PERIOD = "period"
+SEGMENT = "segment"
 UNDATED = "undated"
 
-# A table first built from less input than this is split by month, to avoid tiny files.
-DAILY_PARTITIONS_FROM_BYTES = 4 << 30
-
 # Input this large is checked for being in date order already, in which case it is not shuffled.
 CHECK_ORDER_FROM_BYTES = 256 << 20
 _MAX_FILES_PER_TASK = 8
 
-# Spark's default encoding of timestamps has no statistics by which readers could skip files.
-_TIMESTAMPS_WITH_STATISTICS = ("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+_MICROSECOND = timedelta(microseconds=1)
 
 
 class TableNotReadyError(RuntimeError):
@@ -51,7 +52,9 @@ class _State:
     schema: dict | None = None
     grain: Grain | None = None
     change_id: str | None = None
-    # The folder of an unfinished change, and the stored partitions that it replaces.
+    # For each marked column, its greatest value in each segment; instants are in microseconds.
+    marks: Mapping[str, Mapping[str, int]] = field(default_factory=dict)
+    # The folder of an unfinished change, and the stored segments that it replaces.
     pending: str | None = None
     replacing: Sequence[str] = ()
 
@@ -59,9 +62,10 @@ class _State:
 class Table:
     """A stored table at ``path``.
 
-    ``dated_by`` is the date column or expression that places a row in a partition. Rows for which
-    it is null, and all rows of a table without it, go to the ``undated`` partition. ``grain`` is
-    fixed when the table is built, by default from the size of the input.
+    ``dated_by`` is the date column or expression that places a row in a period of one ``grain``,
+    which is fixed when the table is built. Rows for which it is null, and all rows of a table
+    without it, are ``undated``. The greatest values of the integer or timestamp columns ``marked``
+    are noted with each change. With an ``sql_name``, each change is also shown in the catalog.
     """
 
     def __init__(
@@ -69,53 +73,98 @@ class Table:
         spark: SparkSession,
         path: str,
         dated_by: Column | str | None = None,
-        grain: Grain | None = None,
+        grain: Grain = "day",
+        marked: Sequence[str] = (),
     ) -> None:
         if not path:
             raise ValueError("a table needs a path")
         self.spark = spark
         self.path = path.rstrip("/")
-        self._dated_by = F.col(dated_by) if isinstance(dated_by, str) else dated_by
+        self.sql_name: str | None = None
+        self._dated_by = dated_by
         self._grain = grain
-        self._data = f"{self.path}/data"
+        self._marked = marked
+        self.data_path = f"{self.path}/data"
         self._files = Files(spark)
         self._last_seen: _State | None = None
 
     def exists(self) -> bool:
-        """Whether the table has been built completely."""
+        """Whether a build of the table has been committed."""
         return self._state().schema is not None
 
+    def version(self) -> int:
+        """A number that rises with every change."""
+        return self._state().number
+
+    def grain(self) -> Grain:
+        """The grain that the table was built with, or will be."""
+        return self._state().grain or self._grain
+
+    def columns(self) -> list[str]:
+        """The names of the columns; none before the table is built."""
+        return StructType.fromJson(self._state().schema).names if self.exists() else []
+
+    def last_change_id(self) -> str | None:
+        """The ``change_id`` given with the last change, by which a writer can spot a repeat."""
+        return self._state().change_id
+
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those of some partitions. Columns added later are null in older rows."""
-        schema = StructType.fromJson(self._ready_state().schema)
-        reader = self.spark.read.schema(schema)
-        if periods is None:
-            return reader.parquet(self._data).drop(PERIOD)
-        present = sorted(self._periods_in(self._data).intersection(periods))
-        folders = [_partition(self._data, period) for period in present]
-        return reader.parquet(*folders) if folders else small_frame(self.spark, [], schema)
+        """All rows, or those of some periods. Columns added later are null in older rows."""
+        return self._read_segments(None if periods is None else self._segments_of(periods))
+
+    def read_between(self, column: str, first: date, last: date) -> DataFrame:
+        """The rows of a range of the date that places them, opening no other dated period."""
+        rows = self.read(self.periods_between(first, last))
+        return rows.where(F.col(column).between(first, last))
+
+    def read_above(self, column: str, mark: Mark | None, or_at: bool = False) -> DataFrame:
+        """The rows beyond a mark, or all without one. Segments noted as older stay unopened."""
+        if mark is None:
+            return self.read()
+        noted, segments = self._state().marks.get(column), None
+        if noted is not None:
+            least = (mark - _EPOCH) // _MICROSECOND if isinstance(mark, datetime) else mark
+            newer = {name for name, most in noted.items() if most >= least + (not or_at)}
+            segments = newer & self._segments_in(self.data_path)
+        beyond = F.col(column) >= mark if or_at else F.col(column) > mark
+        return self._read_segments(segments).where(beyond)
+
+    def period_of(self, day: Column | str) -> Column:
+        """The period in which a date lies."""
+        return _period(day, self._state().grain)
+
+    def periods(self, changed_since: int = 0) -> set[str]:
+        """The stored periods, or those of them that were written after a ``version``."""
+        named = (name.partition(".") for name in self._segments_in(self.data_path))
+        return {period for period, _, change in named if int(change) > changed_since}
 
     def periods_of(self, rows: DataFrame) -> set[str]:
-        """The partitions in which these rows belong. Their number is bounded by the calendar."""
-        found = rows.select(self._period(self._state().grain)).distinct().collect()
-        return {row[PERIOD] for row in found}
+        """The periods in which these rows belong. Their number is bounded by the calendar."""
+        return set(rows.agg(F.collect_set(self._placement(self._state().grain))).first()[0])
 
     def periods_between(self, first: date, last: date) -> set[str]:
-        """The stored partitions that can hold rows of these dates, the undated one included."""
+        """The stored periods that can hold rows of these dates, the undated one included."""
         start = first.replace(day=1) if self._state().grain == "month" else first
-        stored = self._periods_in(self._data)
-        return {p for p in stored if p == UNDATED or start.isoformat() <= p <= last.isoformat()}
+        return {p for p in self.periods() if p == UNDATED or str(start) <= p <= str(last)}
 
-    def high_water_mark(self, column: str) -> Any:
+    def high_water_mark(self, column: str) -> Mark | None:
         """The greatest stored value of a column; ``None`` if the table is absent or empty.
 
         An interrupted change is finished first, so the mark never passes unwritten rows.
         """
-        return greatest_value(self.read(), column) if self.recover() else None
+        self.recover()
+        return self.greatest(column)
 
-    def last_change_id(self) -> str | None:
-        """The ``change_id`` given with the last change, by which a writer can spot a repeat."""
-        return self._state().change_id
+    def greatest(self, column: str) -> Mark | None:
+        """A column's greatest committed value. For a marked column, no row is read."""
+        state = self._state()
+        if state.schema is None:
+            return None
+        if column not in state.marks:
+            return greatest_value(self.read(), column)
+        most = max(state.marks[column].values(), default=None)
+        is_instant = StructType.fromJson(state.schema)[column].dataType == TimestampType()
+        return _EPOCH + most * _MICROSECOND if is_instant and most is not None else most
 
     def overwrite(
         self, rows: DataFrame, *, from_scan: bool = False, change_id: str | None = None
@@ -125,17 +174,15 @@ class Table:
         ``from_scan`` says that the rows come from files without a shuffle, so that they may still
         lie in date order, and that it is cheap to find out.
         """
-        state, size = self._claim(), input_bytes(rows)
-        by_size = "day" if size >= DAILY_PARTITIONS_FROM_BYTES else "month"
-        grain = None if self._dated_by is None else self._grain or by_size
-        in_order = from_scan and size >= CHECK_ORDER_FROM_BYTES and self._lies_in_order(rows, grain)
-        arranged = self._arranged(rows, grain, in_order)
-        built = _State(state.number, rows.schema.toNullable().jsonValue(), grain, change_id)
-        if state.schema is None:
-            self._write(arranged, self._data, "overwrite")
-            self._note(built)
-        else:
-            self._change(arranged, self._periods_in(self._data), built)
+        self._claim()
+        self.recover()
+        grain = None if self._dated_by is None else self.grain()
+        worth_checking = from_scan and input_bytes(rows) >= CHECK_ORDER_FROM_BYTES
+        marks = {column: {} for column in self._marked if column in rows.columns}
+        schema = rows.schema.toNullable().jsonValue()
+        built = _State(self.version(), schema, grain, change_id, marks)
+        in_order = worth_checking and self._lies_in_order(rows, grain)
+        self._change(rows, self._segments_in(self.data_path), built, in_order)
 
     def append(self, rows: DataFrame) -> None:
         """Add all rows or none, building the table if it is absent. No stored file is touched."""
@@ -150,28 +197,34 @@ class Table:
         keys: Sequence[str],
         *,
         key_fixes_date: bool = False,
+        within: Collection[str] | None = None,
         remove: DataFrame | None = None,
         change_id: str | None = None,
     ) -> None:
         """Replace the stored rows whose key occurs in ``delta`` or ``remove`` by the whole delta.
 
-        Only the partitions that gain or lose rows are rewritten. To find the latter, the stored key
-        columns are searched, unless ``key_fixes_date`` says that a key can only be in the partition
-        of its delta rows or among the undated rows. ``delta`` is evaluated more than once.
+        The delta is computed once, and only the periods that gain or lose rows are rewritten. To
+        find the latter, the stored key columns are searched: everywhere, or ``within`` some
+        periods, or only among the undated rows if ``key_fixes_date`` says that a dated row can only
+        be in the period of the rows that replace it.
         """
         if not self.recover():
             self.overwrite(delta, change_id=change_id)
             return
-        outdated = delta if remove is None else delta.unionByName(remove, allowMissingColumns=True)
-        if key_fixes_date:
-            periods = self.periods_of(outdated)
-            if periods and UNDATED in self._periods_in(self._data) - periods:
-                periods |= self.periods_of(rows_with_keys(self.read([UNDATED]), outdated, keys))
-        else:
-            losing = rows_with_keys(self.read(), outdated, keys)
-            periods = self.periods_of(losing.unionByName(delta, allowMissingColumns=True))
-        merged = replace_keys(self.read(periods), delta, keys, remove)
-        self.replace_periods(merged, periods, change_id)
+        with Scratch(self.spark, "delta") as scratch:
+            seen, placement = Observation(), self._placement(self._state().grain)
+            delta = scratch.save(delta.observe(seen, F.collect_set(placement).alias("periods")))
+            outdated, periods = delta, set(seen.get["periods"])
+            if remove is not None:
+                outdated = delta.select(*keys).union(remove.select(*keys))
+                periods |= self.periods_of(remove) if key_fixes_date else set()
+            stored = self.periods()
+            searched = stored if within is None else stored.intersection(within)
+            searched = (searched & {UNDATED} if key_fixes_date else searched) - periods
+            if searched and (periods or remove is not None):
+                periods |= self.periods_of(rows_with_keys(self.read(searched), outdated, keys))
+            merged = replace_keys(self.read(periods), delta, keys, remove)
+            self.replace_periods(merged, periods, change_id)
 
     def replace_periods(
         self, rows: DataFrame, periods: Collection[str], change_id: str | None = None
@@ -183,86 +236,111 @@ class Table:
         """
         state = self._ready_state()
         changed = replace(state, schema=self._widened(state, rows), change_id=change_id)
-        self._change(self._arranged(rows, state.grain), periods, changed)
+        self._change(rows, self._segments_of(periods), changed)
 
     def recover(self) -> bool:
         """Complete the pending change, if there is one, and tell whether the table exists."""
         state = self._state()
         if state.pending:
-            folder = f"{self.path}/staged/{state.pending}"
-            for period in self._periods_in(folder).difference(state.replacing):
-                self._files.move_files(_partition(folder, period), _partition(self._data, period))
-            self._overwrite_partitions(folder, state.replacing)
+            staged = f"{self.path}/staged/{state.pending}"
+            self._move_segments(state.replacing, self.data_path, f"{self.path}/retired")
+            self._move_segments(sorted(self._segments_in(staged)), staged, self.data_path)
             self._note(replace(state, pending=None, replacing=()))
+            self.publish()
         return state.schema is not None
 
-    def _change(self, arranged: DataFrame, periods: Collection[str], outcome: _State) -> None:
+    def publish(self) -> None:
+        """Make the table as it is now readable under its ``sql_name``, if it has one."""
+        if self.sql_name:
+            schema = StructType.fromJson(self._ready_state().schema)
+            segments = self._segments_in(self.data_path)
+            publish_table(self.spark, self.sql_name, self.data_path, schema, SEGMENT, segments)
+
+    def _change(
+        self, rows: DataFrame, replaced: Collection[str], outcome: _State, in_order: bool = False
+    ) -> None:
+        segment = F.concat(self._placement(outcome.grain), F.lit(f".{outcome.number + 1}"))
+        placed = rows.select("*", segment.alias(SEGMENT))
+        if outcome.grain and not in_order:
+            # Brings each period's rows together; adaptive execution splits a large period again.
+            placed = placed.hint("rebalance", SEGMENT)
         staged = self._files.new_folder(f"{self.path}/staged", "change")
         try:
-            self._write(arranged, staged.path, "errorifexists")
+            with _table_settings(rows.sparkSession):
+                placed.write.parquet(staged.path, partitionBy=SEGMENT)
+            marks = self._updated_marks(outcome, replaced, staged.path)
         except Exception:
             staged.remove()
             raise
-        replacing = sorted(self._periods_in(self._data).intersection(periods))
-        self._note(replace(outcome, pending=staged.path.rsplit("/", 1)[1], replacing=replacing))
+        pending = staged.path.rsplit("/", 1)[1]
+        self._note(replace(outcome, marks=marks, pending=pending, replacing=sorted(replaced)))
         self.recover()
         staged.remove()
 
-    def _overwrite_partitions(self, folder: str, periods: Sequence[str]) -> None:
-        schema = StructType.fromJson(self._state().schema)
-        refilled = self._periods_in(folder).intersection(periods)
-        for emptied in set(periods) - refilled:
-            no_rows = small_frame(self.spark, [], schema)
-            no_rows.write.parquet(_partition(self._data, emptied), "overwrite")
-        if refilled:
-            reader = self.spark.read.schema(schema.add(PERIOD, "string")).option("basePath", folder)
-            rows = reader.parquet(*(_partition(folder, period) for period in refilled))
-            self._write(rows, self._data, "overwrite", scope="dynamic")
-
-    def _period(self, grain: Grain | None) -> Column:
-        if grain is None:
-            return F.lit(UNDATED).alias(PERIOD)
-        if self._dated_by is None:
+    def _updated_marks(self, state: _State, replaced: Collection[str], staged: str) -> dict:
+        """The marks of the segments that stay, and those of the staged ones."""
+        marks = {
+            column: {name: most for name, most in noted.items() if name not in replaced}
+            for column, noted in state.marks.items()
+        }
+        if marks and self._segments_in(staged):
+            schema = StructType.fromJson(state.schema).add(SEGMENT, "string")
+            instants = {name for name in marks if schema[name].dataType == TimestampType()}
+            maxima = (F.max(F.unix_micros(name) if name in instants else name) for name in marks)
+            written = self._scan(schema, [staged]).groupBy(SEGMENT).agg(*maxima)
+            for name, *values in written.collect():
+                for column, most in zip(marks, values, strict=True):
+                    if most is not None:
+                        marks[column][name] = most
+        return marks
+
+    def _move_segments(self, segments: Sequence[str], source: str, target: str) -> None:
+        self._files.move_folders(source, target, [f"{SEGMENT}={name}" for name in segments])
+
+    def _read_segments(self, segments: Collection[str] | None) -> DataFrame:
+        schema = StructType.fromJson(self._ready_state().schema)
+        if segments is None:
+            return self._scan(schema.add(SEGMENT, "string"), [self.data_path]).drop(SEGMENT)
+        folders = [f"{self.data_path}/{SEGMENT}={name}" for name in sorted(segments)]
+        return self._scan(schema, folders) if folders else small_frame(self.spark, [], schema)
+
+    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        with _table_settings(self.spark):
+            return self.spark.read.schema(schema).parquet(*folders)
+
+    def _placement(self, grain: Grain | None) -> Column:
+        if grain and self._dated_by is None:
             raise ValueError(f"{self.path} is partitioned by date, so writing to it needs dated_by")
-        start = F.trunc(self._dated_by, "month") if grain == "month" else self._dated_by
-        return F.coalesce(start.cast("string"), F.lit(UNDATED)).alias(PERIOD)
+        return _period(self._dated_by, grain)
 
-    def _periods_in(self, folder: str) -> set[str]:
-        return {name.removeprefix(f"{PERIOD}=") for name in self._files.names(folder)}
+    def _segments_in(self, folder: str) -> set[str]:
+        return {name.removeprefix(f"{SEGMENT}=") for name in self._files.names(folder)}
+
+    def _segments_of(self, periods: Collection[str]) -> set[str]:
+        return {name for name in self._segments_in(self.data_path) if name.split(".")[0] in periods}
 
     def _lies_in_order(self, rows: DataFrame, grain: Grain | None) -> bool:
         """Whether tasks hold so few periods each that they can write files of a good size."""
-        files = rows.select(F.spark_partition_id().alias("task"), self._period(grain)).distinct()
+        files = rows.select(F.spark_partition_id().alias("task"), self._placement(grain)).distinct()
         n_files, n_tasks = files.agg(F.count("*"), F.count_distinct("task")).first()
         return n_files <= _MAX_FILES_PER_TASK * n_tasks
 
-    def _arranged(self, rows: DataFrame, grain: Grain | None, in_order: bool = False) -> DataFrame:
-        """Bring each period's rows together; adaptive execution splits a large period again."""
-        placed = rows.select("*", self._period(grain))
-        return placed if in_order or grain is None else placed.hint("rebalance", PERIOD)
-
-    def _write(self, rows: DataFrame, target: str, mode: str, scope: str = "static") -> None:
-        with setting(rows.sparkSession, *_TIMESTAMPS_WITH_STATISTICS):
-            rows.write.option("partitionOverwriteMode", scope).parquet(target, mode, PERIOD)
-
     def _widened(self, state: _State, rows: DataFrame) -> dict:
         schema = StructType.fromJson(state.schema)
-        for field in rows.schema.toNullable():
-            if field.name not in schema.names:
-                schema.add(field)
-            elif field.dataType != schema[field.name].dataType:
-                stored_type = schema[field.name].dataType.simpleString()
-                raise TypeError(f"{self.path} stores {field.name} as {stored_type}")
+        for new in rows.schema.toNullable():
+            if new.name not in schema.names:
+                schema.add(new)
+            elif new.dataType != schema[new.name].dataType:
+                stored_type = schema[new.name].dataType.simpleString()
+                raise TypeError(f"{self.path} stores {new.name} as {stored_type}")
         return schema.jsonValue()
 
-    def _claim(self) -> _State:
-        """The latest note. A first one marks the folder as a table, unless it holds other data."""
-        state = self._state()
-        if state.number:
-            return state
-        if self._files.exists(self._data):
-            raise FileExistsError(f"{self._data} exists and belongs to no table")
-        return self._note(state)
+    def _claim(self) -> None:
+        """A first note marks the folder as a table, unless it holds other data."""
+        if not self.version():
+            if self._files.exists(self.data_path):
+                raise FileExistsError(f"{self.data_path} exists and belongs to no table")
+            self._note(self._state())
 
     def _ready_state(self) -> _State:
         state = self._state()
@@ -281,11 +359,10 @@ class Table:
             self._last_seen = self._read_note(self._last_seen.number + 1)
         return self._last_seen
 
-    def _note(self, state: _State) -> _State:
+    def _note(self, state: _State) -> None:
         state = replace(state, number=state.number + 1)
         self._files.create(self._note_path(state.number), json.dumps(asdict(state)).encode())
         self._last_seen = state
-        return state
 
     def _read_note(self, number: int) -> _State:
         return _State(**json.loads(self._files.read_text(self._note_path(number))))
@@ -296,10 +373,25 @@ class Table:
 
 def write_side_by_side(spark: SparkSession, *writes: Callable[[], object]) -> list:
     """Run writes to different tables at once, and give their results."""
-    # Set here as well, so that the first write to end doesn't take the setting from the others.
-    with setting(spark, *_TIMESTAMPS_WITH_STATISTICS):
+    # Set here as well, so that the first write to end doesn't take the settings from the others.
+    with _table_settings(spark):
         return side_by_side(spark, *writes)
 
 
-def _partition(folder: str, period: str) -> str:
-    return f"{folder}/{PERIOD}={period}"
+@contextmanager
+def _table_settings(spark: SparkSession) -> Iterator[None]:
+    """By default, timestamps get no statistics to skip files by, and a listing takes a task per
+    folder."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    with (
+        setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"),
+        setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores),
+    ):
+        yield
+
+
+def _period(day: Column | str | None, grain: Grain | None) -> Column:
+    if grain is None:
+        return F.lit(UNDATED)
+    start = F.trunc(day, "month") if grain == "month" else F.to_date(day)
+    return F.coalesce(start.cast("string"), F.lit(UNDATED))

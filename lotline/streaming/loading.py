@@ -1,4 +1,4 @@
-"""The daily load as two streams: from CSV files to the landing table, and on to the history."""
+"""The daily load as streams: from CSV files to the landing table, the history or all models."""
 
 from collections.abc import Callable
 from datetime import UTC, datetime
@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from lotline.plans.history import merge_newest_loads
 from lotline.plans.landing import Landing
 from lotline.plans.staging import DEFAULT_DISTRICT, Source, stage_listings
+from lotline.plans.warehouse import Warehouse
 from lotline.sources.deliveries import Delivery
 from lotline.sources.table import Table
-from lotline.streaming.runner import start_batches, watch
+from lotline.streaming.runner import parquet_stream, start_batches, watch
 
 
 def start_ingest(
@@ -23,6 +24,7 @@ def start_ingest(
     clock: Callable[[], datetime] = lambda: datetime.now(UTC),
     files_per_batch: int = 1000,
     every: str | None = None,
+    after_load: Callable[[], None] = lambda: None,
 ) -> StreamingQuery:
     """Load the CSV files that appear in ``folder``, storing each scrape once.
 
@@ -36,12 +38,34 @@ def start_ingest(
         paths = [path for _, path in sorted(batch.collect())]
         numbered = (Delivery(path, number) for number, path in enumerate(paths, start=1))
         landing.load(list(map(describe, paths) if describe else numbered), clock())
+        after_load()
 
     listing = "path string, modificationTime timestamp, length bigint, content binary"
     files = watch(landing.spark, files_per_batch).format("binaryFile").schema(listing).load(folder)
     return start_batches(files.select("modificationTime", "path"), load, checkpoint, every)
 
 
+def start_warehouse(
+    folder: str, warehouse: Warehouse, checkpoint: str, **options: object
+) -> StreamingQuery:
+    """Keep all layers current from ``folder``, with the options of ``start_ingest``."""
+    if not warehouse.district_rules.exists():
+        raise ValueError("the warehouse needs district rules, which a first refresh can give it")
+    absorb = warehouse.absorb_landed
+    return start_ingest(folder, warehouse.landing, checkpoint, after_load=absorb, **options)
+
+
+def staged_stream(warehouse: Warehouse, files_per_batch: int | None = None) -> DataFrame:
+    """Every row that lands in a warehouse, cleaned, exactly once.
+
+    The landing table is only ever appended to. The history is no such source, because a merge
+    writes old rows into new files.
+    """
+    table = warehouse.landing.listings
+    schema = table.read(()).schema
+    return warehouse.stage(parquet_stream(table.spark, table.data_path, schema, files_per_batch))
+
+
 def start_history_upsert(
     landed: DataFrame,
     rules: DataFrame,

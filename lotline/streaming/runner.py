@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.types import StructType
 
 # Spark would otherwise ignore a new file whose modification time is over a week behind the others.
 _NO_AGE_LIMIT = "36500d"
@@ -16,7 +17,7 @@ def watch(spark: SparkSession, files_per_batch: int | None = None) -> DataStream
 
 
 def parquet_stream(
-    spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of the Parquet files that appear anywhere below a folder, in a declared schema."""
     return watch(spark, files_per_batch).schema(schema).parquet(folder, recursiveFileLookup=True)

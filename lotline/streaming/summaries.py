@@ -1,25 +1,27 @@
-"""Live summaries of a stream of history rows.
+"""Live summaries of a stream of cleaned snapshots.
 
 What is one row per property is kept in Spark's state store. What grows with time, such as sightings
 and sessions, is kept in partitioned tables, of which a batch rewrites only the parts it touches.
 """
 
 from abc import ABC, abstractmethod
-from datetime import timedelta
+from datetime import date, timedelta
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lotline.functions.times import utc_date
+from lotline.functions.times import month_start, utc_date
 from lotline.operators.columns import all_present
 from lotline.operators.joins import null_safe_join
 from lotline.operators.sessions import merge_sessions, session_pieces
 from lotline.plans.snapshots import has_asking_price
+from lotline.plans.warehouse import Warehouse
 from lotline.schemas import AMOUNT
 from lotline.sources.scratch import Scratch
-from lotline.sources.table import Grain, Table
+from lotline.sources.table import UNDATED, Grain, Table
+from lotline.streaming.loading import staged_stream
 from lotline.streaming.runner import start_batches
 
 
@@ -28,15 +30,19 @@ class LiveSummary(ABC):
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, path: str, grain: Grain | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, grain: Grain = "day") -> None:
         self.table = Table(spark, f"{path}/table", self.dated_by(), grain)
         self._checkpoint = f"{path}/checkpoint"
 
     def start(self, snapshots: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume following a stream of history rows."""
+        """Start or resume following a stream in which each cleaned snapshot comes once."""
         stream = self.prepare(snapshots)
         return start_batches(stream, self.apply_batch, self._checkpoint, every, self.output_mode)
 
+    def follow(self, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+        """Start or resume following all that lands in a warehouse."""
+        return self.start(staged_stream(warehouse), every)
+
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Update the table from one prepared batch, unless the table already includes it."""
         with Scratch(self.table.spark, "batch") as scratch:
@@ -58,6 +64,15 @@ class LiveSummary(ABC):
     def merge(self, rows: DataFrame, scratch: Scratch, change_id: str) -> None:
         """Work a batch into the table, as one change that carries ``change_id``."""
 
+    def _periods_in_months(self, rows: DataFrame) -> set[str]:
+        """The stored periods that lie in any of the rows' ``months``, and the undated one.
+
+        The state holds the few months in which a property was seen. Its stored row is in one.
+        """
+        months = rows.select(F.explode("months")).distinct().collect()
+        wanted = {month.isoformat()[:7] for (month,) in months}
+        return {UNDATED, *(period for period in self.table.periods() if period[:7] in wanted)}
+
 
 class LatestListings(LiveSummary):
     """Each property's most recent snapshot, and how many rows have come for it."""
@@ -73,12 +88,17 @@ class LatestListings(LiveSummary):
         return (
             snapshots.where(all_present("property_id"))
             .groupBy("property_id")
-            .agg(F.max_by(F.struct(*shown), recency).alias("latest"), F.count("*").alias("n_rows"))
-            .select("property_id", "latest.*", "n_rows")
+            .agg(
+                F.max_by(F.struct(*shown), recency).alias("latest"),
+                F.count("*").alias("n_rows"),
+                F.collect_set(month_start("snapshot_date")).alias("months"),
+            )
+            .select("property_id", "latest.*", "n_rows", "months")
         )
 
     def merge(self, rows: DataFrame, scratch: Scratch, change_id: str) -> None:
-        self.table.upsert(rows, ["property_id"], change_id=change_id)
+        within = self._periods_in_months(rows)
+        self.table.upsert(rows.drop("months"), ["property_id"], within=within, change_id=change_id)
 
 
 class PriceDropWatch(LiveSummary):
@@ -90,7 +110,7 @@ class PriceDropWatch(LiveSummary):
         self,
         spark: SparkSession,
         path: str,
-        grain: Grain | None = None,
+        grain: Grain = "day",
         threshold: Decimal = Decimal("0.95"),
     ) -> None:
         super().__init__(spark, path, grain)
@@ -107,6 +127,7 @@ class PriceDropWatch(LiveSummary):
                 F.max("price").alias("peak_price"),
                 F.max_by("price", F.struct("extracted_at", "row_id")).alias("current_price"),
                 F.max("extracted_at").alias("last_seen"),
+                F.collect_set(month_start(utc_date("extracted_at"))).alias("months"),
             )
         )
 
@@ -115,7 +136,8 @@ class PriceDropWatch(LiveSummary):
         drop = (peak - current).cast(AMOUNT).alias("drop_amount")
         fallen = rows.where(current <= peak * self.threshold)
         entries = fallen.select("property_id", peak, current, drop, "last_seen")
-        self.table.upsert(entries, ["property_id"], remove=rows, change_id=change_id)
+        within = self._periods_in_months(rows)
+        self.table.upsert(entries, ["property_id"], within=within, remove=rows, change_id=change_id)
 
 
 class DailyActivity(LiveSummary):
@@ -127,7 +149,7 @@ class DailyActivity(LiveSummary):
 
     _GROUP = ("scrape_day", "district", "listing_status")
 
-    def __init__(self, spark: SparkSession, path: str, grain: Grain | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, grain: Grain = "day") -> None:
         super().__init__(spark, path, grain)
         self._sightings = Table(spark, f"{path}/sightings", self.dated_by(), grain)
 
@@ -154,8 +176,7 @@ class DailyActivity(LiveSummary):
             F.min("price").alias("min_price"),
             F.max("price").alias("max_price"),
         )
-        saved = scratch.save(summary)
-        self.table.upsert(saved, ["scrape_day"], key_fixes_date=True, change_id=change_id)
+        self.table.upsert(summary, ["scrape_day"], key_fixes_date=True, change_id=change_id)
 
 
 class ListingSessions(LiveSummary):
@@ -165,7 +186,7 @@ class ListingSessions(LiveSummary):
         self,
         spark: SparkSession,
         path: str,
-        grain: Grain | None = None,
+        grain: Grain = "day",
         gap: timedelta = timedelta(days=14),
     ) -> None:
         super().__init__(spark, path, grain)
@@ -180,7 +201,14 @@ class ListingSessions(LiveSummary):
 
     def merge(self, rows: DataFrame, scratch: Scratch, change_id: str) -> None:
         pieces = session_pieces(rows, "property_id", "extracted_at", self.gap)
+        reachable = None
         if self.table.exists():
-            pieces = pieces.unionByName(self.table.read().join(pieces, "property_id", "left_semi"))
-        sessions = scratch.save(merge_sessions(pieces, "property_id", self.gap))
-        self.table.upsert(sessions, ["property_id"], change_id=change_id)
+            # A session that ended more than the gap before the batch's first event cannot grow.
+            reach = F.date_sub(F.min(utc_date("extracted_at")), self.gap.days + 1)
+            first_day = rows.agg(reach).first()[0]
+            recent = self.table.read(self.table.periods_between(first_day or date.max, date.max))
+            reachable = scratch.save(recent.join(pieces, "property_id", "left_semi"))
+            pieces = pieces.unionByName(reachable)
+        sessions = merge_sessions(pieces, "property_id", self.gap)
+        key = ["property_id", "last_seen"]
+        self.table.upsert(sessions, key, key_fixes_date=True, remove=reachable, change_id=change_id)

@@ -1,6 +1,8 @@
 """Small conveniences for looking at results, plans and stored files."""
 
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -10,7 +12,7 @@ class Crash(Exception):
     """Stands for a job that is killed."""
 
 
-def crash(*_arguments: object) -> None:
+def crash(*_arguments: object, **_options: object) -> None:
     """Stands in for a step at which the job is killed."""
     raise Crash
 
@@ -36,6 +38,20 @@ def data_files(table_path: str | Path) -> set[str]:
     return {str(path.relative_to(data)) for path in data.rglob("*.parquet")}
 
 
+@contextmanager
+def unreadable(table_path: str | Path, *periods: str) -> Iterator[None]:
+    """Spoil the files of some periods for a while, so that a job that opens them fails."""
+    data = Path(table_path, "data")
+    files = [file for period in periods for file in data.glob(f"*={period}*/*.parquet")]
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 def write_csv(path: Path, *lines: str, line_end: str = "\n") -> str:
     """Write the lines to a file, byte for byte, and give its path."""
     path.parent.mkdir(parents=True, exist_ok=True)

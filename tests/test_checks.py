@@ -5,9 +5,10 @@ from datetime import timedelta
 
 import pytest
 
-from lotline.quality import checks
+from lotline.quality import checks, queries
+from lotline.quality.suite import Suite, run_declared_checks
 from lotline.session import small_frame
-from tests.support.helpers import rows_of
+from tests.support.helpers import plan_of, rows_of, values_of, write_csv
 from tests.support.tables import at
 
 
@@ -33,13 +34,13 @@ def test_a_suite_counts_the_failures_of_every_check(models):
     report = checks.QualityReport.of(checks.check_results(suite, models))
     assert rows_of(report.results) == Counter(
         [
-            ("child", "not_null", "gone", None, "error"),
-            ("child", "not_null", "id", 3, "fail"),
-            ("child", "unique", "id", 2, "fail"),
-            ("child", "unique_combination", "id,kind", 2, "fail"),
-            ("child", "accepted_values", "kind", 2, "fail"),
-            ("child", "relationships", "id", 3, "fail"),
-            ("parent", "not_null", "n", 0, "pass"),
+            ("child", "not_null", "gone", None, None, "invalid"),
+            ("child", "not_null", "id", 3, 3, "fail"),
+            ("child", "unique", "id", 2, 4, "fail"),
+            ("child", "unique_combination", "id,kind", 2, 5, "fail"),
+            ("child", "accepted_values", "kind", 2, 3, "fail"),
+            ("child", "relationships", "id", 3, 3, "fail"),
+            ("parent", "not_null", "n", 0, 0, "pass"),
         ]
     )
     assert not report.passed
@@ -47,6 +48,40 @@ def test_a_suite_counts_the_failures_of_every_check(models):
         report.raise_if_failed()
 
 
+def test_the_warehouses_checks_read_each_model_once(spark, sample_dir, monkeypatch):
+    planned, check_results = [], checks.check_results
+    monkeypatch.setattr(
+        checks, "check_results", lambda *given: planned.append(check_results(*given)) or planned[0]
+    )
+    assert queries.quality_report(spark, sample_dir).count() == 23
+    assert plan_of(planned[0]).count("FileScan") == 7
+
+
+def test_checks_declared_in_a_file_keep_their_failing_rows(spark, models, tmp_path):
+    declared = write_csv(
+        tmp_path / "checks.toml",
+        "[child]",
+        'unique_combination = [["id", "kind"]]',
+        'accepted_values.kind = ["x", "X", ""]',
+        'relationships.id = { table = "parent", column = "id" }',
+        "[nowhere]",
+        "freshness.loaded = {}",
+    )
+    report = run_declared_checks(declared, models, at("2025-08-01"), str(tmp_path / "bad"))
+    assert values_of(report.results, "status") == ["fail", "fail", "invalid", "pass"]
+    kept = {path.parent.name: spark.read.parquet(str(path)) for path in tmp_path.glob("bad/*/*/*")}
+    assert {name: values_of(rows, "id") for name, rows in kept.items()} == {
+        "unique_combination": [None, None, None, "a", "a"],
+        "relationships": ["b", "c", "c"],
+    }
+
+
+@pytest.mark.parametrize("line", ['not_nul = ["a"]', 'unique = "a"', "freshness.a.warn_after = 2"])
+def test_a_mistyped_declaration_is_refused(spark, tmp_path, line):
+    with pytest.raises(ValueError, match="declares child wrongly"):
+        Suite.read(spark, write_csv(tmp_path / "checks.toml", "[child]", line))
+
+
 def test_a_clean_suite_passes(models):
     report = checks.QualityReport.of(checks.check_results([checks.Unique("parent", "n")], models))
     assert report.passed

@@ -28,7 +28,7 @@ def rows(spark):
 
 @pytest.fixture
 def history(spark, tmp_path):
-    return history_table(spark, str(tmp_path / "history"), "day")
+    return history_table(spark, str(tmp_path / "history"))
 
 
 def row_ids(table):

@@ -13,7 +13,7 @@ from lotline.session import setting
 from lotline.sources import deliveries as reader
 from lotline.sources.deliveries import CsvFormat, Delivery, resolve_deliveries, scan_deliveries
 from lotline.sources.files import Files
-from tests.support.helpers import Crash, crash, data_files, rows_of, values_of, write_csv
+from tests.support.helpers import Crash, crash, data_files, plan_of, rows_of, values_of, write_csv
 from tests.support.tables import at
 
 HEADER = "property_id,extracted_at,price,address"
@@ -97,7 +97,7 @@ def test_records_survive_being_cut_into_splits(spark, scratch, tmp_path, split_b
 def test_a_scan_survives_losing_its_cache_and_a_change_of_split_size(
     spark, scratch, tmp_path, monkeypatch
 ):
-    place_splits, split_size = reader._place_splits, "spark.sql.files.maxPartitionBytes"
+    second_pass, split_size = reader._parsed, "spark.sql.files.maxPartitionBytes"
 
     def lose_executors_between_the_passes(*arguments):
         cached = list(spark.sparkContext._jsc.getPersistentRDDs().values())
@@ -105,9 +105,9 @@ def test_a_scan_survives_losing_its_cache_and_a_change_of_split_size(
         for blocks in cached:
             blocks.unpersist(True)
         spark.conf.set(split_size, "170")
-        return place_splits(*arguments)
+        return second_pass(*arguments)
 
-    monkeypatch.setattr(reader, "_place_splits", lose_executors_between_the_passes)
+    monkeypatch.setattr(reader, "_parsed", lose_executors_between_the_passes)
     write_csv(tmp_path / "a.csv", HEADER, *(f'{n},t,5,"two\nlines"' for n in range(100)))
     with setting(spark, split_size, "300"):
         found = scan(spark, scratch, str(tmp_path))
@@ -121,12 +121,53 @@ def test_only_a_record_without_any_character_is_empty(spark, scratch, tmp_path):
     assert found == [(" ",), ("\t",), (None,), (None,), ("\0x",), ("property_id",)]
 
 
-def test_a_stray_quote_never_swallows_records_silently(spark, scratch, tmp_path):
-    write_csv(tmp_path / "a.csv", HEADER, '1,t,5,12" tiles', "2,t,5,x", '3,t,5" or 6,7" tiles')
-    write_csv(tmp_path / "b.csv", HEADER, '4,t,5,12"', "5,t,5,x", '6,t,5,12"', "7,t,5,y")
-    found = scan(spark, scratch, str(tmp_path))
-    assert values_of(found.records, "address") == ['12" tiles', '7" tiles', "x", "y"]
-    assert values_of(found.problems, "csv_text") == ['4,t,5,12"\n5,t,5,x\n6,t,5,12"']
+@pytest.mark.parametrize("split_bytes", [9, 1_000_000])
+def test_a_quote_opens_a_field_only_at_its_start(spark, tmp_path, split_bytes):
+    drops, landing = tmp_path / "drops", Landing(spark, str(tmp_path / "raw"))
+    write_csv(drops / "a.csv", HEADER, '1,tiles 12",5,a', "2,t,5,b", '3,t,5,"c"d"')
+    write_csv(drops / "b.csv", HEADER, '4,t,5,12"', '5,t,5,"e\n"', '6,t,5,7"', "7,t,5,f")
+    with setting(spark, "spark.sql.files.maxPartitionBytes", str(split_bytes)):
+        audits = landing.load(str(drops), CLOCK)
+    assert [(audit.rows_read, audit.rows_inserted) for audit in audits] == [(3, 3), (4, 4)]
+    stored = [address for (address,) in in_order(landing.listings.read(), "row_id", "address")]
+    assert stored == ["a", "b", 'cd"', '12"', "e\n", '7"', "f"]
+
+
+def test_any_mess_of_quotes_is_read_as_the_csv_module_reads_it(spark, scratch, tmp_path):
+    body = "".join(random.Random(5).choices('""a,\n\n', k=3000)) + 'a"\n'
+    write_csv(tmp_path / "a.csv", HEADER, body)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "200"):
+        found = scan(spark, scratch, str(tmp_path))
+    records = [record for record in csv.reader(body.splitlines(keepends=True)) if record]
+    sound = [tuple(cell or None for cell in [*r, "", "", ""][:4]) for r in records if len(r) <= 4]
+    assert in_order(found.records, "position", *HEADER.split(",")) == sound
+    assert found.problems.count() == len(records) - len(sound)
+
+
+def test_a_huge_header_bare_returns_and_a_file_in_parts(spark, scratch, tmp_path):
+    unknown = "".join(f"unknown_{number}," for number in range(100_000))
+    wide = write_csv(tmp_path / "a", unknown + HEADER, "," * 100_000 + "1,t,5,wide")
+    old = write_csv(tmp_path / "b", HEADER, "2,t,5,old", "3,t,5,older", line_end="\r")
+    start = write_csv(tmp_path / "d", HEADER, '4,t,5,"in')
+    rest = [write_csv(tmp_path / "c", 'parts"', "5,t,5,last")]
+    files = [Delivery(wide, 1), Delivery(old, 2), Delivery(start, 3, continued_in=rest)]
+    found = in_order(scan(spark, scratch, files).records, "position", "file_id", "address")
+    assert found == [(1, "wide"), (2, "old"), (2, "older"), (3, "in\nparts"), (3, "last")]
+
+
+def test_records_of_one_line_are_never_shuffled(spark, scratch, tmp_path, monkeypatch):
+    plans, save = [], scratch.save
+    monkeypatch.setattr(scratch, "save", lambda rows: plans.append(plan_of(rows)) or save(rows))
+    scan(spark, scratch, write_csv(tmp_path / "a.csv", HEADER, '1,t,5,"a, b"'))
+    assert len(plans) == 1 and "partitioning" not in plans[0]
+
+
+def test_unknown_columns_can_be_kept_whatever_their_names(spark, scratch, tmp_path):
+    write_csv(tmp_path / "a", f"{HEADER},City,city,a.b `c`,file_id,,row_id", "1,t,5,,A,B,C,D,E,F")
+    records = scan(spark, scratch, str(tmp_path), CsvFormat(keep_unknown=True)).records
+    row = records.first()
+    kept = {name: row[column] for column, name in reader.unknown_columns(records).items()}
+    assert (kept, row.city) == ({"City": "A", "a.b `c`": "C", "file_id": "D"}, "B")
 
 
 def test_a_suppliers_own_names_and_markers(spark, scratch, tmp_path):
@@ -174,7 +215,8 @@ def test_each_scrape_is_stored_once_and_the_first_record_wins(spark, tmp_path):
 
 
 def test_a_later_load_appends_above_the_stored_row_ids(spark, tmp_path):
-    landing = Landing(spark, str(tmp_path / "raw"), grain="day")
+    elsewhere = iter([None, 1000])
+    landing = Landing(spark, str(tmp_path / "raw"), ids_taken=lambda: next(elsewhere))
     landing.load(write_csv(tmp_path / "a.csv", HEADER, "1,2025-07-01,5,old"), CLOCK)
     files = data_files(landing.listings.path)
 
@@ -185,7 +227,7 @@ def test_a_later_load_appends_above_the_stored_row_ids(spark, tmp_path):
         "1,2025-07-01,5,again",
         "1,2025-07-01,4,cut",
     )
-    landing.load([Delivery(path, 1, snapshot_date=date(2025, 7, 2))], CLOCK, row_ids_above=1000)
+    landing.load([Delivery(path, 1, snapshot_date=date(2025, 7, 2))], CLOCK)
     added = landing.listings.read().where("row_id > 1000")
     assert in_order(added, "row_id", "address", "snapshot_date") == [
         ("new", "2025-07-02"),
@@ -199,7 +241,7 @@ def test_an_interrupted_load_is_completed_by_repeating_it(spark, tmp_path, monke
     landing.load(write_csv(tmp_path / "a.csv", HEADER, "1,t,5"), CLOCK)
     second = write_csv(tmp_path / "b.csv", HEADER, "2,t,5", "3,t,5,too,long")
     with monkeypatch.context() as patch, pytest.raises(Crash):
-        patch.setattr(Files, "move_files", crash)
+        patch.setattr(Files, "move_folders", crash)
         landing.load(second, CLOCK)
 
     landing.load(second, CLOCK)

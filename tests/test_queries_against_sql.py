@@ -3,6 +3,7 @@
 import pytest
 
 from lotline.catalog import available_queries
+from lotline.operators import joins
 from lotline.specs import sql_specs
 from tests.support.compare import assert_matches_sql
 
@@ -12,7 +13,10 @@ SPECS = sql_specs()
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in SPECS])
-def test_query_matches_its_sql(spark, request, name, tables):
+def test_query_matches_its_sql(spark, request, monkeypatch, name, tables):
+    if tables == "awkward_dir":
+        # These few keys are all hot, so the joins are salted as they would be on large tables.
+        monkeypatch.setattr(joins, "SMALL_INPUT_BYTES", -1)
     data_dir = request.getfixturevalue(tables)
     assert_matches_sql(QUERIES[name](spark, data_dir), SPECS[name], data_dir)
 

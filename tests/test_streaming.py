@@ -21,7 +21,7 @@ from lotline.streaming.summaries import (
     ListingSessions,
     PriceDropWatch,
 )
-from tests.support.helpers import Crash, crash, rows_of, values_of, write_csv
+from tests.support.helpers import Crash, crash, rows_of, unreadable, values_of, write_csv
 from tests.support.tables import arrow_table, at, frame, snapshot
 
 
@@ -105,7 +105,7 @@ def test_a_repeated_scrape_is_one_sighting_however_late_it_comes(follow):
 def test_daily_activity_resumes_after_a_crash_between_its_two_tables(follow, monkeypatch):
     follow(DailyActivity, scraped(1, "a", "2025-01-01"))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Files, "move_files", crash)
+        patch.setattr(Files, "move_folders", crash)
         follow(DailyActivity, scraped(2, "b", "2025-01-01"))
     assert values_of(follow(DailyActivity), "sightings") == [2]
 
@@ -124,6 +124,16 @@ def test_a_late_row_joins_two_sessions_and_counts_once(follow):
     ]
 
 
+@pytest.mark.parametrize("kind", [LatestListings, PriceDropWatch, DailyActivity, ListingSessions])
+def test_a_small_batch_opens_only_the_periods_that_it_can_affect(follow, tmp_path, kind):
+    old = [scraped(1, "old", "2024-01-01"), scraped(2, "old", "2024-01-02", 50)]
+    before = follow(kind, *old, scraped(3, "a", "2025-02-27"), scraped(4, "a", "2025-02-28", 50))
+    n_before = before.count()
+    with unreadable(tmp_path / "live" / "table", "2024"):
+        after = follow(kind, scraped(5, "a", "2025-03-01", 40))
+    assert after.count() == n_before + (kind is DailyActivity)
+
+
 def test_ingest_takes_new_files_of_any_layout_and_age(spark, tmp_path):
     inbox, landing = tmp_path / "in box", Landing(spark, str(tmp_path / "raw"))
 

@@ -12,9 +12,17 @@ from pyspark.sql import functions as F
 from lotline.session import small_frame
 from lotline.sources import table as table_module
 from lotline.sources.files import Files
-from lotline.sources.scratch import Scratch, checkpoint_root
+from lotline.sources.scratch import Scratch, checkpoint_root, releasing_scratch
 from lotline.sources.table import Table, TableNotReadyError
-from tests.support.helpers import Crash, crash, data_files, rows_of, values_of, write_csv
+from tests.support.helpers import (
+    Crash,
+    crash,
+    data_files,
+    rows_of,
+    unreadable,
+    values_of,
+    write_csv,
+)
 from tests.support.tables import at
 
 JANUARY, FEBRUARY, MARCH = date(2025, 1, 5), date(2025, 2, 5), date(2025, 3, 5)
@@ -23,7 +31,7 @@ SCHEMA = "key string, day date, value int"
 
 @pytest.fixture(params=["day", "month"])
 def table(spark, tmp_path, request):
-    stored = Table(spark, str(tmp_path / "a table"), "day", request.param)
+    stored = Table(spark, str(tmp_path / "a table"), "day", request.param, marked=["value"])
     rows = [("a", JANUARY, 1), ("b", FEBRUARY, 2), ("b", FEBRUARY, 3), (None, None, 4)]
     stored.overwrite(small_frame(spark, rows, SCHEMA))
     return stored
@@ -69,7 +77,7 @@ def test_reading_periods_opens_only_their_files(table):
 
 
 def test_a_change_that_stops_half_way_is_hidden_and_then_finished(spark, table, monkeypatch):
-    monkeypatch.setattr(table, "_overwrite_partitions", crash)
+    monkeypatch.setattr(table, "_move_segments", crash)
     with pytest.raises(Crash):
         table.upsert(
             small_frame(spark, [("b", FEBRUARY, 5), ("c", MARCH, 9)], SCHEMA),
@@ -85,20 +93,74 @@ def test_a_change_that_stops_half_way_is_hidden_and_then_finished(spark, table,
     assert restarted.last_change_id() == "x"
 
 
-def test_an_append_that_stops_half_way_is_finished_without_doubling_rows(spark, table, monkeypatch):
-    move_files = Files.move_files
+@pytest.mark.parametrize("moves", range(3))
+def test_a_change_that_stops_between_any_two_moves_is_finished(spark, table, monkeypatch, moves):
+    move_folders, allowed = Files.move_folders, iter(range(moves))
 
-    def move_and_crash(*arguments):
-        move_files(*arguments)
-        crash()
+    def move_and_crash(files, source, target, names):
+        for name in names:
+            if next(allowed, None) is None:
+                crash()
+            move_folders(files, source, target, [name])
 
     with monkeypatch.context() as patch, pytest.raises(Crash):
-        patch.setattr(Files, "move_files", move_and_crash)
-        table.append(small_frame(spark, [("c", JANUARY, 5), ("d", MARCH, 6)], SCHEMA))
+        patch.setattr(Files, "move_folders", move_and_crash)
+        table.upsert(small_frame(spark, [("c", JANUARY, 5), ("d", MARCH, 6)], SCHEMA), ["key"])
     table.append(small_frame(spark, [("e", MARCH, 7)], SCHEMA))
     assert values_of(table.read(), "value") == [1, 2, 3, 4, 5, 6, 7]
 
 
+def test_a_folder_that_was_moved_in_part_is_completed(spark, tmp_path):
+    for name in ("from/a/2", "to/a/1"):
+        write_csv(tmp_path / name, name)
+    Files(spark).move_folders(str(tmp_path / "from"), str(tmp_path / "to"), ["a", "gone"])
+    assert Files(spark).names(str(tmp_path / "to" / "a")) == ["1", "2"]
+
+
+def test_marks_take_no_scan_and_fall_when_their_rows_go(spark, table):
+    table.append(small_frame(spark, [("c", MARCH, 9)], SCHEMA))
+    with unreadable(table.path, "2025", "undated"):
+        assert Table(spark, table.path).high_water_mark("value") == 9
+    with unreadable(table.path, "2025-01", "2025-02"):
+        assert values_of(table.read_above("value", 3), "value") == [4, 9]
+    assert values_of(table.read_above("value", 3, or_at=True), "value") == [3, 4, 9]
+    table.upsert(small_frame(spark, [("c", MARCH, 0)], SCHEMA), ["key"])
+    assert table.high_water_mark("value") == 4
+
+
+def test_a_delta_is_computed_once_and_its_files_are_only_moved(spark, table, tmp_path, monkeypatch):
+    evaluations, staged, recover = spark.sparkContext.accumulator(0), set(), table.recover
+
+    def counted(value):
+        evaluations.add(1)
+        return value
+
+    def note_staged_files():
+        staged.update(file.stat().st_ino for file in tmp_path.glob("*/staged/**/*.parquet"))
+        return recover()
+
+    monkeypatch.setattr(table, "recover", note_staged_files)
+    delta = spark.range(1).select(F.lit("b"), F.lit(FEBRUARY), F.udf(counted, "int")("id"))
+    table.upsert(delta.toDF("key", "day", "value"), ["key"])
+    assert evaluations.value == 1
+    assert staged == {file.stat().st_ino for file in tmp_path.glob("*/data/*-02-*/*.parquet")}
+
+
+def test_another_session_sees_every_change_under_the_tables_name(spark, table):
+    table.sql_name, reader = f"by_{table.grain()}.things", spark.newSession()
+    table.publish()
+    assert values_of(reader.table(table.sql_name), "value") == [1, 2, 3, 4]
+    table.upsert(small_frame(spark, [("b", FEBRUARY, 5)], SCHEMA), ["key"])
+    table.append(small_frame(spark, [("c", JANUARY, 6, True)], f"{SCHEMA}, flag boolean"))
+    assert values_of(reader.table(table.sql_name), "value") == [1, 4, 5, 6]
+    assert "flag" in spark.newSession().table(table.sql_name).columns
+
+    rival = Table(spark, f"{table.path} too")
+    rival.sql_name = table.sql_name
+    with pytest.raises(ValueError, match="another table"):
+        rival.overwrite(spark.range(1))
+
+
 @pytest.mark.parametrize("day_of_row", ["id div 100", "id % 12"])
 def test_each_day_gets_one_file_whether_or_not_rows_lie_in_date_order(
     spark, tmp_path, monkeypatch, day_of_row
@@ -154,13 +216,20 @@ def test_instants_are_stored_with_statistics_and_come_back_exactly(spark, tmp_pa
     assert footer.row_group(0).column(0).statistics.max == moment
 
 
-def test_a_table_built_from_much_input_gets_daily_partitions(spark, table, tmp_path, monkeypatch):
-    small, large = (Table(spark, str(tmp_path / name), "day") for name in ("small", "large"))
-    small.overwrite(table.read())
-    monkeypatch.setattr(table_module, "DAILY_PARTITIONS_FROM_BYTES", 1000)
-    large.overwrite(table.read())
-    assert "2025-01-01" in small.periods_between(JANUARY, JANUARY)
-    assert "2025-01-05" in large.periods_between(JANUARY, JANUARY)
+def test_a_table_is_split_by_day_unless_told_otherwise_and_keeps_its_grain(spark, table, tmp_path):
+    fresh, reopened = Table(spark, str(tmp_path / "fresh"), "day"), Table(spark, table.path, "day")
+    before = table.periods()
+    for each in (fresh, reopened):
+        each.overwrite(table.read())
+    assert fresh.periods() == {"2025-01-05", "2025-02-05", "undated"}
+    assert reopened.periods() == before
+
+
+def test_scratch_space_that_outlives_its_job_can_be_released(spark):
+    with releasing_scratch():
+        scratch = Scratch(spark, "test")
+        scratch.save(spark.range(1))
+    assert not Files(spark).exists(scratch.path)
 
 
 def test_scratch_space_lies_in_the_checkpoint_folder_and_is_removed(spark):

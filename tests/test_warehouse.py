@@ -5,16 +5,35 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from lotline.analytics import queries as reports
 from lotline.cli import main
+from lotline.plans.facts import latest_facts
+from lotline.plans.history import latest_listings
+from lotline.plans.listing_star import ListingStar
 from lotline.plans.warehouse import Warehouse
-from lotline.sources.deliveries import Delivery
-from lotline.sources.inputs import read_rules_file
-from tests.support.helpers import Crash, crash, rows_of, values_of, write_csv
+from lotline.quality.suite import Suite
+from lotline.sources.deliveries import CsvFormat, Delivery, column_for
+from lotline.sources.inputs import read_history, read_landing, read_rules, read_rules_file
+from lotline.streaming.loading import start_warehouse
+from lotline.streaming.summaries import LatestListings
+from tests.support.compare import assert_same_rows
+from tests.support.helpers import (
+    Crash,
+    crash,
+    data_files,
+    rows_of,
+    unreadable,
+    values_of,
+    write_csv,
+)
 from tests.support.tables import at
 
 HEADER = "property_id,extracted_at,price,listing_status,address"
 MONDAY, TUESDAY = at("2025-08-04T23:00"), at("2025-08-05T23:00")
+WEDNESDAY = at("2025-08-06T23:00")
+VIEWS = ("silver.staged_listings", "silver.listing_latest", "gold.fact_latest")
 
 
 @pytest.fixture
@@ -32,11 +51,25 @@ def monday_file(tmp_path):
     )
 
 
+@pytest.fixture
+def open_warehouse(spark, tmp_path):
+    """Opens the same warehouse anew, as a later job would, and without data checks."""
+    return lambda **options: Warehouse(spark, str(tmp_path / "house"), checks=Suite(), **options)
+
+
+@pytest.fixture
+def warehouse(spark, open_warehouse, rules_file, monday_file):
+    """A warehouse that holds Monday's two listings."""
+    built = open_warehouse()
+    built.refresh(monday_file, MONDAY, read_rules_file(spark, rules_file))
+    return built
+
+
 def test_a_refresh_that_crashes_in_a_merge_is_finished_by_the_next(
     spark, tmp_path, rules_file, monday_file, monkeypatch
 ):
     location = str(tmp_path / "warehouse")
-    warehouse = Warehouse(spark, location, grain="day")
+    warehouse = Warehouse(spark, location)
     with pytest.raises(ValueError, match="district rules"):
         warehouse.refresh(monday_file, MONDAY)
     report = warehouse.refresh(monday_file, MONDAY, read_rules_file(spark, rules_file))
@@ -49,7 +82,7 @@ def test_a_refresh_that_crashes_in_a_merge_is_finished_by_the_next(
         tmp_path / "tuesday.csv", HEADER, "1,2025-08-05T21:00:00Z,440000,AUCTION,1 Quay Rd"
     )
     deliveries = [Delivery(correction, 1, snapshot_date=MONDAY.date()), Delivery(tuesday, 2)]
-    monkeypatch.setattr(warehouse.history, "_overwrite_partitions", crash)
+    monkeypatch.setattr(warehouse.history, "_move_segments", crash)
     with pytest.raises(Crash):
         warehouse.refresh(deliveries, TUESDAY)
 
@@ -62,8 +95,7 @@ def test_a_refresh_that_crashes_in_a_merge_is_finished_by_the_next(
     assert rows_of(current, "property_id", "price", "district", "fact_rows") == Counter(
         [("1", Decimal(440000), "The Quays", 2), ("2", Decimal(310000), "Ash", 1)]
     )
-    views = ("silver_staged_listings", "silver_listing_latest", "gold_fact_latest")
-    assert [spark.table(view).count() for view in views] == [4, 2, 2]
+    assert [spark.table(restarted.sql_name(view)).count() for view in VIEWS] == [4, 2, 2]
 
 
 def test_the_command_line_builds_checks_repairs_and_reports(
@@ -73,8 +105,12 @@ def test_the_command_line_builds_checks_repairs_and_reports(
     first_run = ["--rules", rules_file, "--clock", "2025-08-04T23:00"]
     assert main(["refresh", location, monday_file, *first_run]) == 0
     assert main(["check", location, "--clock", "2025-08-07T23:00"]) == 0
-    assert "freshness: warn" in capsys.readouterr().out
+    assert "freshness of raw_listings(ingested_time): warn" in capsys.readouterr().out
     assert main(["check", location, "--clock", "2025-08-09"]) == 1
+    lenient = "freshness.ingested_time = { warn_after = { days = 9 }, error_after = { days = 9 } }"
+    for check, status in [('unique = ["price"]', 0), ('unique = ["listing_status"]', 1)]:
+        declared = write_csv(tmp_path / "checks.toml", "[listing_history]", check, lenient)
+        assert main(["check", location, "--clock", "2025-08-09", "--checks", declared]) == status
 
     # A load that is stamped before the history's newest one stays behind until it is backfilled.
     sunday = write_csv(tmp_path / "sunday.csv", "listingId,extracted_at,price", "3,2025-08-03,5")
@@ -95,17 +131,137 @@ def test_the_command_line_builds_checks_repairs_and_reports(
     )
 
 
-def test_a_backfill_leaves_no_waiting_row_behind_the_mark(spark, tmp_path, rules_file, monday_file):
-    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), checks=[])
-    warehouse.refresh(monday_file, MONDAY, read_rules_file(spark, rules_file))
-    wednesday = at("2025-08-06T23:00")
+def test_a_backfill_leaves_no_waiting_row_behind_the_mark(warehouse, tmp_path):
     warehouse.landing.load(write_csv(tmp_path / "tuesday.csv", HEADER, "3,t,5"), TUESDAY)
-    warehouse.landing.load(write_csv(tmp_path / "wednesday.csv", HEADER, "4,t,5"), wednesday)
+    warehouse.landing.load(write_csv(tmp_path / "wednesday.csv", HEADER, "4,t,5"), WEDNESDAY)
 
-    warehouse.backfill(wednesday.date(), wednesday.date())
+    warehouse.backfill(WEDNESDAY.date(), WEDNESDAY.date())
     assert values_of(warehouse.fact.read(), "property_id") == ["1", "2", "3", "4"]
 
 
+def test_watching_after_a_purge_reuses_no_row_id(warehouse, tmp_path):
+    landed = warehouse.landing.listings
+    landed.overwrite(landed.read().limit(0))
+    write_csv(tmp_path / "inbox" / "a.csv", HEADER, "3,t,5", "4,t,5")
+    assert main(["watch", str(tmp_path / "house"), str(tmp_path / "inbox")]) == 0
+    warehouse.backfill(MONDAY.date(), date.max, merge_waiting=False)
+    assert values_of(warehouse.history.read(), "property_id") == ["1", "2", "3", "4"]
+
+
+def test_a_days_work_opens_and_rewrites_only_that_day(spark, warehouse, tmp_path, monkeypatch):
+    warehouse.refresh(write_csv(tmp_path / "b.csv", HEADER, "1,2025-08-05,5"), TUESDAY)
+    warehouse.landing.load(write_csv(tmp_path / "c.csv", HEADER, "1,2025-08-06,6"), WEDNESDAY)
+    landed, history, fact = warehouse.landing.listings, warehouse.history, warehouse.fact
+    version, files = landed.version(), data_files(history.path)
+
+    # The dimensions are rebuilt from the whole history by design.
+    for dimension in (warehouse.dim_property, warehouse.dim_date):
+        monkeypatch.setattr(dimension, "overwrite", lambda rows: None)
+    day = str(MONDAY.date())
+    with unreadable(landed.path, day), unreadable(history.path, day), unreadable(fact.path, day):
+        warehouse.refresh([], WEDNESDAY)
+    assert fact.read().count() == 4
+    assert landed.version() == version and files < data_files(history.path)
+
+    location = str(tmp_path / "house")
+    assert len(reports.point_in_time(spark, location, TUESDAY.date()).inputFiles()) == 2
+    compared = reports.snapshot_diff(spark, location, date(2025, 7, 1), date(2025, 8, 19))
+    assert ["2025-08-06" in path for path in compared.inputFiles()] == [True]
+
+
+def test_published_views_equal_the_models(spark, open_warehouse, awkward_dir):
+    adopted = open_warehouse(grain="month", default_district="it's \\ odd")
+    adopted.adopt(*(read(spark, awkward_dir) for read in (read_landing, read_history, read_rules)))
+    names = adopted.publish()
+    history, facts = adopted.history.read(), adopted.fact.read()
+    models = adopted.staged_listings(), latest_listings(history), latest_facts(facts)
+    for view, model in zip(VIEWS, models, strict=True):
+        published = spark.newSession().table(names[view])
+        assert published.dtypes == model.dtypes
+        assert_same_rows(published.toArrow(), model.toArrow())
+
+
+def test_another_session_and_a_live_summary_follow_every_refresh(spark, warehouse, tmp_path):
+    reader, summary = spark.newSession(), LatestListings(spark, str(tmp_path / "live"))
+
+    def seen():
+        summary.follow(warehouse).awaitTermination()
+        return [values_of(reader.table(warehouse.sql_name(view)), "price") for view in VIEWS]
+
+    assert seen() == [[300000, 450000]] * 3
+    for price, clock in [(5, at("2025-08-04T23:30")), (6, TUESDAY)]:
+        warehouse.refresh(write_csv(tmp_path / f"{price}.csv", HEADER, f"1,t,{price}"), clock)
+    assert seen() == [[5, 6, 300000, 450000], [6, 300000], [6, 300000]]
+    assert rows_of(summary.table.read(), "property_id", "n_rows") == Counter([("1", 3), ("2", 1)])
+
+
+def test_a_withdrawn_load_gives_way_and_never_returns(warehouse, tmp_path, monkeypatch):
+    bad_time = at("2025-08-04T23:30")
+    warehouse.refresh(write_csv(tmp_path / "bad.csv", HEADER, "1,t,5", "3,t,5"), bad_time)
+    assert values_of(warehouse.wide_facts(), "price") == [5, 5, 300000]
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(warehouse.history, "upsert", crash)
+        warehouse.withdraw(bad_time, TUESDAY)
+
+    warehouse.withdraw(bad_time, TUESDAY)
+    assert values_of(warehouse.dim_property.read(), "district") == ["Elm", "The Quays"]
+    assert values_of(warehouse.fact.read(), "price") == [300000, 450000]
+    warehouse.refresh([], TUESDAY)
+    warehouse.backfill(MONDAY.date(), TUESDAY.date())
+    assert values_of(warehouse.wide_facts(), "price") == [300000, 450000]
+    assert warehouse.landing.listings.read().count() == 4
+
+
+def test_the_listing_star_always_equals_a_rebuild(spark, warehouse, open_warehouse, tmp_path):
+    def assert_as_rebuilt(name):
+        rebuilt, kept = ListingStar(spark, str(tmp_path / name), "XN"), open_warehouse().star
+        rebuilt.update(warehouse.history, warehouse.dim_date.read())
+        for ours, theirs in zip(kept.tables().values(), rebuilt.tables().values(), strict=True):
+            assert rows_of(ours.read()) == rows_of(theirs.read())
+
+    open_warehouse(country="XN").refresh([], MONDAY)
+    late = write_csv(tmp_path / "late.csv", f"{HEADER},date_price_changed", '1,t,5,,"9 Ash, Oak",0')
+    report = open_warehouse().refresh([Delivery(late, 1, snapshot_date=date(2025, 6, 29))], TUESDAY)
+    assert values_of(report.quality.results, "status") == ["pass"] * 4
+    shown = "city version valid_to fiscal_year is_weekend change_fiscal_year".split()
+    described = open_warehouse().star.described_facts().where("property_id = '1'")
+    assert rows_of(described, *shown) == Counter(
+        [("Oak", 1, MONDAY.date(), 2025, True, 1970), ("Elm", 2, None, 2026, False, None)]
+    )
+    assert_as_rebuilt("after the refresh")
+    open_warehouse().withdraw(TUESDAY, WEDNESDAY)
+    assert_as_rebuilt("after the withdrawal")
+
+
+def test_a_carried_column_widens_both_tables_for_good(spark, warehouse, open_warehouse, tmp_path):
+    keeping, files = CsvFormat(keep_unknown=True), data_files(warehouse.history.path)
+    for clock, carry in [(TUESDAY, ["City"]), (WEDNESDAY, [])]:
+        path = write_csv(tmp_path / f"{clock.day}", f"City,pool,{HEADER}", f"X,y,1,t,{clock.day}")
+        open_warehouse(csv_format=keeping, carry=carry).refresh(path, clock)
+    history = spark.table(warehouse.sql_name("silver.listing_history"))
+    assert values_of(history, column_for("City")) == [None, None, "X", "X"]
+    assert values_of(warehouse.landing.listings.read(), "pool") == [None, None, "y", "y"]
+    assert "pool" not in history.columns and files < data_files(warehouse.history.path)
+
+
+def test_a_stream_keeps_all_layers_current_across_a_crash(warehouse, tmp_path, monkeypatch):
+    def drain(clock):
+        inbox, checkpoint = str(tmp_path / "inbox"), str(tmp_path / "checkpoint")
+        start_warehouse(inbox, warehouse, checkpoint, clock=lambda: clock).awaitTermination()
+
+    write_csv(tmp_path / "inbox" / "older.csv", HEADER, "1,t,5", "3,t,5")
+    drain(at("2025-08-04T01:00"))
+    write_csv(tmp_path / "inbox" / "newer.csv", HEADER, "2,t,6")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(warehouse.history, "upsert", crash)
+        drain(at("2025-08-04T23:30"))
+    drain(TUESDAY)
+    assert rows_of(warehouse.current_listings(), "property_id", "price", "fact_rows") == Counter(
+        [("1", 450000, 1), ("2", 6, 1), ("3", 5, 1)]
+    )
+    assert rows_of(warehouse.landed_counts.read()) == Counter([("1", 2), ("2", 2), ("3", 1)])
+
+
 def test_the_command_line_tells_a_mistake_from_failed_checks(spark, tmp_path, capsys):
     assert main(["check", str(tmp_path)]) == 2
     assert "has not been built" in capsys.readouterr().err
