@@ -5,9 +5,9 @@ checksum without unpacking them.
 """
 
 import os
+import re
 import struct
 from functools import lru_cache
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -26,7 +26,12 @@ _CACHED_WORDS = 690_000
 _CACHED_WORD_BYTES = 40
 
 # A tokenizer that encodes this text word by word drops white space and joins nothing across it.
-_SPACING_PROBE = b" of the  New\tYork\r\n\n1 2 . . it 's\x0b\x0ca "
+_PROBE = " of the  New\tYork\r\n\n1 2 . . it 's\x0b\x0ca "
+
+# Added tokens of this form, such as <s> or [CLS], neither span words nor hide in ordinary ones.
+_BRACKETED = re.compile(r"[<\[]\S+")
+
+_LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -50,7 +55,7 @@ class Tokenizer:
 
     def ids(self, text: Column | str, end_id: int) -> Column:
         """The ids of each whole text and then ``end_id``. Null counts as the empty text."""
-        end = struct.pack("<I", end_id)
+        end = _packed([end_id])
 
         @F.arrow_udf("binary")
         def token_ids(texts: pa.Array) -> pa.Array:
@@ -69,40 +74,71 @@ class Encoder:
     """
 
     def __init__(self, definition: str) -> None:
-        self._library = tokenizers.Tokenizer.from_str(definition)
-        self._library.no_truncation()
-        self._library.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        whole, *words = self._encode_each([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        added = [token.content for token in self._library.get_added_tokens_decoder().values()]
-        self._by_word = whole == b"".join(words) and all([t] == t.split() for t in added)
-        self.vocabulary_size = self._library.get_vocab_size()
+        self._library = library = tokenizers.Tokenizer.from_str(definition)
+        library.no_truncation()
+        library.no_padding()
+        self.vocabulary_size = library.get_vocab_size()
+        whole, *words = (_encoded(library, text) for text in [_PROBE, *_PROBE.split()])
+        added = [token.content for token in library.get_added_tokens_decoder().values()]
+        by_word = whole == b"".join(words) and all(map(_BRACKETED.fullmatch, added))
+        self._words = _WordCache(library) if by_word and library.pre_tokenizer else None
 
     def encode(self, text: bytes) -> bytes:
         """The packed ids of a UTF-8 text."""
-        if not self._by_word:
-            return self._encode_each([text])[0]
-        words = text.split()
-        ids = list(map(self._known.get, words))
-        gaps = [at for at, known in enumerate(ids) if known is None]
-        if gaps:
-            fresh = self._learn(list({words[at] for at in gaps}))
-            for at in gaps:
-                ids[at] = fresh[words[at]]
-        return b"".join(ids)
-
-    def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
-        fresh = dict(zip(words, self._encode_each(words), strict=True))
-        self._known.update(item for item in fresh.items() if len(item[0]) <= _CACHED_WORD_BYTES)
-        if len(self._known) > _CACHED_WORDS:
+        if self._words is None:
+            return _encoded(self._library, text.decode(errors="replace"))
+        return b"".join(map(self._words.__getitem__, text.split()))
+
+
+class _WordCache(dict[bytes, bytes]):
+    """The packed ids of words, worked out when they are first asked for.
+
+    Most of the library's time goes into normalising and splitting. What these steps do to each
+    Latin letter and closing mark is found out once, so an ordinary word goes straight to the model.
+    """
+
+    def __init__(self, library: tokenizers.Tokenizer) -> None:
+        super().__init__()
+        self._library = library
+        self._tokenize = library.model.tokenize
+        alone = {letter: self._pieces(letter) for letter in _LATIN_LETTERS}
+        spellings = {
+            letter: pieces[0]
+            for letter, pieces in alone.items()
+            if len(pieces) == 1 and self._pieces(f"a{letter * 99}a") == [f"a{pieces[0] * 99}a"]
+        }
+        self._letters = frozenset(spellings)
+        self._spellings = str.maketrans(spellings)
+        self._closers = {mark for mark in ".,;:!?" if self._pieces(f"a{mark}") == ["a", mark]}
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        if self._letters.issuperset(text):
+            ids = _packed([token.id for token in self._tokenize(text.translate(self._spellings))])
+        elif len(text) > 1 and text[-1] in self._closers and self._letters.issuperset(text[:-1]):
+            ids = self[word[:-1]] + self[word[-1:]]
+        else:
+            ids = _encoded(self._library, text)
+        if len(self) >= _CACHED_WORDS:
             # Common words are met early, so the latest arrivals are the ones to forget.
-            self._known = dict(islice(self._known.items(), _CACHED_WORDS * 3 // 4))
-        return fresh
+            for _ in range(_CACHED_WORDS // 4):
+                self.popitem()
+        if len(word) <= _CACHED_WORD_BYTES:
+            self[word] = ids
+        return ids
+
+    def _pieces(self, text: str) -> list[str]:
+        if self._library.normalizer:
+            text = self._library.normalizer.normalize_str(text)
+        return [piece for piece, _ in self._library.pre_tokenizer.pre_tokenize_str(text)]
+
+
+def _encoded(library: tokenizers.Tokenizer, text: str) -> bytes:
+    return _packed(library.encode(text, add_special_tokens=False).ids)
+
 
-    def _encode_each(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._library.encode_batch_fast(decoded, add_special_tokens=False)
-        return [struct.pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=1)
