@@ -113,19 +113,19 @@ def url_verdicts(
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
-def packing_plan(documents: DataFrame, tokenizer: Tokenizer, end_id: int = 1) -> DataFrame:
-    """Where each piece of each document goes, with a checksum standing for its ids."""
+def checked_pieces(documents: DataFrame, tokenizer: Tokenizer, end_id: int = 1) -> DataFrame:
+    """The documents cut into pieces that fit a sequence, each with a checksum of its ids."""
     pieces = packing.cut_pieces(documents, tokenizer, SEQUENCE_TOKENS, end_id)
-    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack(summed, SEQUENCE_TOKENS, packing.streams_for(documents))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """All documents packed into as few training sequences as best fit manages."""
+    """Where each piece of each document goes in as few sequences as best fit manages."""
     documents = read_table(spark, data_dir, "documents")
-    return packing_plan(documents, default_tokenizer(spark, tokenizer_dir))
+    pieces = checked_pieces(documents, default_tokenizer(spark, tokenizer_dir))
+    return packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS, packing.streams_for(documents))
 
 
 def nearest_embeddings(

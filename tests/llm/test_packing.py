@@ -75,7 +75,8 @@ def test_the_partitioning_of_the_input_does_not_matter(spark):
 
 
 def test_no_documents_give_no_pieces(no_documents, tokenizer):
-    assert queries.packing_plan(no_documents, tokenizer).count() == 0
+    pieces = packing.cut_pieces(no_documents, tokenizer, 300, 1)
+    assert packing.pack(pieces, 300, packing.streams_for(no_documents)).count() == 0
 
 
 def test_the_sample_corpus_is_packed_almost_without_waste(spark, sample_dir, plain_ids):
