@@ -34,7 +34,8 @@ def near_duplicate_groups(
     is never the smallest, and other columns are dropped.
     """
     prints, leaders = _prints_and_leaders(documents, scratch, shingle_words, max_distance)
-    return lookup_join(prints, leaders, ["fingerprint"]).select(
+    # Saved, so that the join has a shuffle of its own in which a crowd of copies can be split.
+    return lookup_join(prints, scratch.save(leaders), ["fingerprint"]).select(
         "identity.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id")
     )
 
