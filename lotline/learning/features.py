@@ -1,7 +1,8 @@
-"""Turning listing columns into model inputs that are never null and never wild."""
+"""Model inputs that are never null and never wild, and models that can score anywhere."""
 
+from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -14,3 +15,12 @@ def numeric_vector(*values: Column) -> Column:
     """A vector of the values, with 0 in place of null."""
     filled = (F.coalesce(value.cast("double"), F.lit(0.0)) for value in values)
     return array_to_vector(F.array(*filled))
+
+
+def without_summary(model: Model) -> Model:
+    """The model without its training summary.
+
+    The summary holds the session, which cannot be sent to executors once it has observed metrics.
+    """
+    model._java_obj.setSummary(SparkSession.active()._jvm.scala.Option.empty())
+    return model

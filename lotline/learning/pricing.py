@@ -7,7 +7,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.learning.features import clipped, numeric_vector
+from lotline.learning.features import clipped, numeric_vector, without_summary
 from lotline.plans.snapshots import has_status, latest_rows
 from lotline.schemas import FOR_SALE, PENDING, SOLD
 
@@ -19,7 +19,7 @@ INPUTS = (*_CATEGORIES, *_MEASURES)
 
 # Hashing keeps the model's size fixed however many places there are, and takes unseen ones too.
 _CATEGORY_SLOTS = 1024
-_RIDGE_PENALTY = 0.01
+_RIDGE_PENALTY = 0.001
 # In each further fit, the error in the log price at which a home has half its weight.
 _RESIDUAL_SCALES = (0.6, 0.3)
 _LOG_PRICE_RANGE = (-5.0, 37.0)
@@ -41,13 +41,16 @@ def fit_price_model(homes: DataFrame) -> LinearRegressionModel | None:
     if homes.isEmpty():
         return None
     examples = _with_features(homes).select("features", F.log("price").alias("label"))
-    regression = LinearRegression(regParam=_RIDGE_PENALTY, solver="normal", weightCol="weight")
+    # Standardising would blow up the rounding noise that weights leave in a constant feature.
+    regression = LinearRegression(
+        regParam=_RIDGE_PENALTY, standardization=False, solver="normal", weightCol="weight"
+    )
     model = regression.fit(examples.withColumn("weight", F.lit(1.0)))
     for scale in _RESIDUAL_SCALES:
         weight = 1 / (1 + ((F.col("label") - F.col("prediction")) / scale) ** 2)
-        weighted = model.transform(examples).withColumn("weight", weight)
+        weighted = without_summary(model).transform(examples).withColumn("weight", weight)
         model = regression.fit(weighted.drop("prediction"))
-    return model
+    return without_summary(model)
 
 
 def predict_prices(model: LinearRegressionModel | None, homes: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.analytics.lifecycle import first_listings
-from lotline.learning.features import clipped, numeric_vector
+from lotline.learning.features import clipped, numeric_vector, without_summary
 from lotline.plans.snapshots import last_snapshot_date
 from lotline.schemas import FLAGS, PROPERTY_DAY
 
@@ -31,7 +31,7 @@ def fit_quick_sale_model(outcomes: DataFrame) -> LogisticRegressionModel | None:
         return None
     examples = outcomes.withColumn("label", F.col("found_buyer").cast("double"))
     regression = LogisticRegression(family="binomial", regParam=_RIDGE_PENALTY, tol=_TOLERANCE)
-    return regression.fit(examples)
+    return without_summary(regression.fit(examples))
 
 
 def predict_quick_sales(model: LogisticRegressionModel | None, listings: DataFrame) -> DataFrame:
