@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lotline.llm import queries
+from lotline.llm.__main__ import main
 from tests.llm.corpus import table_rows
 
 
@@ -43,3 +44,8 @@ def test_every_stage_takes_odd_and_empty_input(spark, request, sample_dir, corpu
     if stage is not corpus_pipeline.pack:
         assert result.dtypes == docs.dtypes
         assert all(row.score == row.rate == row["odd.name"] == "extra" for row in rows)
+
+
+def test_a_job_runs_from_the_command_line(spark, sample_dir, tmp_path):
+    main(["personal_data", sample_dir, str(tmp_path / "found")])
+    assert spark.read.parquet(str(tmp_path / "found")).where("n_email > 0").count() > 0
