@@ -5,7 +5,6 @@ content: short excerpts of labelled documents, one after another.
 """
 
 import string
-from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
@@ -46,7 +45,7 @@ _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejec
 def fit_dictionaries(
     labelled: DataFrame, excerpts_per_language: int = 2048, max_languages: int = 512
 ) -> dict[str, bytes]:
-    """A dictionary for each ``lang``, from a sample of its rows' ``text``.
+    """A dictionary for each ``lang``, the most common first, from a sample of its rows' ``text``.
 
     The sample is bounded by ``excerpts_per_language`` excerpts of 64 characters. They are chosen by
     a hash of their content, so copies count once and the order of rows doesn't matter. A language
@@ -78,7 +77,7 @@ def fit_dictionaries(
         .select("lang", place.alias("place"), F.col("excerpt").cast("binary"))
         .where(F.col("place") <= excerpts_per_language)
     )
-    contents = defaultdict(list)
+    contents = {row.lang: [] for row in sorted(counted, key=lambda row: (-row.n_texts, row.lang))}
     for language, _, excerpt in sorted(sample.collect()):
         contents[language].append(_normalised(excerpt.decode(errors="replace")))
     return {language: b"".join(excerpts) for language, excerpts in contents.items()}
@@ -89,11 +88,11 @@ def identify_languages(
 ) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``rejected``, from nothing but each whole ``text``.
 
-    The language is the one that compresses the text smallest, and of equals the first by name. The
-    score is its margin: the share of the runner-up's size that it saves, or of the size without a
-    dictionary if only one language is known. A margin below ``min_margin`` is rejected, as happens
-    to junk and to even mixes of languages. A text that is null or has no letter is ``und`` with
-    score 0 and rejected; so is every text if there are no dictionaries.
+    The language is the one that compresses the text smallest, and of equals the one listed first.
+    The score is its margin: the share of the runner-up's size that it saves, or of the size without
+    a dictionary if only one language is known. A margin below ``min_margin`` is rejected, as
+    happens to junk and to even mixes of languages. A text that is null or has no letter is ``und``
+    with score 0 and rejected; so is every text if there are no dictionaries.
     """
     spark = documents.sparkSession
     ship_library(spark)
@@ -116,7 +115,7 @@ def identify_languages(
 
 class _Classifier:
     def __init__(self, dictionaries: Mapping[str, bytes]) -> None:
-        self._languages = sorted(dictionaries)
+        self._languages = list(dictionaries)
         contents = [dictionaries[language] for language in self._languages]
         if len(contents) == 1:
             contents.append(b"")

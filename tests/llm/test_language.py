@@ -57,10 +57,11 @@ def test_the_whole_text_counts(spark, dictionaries):
     assert (judged.lang_pred, judged.rejected) == ("two", False)
 
 
-def test_a_tie_goes_to_the_first_name_and_is_rejected(spark, dictionaries):
-    twins = dict.fromkeys("ba", dictionaries["one"])
+def test_a_tie_goes_to_the_more_common_language_and_is_rejected(spark):
+    rows = [("a", "same 1"), ("b", "same 1"), ("b", "1")]
+    twins = language.fit_dictionaries(small_frame(spark, rows, "lang string, text string"))
     judged = language.identify_languages(documents(spark, [(1, prose(1, 99))]), twins).first()
-    assert (judged.lang_pred, judged.score, judged.rejected) == ("a", 0.0, True)
+    assert (judged.lang_pred, judged.score, judged.rejected) == ("b", 0.0, True)
 
 
 def test_one_language_or_none(spark, labelled, dictionaries, no_documents):
