@@ -3,6 +3,8 @@
 Logs hold calls and their results as separate messages, often out of order. Here they are joined by
 identifier, each message's calls are put in the order of their dependencies with their results right
 behind them, and the arguments are checked against the tools' schemas.
+
+The joins carry only identifiers and hashes. The texts are shuffled once, into their records.
 """
 
 import heapq
@@ -12,6 +14,7 @@ from collections.abc import Mapping, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from lotline.llm.frames import text_or_empty
 from lotline.llm.json_values import Schema, canonical, check_schema, parse, violations
@@ -24,7 +27,13 @@ CALLS_TYPE = "array<struct<id: string, name: string, arguments: string, depends_
 ROLES = ("system", "user", "assistant", "tool")
 
 _MESSAGES_PER_TURN = 16
-_RENDERED = pa.struct({"json": pa.string(), "problems": pa.list_(pa.string())})
+_RECORD = pa.struct(
+    {
+        "json": pa.string(),
+        **dict.fromkeys(["n_messages", "n_calls", "n_linked"], pa.int64()),
+        "problems": pa.list_(pa.string()),
+    }
+)
 
 
 def format_conversations(
@@ -50,35 +59,40 @@ def format_conversations(
         check_schema(schema)
     ship_library(messages.sparkSession)
 
-    @F.arrow_udf("struct<json: string, problems: array<string>>")
-    def render(rows: pa.Array) -> pa.Array:
-        return pa.array([_rendered(row, tools) for row in rows.to_pylist()], _RENDERED)
-
-    messages = scratch.save(_distinct(messages))
-    linked = _with_overflow(_linked(messages, scratch), messages)
-    content = F.struct("turn", "role", "text", "tool_calls", "tool_call_id", "results", "unmet")
-    in_order = F.sort_array(F.collect_list(F.struct("turn", "rendered")))["rendered"]
-    problems = F.flatten("rendered.problems")
-    return (
-        linked.withColumn("rendered", render(content))
-        .groupBy("conv_id", F.floor(F.col("turn") / turns_per_record).alias("part"), "overflow")
-        .agg(
-            in_order.alias("rendered"),
-            F.count("*").alias("n_spoken"),
-            F.sum(F.size("tool_calls")).alias("n_calls"),
-            F.sum(F.coalesce(F.array_size("results"), F.lit(0))).alias("n_linked"),
-        )
-        .select(
-            "conv_id",
-            "part",
-            "overflow",
-            F.format_string('{"messages":[%s]}', F.array_join("rendered.json", ",")).alias("json"),
-            (F.col("n_spoken") + F.col("n_linked")).alias("n_messages"),
-            "n_calls",
-            "n_linked",
-            problems.alias("problems"),
-            (F.size(problems) == 0).alias("valid"),
+    @F.arrow_udf(from_arrow_type(_RECORD))
+    def render(records: pa.Array) -> pa.Array:
+        return pa.array([_record(entries.as_py(), tools) for entries in records], _RECORD)
+
+    messages = _fixed_columns(messages)
+    sizes = messages.groupBy("key.turn").agg(F.count_distinct("key.hash").alias("n_messages"))
+    crowded = scratch.save(sizes.where(F.col("n_messages") > _MESSAGES_PER_TURN))
+
+    def with_record(rows: DataFrame, key: str, name: str) -> DataFrame:
+        """Add the record in which the message with that key lies, unless it is moved."""
+        slices = F.ceil(F.col("n_messages") / _MESSAGES_PER_TURN)
+        record = F.struct(
+            "turn.conv_id",
+            F.floor(F.col("turn.number") / turns_per_record).alias("part"),
+            F.zeroifnull(F.pmod(f"{key}.hash", slices)).alias("overflow"),
         )
+        counted = rows.withColumn("turn", F.col(key)["turn"]).join(crowded, "turn", "left")
+        return counted.withColumn(name, record).drop("turn", "n_messages")
+
+    links, unmet = _links_and_unmet(messages)
+    links = scratch.save(with_record(links, "key", "record"))
+    strays = with_record(links, "reply", "logged").where(F.col("logged") != F.col("record"))
+    moves = scratch.save(strays.select("reply", "record").toDF("key", "moved_to"))
+    placed = with_record(messages, "key", "logged").join(moves, "key", "left")
+    entries = (
+        placed.withColumn("record", F.coalesce("moved_to", "logged"))
+        .unionByName(links, allowMissingColumns=True)
+        .unionByName(with_record(unmet, "key", "record"), allowMissingColumns=True)
+    )
+    entry = F.struct("key.hash", "message", F.col("reply.hash").alias("reply"), "unmet")
+    return (
+        entries.groupBy("record")
+        .agg(render(F.collect_set(entry)).alias("rendered"))
+        .select("record.*", "rendered.*", (F.size("rendered.problems") == 0).alias("valid"))
     )
 
 
@@ -104,65 +118,73 @@ def topological_order(calls: Sequence[Mapping]) -> tuple[list[int], list[int]]:
     return ordered, [at for at, count in enumerate(waiting) if count]
 
 
-def _distinct(messages: DataFrame) -> DataFrame:
-    """The distinct messages in fixed columns, each with a hash of them as its key."""
+def _fixed_columns(messages: DataFrame) -> DataFrame:
+    """Each ``message`` with a ``key`` that sorts by turn and is shared only by its repeats."""
     absent = {"tool_calls", "tool_call_id"}.difference(messages.columns)
-    messages = messages.withColumns(dict.fromkeys(absent, F.lit(None)))
     calls = F.coalesce(F.array_compact(F.col("tool_calls").cast(CALLS_TYPE)), F.array())
-    fixed = messages.select(
-        "conv_id",
+    message = F.struct(
         "turn",
         "role",
         text_or_empty().alias("text"),
         calls.alias("tool_calls"),
-        F.col("tool_call_id").cast("string"),
+        F.col("tool_call_id").cast("string").alias("tool_call_id"),
     )
-    return fixed.withColumn("message", F.md5(F.to_json(F.struct("*")))).distinct()
-
-
-def _linked(messages: DataFrame, scratch: Scratch) -> DataFrame:
-    """Move each result into its call's message as ``results``, and list ``unmet`` dependencies."""
-
-    def keyed(call_id: str) -> Column:
-        return F.struct("conv_id", F.col(call_id).alias("id")).alias("key")
-
-    calls = messages.select("conv_id", "turn", "message", F.inline("tool_calls"))
-    named = calls.where(F.col("id").isNotNull()).select(keyed("id"), "turn", "message")
-    callers = first_per_key(named, ["key"], ["turn", "message"]).toDF("key", "called", "caller")
-    replies = messages.where((F.col("role") == "tool") & (F.size("tool_calls") == 0))
-    replies = replies.select(keyed("tool_call_id"), "turn", "message", "text")
-    first_replies = first_per_key(replies, ["key"], ["turn", "message"])
-    links = scratch.save(first_replies.join(callers.hint("shuffle_hash"), "key"))
-    results = links.groupBy("caller").agg(F.collect_list(F.struct("key.id", "text")))
-
-    needs = calls.select("conv_id", "turn", "message", F.explode("depends_on").alias("needed"))
-    unmet = (
-        lookup_join(needs.select("*", keyed("needed")), callers, ["key"])
-        .where(F.col("caller").isNull() | (F.col("called") > F.col("turn")))
-        .groupBy("message")
-        .agg(F.collect_set("needed").alias("unmet"))
-    )
-    return (
-        messages.join(links, "message", "left_anti")
-        .join(results.toDF("message", "results"), "message", "left")
-        .join(unmet, "message", "left")
-    )
-
-
-def _with_overflow(linked: DataFrame, messages: DataFrame) -> DataFrame:
-    keys = ["conv_id", "turn"]
-    crowded = messages.groupBy(*keys).count().where(F.col("count") > _MESSAGES_PER_TURN)
-    dealt = F.pmod(F.xxhash64("message"), F.ceil(F.col("count") / _MESSAGES_PER_TURN))
-    counted = lookup_join(
-        linked, crowded, keys, spread_by=["message"], nulls_match=True, keys_like=messages
+    turn = F.struct("conv_id", F.col("turn").alias("number")).alias("turn")
+    key = F.struct(turn, F.xxhash64(F.to_json("message")).alias("hash")).alias("key")
+    complete = messages.withColumns(dict.fromkeys(absent, F.lit(None)))
+    return complete.withColumn("message", message).select(key, "message")
+
+
+def _links_and_unmet(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """By the ``key`` of a calling message: each ``reply`` to it, and each ``unmet`` dependency."""
+
+    def call(call_id: str) -> Column:
+        return F.struct("key.turn.conv_id", F.col(call_id).alias("id")).alias("call")
+
+    def firsts(rows: DataFrame, call_id: str) -> DataFrame:
+        named = rows.where(F.col(call_id).isNotNull()).select(call(call_id), "key")
+        return first_per_key(named, ["call"], ["key"])
+
+    calls = messages.select("key", F.inline("message.tool_calls"))
+    replies = messages.where("message.role = 'tool' AND size(message.tool_calls) = 0")
+    callers = firsts(calls, "id")
+    answers = firsts(replies, "message.tool_call_id").toDF("call", "reply")
+    links = answers.join(callers.hint("shuffle_hash"), "call").select("key", "reply")
+
+    listed = F.flatten(F.array_compact("message.tool_calls.depends_on"))
+    elsewhere = F.array_except(F.array_compact(listed), "message.tool_calls.id")
+    needs = messages.select("key", F.explode(elsewhere).alias("unmet")).select("*", call("unmet"))
+    found = lookup_join(needs, callers.toDF("call", "maker"), ["call"])
+    unmet = found.where(F.isnull("maker") | (F.col("maker.turn") > F.col("key.turn")))
+    return links, unmet.select("key", "unmet")
+
+
+def _record(entries: Sequence[Mapping], tools: Mapping[str, Schema]) -> tuple:
+    """One record from its messages and from what the joins found out about them."""
+    messages = {entry["hash"]: entry["message"] for entry in entries if entry["message"]}
+    counts = len(messages), sum(len(message["tool_calls"]) for message in messages.values())
+    results, unmet = defaultdict(dict), defaultdict(list)
+    for entry in entries:
+        if entry["reply"] is not None:
+            reply = messages.pop(entry["reply"])
+            results[entry["hash"]][reply["tool_call_id"]] = reply["text"]
+        elif entry["unmet"] is not None:
+            unmet[entry["hash"]].append(entry["unmet"])
+    rendered = sorted(
+        (row["turn"] is not None, row["turn"], *_rendered(row, results[key], unmet[key], tools))
+        for key, row in messages.items()
     )
-    return counted.withColumn("overflow", F.coalesce(dealt, F.lit(0)))
+    json = '{"messages":[' + ",".join(text for *_, text, _ in rendered) + "]}"
+    problems = [problem for *_, of_message in rendered for problem in of_message]
+    return json, *counts, counts[0] - len(messages), problems
 
 
-def _rendered(row: Mapping, tools: Mapping[str, Schema]) -> tuple[str, list[str]]:
+def _rendered(
+    row: Mapping, results: dict[str, str], unmet: Sequence[str], tools: Mapping[str, Schema]
+) -> tuple[str, list[str]]:
     """The JSON of one message and of the results of its calls, and their problems."""
     message = {"role": row["role"], "content": row["text"]}
-    problems = [f"unmet_dependency: {call_id}" for call_id in sorted(row["unmet"] or [])]
+    problems = [f"unmet_dependency: {call_id}" for call_id in sorted(unmet)]
     if row["role"] not in ROLES:
         problems.append(f"unknown_role: {canonical(row['role'])}")
     if row["turn"] is None:
@@ -171,7 +193,6 @@ def _rendered(row: Mapping, tools: Mapping[str, Schema]) -> tuple[str, list[str]
         message["tool_call_id"] = row["tool_call_id"]
         problems.append(f"unlinked_result: {row['tool_call_id'] or ''}")
 
-    results = {result["id"]: result["text"] for result in row["results"] or []}
     replies = []
     ordered, circular = topological_order(row["tool_calls"])
     problems += [f"circular_dependency: {row['tool_calls'][at]['id'] or ''}" for at in circular]

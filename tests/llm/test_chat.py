@@ -114,6 +114,13 @@ def test_a_huge_conversation_or_turn_is_split(spark, scratch):
     assert max(record.n_messages for record in records) < 40
 
 
+def test_a_result_joins_its_call_in_another_part(spark, scratch):
+    rows = [asks(1, 9, ("a", "now", "", None)), answers(1, 10, "a"), answers(1, 12, "b")]
+    rows.append(asks(1, 11, ("b", "now", "", ["a"])))
+    records = formatted(spark, scratch, rows * 20, turns_per_record=10)
+    assert [(r.part, r.n_messages, r.valid) for r in records] == [(0, 2, True), (1, 2, True)]
+
+
 def test_no_messages_give_no_records(spark, scratch):
     assert formatted(spark, scratch, []) == []
 
