@@ -50,7 +50,7 @@ def control_figures(rows: DataFrame) -> list[Column]:
     ]
 
 
-def survey(spark: SparkSession, sql_names: Mapping[str, str]) -> DataFrame:
+def published_figures(spark: SparkSession, sql_names: Mapping[str, str]) -> DataFrame:
     """The kind and control figures of each ``layer.relation``, read by its SQL name alone."""
 
     def described(relation: str, sql_name: str) -> DataFrame:

@@ -161,7 +161,7 @@ def scan_deliveries(
     parts = [[files.qualified(p) for p in (one.path, *one.continued_in)] for one in deliveries]
     with ExitStack() as cached:
 
-        def survey(with_returns: Sequence[bool]) -> tuple[DataFrame, list[list[Row]]]:
+        def first_pass(with_returns: Sequence[bool]) -> tuple[DataFrame, list[list[Row]]]:
             lines = _lines(spark, parts, with_returns)
             # Caching pins how the files are split, which both passes must agree on even if the
             # cluster changes size between them. Lost blocks are read from the files again.
@@ -172,10 +172,10 @@ def scan_deliveries(
             found = {files.qualified(unquote(path)): splits for path, splits in by_path.items()}
             return lines, [[s for path in paths for s in found.get(path, ())] for paths in parts]
 
-        lines, summaries = survey([False] * len(parts))
+        lines, summaries = first_pass([False] * len(parts))
         with_returns = [bool(splits) and splits[0].header.has_return for splits in summaries]
         if any(with_returns):
-            lines, summaries = survey(with_returns)
+            lines, summaries = first_pass(with_returns)
 
         faults = [_fault(splits) for splits in summaries]
         headers = [splits[0].header for splits, fault in zip(summaries, faults) if not fault]
