@@ -49,8 +49,9 @@ def drop_near_duplicates(
     """
     _, leaders = _prints_and_leaders(documents, scratch, shingle_words, max_distance)
     key, rank = unused_name(documents, "identity"), unused_name(documents, "rank")
-    kept = leaders.where(F.col("first") == F.col("leader")).select(F.col("leader").alias(key))
-    once = top_per_key(documents.withColumn(key, _identity()), [key], [key], 1, rank)
+    # As text, the key lets the join reuse the shuffle of the ranking.
+    kept = leaders.where("first = leader").select(F.col("leader").cast("string").alias(key))
+    once = top_per_key(documents.withColumn(key, _identity().cast("string")), [key], [key], 1, rank)
     return once.join(kept, key, "left_semi").drop(key, rank)
 
 
