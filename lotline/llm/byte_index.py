@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.llm.workers import ship_library
+from lotline.llm.workers import prepare_workers
 from lotline.operators.joins import lookup_join
 from lotline.sources.scratch import Scratch
 
@@ -42,7 +42,7 @@ def spanning_links(
     """
     if not 0 <= max_distance < _POSITIONS:
         raise ValueError("beyond 7 differing bits, no byte is sure to be shared")
-    ship_library(prints.sparkSession)
+    prepare_workers(prints.sparkSession)
     min_matches = _POSITIONS - max_distance
     telling_bytes = math.ceil(math.log(max(n_prints / _MEAN_LIST_LENGTH, 2), 256))
     sharded_bytes = min(telling_bytes, min_matches) - 1

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from lotline.llm.frames import text_or_empty
 from lotline.llm.json_values import Schema, canonical, check_schema, parse, violations
-from lotline.llm.workers import ship_library
+from lotline.llm.workers import prepare_workers
 from lotline.operators.joins import lookup_join
 from lotline.operators.ranking import first_per_key
 from lotline.sources.scratch import Scratch
@@ -57,7 +57,7 @@ def format_conversations(
     """
     for schema in tools.values():
         check_schema(schema)
-    ship_library(messages.sparkSession)
+    prepare_workers(messages.sparkSession)
 
     @F.arrow_udf(from_arrow_type(_RECORD))
     def render(records: pa.Array) -> pa.Array:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotline.llm.frames import text_or_empty, uniform_draw, with_fields
-from lotline.llm.workers import ship_library
+from lotline.llm.workers import prepare_workers
 from lotline.session import small_frame
 
 UNDETERMINED = "und"
@@ -95,7 +95,7 @@ def identify_languages(
     with score 0 and rejected; so is every text if there are no dictionaries.
     """
     spark = documents.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(dict(dictionaries))
 
     @F.arrow_udf("struct<lang_pred: string, score: double, rejected: boolean>")

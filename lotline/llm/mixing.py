@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.llm.frames import uniform_draw, unused_name
-from lotline.llm.workers import ship_library
+from lotline.llm.workers import prepare_workers
 
 # Each pass tries all these step sizes. With the scaling used, size 1 never makes the fit worse.
 _STEP_SIZES = 2.0 ** np.arange(8)
@@ -41,7 +41,7 @@ class Mixture:
 
         The rounding is decided by a hash of ``doc_id``. Null posteriors keep their first rate.
         """
-        ship_library(members.sparkSession)
+        prepare_workers(members.sparkSession)
         steps, max_rate = self.steps, self.max_rate
 
         @F.arrow_udf("double")
@@ -81,7 +81,7 @@ def fit_mixture(
     """
     if max_rate <= 0 or not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("weights must not be negative, and the highest rate must be positive")
-    ship_library(members.sparkSession)
+    prepare_workers(members.sparkSession)
     members = members.select(F.coalesce("n_tokens", F.lit(0)).alias("n_tokens"), "posteriors")
     if not domains:
         return Mixture((), max_rate, {}, {})

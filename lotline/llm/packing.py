@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from lotline.llm.frames import unused_name
 from lotline.llm.tokens import ID_TYPE, Tokenizer
-from lotline.llm.workers import ship_library
+from lotline.llm.workers import prepare_workers
 
 # A stream ends with a sequence or two half empty, which is negligible among this many documents.
 _DOCUMENTS_PER_STREAM = 32_768
@@ -97,7 +97,7 @@ def pack(pieces: DataFrame, capacity: int, streams: int, open_bins: int = 256) -
     """
     if min(capacity, streams, open_bins) < 1:
         raise ValueError("capacity, streams and open_bins must be positive")
-    ship_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")
     stream_name = unused_name(pieces, "stream")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lotline.llm.byte_index import spanning_links
 from lotline.llm.frames import text_or_empty, unused_name
-from lotline.llm.workers import ship_library
+from lotline.llm.workers import prepare_workers
 from lotline.operators.components import connected_components
 from lotline.operators.joins import lookup_join
 from lotline.operators.ranking import top_per_key
@@ -80,7 +80,7 @@ def _prints_and_leaders(
     """Each row's fingerprint; and each fingerprint's first document and its component's."""
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
 
     @F.arrow_udf("long")
     def fingerprints(texts: pa.Array) -> pa.Array:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from lotline.llm.dac import CodeFile, encode_file
 from lotline.llm.frames import text_or_empty
 from lotline.llm.tokens import ID_TYPE, Tokenizer
-from lotline.llm.workers import ship_library
+from lotline.llm.workers import prepare_workers
 from lotline.operators.joins import lookup_join
 from lotline.sources.files import Files
 
@@ -84,7 +84,7 @@ def write_token_store(
 
 def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's ``doc_id``, ``start`` in the corpus, ``n_tokens`` and packed ``ids``."""
-    ship_library(spark)
+    prepare_workers(spark)
     codes = Files(spark).qualified(f"{folder}/codes")
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,7 +115,7 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
     Positions that are null or outside the corpus give no row.
     """
     spark = positions.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     codes = Files(spark).qualified(f"{folder}/codes")
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

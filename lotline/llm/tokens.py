@@ -17,7 +17,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.llm.frames import text_or_empty
-from lotline.llm.workers import ship_library
+from lotline.llm.workers import prepare_workers
 
 ID_TYPE = np.dtype("<u4")
 
@@ -46,7 +46,7 @@ class Tokenizer:
     """A tokenizer that executors can use without access to its file. It adds no special tokens."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        ship_library(spark)
+        prepare_workers(spark)
         self._definition = spark.sparkContext.broadcast(Path(path).read_text("utf-8"))
 
     def encoder(self) -> "Encoder":

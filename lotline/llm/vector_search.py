@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lotline.llm.dimension_scan import DimensionScan, cosines, unit_rows
 from lotline.llm.frames import uniform_draw
-from lotline.llm.workers import ship_library
+from lotline.llm.workers import prepare_workers
 from lotline.operators.ranking import first_per_key, top_per_key
 from lotline.session import small_frame
 from lotline.sources.scratch import Scratch
@@ -62,7 +62,7 @@ def nearest_neighbours(
     if k < 1:
         raise ValueError("k must be positive")
     spark = candidates.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     lengths = _usable(candidates).groupBy(F.size("embedding").alias("length")).count()
     commonest = lengths.orderBy(F.desc("count"), "length").first()
     if commonest is None:

@@ -1,33 +1,17 @@
-"""Making this library importable in the Python workers of a cluster."""
-
-import io
-import zipfile
-from pathlib import Path
+"""Getting the Python workers of a session ready for whole documents."""
 
 from pyspark.sql import SparkSession
 
-import lotline
-from lotline.sources.files import Files
-from lotline.sources.scratch import checkpoint_root
+from lotline.workers import ship_library
 
-_ARCHIVE = "lotline-workers.zip"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send the library's source to the executors, once per application.
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library, and keep batches small unless the session has a size of its own.
 
-    The archive lies in the shared checkpoint folder, where executors that join later find it too.
+    A worker holds several times a batch, outside the heap, and keeps that memory afterwards.
     """
-    context = spark.sparkContext
-    if any(path.endswith(_ARCHIVE) for path in context.listFiles):
-        return
-    package, content = Path(lotline.__file__).parent, io.BytesIO()
-    if not package.is_dir():
-        return  # It was itself submitted as an archive, which Spark has already sent.
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-    files = Files(spark)
-    location = f"{files.new_folder(checkpoint_root(spark), 'lotline-code').path}/{_ARCHIVE}"
-    files.create(location, content.getvalue())
-    context.addPyFile(files.qualified(location))
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "2m")
