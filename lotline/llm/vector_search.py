@@ -80,7 +80,9 @@ def nearest_neighbours(
     model = spark.sparkContext.broadcast(_fitted(unit_rows(vectors), n_rows, k, target_recall))
 
     listed = scratch.save(candidates.withColumn("list", _nearest_lists(model, 1)[0]))
-    index = _Blocks(listed, block_rows, scratch)
+    # A crowded list is cut into blocks that are no more work than a rather long list.
+    long_list = math.ceil(1.5 * n_rows / len(model.value.centroids))
+    index = _Blocks(listed, min(block_rows, long_list), scratch)
     probing = scratch.save(queries.withColumn("lists", _nearest_lists(model, model.value.n_probes)))
 
     def search(probes: DataFrame) -> DataFrame:
