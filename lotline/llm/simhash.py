@@ -95,6 +95,6 @@ def _prints_and_leaders(
     links = spanning_links(firsts, n_distinct, max_distance, scratch)
     linked = connected_components(links, scratch).toDF("fingerprint", "component")
     smallest = linked.join(firsts, "fingerprint").groupBy("component").agg(F.min("first"))
-    led = lookup_join(linked, smallest.toDF("component", "leader"), ["component"])
+    led = lookup_join(linked, scratch.save(smallest.toDF("component", "leader")), ["component"])
     leader = F.coalesce("leader", "first").alias("leader")
     return prints, firsts.join(led, "fingerprint", "left").select("fingerprint", "first", leader)
