@@ -314,7 +314,10 @@ class Table:
         return _period(self._dated_by, grain)
 
     def _segments_in(self, folder: str) -> set[str]:
-        return {name.removeprefix(f"{SEGMENT}=") for name in self._files.names(folder)}
+        names, prefix = self._files.names(folder), f"{SEGMENT}="
+        if strays := [name for name in names if not name.startswith(prefix)]:
+            raise ValueError(f"{folder}/{strays[0]} is no segment, so a merge would overlook it")
+        return {name.removeprefix(prefix) for name in names}
 
     def _segments_of(self, periods: Collection[str]) -> set[str]:
         return {name for name in self._segments_in(self.data_path) if name.split(".")[0] in periods}

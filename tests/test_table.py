@@ -194,6 +194,13 @@ def test_a_table_is_not_built_over_other_data(spark, tmp_path):
     assert Files(spark).exists(theirs)
 
 
+def test_rows_in_a_foreign_layout_stop_a_change_instead_of_being_overlooked(table, tmp_path):
+    rows = table.read()
+    (tmp_path / "a table" / "data" / "period=2025-01-01").mkdir()
+    with pytest.raises(ValueError, match="no segment"):
+        table.append(rows)
+
+
 def test_a_partitioned_table_is_not_written_without_its_date(spark, table):
     with pytest.raises(ValueError, match="dated_by"):
         Table(spark, table.path).append(table.read())
