@@ -88,8 +88,8 @@ def fit_domain_classifier(
 
 def _described(texts: pa.Array, encoder: Encoder) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Each text's number of tokens, and the numbers and values of its features."""
-    for text in texts:
-        ids = np.frombuffer(encoder.encode(text.as_py()), ID_TYPE)
+    for packed in encoder.encode(texts):
+        ids = np.frombuffer(packed.as_py(), ID_TYPE)
         tokens, counts = np.unique(ids, return_counts=True)
         length = min(len(ids).bit_length(), _LENGTH_BINS - 1)
         variety = int(_VARIETY_BINS * np.log(len(tokens) + 1) / np.log(len(ids) + 2))

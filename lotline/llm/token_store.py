@@ -59,9 +59,9 @@ def write_token_store(
         system, path = _open(codes)
         encode, part = tokenizer.encoder().encode, TaskContext.get().partitionId()
         encoded = (
-            (doc_id.as_py(), encode(text.as_py()) + end)
+            (doc_id.as_py(), ids.as_py() + end)
             for batch in batches
-            for doc_id, text in zip(*batch.columns)
+            for doc_id, ids in zip(batch["doc_id"], encode(batch["text"]))
         )
         for number, (doc_ids, ids, n_tokens) in enumerate(_file_loads(encoded, tokens_per_file)):
             name = f"{part:06d}-{number:05d}-{uuid4().hex}.dac"

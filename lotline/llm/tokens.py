@@ -6,12 +6,14 @@ checksum without unpacking them.
 
 import os
 import re
+import string
 import struct
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +23,11 @@ from lotline.llm.workers import prepare_workers
 
 ID_TYPE = np.dtype("<u4")
 
-# Together these keep a worker's word cache near 100 MB.
-_CACHED_WORDS = 690_000
+# Together these keep a worker's word cache near 40 MB.
+_CACHED_WORDS = 1_000_000
 _CACHED_WORD_BYTES = 40
+_CACHE_CHUNKS = 256
+_CACHE_SCHEMA = pa.schema({"word": pa.string(), "ids": pa.binary()})
 
 # A tokenizer that encodes this text word by word drops white space and joins nothing across it.
 _PROBE = " of the  New\tYork\r\n\n1 2 . . it 's\x0b\x0ca "
@@ -59,9 +63,7 @@ class Tokenizer:
 
         @F.arrow_udf("binary")
         def token_ids(texts: pa.Array) -> pa.Array:
-            encode = self.encoder().encode
-            encoded = (encode(text.as_py()) + end for text in texts)
-            return pa.array(encoded, pa.binary(), size=len(texts))
+            return pc.binary_join_element_wise(self.encoder().encode(texts), end, b"")
 
         # Otherwise the optimiser repeats the call in filters that it derives.
         return token_ids.asNondeterministic()(text_or_empty(text).cast("binary"))
@@ -81,26 +83,31 @@ class Encoder:
         whole, *words = (_encoded(library, text) for text in [_PROBE, *_PROBE.split()])
         added = [token.content for token in library.get_added_tokens_decoder().values()]
         by_word = whole == b"".join(words) and all(map(_BRACKETED.fullmatch, added))
-        self._words = _WordCache(library) if by_word and library.pre_tokenizer else None
+        self._words = _WordCache(library, added) if by_word and library.pre_tokenizer else None
 
-    def encode(self, text: bytes) -> bytes:
-        """The packed ids of a UTF-8 text."""
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each of a batch of binary UTF-8 texts, none of them null."""
+        texts = _decoded(texts)
         if self._words is None:
-            return _encoded(self._library, text.decode(errors="replace"))
-        return b"".join(map(self._words.__getitem__, text.split()))
+            return pa.array([_encoded(self._library, text.as_py()) for text in texts], pa.binary())
+        split = pc.ascii_split_whitespace(texts)
+        words = split.values.dictionary_encode()
+        ids = self._words.ids(words.dictionary).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
 
 
-class _WordCache(dict[bytes, bytes]):
+class _WordCache:
     """The packed ids of words, worked out when they are first asked for.
 
     Most of the library's time goes into normalising and splitting. What these steps do to each
-    Latin letter and closing mark is found out once, so an ordinary word goes straight to the model.
+    Latin letter and closing mark is found out once, so an ordinary word goes straight to the model,
+    and needs only one entry whatever its capitals and the marks behind it.
     """
 
-    def __init__(self, library: tokenizers.Tokenizer) -> None:
-        super().__init__()
+    def __init__(self, library: tokenizers.Tokenizer, added: list[str]) -> None:
         self._library = library
         self._tokenize = library.model.tokenize
+        self._known = _CACHE_SCHEMA.empty_table()
         alone = {letter: self._pieces(letter) for letter in _LATIN_LETTERS}
         spellings = {
             letter: pieces[0]
@@ -109,23 +116,45 @@ class _WordCache(dict[bytes, bytes]):
         }
         self._letters = frozenset(spellings)
         self._spellings = str.maketrans(spellings)
-        self._closers = {mark for mark in ".,;:!?" if self._pieces(f"a{mark}") == ["a", mark]}
-
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode(errors="replace")
-        if self._letters.issuperset(text):
-            ids = _packed([token.id for token in self._tokenize(text.translate(self._spellings))])
-        elif len(text) > 1 and text[-1] in self._closers and self._letters.issuperset(text[:-1]):
-            ids = self[word[:-1]] + self[word[-1:]]
-        else:
-            ids = _encoded(self._library, text)
-        if len(self) >= _CACHED_WORDS:
-            # Common words are met early, so the latest arrivals are the ones to forget.
-            for _ in range(_CACHED_WORDS // 4):
-                self.popitem()
-        if len(word) <= _CACHED_WORD_BYTES:
-            self[word] = ids
-        return ids
+        self._ignores_case = self._pieces(string.ascii_uppercase) == [string.ascii_lowercase]
+        marks = set(string.punctuation).difference(*added)
+        self._closers = "".join(mark for mark in marks if self._pieces(f"a{mark}") == ["a", mark])
+
+    def __len__(self) -> int:
+        return len(self._known)
+
+    def ids(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word."""
+        endings = pc.utf8_ltrim(words, "".join(self._letters))
+        ordinary = pc.equal(pc.ascii_ltrim(endings, self._closers), "")
+        stems = pc.ascii_rtrim(words, self._closers)
+        stems = pc.if_else(ordinary, pc.ascii_lower(stems) if self._ignores_case else stems, words)
+        parts = pa.concat_arrays([stems, pc.if_else(ordinary, endings, "")]).dictionary_encode()
+        ids = self._looked_up(parts.dictionary).take(parts.indices)
+        return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], b"")
+
+    def _looked_up(self, distinct: pa.Array) -> pa.Array:
+        """One scan of the cache serves a whole batch, so the cache needs no index."""
+        places = pc.index_in(self._known["word"], distinct)
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(distinct)), found)
+        words = distinct.take(missing)
+        new = pa.array(map(self._worked_out, words.to_numpy(zero_copy_only=False)), pa.binary())
+        ids = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, new])
+        self._remember(pa.table([words, new], schema=_CACHE_SCHEMA))
+        return ids.take(np.argsort(np.concatenate([found, missing])))
+
+    def _worked_out(self, word: str) -> bytes:
+        if word and self._letters.issuperset(word):
+            return _packed([token.id for token in self._tokenize(word.translate(self._spellings))])
+        return _encoded(self._library, word)
+
+    def _remember(self, new: pa.Table) -> None:
+        new = new.filter(pc.less_equal(pc.binary_length(new["word"]), _CACHED_WORD_BYTES))
+        # Common words are met early, so the latest arrivals are the ones to forget.
+        kept = self._known if len(self) < _CACHED_WORDS else self._known[: 3 * _CACHED_WORDS // 4]
+        known = pa.concat_tables([kept, new])[:_CACHED_WORDS]
+        self._known = known.combine_chunks() if known["word"].num_chunks > _CACHE_CHUNKS else known
 
     def _pieces(self, text: str) -> list[str]:
         if self._library.normalizer:
@@ -133,6 +162,13 @@ class _WordCache(dict[bytes, bytes]):
         return [piece for piece, _ in self._library.pre_tokenizer.pre_tokenize_str(text)]
 
 
+def _decoded(texts: pa.Array) -> pa.Array:
+    try:
+        return texts.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([text.as_py().decode(errors="replace") for text in texts], pa.string())
+
+
 def _encoded(library: tokenizers.Tokenizer, text: str) -> bytes:
     return _packed(library.encode(text, add_special_tokens=False).ids)
 

@@ -1,8 +1,10 @@
 """Cached encoding against the tokenizer library itself."""
 
+import string
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tokenizers
 from hypothesis import given, settings
@@ -13,25 +15,50 @@ from tests.llm.corpus import prose
 
 PIECES = st.sampled_from([" ", "\n", "\t", "\u00a0", "\u0301", "Σ", "'s", "<|endoftext|>", ". "])
 LATIN = st.text(st.characters(max_codepoint=0x24F, categories=["L"]), max_size=6)
+MARKS = st.text(string.punctuation, max_size=3)
+TEXTS = st.lists(PIECES | LATIN | MARKS | st.text(max_size=6)).map("".join)
+
+
+def definition_of(name="word_bpe_49k.json"):
+    return Path(tokens.tokenizer_file(name)).read_text("utf-8")
+
+
+def encoded(encoder, texts):
+    batch = encoder.encode(pa.array(texts, pa.binary()))
+    return [np.frombuffer(ids, "<u4").tolist() for ids in batch.to_pylist()]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_ids_are_those_of_the_library(name):
-    definition = Path(tokens.tokenizer_file(name)).read_text("utf-8")
+    definition = definition_of(name)
     encoder, library = tokens.Encoder(definition), tokenizers.Tokenizer.from_str(definition)
 
-    @given(st.lists(PIECES | LATIN | st.text(max_size=6)).map("".join))
+    @given(st.lists(TEXTS, min_size=1, max_size=3))
     @settings(deadline=None, database=None, max_examples=300)
-    def agree(text):
-        ids = np.frombuffer(encoder.encode(text.encode()), tokens.ID_TYPE)
-        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+    def agree(texts):
+        expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+        assert encoded(encoder, texts) == expected
 
     agree()
 
 
 def test_a_full_cache_forgets_words_without_changing_ids(monkeypatch, plain_ids):
     monkeypatch.setattr(tokens, "_CACHED_WORDS", 40)
-    encoder = tokens.Encoder(Path(tokens.tokenizer_file("word_bpe_49k.json")).read_text("utf-8"))
+    encoder = tokens.Encoder(definition_of())
     for text in (prose(seed, 200) for seed in range(5)):
-        assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == plain_ids(text)
+        assert encoded(encoder, [text]) == [plain_ids(text)]
         assert 0 < len(encoder._words) <= 40
+
+
+def test_batches_that_are_empty_blank_or_badly_encoded(plain_ids):
+    encoder = tokens.Encoder(definition_of())
+    assert encoded(encoder, []) == []
+    assert encoded(encoder, ["", " \n "]) == [[], []]
+    # Corrupted on purpose for the test.
+    broken = [b"Caf\xc3 au \xfflait.", b"sound"]
+    assert encoded(encoder, broken) == [plain_ids(text.decode(errors="replace")) for text in broken]
+
+
+def test_every_ascii_character_beside_a_word(plain_ids):
+    texts = [f"Ab{c} {c}Ab A{c}b Ab{c}{c}. Ab.{c} É{c}" for c in map(chr, range(128))]
+    assert encoded(tokens.Encoder(definition_of()), texts) == list(map(plain_ids, texts))
