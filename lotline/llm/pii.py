@@ -21,6 +21,16 @@ _DOUBT = 0.3
 # Words that mark a nearby number or code as something other than personal data.
 _DOUBTFUL_WORDS = "checksum|commit|dummy|invoice|isbn|order|placeholder|serial|sku|tracking|version"
 
+# The countries whose account numbers end in a full group of four, by the length of the number.
+# Only that length tells such a number from a word in capitals or a year that follows it.
+_IBAN_COUNTRIES = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    32: "LC",
+}
+
 
 @dataclass(frozen=True)
 class Recogniser:
@@ -78,6 +88,16 @@ def _is_phone(found: Column) -> Column:
     return F.length(_digits(found)).between(9, 15)
 
 
+def _iban_pattern() -> str:
+    group = "(?: [A-Z0-9]{4})"
+    known = [
+        f"(?<=(?:{countries})..){group}{{{length // 4 - 1}}}"
+        for length, countries in _IBAN_COUNTRIES.items()
+    ]
+    bodies = "|".join([*known, "[A-Z0-9]{11,30}", group + "{2,7}(?: [A-Z0-9]{1,3})?"])
+    return rf"\b[A-Z]{{2}}[0-9]{{2}}(?:{bodies})\b"
+
+
 def _is_iban(found: Column) -> Column:
     account = F.replace(found, F.lit(" "))
     return F.length(account).between(15, 34) & passes_mod_97(account)
@@ -124,7 +144,7 @@ RECOGNISERS = (
     ),
     Recogniser(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b",
+        _iban_pattern(),
         score=0.85,
         context="account|bank|compte|cuenta|iban|konto|transfer",
         confirm=_is_iban,

@@ -76,6 +76,21 @@ def test_checksums_confirm_and_context_decides(spark):
     assert {text: [span.kind for span in spans] for text, spans in zip(kinds, found)} == kinds
 
 
+def test_an_account_number_ends_before_capitals_or_digits_that_follow_it(spark):
+    accounts = [
+        "BE68 5390 0754 7034",
+        "AT61 1904 3002 3457 3201",
+        "ES91 2100 0418 4502 0005 1332",
+        "PL61 1090 1014 0000 0712 1981 2874",
+        "DE89 3704 0044 0532 0130 00",
+        "BE68539007547034",
+    ]
+    cases = [(account, after) for account in accounts for after in ("", " BIC", " 2025", " EUR 5")]
+    found = spans_of(spark, *map("".join, cases))
+    places = [[span[1:3] for span in spans if span.kind == "iban"] for spans in found]
+    assert places == [[(0, len(account))] for account, _ in cases]
+
+
 def test_context_moves_the_score_but_a_basic_span_stays(spark):
     found = spans_of(spark, "version 1.2.3.4", "at 1.2.3.4", "1.2.3.4 is the server")
     assert [spans[0].score for spans in found] == pytest.approx([0.3, 0.6, 0.95])
