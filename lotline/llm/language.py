@@ -5,7 +5,8 @@ content: short excerpts of labelled documents, one after another.
 """
 
 import string
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import pairwise
 
 import pyarrow as pa
 import zstandard
@@ -23,18 +24,26 @@ _EXCERPT_CHARS = 64
 # Texts are compressed in blocks, or a long text's own past would drown the dictionary.
 _BLOCK_BYTES = 2048
 
-# A text that compresses to less than this says so little that it is worth the slow search.
+# A text that compresses to little, with no language clearly ahead, is worth the slow search.
 _LITTLE_EVIDENCE_BYTES = 256
+_CLEAR_LEAD_BYTES = 16
 _QUICK = {"strategy": zstandard.STRATEGY_DFAST, "min_match": 4, "hash_log": 16, "chain_log": 16}
 _THOROUGH = {
     "strategy": zstandard.STRATEGY_BTULTRA,
     "min_match": 3,
-    "hash_log": 17,
-    "chain_log": 18,
+    "hash_log": 15,
+    "chain_log": 16,
     "search_log": 5,
     "target_length": 48,
 }
 
+# Sizes come in whole bytes, so the slow search adds up those under several slices of a dictionary.
+_THOROUGH_SLICES = 4
+
+# Zstandard stores a block as it is unless it shrinks by some bytes, which makes all languages tie
+# on a short text. With this behind it, even a short block shrinks.
+_FILLER = bytes(64)
+
 # Digits, punctuation and the kind of white space say nothing about a language.
 _SPACES = bytes.maketrans(string.whitespace.encode(), b" " * len(string.whitespace))
 _IGNORED = (string.digits + string.punctuation).encode()
@@ -119,23 +128,38 @@ class _Classifier:
         contents = [dictionaries[language] for language in self._languages]
         if len(contents) == 1:
             contents.append(b"")
-        self._quick = [_compressor(content, _QUICK) for content in contents]
-        self._thorough = [_compressor(content, _THOROUGH) for content in contents]
+        self._quick = [_Gauge(content, _QUICK, 1) for content in contents]
+        self._thorough = [_Gauge(content, _THOROUGH, _THOROUGH_SLICES) for content in contents]
 
     def classify(self, text: str) -> tuple[str, float] | None:
         if not self._languages or not any(map(str.isalpha, text)):
             return None
         content = _normalised(f" {text} ")
         blocks = [content[at : at + _BLOCK_BYTES] for at in range(0, len(content), _BLOCK_BYTES)]
-        for compressors in (self._quick, self._thorough):
-            sizes = [sum(map(len, map(each.compress, blocks))) for each in compressors]
-            if min(sizes) >= _LITTLE_EVIDENCE_BYTES:
+        for gauges in (self._quick, self._thorough):
+            sizes = [gauge.size(blocks) for gauge in gauges]
+            best = min(range(len(self._languages)), key=sizes.__getitem__)
+            smallest = sizes.pop(best)
+            if smallest >= _LITTLE_EVIDENCE_BYTES or min(sizes) - smallest >= _CLEAR_LEAD_BYTES:
                 break
-        best = min(range(len(self._languages)), key=sizes.__getitem__)
-        smallest = sizes.pop(best)
         return self._languages[best], max(0.0, 1 - smallest / min(sizes))
 
 
+class _Gauge:
+    """Measures how many bytes a text takes with one language's dictionary."""
+
+    def __init__(self, content: bytes, search: Mapping[str, int], n_slices: int) -> None:
+        cuts = [len(content) * at // n_slices for at in range(n_slices + 1)]
+        self._compressors = [_compressor(content[at:end], search) for at, end in pairwise(cuts)]
+        self._overhead = self._total([_FILLER])
+
+    def size(self, blocks: Sequence[bytes]) -> int:
+        return max(1, self._total([*blocks[:-1], blocks[-1] + _FILLER]) - self._overhead)
+
+    def _total(self, blocks: Sequence[bytes]) -> int:
+        return sum(len(each.compress(block)) for each in self._compressors for block in blocks)
+
+
 def _compressor(content: bytes, search: Mapping[str, int]) -> zstandard.ZstdCompressor:
     window_log = (len(content) + _BLOCK_BYTES).bit_length()
     parameters = zstandard.ZstdCompressionParameters(window_log=window_log, **search)

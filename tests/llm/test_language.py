@@ -35,6 +35,20 @@ def test_held_out_documents_are_identified(spark, sample_dir):
     assert sum(row.rejected for row in result if row.doc_id in sound) <= 0.02 * len(sound)
 
 
+def test_a_few_words_of_a_held_out_document_are_enough(spark, sample_dir):
+    known = queries.read_table(spark, sample_dir, "documents").where("doc_id % 2 = 0")
+    sound = {row["doc_id"] for row in table_rows(sample_dir, "labels") if row["quality"]}
+    phrases = [
+        (row["lang"], " ".join(row["text"].split()[:6]))
+        for row in table_rows(sample_dir, "documents")
+        if row["doc_id"] % 2 and row["doc_id"] in sound
+    ]
+    unknown = small_frame(spark, phrases, "lang string, text string")
+    result = language.identify_languages(unknown, language.fit_dictionaries(known)).collect()
+    accepted = [row.lang_pred == row.lang and not row.rejected for row in result]
+    assert sum(accepted) >= 0.8 * len(accepted)
+
+
 def test_the_sample_is_bounded_and_ignores_order_and_copies(labelled, dictionaries):
     assert set(dictionaries) == {"one", "two"}
     assert language.fit_dictionaries(labelled.union(labelled).repartition(5)) == dictionaries
