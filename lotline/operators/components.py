@@ -28,11 +28,12 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
 
     passes = []
     while n_edges:
-        leaders = scratch.save(_leaders(edges, seed=len(passes)))
+        leaders = _leaders(edges, scratch, seed=len(passes))
         passes.append(leaders)
+        merged = edges
         for end in _ENDS:
-            edges = _relabelled(edges, end, leaders)
-        edges, n_edges = scratch.save_counting(_simplified(edges))
+            merged = _relabelled(merged, end, leaders, keys_like=edges)
+        edges, n_edges = scratch.save_counting(_simplified(merged))
 
     labels = passes.pop()
     for leaders in reversed(passes):
@@ -45,23 +46,26 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return proper.select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS).distinct()
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _leaders(edges: DataFrame, scratch: Scratch, seed: int) -> DataFrame:
     """For each node, the lower of its lowest neighbour and that neighbour's lowest neighbour."""
 
     def ranked(node: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("node"))
 
     both_ways = F.expr("inline(arrays_zip(array(source, target), array(target, source)))")
-    lowest = (
+    # Saved, so that the join has a shuffle of its own in which a hub's neighbours can be split.
+    lowest = scratch.save(
         edges.select(both_ways.alias("node", "neighbour"))
         .groupBy("node")
         .agg(F.min(ranked("neighbour"))["node"].alias("neighbour"))
     )
     two_steps = lookup_join(lowest, lowest.toDF("neighbour", "beyond"), ["neighbour"])
     leader = F.least(ranked("neighbour"), ranked("beyond"))["node"]
-    return two_steps.select("node", leader.alias("component"))
+    return scratch.save(two_steps.select("node", leader.alias("component")))
 
 
-def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    joined = lookup_join(rows, labels.toDF(column, "_label"), [column])
+def _relabelled(
+    rows: DataFrame, column: str, labels: DataFrame, keys_like: DataFrame | None = None
+) -> DataFrame:
+    joined = lookup_join(rows, labels.toDF(column, "_label"), [column], keys_like=keys_like)
     return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
