@@ -9,7 +9,7 @@ its operator says. No documents give no rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.llm import language, packing, pii, queries, simhash
+from lotline.llm import language, pii, queries, simhash
 from lotline.llm.domains import fit_domain_classifier
 from lotline.llm.mixing import fit_mixture
 from lotline.sources.scratch import Scratch
@@ -42,8 +42,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give the token ids of every piece of every document, with its place in a sequence."""
-    pieces = queries.checked_pieces(docs, queries.default_tokenizer(spark))
-    return packing.pack(pieces, queries.SEQUENCE_TOKENS, packing.streams_for(docs))
+    return queries.pack_documents(docs, queries.default_tokenizer(spark), keep_ids=True)
 
 
 STAGES = [

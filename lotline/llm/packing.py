@@ -7,7 +7,7 @@ sequence must be opened beyond a fixed number, the fullest one is closed.
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -88,12 +88,19 @@ def streams_for(documents: DataFrame) -> int:
     return max(1, math.ceil(documents.count() / _DOCUMENTS_PER_STREAM))
 
 
-def pack(pieces: DataFrame, capacity: int, streams: int, open_bins: int = 256) -> DataFrame:
+def pack(
+    pieces: DataFrame,
+    capacity: int,
+    streams: int,
+    open_bins: int = 256,
+    content: Sequence[str] = (),
+) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with ``doc_id``, ``piece`` and ``length``.
 
     Pieces are dealt by hash into ``streams`` that are packed independently and in hash order. So
     sources are mixed, a long document is spread, and neither the input's partitioning nor a lost
-    executor changes the result. A null length takes no room.
+    executor changes the result. Where ids can be null or shared, ``content`` names columns that
+    tell such documents apart, for example a checksum. A null length takes no room.
     """
     if min(capacity, streams, open_bins) < 1:
         raise ValueError("capacity, streams and open_bins must be positive")
@@ -117,7 +124,7 @@ def pack(pieces: DataFrame, capacity: int, streams: int, open_bins: int = 256) -
                 .append_column("offset", pa.array(offsets, pa.int64()))
             )
 
-    arrival = F.xxhash64("doc_id", "piece", "length")
+    arrival = F.xxhash64("doc_id", "piece", "length", *content)
     schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
     return (
         pieces.withColumn(stream_name, F.pmod(arrival, F.lit(streams)))

@@ -113,10 +113,16 @@ def url_verdicts(
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
-def checked_pieces(documents: DataFrame, tokenizer: Tokenizer, end_id: int = 1) -> DataFrame:
-    """The documents cut into pieces that fit a sequence, each with a checksum of its ids."""
+def pack_documents(
+    documents: DataFrame, tokenizer: Tokenizer, *, keep_ids: bool, end_id: int = 1
+) -> DataFrame:
+    """The documents' pieces, each with a checksum of its ids and its place in a sequence."""
     pieces = packing.cut_pieces(documents, tokenizer, SEQUENCE_TOKENS, end_id)
-    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    if not keep_ids:
+        pieces = pieces.drop("ids")
+    streams = packing.streams_for(documents)
+    return packing.pack(pieces, SEQUENCE_TOKENS, streams, content=["ids_crc32"])
 
 
 def packed_pieces(
@@ -124,8 +130,7 @@ def packed_pieces(
 ) -> DataFrame:
     """Where each piece of each document goes in as few sequences as best fit manages."""
     documents = read_table(spark, data_dir, "documents")
-    pieces = checked_pieces(documents, default_tokenizer(spark, tokenizer_dir))
-    return packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS, packing.streams_for(documents))
+    return pack_documents(documents, default_tokenizer(spark, tokenizer_dir), keep_ids=False)
 
 
 def nearest_embeddings(

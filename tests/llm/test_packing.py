@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from lotline.llm import packing, queries
+from lotline.session import small_frame
 from tests.llm.corpus import ODD_ROWS, table_rows
 from tests.support.helpers import rows_of
 
@@ -87,3 +88,16 @@ def test_the_sample_corpus_is_packed_almost_without_waste(spark, sample_dir, pla
     fills = gapless_fills(placed)
     assert max(fills) <= 4096
     assert len(fills) <= 1.01 * math.ceil(sum(fills) / 4096)
+
+
+def test_documents_without_ids_are_spread_and_placed_alike_in_any_order(spark):
+    rows = [(None, 0, 3, checksum) for checksum in range(120)]
+
+    def places(given):
+        pieces = small_frame(spark, given, "doc_id long, piece int, length long, checksum long")
+        packed = packing.pack(pieces, 10, streams=4, content=["checksum"])
+        return {row.checksum: (row.sequence_id, row.offset) for row in packed.collect()}
+
+    placed = places(rows)
+    assert placed == places(rows[::-1])
+    assert {sequence % 4 for sequence, _ in placed.values()} == {0, 1, 2, 3}
