@@ -8,10 +8,12 @@ _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Send the library, and keep batches small unless the session has a size of its own.
+    """Send the library, and keep the workers small, unless the session has settings of its own.
 
-    A worker holds several times a batch, outside the heap, and keeps that memory afterwards.
+    A worker holds several times a batch, outside the heap. Arrow's default allocator would keep
+    that memory afterwards, where the system's gives it back.
     """
     ship_library(spark)
+    spark.sparkContext.environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, "2m")
