@@ -4,6 +4,7 @@ Its key, ``property_sk``, stands for a property and day. The key is not unique:
 one merge all stay, while a later merge replaces all rows of the keys that it brings.
 """
 
+from collections.abc import Sequence
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +29,14 @@ def history_table(spark: SparkSession, path: str, grain: Grain = "day") -> Table
     taken over from elsewhere may carry a key that its id and date don't give. Such a row is filed
     with the undated ones, where every merge looks.
     """
-    return Table(spark, path, keyed_date("property_sk"), grain, marked=LOAD_ORDER)
+    return keyed_table(spark, path, "property_sk", grain, marked=LOAD_ORDER)
+
+
+def keyed_table(
+    spark: SparkSession, path: str, key: str, grain: Grain, marked: Sequence[str] = ()
+) -> Table:
+    """A table of property days whose dated rows all have the ``key`` of their id and date."""
+    return Table(spark, path, keyed_date(key), grain, marked, implied={key: property_day_key()})
 
 
 def keyed_date(key: str) -> Column:

@@ -1,31 +1,36 @@
 """The listing fact with its locations, location versions and full calendar, kept in step."""
 
+from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.functions.times import date_number, utc_date
 from lotline.operators.joins import lookup_join
 from lotline.operators.merge import difference
 from lotline.plans.dimensions import PLACE, described_days, location_dimension, location_id
-from lotline.plans.history import keyed_date
+from lotline.plans.history import keyed_table
 from lotline.plans.snapshots import daily_rows
+from lotline.plans.staging import property_day_key
 from lotline.plans.versions import (
+    location_hash,
     location_versions,
     replay_versions,
     versions_table,
     with_valid_version,
 )
-from lotline.schemas import LOCATION, PROPERTY_DAY
+from lotline.schemas import PROPERTY_DAY
 from lotline.sources.scratch import Scratch
 from lotline.sources.table import UNDATED, Grain, Table, write_side_by_side
 
+_KEY = "property_listing_id"
+
 
 class ListingStar:
     """Four tables in the gold layer at ``path`` that always equal a rebuild from the history.
 
-    The fact remembers the version of the history that it stands for, and is written last. An update
+    The fact remembers the version of the history that it stands for, which is noted last. An update
     compares it with the periods that have changed since, whatever changed them, so it also finishes
     an update that was interrupted. ``country`` is that of all locations, and is remembered too.
     """
@@ -33,7 +38,7 @@ class ListingStar:
     def __init__(
         self, spark: SparkSession, path: str, country: str | None = None, grain: Grain = "day"
     ) -> None:
-        self.facts = Table(spark, f"{path}/fact_listing", keyed_date("property_listing_id"), grain)
+        self.facts = keyed_table(spark, f"{path}/fact_listing", _KEY, grain)
         self.locations = Table(spark, f"{path}/dim_location")
         self.versions = versions_table(spark, f"{path}/dim_property_versions")
         self.calendar = Table(spark, f"{path}/dim_date_extended")
@@ -50,14 +55,14 @@ class ListingStar:
     def update(self, history: Table, snapshot_days: DataFrame) -> None:
         """Build the tables, or merge in what has changed. ``snapshot_days`` is the calendar."""
         version = str(history.version())
-        if not self.facts.recover():
-            self._build(history.read(), snapshot_days, version)
+        if not self.facts.recover() or self.facts.last_change_id() is None:
+            self._build(history, snapshot_days, version)
         elif self.facts.last_change_id() != version:
             self._merge(history, snapshot_days, version)
 
     def described_facts(self) -> DataFrame:
         """Each listing fact with its place, the version valid that day, and fiscal attributes."""
-        facts, days = self.facts.read(), self.calendar.read()
+        facts, days = _without_keys(self.facts, _KEY), self.calendar.read()
         validity = ["version", "valid_from", "valid_to"]
         of_the_day = ["fiscal_year", "fiscal_quarter", "is_weekend"]
         lookups = {
@@ -69,17 +74,18 @@ class ListingStar:
         for key, dimension in lookups.items():
             keyed = dimension.withColumnRenamed("date_id", key)
             wide = lookup_join(wide, keyed, [key], spread_by=PROPERTY_DAY, keys_like=facts)
-        return wide.select(*facts.columns[:6], *PLACE, *validity, *of_the_day, "change_fiscal_year")
-
-    def _build(self, history: DataFrame, snapshot_days: DataFrame, version: str) -> None:
-        with Scratch(history.sparkSession, "star") as scratch:
-            facts = scratch.save(self._facts_of(history))
-            write_side_by_side(
-                history.sparkSession,
-                lambda: self.versions.overwrite(location_versions(history)),
-                lambda: self._write_lookups(history, snapshot_days, facts),
-            )
-            self.facts.overwrite(facts, change_id=version)
+        described = *PLACE, *validity, *of_the_day, "change_fiscal_year"
+        return wide.select(_key(), *self.facts.columns()[1:6], *described)
+
+    def _build(self, history: Table, snapshot_days: DataFrame, version: str) -> None:
+        self.facts.overwrite(_with_keys(self._facts_of(_without_keys(history, "property_sk"))))
+        snapshots, facts = history.read(), self.facts.read()
+        write_side_by_side(
+            history.spark,
+            lambda: self.versions.overwrite(location_versions(snapshots, facts)),
+            lambda: self._write_lookups(snapshots, snapshot_days, facts),
+        )
+        self.facts.replace_periods(self.facts.read(()), (), change_id=version)
 
     def _merge(self, history: Table, snapshot_days: DataFrame, version: str) -> None:
         def history_from(day: date) -> DataFrame:
@@ -88,10 +94,10 @@ class ListingStar:
         self.versions.recover()
         periods = self._changed_periods(history)
         affected = self.facts.period_of("snapshot_date").isin(*periods)
-        fresh = self._facts_of(history.read({*periods, UNDATED}).where(affected))
-        stored = self.facts.read({*periods, UNDATED}).where(affected)
+        fresh = self._facts_of(_without_keys(history, "property_sk", periods).where(affected))
+        stored = _without_keys(self.facts, _KEY, periods).where(affected)
         with Scratch(history.spark, "star") as scratch:
-            balance = scratch.save(difference(fresh, stored))
+            balance = _with_keys(scratch.save(difference(fresh, stored)))
             added, removed = balance.where("surplus > 0"), balance.where("surplus < 0")
             afterwards = self.facts.read().withColumn("surplus", F.lit(1)).unionByName(balance)
             uses = afterwards.groupBy("price_changed_on").agg(F.sum("surplus").alias("n"))
@@ -118,9 +124,9 @@ class ListingStar:
     def _facts_of(self, history: DataFrame) -> DataFrame:
         """One price per property and day. The last three columns serve to maintain the star."""
         changed_on = utc_date("date_price_changed_at")
-        located = self._located(daily_rows(history)).withColumn("price_changed_on", changed_on)
-        return located.select(
-            F.col("property_sk").alias("property_listing_id"),
+        narrowed = history.select("*", changed_on.alias("price_changed_on"), location_hash())
+        return self._located(daily_rows(narrowed)).select(
+            "own_key",
             "property_id",
             date_number("snapshot_date").alias("snapshot_date_id"),
             location_id(),
@@ -128,7 +134,7 @@ class ListingStar:
             date_number("price_changed_on").alias("date_price_changed_id"),
             "snapshot_date",
             "price_changed_on",
-            F.xxhash64(F.to_json(F.struct(*LOCATION))).alias("location_hash"),
+            "location_hash",
         )
 
     def _write_lookups(
@@ -140,3 +146,23 @@ class ListingStar:
 
     def _located(self, history: DataFrame) -> DataFrame:
         return history.withColumn("country", F.lit(self.country))
+
+
+def _without_keys(table: Table, key: str, periods: Collection[str] | None = None) -> DataFrame:
+    """The undated rows of a ``keyed_table`` and those of ``periods``, made light for shuffles.
+
+    The key is a digest, which doesn't compress, and in a dated row it follows from id and date. So
+    only undated rows keep theirs, in ``own_key``: a struct, since the key itself may be null.
+    """
+    dated = table.read({*(table.periods() if periods is None else periods)} - {UNDATED})
+    undated = table.read([UNDATED]).withColumn("own_key", F.struct(F.col(key).alias("key")))
+    return dated.unionByName(undated, allowMissingColumns=True).drop(key)
+
+
+def _with_keys(facts: DataFrame) -> DataFrame:
+    return facts.select(_key(), "*").drop("own_key")
+
+
+def _key() -> Column:
+    own = F.col("own_key")
+    return F.when(own.isNull(), property_day_key()).otherwise(own["key"]).alias(_KEY)

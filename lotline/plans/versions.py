@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotline.operators.joins import lookup_join
@@ -16,6 +16,7 @@ from lotline.sources.table import Grain, Table
 
 # All that the versions need to know of a history row.
 _HISTORY_COLUMNS = ("property_sk", *PROPERTY_DAY, *LOAD_ORDER, *LOCATION)
+_LOCATED = ("property_id", *LOCATION)
 
 
 def versions_table(spark: SparkSession, path: str, grain: Grain = "month") -> Table:
@@ -23,13 +24,21 @@ def versions_table(spark: SparkSession, path: str, grain: Grain = "month") -> Ta
     return Table(spark, path, "valid_from", grain)
 
 
-def location_versions(history: DataFrame) -> DataFrame:
+def location_hash() -> Column:
+    """64 bits that tell the locations of one property apart, and stand for them in shuffles."""
+    return F.xxhash64(*LOCATION, *map(F.isnull, LOCATION)).alias("location_hash")
+
+
+def location_versions(history: DataFrame, daily: DataFrame | None = None) -> DataFrame:
     """One row per stretch in which a property's location stayed the same.
 
     A version is valid from ``valid_from`` until the day before ``valid_to``, which is null for the
-    current one. A return to an earlier location is a new version.
+    current one. A return to an earlier location is a new version. ``daily`` can give the
+    ``location_hash`` of each of the history's daily rows, if they have been ranked already.
     """
-    return _versions_of(daily_rows(history))
+    if daily is None:
+        daily = daily_rows(history.select(*PROPERTY_DAY, *LOAD_ORDER, location_hash()))
+    return _versions_of(daily, history)
 
 
 def merge_location_versions(versions: Table, history: DataFrame, delta: DataFrame) -> None:
@@ -62,13 +71,15 @@ def replay_versions(
         earliest = affected.agg(F.min("since")).first()[0]
         if earliest is None:
             return
-        columns = [*PROPERTY_DAY, *LOCATION]
-        recent = history_from(earliest).select(*columns, *LOAD_ORDER)
-        theirs = lookup_join(recent, affected, ["property_id"], "inner", spread_by=["row_id"])
-        later = daily_rows(theirs.where("snapshot_date >= since")).select(*columns)
+        recent = history_from(earliest)
+        hashed = recent.select(*PROPERTY_DAY, location_hash(), *LOAD_ORDER)
+        theirs = lookup_join(hashed, affected, ["property_id"], "inner", spread_by=["row_id"])
+        later = daily_rows(theirs.where("snapshot_date >= since")).drop("since", *LOAD_ORDER)
         stored = versions.read().join(affected, "property_id")
-        earlier = stored.where("valid_from < since").select("property_id", "valid_from", *LOCATION)
-        fresh = _versions_of(later.union(earlier))
+        earlier = stored.where("valid_from < since")
+        days = later.union(earlier.select("property_id", "valid_from", location_hash()))
+        located = recent.select(*_LOCATED).union(versions.read().select(*_LOCATED))
+        fresh = _versions_of(days, located)
         balance = scratch.save(difference(fresh, stored.drop("since")))
         versions.upsert(
             balance.where("surplus > 0").drop("surplus"),
@@ -101,8 +112,11 @@ def with_valid_version(days: DataFrame, versions: DataFrame, columns: Sequence[s
     )
 
 
-def _versions_of(daily: DataFrame) -> DataFrame:
-    return runs(daily, "property_id", "snapshot_date", LOCATION).select(
+def _versions_of(daily: DataFrame, located: DataFrame) -> DataFrame:
+    """The runs of ``location_hash``, each with the location of ``located`` that it stands for."""
+    locations = located.select(*_LOCATED).distinct().select("*", location_hash())
+    stretches = runs(daily, "property_id", "snapshot_date", ["location_hash"])
+    return stretches.join(locations, ["property_id", "location_hash"]).select(
         "property_id",
         F.col("run_no").alias("version"),
         *LOCATION,

@@ -102,16 +102,22 @@ class Warehouse:
 
         With ``rules``, the warehouse is complete at once; otherwise after its first refresh.
         """
+
+        def build_fact() -> None:
+            # The stored history lies in date order, however the given one did.
+            facts.merge_facts(self.fact, self.history, full_refresh=True)
+
         if self.landing.listings.exists() or self.history.exists():
             raise ValueError("only an empty warehouse can adopt tables")
         write_side_by_side(
             self.spark,
             lambda: self.landing.listings.overwrite(landed, from_scan=True),
             lambda: self.history.overwrite(snapshots, from_scan=True),
-            lambda: facts.merge_facts(self.fact, snapshots, full_refresh=True),
         )
-        if rules is not None:
-            self._update_dimensions(lambda: self.district_rules.overwrite(rules))
+        if rules is None:
+            build_fact()
+        else:
+            self._update_dimensions(build_fact, lambda: self.district_rules.overwrite(rules))
 
     def refresh(
         self,

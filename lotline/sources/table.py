@@ -35,8 +35,11 @@ SEGMENT = "segment"
 UNDATED = "undated"
 
 # Input this large is checked for being in date order already, in which case it is not shuffled.
-CHECK_ORDER_FROM_BYTES = 256 << 20
-_MAX_FILES_PER_TASK = 8
+CHECK_ORDER_FROM_BYTES = 4 << 20
+_EXTRA_FILES_PER_TASK = 8
+
+# A task writes this many periods as their rows come, and sorts only the rows of any further ones.
+_OPEN_FILES_PER_TASK = 16
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _MICROSECOND = timedelta(microseconds=1)
@@ -66,6 +69,9 @@ class Table:
     which is fixed when the table is built. Rows for which it is null, and all rows of a table
     without it, are ``undated``. The greatest values of the integer or timestamp columns ``marked``
     are noted with each change. With an ``sql_name``, each change is also shown in the catalog.
+
+    ``implied`` gives the columns whose value in every dated row follows from its other columns.
+    They are computed again after a shuffle instead of being sent through it.
     """
 
     def __init__(
@@ -75,6 +81,7 @@ class Table:
         dated_by: Column | str | None = None,
         grain: Grain = "day",
         marked: Sequence[str] = (),
+        implied: Mapping[str, Column] | None = None,
     ) -> None:
         if not path:
             raise ValueError("a table needs a path")
@@ -84,6 +91,7 @@ class Table:
         self._dated_by = dated_by
         self._grain = grain
         self._marked = marked
+        self._implied = implied or {}
         self.data_path = f"{self.path}/data"
         self._files = Files(spark)
         self._last_seen: _State | None = None
@@ -262,8 +270,7 @@ class Table:
         segment = F.concat(self._placement(outcome.grain), F.lit(f".{outcome.number + 1}"))
         placed = rows.select("*", segment.alias(SEGMENT))
         if outcome.grain and not in_order:
-            # Brings each period's rows together; adaptive execution splits a large period again.
-            placed = placed.hint("rebalance", SEGMENT)
+            placed = self._gathered(placed)
         staged = self._files.new_folder(f"{self.path}/staged", "change")
         try:
             with _table_settings(rows.sparkSession):
@@ -277,6 +284,13 @@ class Table:
         self.recover()
         staged.remove()
 
+    def _gathered(self, placed: DataFrame) -> DataFrame:
+        """Each period's rows together; adaptive execution splits a large period again."""
+        undated, implied = F.col(SEGMENT).startswith(UNDATED), self._implied
+        sent = {name: F.when(undated, F.col(name)) for name in implied}
+        restored = {name: sent[name].otherwise(value) for name, value in implied.items()}
+        return placed.withColumns(sent).hint("rebalance", SEGMENT).withColumns(restored)
+
     def _updated_marks(self, state: _State, replaced: Collection[str], staged: str) -> dict:
         """The marks of the segments that stay, and those of the staged ones."""
         marks = {
@@ -323,10 +337,11 @@ class Table:
         return {name for name in self._segments_in(self.data_path) if name.split(".")[0] in periods}
 
     def _lies_in_order(self, rows: DataFrame, grain: Grain | None) -> bool:
-        """Whether tasks hold so few periods each that they can write files of a good size."""
-        files = rows.select(F.spark_partition_id().alias("task"), self._placement(grain)).distinct()
-        n_files, n_tasks = files.agg(F.count("*"), F.count_distinct("task")).first()
-        return n_files <= _MAX_FILES_PER_TASK * n_tasks
+        """Whether the tasks would write few more files than the one that each period needs."""
+        places = rows.select(F.spark_partition_id(), self._placement(grain)).toDF("task", "period")
+        counts = F.count("*"), F.count_distinct("task"), F.size(F.collect_set("period"))
+        n_files, n_tasks, n_periods = places.distinct().agg(*counts).first()
+        return n_files <= n_periods + _EXTRA_FILES_PER_TASK * n_tasks
 
     def _widened(self, state: _State, rows: DataFrame) -> dict:
         schema = StructType.fromJson(state.schema)
@@ -383,12 +398,13 @@ def write_side_by_side(spark: SparkSession, *writes: Callable[[], object]) -> li
 
 @contextmanager
 def _table_settings(spark: SparkSession) -> Iterator[None]:
-    """By default, timestamps get no statistics to skip files by, and a listing takes a task per
-    folder."""
+    """By default, timestamps get no statistics to skip files by, a listing takes a task per
+    folder, and a task sorts all its rows before it writes any."""
     cores = str(spark.sparkContext.defaultParallelism)
     with (
         setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"),
         setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores),
+        setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_FILES_PER_TASK)),
     ):
         yield
 

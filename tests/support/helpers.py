@@ -1,11 +1,13 @@
 """Small conveniences for looking at results, plans and stored files."""
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 
 class Crash(Exception):
@@ -57,3 +59,23 @@ def write_csv(path: Path, *lines: str, line_end: str = "\n") -> str:
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_bytes("".join(line + line_end for line in lines).encode())
     return str(path)
+
+
+def shuffled_columns(frame: DataFrame) -> set[str]:
+    """The names of the columns that go into any shuffle."""
+    jvm = frame.sparkSession._jvm
+    plan = jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) Exchange\nInput (.*)", plan))))
+
+
+@contextmanager
+def recorded_writes() -> Iterator[dict[str, DataFrame]]:
+    """The rows that are written as Parquet in a ``with`` block, by the first write to each path."""
+    writes, parquet = {}, DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str, *arguments: object, **options: object) -> None:
+        writes.setdefault(path, writer._df)
+        parquet(writer, path, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", record):
+        yield writes

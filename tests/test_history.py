@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from lotline.plans.dimensions import date_dimension
 from lotline.plans.facts import fact_table, merge_facts
 from lotline.plans.history import (
     backfill_history,
@@ -12,8 +13,17 @@ from lotline.plans.history import (
     merge_history,
     merge_newest_loads,
 )
+from lotline.plans.listing_star import ListingStar
 from lotline.plans.versions import location_versions, merge_location_versions, versions_table
-from tests.support.helpers import data_files, rows_of, values_of
+from tests.support.helpers import (
+    Crash,
+    crash,
+    data_files,
+    recorded_writes,
+    rows_of,
+    shuffled_columns,
+    values_of,
+)
 from tests.support.tables import at, frame, key_of, snapshot
 
 
@@ -145,3 +155,24 @@ def test_late_snapshots_split_join_and_renumber_location_versions(spark, tmp_pat
 
     merge_location_versions(versions, rows(*before), rows(*late))
     assert data_files(versions.path) == files
+
+
+def test_listing_facts_are_ranked_without_their_wide_columns_and_keep_every_key(
+    spark, tmp_path, history, rows, monkeypatch
+):
+    given = rows(
+        snapshot(1, "a", "2025-01-01", city="Elm"),
+        snapshot(2, "a", "2025-01-02", state="Elm", property_sk="from elsewhere"),
+        snapshot(3, "a", "2025-01-03", state="Elm", property_sk=None),
+    )
+    history.overwrite(given)
+    star, days = ListingStar(spark, str(tmp_path / "gold"), "XN"), date_dimension(given)
+    with monkeypatch.context() as patch, recorded_writes() as writes, pytest.raises(Crash):
+        patch.setattr(star.versions, "overwrite", crash)
+        star.update(history, days)
+    assert not {"property_sk", "street_address"} & shuffled_columns(next(iter(writes.values())))
+
+    star.update(history, days)
+    keys = [(key_of("a", date(2025, 1, 1)), 1), ("from elsewhere", 2), (None, 2)]
+    described = star.described_facts()
+    assert rows_of(described, "property_listing_id", "version") == dict.fromkeys(keys, 1)

@@ -18,7 +18,9 @@ from tests.support.helpers import (
     Crash,
     crash,
     data_files,
+    recorded_writes,
     rows_of,
+    shuffled_columns,
     unreadable,
     values_of,
     write_csv,
@@ -173,6 +175,18 @@ def test_each_day_gets_one_file_whether_or_not_rows_lie_in_date_order(
     assert len(data_files(tmp_path)) == 12
 
 
+def test_rows_in_date_order_are_not_shuffled_though_a_task_holds_many_days(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(table_module, "CHECK_ORDER_FROM_BYTES", 0)
+    rows = spark.range(400, numPartitions=2).selectExpr("date'2025-01-01' + int(id div 10) day")
+    with recorded_writes() as writes:
+        Table(spark, str(tmp_path), "day").overwrite(rows, from_scan=True)
+    assert [shuffled_columns(written) for written in writes.values()] == [set()]
+    assert len(data_files(tmp_path)) == 40
+    assert rows_of(Table(spark, str(tmp_path)).read()) == rows_of(rows)
+
+
 def test_a_change_that_cannot_be_computed_leaves_the_table_as_it_was(spark, table):
     sound = small_frame(spark, [("b", FEBRUARY, 5)], SCHEMA)
     broken = sound.withColumn("value", F.raise_error("no good").cast("int"))
