@@ -8,10 +8,13 @@ from lotline.functions.text import blank_to_null
 from lotline.functions.times import date_number
 from lotline.operators.ranking import latest_per_key
 from lotline.schemas import LOCATION
+from lotline.sources.table import SEGMENT, Table
 
 PROPERTY_ATTRIBUTES = (*LOCATION, "property_type")
 PLACE = ("country", "state", "city", "zip_code")
 
+_LOAD_RECENCY = ("ingested_time", "extracted_at", "snapshot_date", "row_id")
+
 # Spelled out, so that neither the locale nor the time zone of the session has a say.
 _WEEKDAYS = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
 _MONTHS = (
@@ -24,12 +27,35 @@ def property_dimension(history: DataFrame) -> DataFrame:
 
     Load time decides, so a correction that is backfilled for an old date takes effect.
     """
-    recency = ["ingested_time", "extracted_at", "snapshot_date", "row_id"]
-    return latest_per_key(history, ["property_id"], recency).select(
+    return latest_per_key(history, ["property_id"], _LOAD_RECENCY).select(
         "property_id", F.col("property_id").alias("source_property_id"), *PROPERTY_ATTRIBUTES
     )
 
 
+def update_last_loaded(last_loaded: Table, history: Table) -> DataFrame:
+    """Bring a table of each property's most recently loaded row up to date, and give its rows.
+
+    Segments never change, so only new ones are ranked against the rows kept so far. If one of those
+    still wins although its segment is gone, the runner-up can be anywhere, and all rows are ranked.
+    """
+    columns = "property_id", *_LOAD_RECENCY, *PROPERTY_ATTRIBUTES, F.col(SEGMENT).alias("origin")
+    rows, version = history.read_with_segments().select(*columns), str(history.version())
+    is_held = F.col("origin").isin(history.segments())
+
+    def keep_best(candidates: DataFrame) -> DataFrame:
+        order = [*_LOAD_RECENCY, "is_held"]
+        best = latest_per_key(candidates.withColumn("is_held", is_held), ["property_id"], order)
+        last_loaded.overwrite(best.drop("is_held"), change_id=version)
+        return last_loaded.read()
+
+    if last_loaded.recover():
+        is_new = F.col("origin").isin(history.segments(int(last_loaded.last_change_id())))
+        updated = keep_best(last_loaded.read().union(rows.where(is_new)))
+        if updated.where(~is_held).isEmpty():
+            return updated
+    return keep_best(rows)
+
+
 def calendar_days(history: DataFrame) -> DataFrame:
     """One ``date_day`` for each day from the first snapshot to the last, gaps included."""
     span = history.agg(F.sequence(F.min("snapshot_date"), F.max("snapshot_date")).alias("days"))

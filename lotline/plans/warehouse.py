@@ -13,7 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.plans import facts, history, views
-from lotline.plans.dimensions import PROPERTY_ATTRIBUTES, date_dimension, property_dimension
+from lotline.plans.dimensions import (
+    PROPERTY_ATTRIBUTES,
+    date_dimension,
+    property_dimension,
+    update_last_loaded,
+)
 from lotline.plans.landing import FileAudit, Landing
 from lotline.plans.listing_star import ListingStar
 from lotline.plans.staging import DEFAULT_DISTRICT, Source, stage_listings, staging_statement
@@ -74,6 +79,7 @@ class Warehouse:
         self.fact = facts.fact_table(spark, f"{location}/gold/fact_snapshot", grain)
         self.star = ListingStar(spark, f"{location}/gold", country, self.history.grain())
         self.landed_counts = Table(spark, f"{location}/gold/landed_counts")
+        self.last_loaded = Table(spark, f"{location}/silver/last_loaded")
         self.check_results = Table(spark, f"{location}/gold/check_results")
         self._carry = carry
         self._default_district = default_district
@@ -150,20 +156,21 @@ class Warehouse:
         """Work the rows landed since the last call into all models, and into ``landed_counts``.
 
         This is the refresh for a stream: each property day keeps its newest load, in whatever order
-        and batches the loads come. The counts are written last and record how far it has come.
+        and batches the loads come. The counts follow the merge and record how far it has come.
         """
         self._recover()
         newest = self.landing.listings.greatest("row_id")
         staged = self.stage(self.landing.listings.read_above("row_id", self._last_counted_row()))
         history.merge_newest_loads(self.history, staged, self.fact, self._withdrawn())
-        self._update_dimensions()
 
         counts = staged.select("property_id", F.lit(1).alias("landed_rows"))
         if self.landed_counts.exists():
             counts = counts.union(self.landed_counts.read())
         totals = counts.groupBy("property_id").agg(F.sum("landed_rows").alias("landed_rows"))
         reached = self.landed_counts.last_change_id() if newest is None else str(newest)
-        self.landed_counts.overwrite(totals, change_id=reached)
+        self._update_dimensions(
+            lambda: self.landed_counts.overwrite(totals, change_id=reached), incremental=True
+        )
         self.publish()
 
     def backfill(self, first: date, last: date, merge_waiting: bool = True) -> QualityReport:
@@ -280,12 +287,18 @@ class Warehouse:
         waiting = self.stage(self.landing.listings.read_above("ingested_time", mark))
         history.merge_history(self.history, waiting.where(~self._withdrawn()), full_refresh)
 
-    def _update_dimensions(self, *other_writes: Callable[[], None]) -> None:
+    def _update_dimensions(
+        self, *other_writes: Callable[[], None], incremental: bool = False
+    ) -> None:
+        def write_properties() -> None:
+            rows = update_last_loaded(self.last_loaded, self.history) if incremental else snapshots
+            self.dim_property.overwrite(property_dimension(rows))
+
         snapshots = self.history.read()
         write_side_by_side(
             self.spark,
             *other_writes,
-            lambda: self.dim_property.overwrite(property_dimension(snapshots)),
+            write_properties,
             lambda: self.dim_date.overwrite(date_dimension(snapshots)),
         )
         if self.star.country:

@@ -120,6 +120,11 @@ class Table:
         """All rows, or those of some periods. Columns added later are null in older rows."""
         return self._read_segments(None if periods is None else self._segments_of(periods))
 
+    def read_with_segments(self) -> DataFrame:
+        """All rows, each with the name of the ``segment`` that holds it."""
+        schema = StructType.fromJson(self._ready_state().schema)
+        return self._scan(schema.add(SEGMENT, "string"), [self.data_path])
+
     def read_between(self, column: str, first: date, last: date) -> DataFrame:
         """The rows of a range of the date that places them, opening no other dated period."""
         rows = self.read(self.periods_between(first, last))
@@ -143,8 +148,12 @@ class Table:
 
     def periods(self, changed_since: int = 0) -> set[str]:
         """The stored periods, or those of them that were written after a ``version``."""
-        named = (name.partition(".") for name in self._segments_in(self.data_path))
-        return {period for period, _, change in named if int(change) > changed_since}
+        return {name.partition(".")[0] for name in self.segments(changed_since)}
+
+    def segments(self, changed_since: int = 0) -> set[str]:
+        """The stored segments, or those of them that were written after a ``version``."""
+        names = self._segments_in(self.data_path)
+        return {name for name in names if int(name.partition(".")[2]) > changed_since}
 
     def periods_of(self, rows: DataFrame) -> set[str]:
         """The periods in which these rows belong. Their number is bounded by the calendar."""
@@ -312,9 +321,9 @@ class Table:
         self._files.move_folders(source, target, [f"{SEGMENT}={name}" for name in segments])
 
     def _read_segments(self, segments: Collection[str] | None) -> DataFrame:
-        schema = StructType.fromJson(self._ready_state().schema)
         if segments is None:
-            return self._scan(schema.add(SEGMENT, "string"), [self.data_path]).drop(SEGMENT)
+            return self.read_with_segments().drop(SEGMENT)
+        schema = StructType.fromJson(self._ready_state().schema)
         folders = [f"{self.data_path}/{SEGMENT}={name}" for name in sorted(segments)]
         return self._scan(schema, folders) if folders else small_frame(self.spark, [], schema)
 

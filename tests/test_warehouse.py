@@ -262,6 +262,22 @@ def test_a_stream_keeps_all_layers_current_across_a_crash(warehouse, tmp_path, m
     assert rows_of(warehouse.landed_counts.read()) == Counter([("1", 2), ("2", 2), ("3", 1)])
 
 
+def test_a_batch_updates_the_properties_without_reading_old_days(warehouse, tmp_path, monkeypatch):
+    def absorb(name, clock, *records):
+        warehouse.landing.load(write_csv(tmp_path / name, HEADER, *records), clock)
+        warehouse.absorb_landed()
+        return dict(warehouse.dim_property.read().select("property_id", "city").collect())
+
+    warehouse.absorb_landed()
+    with monkeypatch.context() as patch, unreadable(warehouse.history.path, str(MONDAY.date())):
+        patch.setattr(warehouse.dim_date, "overwrite", lambda rows: None)
+        cities = absorb("b.csv", TUESDAY, '1,t,5,,"9 Ash, Oak"', "3,t,5")
+    assert cities == {"1": "Oak", "2": "Elm", "3": None}
+
+    warehouse.withdraw(TUESDAY, WEDNESDAY)
+    assert absorb("c.csv", WEDNESDAY, '2,t,6,,"9 Ash, Fir"') == {"1": "Elm", "2": "Fir"}
+
+
 def test_the_command_line_tells_a_mistake_from_failed_checks(spark, tmp_path, capsys):
     assert main(["check", str(tmp_path)]) == 2
     assert "has not been built" in capsys.readouterr().err
