@@ -192,8 +192,9 @@ def staging_statement(
 
     ``source`` only has to have the columns of ``landed``. Rules are read anew with every query.
     """
-    cleaned = {name: F.col(name) for name in source.select({}).columns} | _cleaned(source)
-    matched = source.select(_cleaned(source)).withColumn("_by_keyword", F.lit(""))
+    fields = _cleaned(source)
+    cleaned = {name: F.col(name) for name in source.select({}).columns} | fields
+    matched = source.select(fields).withColumn("_by_keyword", F.lit(""))
     kept = [name for name in cleaned if name not in (*STAGED_COLUMNS, "address")]
     staged = {name: F.col(name) for name in (*kept, *STAGED_COLUMNS)} | {
         "district": F.coalesce(*_ranked_clues(default_district).values()),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lotline.plans.history import LISTING_RECENCY
 from lotline.schemas import AMOUNT, FACT_COLUMNS
-from lotline.sources.table import SEGMENT
+from lotline.sources.table import SEGMENT, Table
 
 # The session views under which the models over a folder of input tables are published.
 SESSION_VIEWS = {
@@ -62,6 +62,14 @@ def published_figures(spark: SparkSession, sql_names: Mapping[str, str]) -> Data
     return reduce(DataFrame.union, (described(*names) for names in sql_names.items()))
 
 
+def store_published_figures(figures: Table, sql_names: Mapping[str, str]) -> None:
+    """Store the ``published_figures`` as the session of the table ``figures`` sees them now.
+
+    A write to a table lists the partitions that it reads with a task per core, not one per folder.
+    """
+    figures.overwrite(published_figures(figures.spark, sql_names))
+
+
 def _first_rows(table: str, order: str) -> str:
     place = f"CAST(row_number() OVER (PARTITION BY property_id ORDER BY {order}) AS BIGINT)"
     return f"(SELECT *, {place} AS row_num FROM {table}) WHERE row_num = 1"

@@ -149,8 +149,8 @@ class Warehouse:
             self.district_rules.overwrite(rules)
         self._merge_waiting(full_refresh)
         self._update_dimensions(lambda: facts.merge_facts(self.fact, self.history, full_refresh))
-        self.publish()
-        return RefreshReport(first_run, audits, self.run_checks(clock))
+        quality, _ = write_side_by_side(self.spark, lambda: self.run_checks(clock), self.publish)
+        return RefreshReport(first_run, audits, quality)
 
     def absorb_landed(self) -> None:
         """Work the rows landed since the last call into all models, and into ``landed_counts``.

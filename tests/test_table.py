@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from lotline.plans.views import store_published_figures
 from lotline.session import small_frame
 from lotline.sources import table as table_module
 from lotline.sources.files import Files
@@ -163,6 +164,19 @@ def test_another_session_sees_every_change_under_the_tables_name(spark, table):
         rival.overwrite(spark.range(1))
 
 
+def test_figures_of_a_published_table_take_no_task_per_day(spark, tmp_path):
+    stored = Table(spark, str(tmp_path / "days"), "day")
+    stored.sql_name = "many.days"
+    stored.overwrite(spark.range(150).selectExpr("date'2025-01-01' + int(id) day"))
+    figures, tracker = Table(spark.newSession(), str(tmp_path)), spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    store_published_figures(figures, {"gold.days": stored.sql_name})
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < 150
+    assert rows_of(figures.read(), "kind", "n_rows") == Counter([("table", 150)])
+
+
 @pytest.mark.parametrize("day_of_row", ["id div 100", "id % 12"])
 def test_each_day_gets_one_file_whether_or_not_rows_lie_in_date_order(
     spark, tmp_path, monkeypatch, day_of_row
