@@ -26,6 +26,11 @@ def rows_with_keys(stored: DataFrame, delta: DataFrame, keys: Sequence[str]) ->
     return lookup_join(stored, delta.select(*keys).distinct(), keys, "left_semi", nulls_match=True)
 
 
+def rows_without_keys(stored: DataFrame, delta: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key does not occur in ``delta``: those that a merge would keep."""
+    return lookup_join(stored, delta.select(*keys).distinct(), keys, "left_anti", nulls_match=True)
+
+
 def replace_keys(
     stored: DataFrame, delta: DataFrame, keys: Sequence[str], remove: DataFrame | None = None
 ) -> DataFrame:
@@ -36,8 +41,7 @@ def replace_keys(
     outdated = delta.select(*keys)
     if remove is not None:
         outdated = outdated.unionByName(remove.select(*keys))
-    kept = lookup_join(stored, outdated.distinct(), keys, "left_anti", nulls_match=True)
-    return kept.unionByName(delta, allowMissingColumns=True)
+    return rows_without_keys(stored, outdated, keys).unionByName(delta, allowMissingColumns=True)
 
 
 def unseen_rows(

@@ -44,7 +44,7 @@ def merge_facts(fact: Table, history: DataFrame | Table, full_refresh: bool = Fa
     mark = fact.high_water_mark("digested_time") or EMPTY_FACT_MARK
     recent = history.read_above("ingested_time", mark, or_at=True) if is_stored else history
     delta = snapshot_facts(recent).where(F.col("digested_time") >= mark)
-    fact.upsert(delta, PROPERTY_DAY, key_fixes_date=True)
+    fact.upsert(delta, PROPERTY_DAY, from_scan=is_stored, key_fixes_date=True)
 
 
 def latest_facts(facts: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotline.operators.joins import null_safe_join
 from lotline.plans import facts, history, views
 from lotline.plans.dimensions import (
     PROPERTY_ATTRIBUTES,
@@ -277,8 +278,11 @@ class Warehouse:
 
         def totals(name: str, table: Table) -> DataFrame:
             rows = table.read()
-            by_day = rows.groupBy(F.lit(name).alias("table_name"), "snapshot_date")
-            return by_day.agg(*views.control_figures(rows))
+            figures = rows.groupBy("snapshot_date").agg(*views.control_figures(rows))
+            # Taken together with the distinct count, the sums would be shuffled once per property.
+            distinct = figures.select("snapshot_date", "properties")
+            both = null_safe_join(figures.drop("properties"), distinct, ["snapshot_date"])
+            return both.select(F.lit(name).alias("table_name"), *figures.columns)
 
         return totals("history", self.history).union(totals("fact", self.fact))
 

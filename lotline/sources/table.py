@@ -18,14 +18,13 @@ from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, date, datetime, timedelta
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
-from lotline.operators.merge import greatest_value, replace_keys, rows_with_keys
+from lotline.operators.merge import greatest_value, rows_with_keys, rows_without_keys
 from lotline.session import input_bytes, setting, side_by_side, small_frame
 from lotline.sources.files import Files
-from lotline.sources.scratch import Scratch
 from lotline.sources.sql_names import publish_table
 
 Grain = Literal["day", "month"]
@@ -194,12 +193,11 @@ class Table:
         self._claim()
         self.recover()
         grain = None if self._dated_by is None else self.grain()
-        worth_checking = from_scan and input_bytes(rows) >= CHECK_ORDER_FROM_BYTES
         marks = {column: {} for column in self._marked if column in rows.columns}
         schema = rows.schema.toNullable().jsonValue()
         built = _State(self.version(), schema, grain, change_id, marks)
-        in_order = worth_checking and self._lies_in_order(rows, grain)
-        self._change(rows, self._segments_in(self.data_path), built, in_order)
+        with self._change(built, self.segments()) as staged:
+            self._stage(rows, staged, built, from_scan)
 
     def append(self, rows: DataFrame) -> None:
         """Add all rows or none, building the table if it is absent. No stored file is touched."""
@@ -213,6 +211,7 @@ class Table:
         delta: DataFrame,
         keys: Sequence[str],
         *,
+        from_scan: bool = False,
         key_fixes_date: bool = False,
         within: Collection[str] | None = None,
         remove: DataFrame | None = None,
@@ -224,24 +223,30 @@ class Table:
         find the latter, the stored key columns are searched: everywhere, or ``within`` some
         periods, or only among the undated rows if ``key_fixes_date`` says that a dated row can only
         be in the period of the rows that replace it.
+
+        The delta goes straight into its new segments, with ``from_scan`` as in ``overwrite``. Its
+        keys are read from there, and the stored rows that stay are added beside it.
         """
         if not self.recover():
-            self.overwrite(delta, change_id=change_id)
+            self.overwrite(delta, from_scan=from_scan, change_id=change_id)
             return
-        with Scratch(self.spark, "delta") as scratch:
-            seen, placement = Observation(), self._placement(self._state().grain)
-            delta = scratch.save(delta.observe(seen, F.collect_set(placement).alias("periods")))
-            outdated, periods = delta, set(seen.get["periods"])
+        delta, replaced = self.read(()).unionByName(delta, allowMissingColumns=True), set()
+        changed = self._changed_by(delta, change_id)
+        with self._change(changed, replaced) as staged:
+            self._stage(delta, staged, changed, from_scan)
+            outdated = self._read_staged(staged, changed)
+            periods = {name.partition(".")[0] for name in self._segments_in(staged)}
             if remove is not None:
-                outdated = delta.select(*keys).union(remove.select(*keys))
+                outdated = outdated.select(*keys).union(remove.select(*keys))
                 periods |= self.periods_of(remove) if key_fixes_date else set()
             stored = self.periods()
             searched = stored if within is None else stored.intersection(within)
             searched = (searched & {UNDATED} if key_fixes_date else searched) - periods
             if searched and (periods or remove is not None):
                 periods |= self.periods_of(rows_with_keys(self.read(searched), outdated, keys))
-            merged = replace_keys(self.read(periods), delta, keys, remove)
-            self.replace_periods(merged, periods, change_id)
+            replaced |= self._segments_of(periods)
+            if replaced:
+                self._stage(rows_without_keys(self.read(periods), outdated, keys), staged, changed)
 
     def replace_periods(
         self, rows: DataFrame, periods: Collection[str], change_id: str | None = None
@@ -251,9 +256,9 @@ class Table:
         The rows may be computed from the table itself. The change either does not happen or can
         be completed by ``recover``.
         """
-        state = self._ready_state()
-        changed = replace(state, schema=self._widened(state, rows), change_id=change_id)
-        self._change(rows, self._segments_of(periods), changed)
+        changed = self._changed_by(rows, change_id)
+        with self._change(changed, self._segments_of(periods)) as staged:
+            self._stage(rows, staged, changed)
 
     def recover(self) -> bool:
         """Complete the pending change, if there is one, and tell whether the table exists."""
@@ -273,17 +278,16 @@ class Table:
             segments = self._segments_in(self.data_path)
             publish_table(self.spark, self.sql_name, self.data_path, schema, SEGMENT, segments)
 
-    def _change(
-        self, rows: DataFrame, replaced: Collection[str], outcome: _State, in_order: bool = False
-    ) -> None:
-        segment = F.concat(self._placement(outcome.grain), F.lit(f".{outcome.number + 1}"))
-        placed = rows.select("*", segment.alias(SEGMENT))
-        if outcome.grain and not in_order:
-            placed = self._gathered(placed)
+    def _changed_by(self, rows: DataFrame, change_id: str | None) -> _State:
+        state = self._ready_state()
+        return replace(state, schema=self._widened(state, rows), change_id=change_id)
+
+    @contextmanager
+    def _change(self, outcome: _State, replaced: set[str]) -> Iterator[str]:
+        """A folder whose segments take the place of those ``replaced`` when the block ends."""
         staged = self._files.new_folder(f"{self.path}/staged", "change")
         try:
-            with _table_settings(rows.sparkSession):
-                placed.write.parquet(staged.path, partitionBy=SEGMENT)
+            yield staged.path
             marks = self._updated_marks(outcome, replaced, staged.path)
         except Exception:
             staged.remove()
@@ -293,6 +297,18 @@ class Table:
         self.recover()
         staged.remove()
 
+    def _stage(self, rows: DataFrame, staged: str, state: _State, from_scan: bool = False) -> None:
+        segment = F.concat(self._placement(state.grain), F.lit(f".{state.number + 1}"))
+        placed = rows.select("*", segment.alias(SEGMENT))
+        worth_checking = from_scan and input_bytes(rows) >= CHECK_ORDER_FROM_BYTES
+        if state.grain and not (worth_checking and self._lies_in_order(rows, state.grain)):
+            placed = self._gathered(placed)
+        with _table_settings(rows.sparkSession):
+            placed.write.parquet(staged, mode="append", partitionBy=SEGMENT)
+
+    def _read_staged(self, staged: str, state: _State) -> DataFrame:
+        return self._scan(StructType.fromJson(state.schema).add(SEGMENT, "string"), [staged])
+
     def _gathered(self, placed: DataFrame) -> DataFrame:
         """Each period's rows together; adaptive execution splits a large period again."""
         undated, implied = F.col(SEGMENT).startswith(UNDATED), self._implied
@@ -307,10 +323,10 @@ class Table:
             for column, noted in state.marks.items()
         }
         if marks and self._segments_in(staged):
-            schema = StructType.fromJson(state.schema).add(SEGMENT, "string")
+            schema = StructType.fromJson(state.schema)
             instants = {name for name in marks if schema[name].dataType == TimestampType()}
             maxima = (F.max(F.unix_micros(name) if name in instants else name) for name in marks)
-            written = self._scan(schema, [staged]).groupBy(SEGMENT).agg(*maxima)
+            written = self._read_staged(staged, state).groupBy(SEGMENT).agg(*maxima)
             for name, *values in written.collect():
                 for column, most in zip(marks, values, strict=True):
                     if most is not None:

@@ -149,6 +149,13 @@ def test_a_delta_is_computed_once_and_its_files_are_only_moved(spark, table, tmp
     assert staged == {file.stat().st_ino for file in tmp_path.glob("*/data/*-02-*/*.parquet")}
 
 
+def test_a_delta_is_written_nowhere_but_into_its_segments(spark, table):
+    with recorded_writes() as writes:
+        table.upsert(small_frame(spark, [("c", JANUARY, 5), ("b", MARCH, 6)], SCHEMA), ["key"])
+    assert [path.startswith(f"{table.path}/staged/") for path in writes] == [True]
+    assert values_of(table.read(), "value") == [1, 4, 5, 6]
+
+
 def test_another_session_sees_every_change_under_the_tables_name(spark, table):
     table.sql_name, reader = f"by_{table.grain()}.things", spark.newSession()
     table.publish()
