@@ -14,6 +14,9 @@ _ZERO = (
     r" *+\z"
 )
 
+# The usual spelling of a whole number, which needs no detour through a decimal.
+_PLAIN_INTEGER = r"\A-?[0-9]{1,9}+(?:\.0*+)?\z"
+
 
 def without_commas(text: Column) -> Column:
     """The text without its thousands separators."""
@@ -33,7 +36,8 @@ def parse_integer(text: Column) -> Column:
     """Read text whose value is a whole number: ``3.0`` is 3, while ``3.5`` gives null."""
     nearest = parse_decimal(text, "decimal(10,0)").try_cast("int")
     nothing_lost = _significant_digits(text) == _significant_digits(nearest.cast("string"))
-    return F.when(nothing_lost, nearest)
+    plain = F.substring_index(text, ".", 1).try_cast("int")
+    return F.when(text.rlike(_PLAIN_INTEGER), plain).when(nothing_lost, nearest)
 
 
 def _significant_digits(number: Column) -> Column:

@@ -10,6 +10,9 @@ MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 _END_OF_YEAR_9999_MILLIS = 253_402_300_800_000
 
+# Whole milliseconds well before the year 9999, which need no detour through a decimal.
+_PLAIN_MILLIS = r"\A[0-9]{1,14}+\z"
+
 _DATE = r"\A *(?!0000)([0-9]{4})(-?)([0-9]{2})\2([0-9]{2}) *\z"
 _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _ISO_CLOCK = r"[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]++)?"
@@ -21,7 +24,9 @@ def parse_date(text: Column, other_formats: Sequence[str] = ()) -> Column:
 
     Other text and impossible days give null.
     """
-    iso = F.when(text.rlike(_DATE), F.regexp_replace(text, _DATE, "$1-$3-$4"))
+    digits = F.replace(F.trim(text), F.lit("-"))
+    parts = digits.substr(1, 4), digits.substr(5, 2), digits.substr(7, 2)
+    iso = F.when(text.rlike(_DATE), F.concat_ws("-", *parts))
     others = (F.try_to_date(F.trim(text), pattern) for pattern in other_formats)
     return F.coalesce(iso.try_cast("date"), *others)
 
@@ -45,7 +50,8 @@ def parse_epoch_millis(text: Column) -> Column:
     to_micros = F.lit(r"\A[0-9]++(?:\.[0-9]{1,3}+)?+(?=[0-9]*+\z)")
     millis = F.regexp_substr(F.trim(text), to_micros).try_cast("decimal(18,3)")
     instant = F.timestamp_micros((millis * 1000).cast("bigint"))
-    return F.when(millis < _END_OF_YEAR_9999_MILLIS, instant)
+    plain = F.when(text.rlike(_PLAIN_MILLIS), F.timestamp_millis(text.try_cast("bigint")))
+    return plain.when(millis < _END_OF_YEAR_9999_MILLIS, instant)
 
 
 def floor_divide(number: Column, divisor: int) -> Column:

@@ -15,6 +15,7 @@ from lotline.functions.text import blank_to_null, fold_case_and_spaces
 from lotline.functions.times import parse_date, parse_epoch_millis, parse_timestamp, utc_date
 from lotline.schemas import AMOUNT, LOT_AREA
 from lotline.session import small_frame
+from tests.support.helpers import plan_of
 from tests.support.tables import at
 
 
@@ -96,6 +97,18 @@ def test_epoch_milliseconds(spark):
     check(spark, parse_epoch_millis, readable | dict.fromkeys(others))
 
 
+def test_plain_spellings_are_read_directly_up_to_their_limits(spark):
+    texts = spark.range(1).selectExpr("string(id) given")
+    for parse in (parse_integer, parse_date, parse_epoch_millis):
+        first_branch = plan_of(texts.select(parse(F.col("given")).alias("read"))).split("WHEN")[1]
+        assert "THEN" in first_branch and "regexp_" not in first_branch
+
+    whole = {"999999999": 999_999_999, "1000000000": 10**9, "-007.00": -7, "7.": 7}
+    check(spark, parse_integer, whole | dict.fromkeys(["7.01", "9999999999", "7\n", "-"]))
+    instants = {"9" * 14: at("5138-11-16T09:46:39.999"), "1" + "0" * 14: at("5138-11-16T09:46:40")}
+    check(spark, parse_epoch_millis, instants | dict.fromkeys(["9" * 15, "7\n"]))
+
+
 def test_utc_day_of_an_instant(spark):
     instants = map(at, ["2025-03-01T00:00", "2025-02-28T23:59:59.999999", "1969-12-31T23:59"])
     check(spark, utc_date, {instant: instant.date() for instant in instants}, "given timestamp")
