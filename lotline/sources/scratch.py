@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from lotline.sources.files import Files
 
+# Spark's default, Snappy, leaves digests and digits about as large as they are.
+COMPRESSION = "zstd"
+
 _releasing: ContextVar[ExitStack | None] = ContextVar("releasing", default=None)
 
 
@@ -62,7 +65,7 @@ class Scratch:
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and read them back, which cuts lineage and gives a true size."""
         target = f"{self.path}/{next(self._numbers)}"
-        rows.write.parquet(target)
+        rows.write.parquet(target, compression=COMPRESSION)
         return self._spark.read.schema(rows.schema).parquet(target)
 
     def save_counting(self, rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:

@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType, TimestampType
 from lotline.operators.merge import greatest_value, rows_with_keys, rows_without_keys
 from lotline.session import input_bytes, setting, side_by_side, small_frame
 from lotline.sources.files import Files
+from lotline.sources.scratch import COMPRESSION
 from lotline.sources.sql_names import publish_table
 
 Grain = Literal["day", "month"]
@@ -304,7 +305,7 @@ class Table:
         if state.grain and not (worth_checking and self._lies_in_order(rows, state.grain)):
             placed = self._gathered(placed)
         with _table_settings(rows.sparkSession):
-            placed.write.parquet(staged, mode="append", partitionBy=SEGMENT)
+            placed.write.parquet(staged, "append", partitionBy=SEGMENT, compression=COMPRESSION)
 
     def _read_staged(self, staged: str, state: _State) -> DataFrame:
         return self._scan(StructType.fromJson(state.schema).add(SEGMENT, "string"), [staged])

@@ -258,6 +258,12 @@ def test_instants_are_stored_with_statistics_and_come_back_exactly(spark, tmp_pa
     assert footer.row_group(0).column(0).statistics.max == moment
 
 
+def test_stored_keys_take_little_more_room_than_their_16_bytes(spark, tmp_path):
+    keys = spark.range(20_000, numPartitions=1).selectExpr("md5(string(id)) key")
+    Table(spark, str(tmp_path)).overwrite(keys)
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 20 * 20_000
+
+
 def test_a_table_is_split_by_day_unless_told_otherwise_and_keeps_its_grain(spark, table, tmp_path):
     fresh, reopened = Table(spark, str(tmp_path / "fresh"), "day"), Table(spark, table.path, "day")
     before = table.periods()
