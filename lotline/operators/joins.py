@@ -66,6 +66,12 @@ def lookup_join(
     ).drop("_slice")
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark knows before running a join that these rows are small enough to broadcast."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+
 def hot_key_slices(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """For the hash of each key too large for one shuffle partition, the slices to deal it into."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

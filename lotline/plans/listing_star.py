@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.functions.times import date_number, utc_date
-from lotline.operators.joins import lookup_join
+from lotline.operators.joins import fits_broadcast, lookup_join
 from lotline.operators.merge import difference
 from lotline.plans.dimensions import PLACE, described_days, location_dimension, location_id
 from lotline.plans.history import keyed_table
@@ -73,7 +73,9 @@ class ListingStar:
         wide = with_valid_version(facts, self.versions.read(), validity)
         for key, dimension in lookups.items():
             keyed = dimension.withColumnRenamed("date_id", key)
-            wide = lookup_join(wide, keyed, [key], spread_by=PROPERTY_DAY, keys_like=facts)
+            # A broadcast join shuffles no facts, so none need be searched for hot keys.
+            shuffled = facts.limit(0) if fits_broadcast(keyed) else facts
+            wide = lookup_join(wide, keyed, [key], spread_by=PROPERTY_DAY, keys_like=shuffled)
         described = *PLACE, *validity, *of_the_day, "change_fiscal_year"
         return wide.select(_key(), *self.facts.columns()[1:6], *described)
 
