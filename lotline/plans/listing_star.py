@@ -53,7 +53,10 @@ class ListingStar:
         return {table.path.rsplit("/", 1)[1]: table for table in tables if self.country}
 
     def update(self, history: Table, snapshot_days: DataFrame) -> None:
-        """Build the tables, or merge in what has changed. ``snapshot_days`` is the calendar."""
+        """Build the tables, or merge in what has changed.
+
+        ``snapshot_days`` is the calendar from the history's first snapshot to its last.
+        """
         version = str(history.version())
         if not self.facts.recover() or self.facts.last_change_id() is None:
             self._build(history, snapshot_days, version)
@@ -82,10 +85,11 @@ class ListingStar:
     def _build(self, history: Table, snapshot_days: DataFrame, version: str) -> None:
         self.facts.overwrite(_with_keys(self._facts_of(_without_keys(history, "property_sk"))))
         snapshots, facts = history.read(), self.facts.read()
+        outlying = facts.where(_may_extend_calendar(history))
         write_side_by_side(
             history.spark,
             lambda: self.versions.overwrite(location_versions(snapshots, facts)),
-            lambda: self._write_lookups(snapshots, snapshot_days, facts),
+            lambda: self._write_lookups(snapshots, snapshot_days, outlying),
         )
         self.facts.replace_periods(self.facts.read(()), (), change_id=version)
 
@@ -102,7 +106,8 @@ class ListingStar:
             balance = _with_keys(scratch.save(difference(fresh, stored)))
             added, removed = balance.where("surplus > 0"), balance.where("surplus < 0")
             afterwards = self.facts.read().withColumn("surplus", F.lit(1)).unionByName(balance)
-            uses = afterwards.groupBy("price_changed_on").agg(F.sum("surplus").alias("n"))
+            outlying = afterwards.where(_may_extend_calendar(history))
+            uses = outlying.groupBy("price_changed_on").agg(F.sum("surplus").alias("n"))
             write_side_by_side(
                 history.spark,
                 lambda: replay_versions(self.versions, history_from, balance),
@@ -150,6 +155,15 @@ class ListingStar:
         return history.withColumn("country", F.lit(self.country))
 
 
+def _may_extend_calendar(history: Table) -> Column:
+    """Whether a fact's price-change day can lie outside the span of the snapshots.
+
+    The bounds are plain values, so a scan skips the files whose price changes all lie between them.
+    """
+    inner = history.inner_periods()
+    return ~F.col("price_changed_on").between(inner[0], inner[-1]) if inner else F.lit(True)
+
+
 def _without_keys(table: Table, key: str, periods: Collection[str] | None = None) -> DataFrame:
     """The undated rows of a ``keyed_table`` and those of ``periods``, made light for shuffles.
 

@@ -164,6 +164,12 @@ class Table:
         start = first.replace(day=1) if self._state().grain == "month" else first
         return {p for p in self.periods() if p == UNDATED or str(start) <= p <= str(last)}
 
+    def inner_periods(self) -> list[str]:
+        """In date order, the periods that are known to have both earlier and later rows."""
+        # Only a mark proves that a segment has rows, and only four-digit years sort as text.
+        noted = {name.partition(".")[0] for marks in self._state().marks.values() for name in marks}
+        return sorted(period for period in noted if period[0].isdigit())[1:-1]
+
     def high_water_mark(self, column: str) -> Mark | None:
         """The greatest stored value of a column; ``None`` if the table is absent or empty.
 

@@ -1,11 +1,15 @@
 """What the listing star reads to keep and join its lookups. The listings are made up."""
 
+from datetime import date
+
+import pytest
+
 from lotline.operators import joins
 from lotline.plans.dimensions import date_dimension
 from lotline.plans.history import history_table
 from lotline.plans.listing_star import ListingStar
 from lotline.session import setting
-from tests.support.helpers import plan_of, rows_of, unreadable
+from tests.support.helpers import plan_of, recorded_writes, rows_of, unreadable, values_of
 from tests.support.tables import at, frame, snapshot
 
 SNAPSHOTS = [
@@ -25,6 +29,25 @@ def stored_history(spark, folder, grain="day"):
     return history
 
 
+@pytest.mark.parametrize("grain", ["day", "month"])
+def test_the_calendar_seeks_only_price_changes_outside_its_span(spark, tmp_path, grain):
+    history = stored_history(spark, tmp_path, grain)
+    star = ListingStar(spark, str(tmp_path / "gold"), "XN", grain)
+    span = values_of(date_dimension(history.read()), "date_day")
+
+    def updated_calendar():
+        with recorded_writes() as writes:
+            star.update(history, date_dimension(history.read()))
+        (written,) = (rows for path, rows in writes.items() if path.startswith(star.calendar.path))
+        assert "LessThan(price_changed_on" in plan_of(written)
+        return values_of(star.calendar.read(), "date_day")
+
+    assert updated_calendar() == [date(2024, 12, 24), date(2025, 1, 10), *span, date(2025, 3, 9)]
+    corrected = snapshot(8, "a", "2025-02-02", date_price_changed_at=at("2024-11-11"))
+    history.upsert(frame(spark, "listing_history", [corrected]), ["property_sk"])
+    assert updated_calendar() == [date(2024, 11, 11), date(2025, 1, 10), *span, date(2025, 3, 9)]
+
+
 def test_facts_are_searched_for_hot_keys_only_if_a_lookup_shuffles(spark, tmp_path, monkeypatch):
     history = stored_history(spark, tmp_path)
     star = ListingStar(spark, str(tmp_path / "gold"), "XN")
