@@ -14,7 +14,7 @@ from lotline.plans.dimensions import PROPERTY_ATTRIBUTES, calendar_parts, locati
 from lotline.plans.snapshots import dated_rows
 from lotline.plans.staging import property_day_key
 from lotline.schemas import AMOUNT, FACT_COLUMNS, MEASURES, PROPERTY_DAY
-from lotline.sources.table import Grain, Table, write_side_by_side
+from lotline.sources.table import UNDATED, Grain, PeriodMarks, Table, write_side_by_side
 
 # The high-water mark of a fact table that exists but is empty.
 EMPTY_FACT_MARK = datetime(1900, 1, 1, tzinfo=UTC)
@@ -38,13 +38,15 @@ def merge_facts(fact: Table, history: DataFrame | Table, full_refresh: bool = Fa
     Of a stored history, only the segments that hold such loads are opened.
     """
     is_stored = isinstance(history, Table)
+    known = _inherited_marks(fact, history) if is_stored else None
     if full_refresh or not fact.exists():
-        fact.overwrite(snapshot_facts(history.read() if is_stored else history), from_scan=True)
+        rows = snapshot_facts(history.read() if is_stored else history)
+        fact.overwrite(rows, from_scan=True, period_marks=known)
         return
     mark = fact.high_water_mark("digested_time") or EMPTY_FACT_MARK
     recent = history.read_above("ingested_time", mark, or_at=True) if is_stored else history
     delta = snapshot_facts(recent).where(F.col("digested_time") >= mark)
-    fact.upsert(delta, PROPERTY_DAY, from_scan=is_stored, key_fixes_date=True)
+    fact.upsert(delta, PROPERTY_DAY, from_scan=is_stored, period_marks=known, key_fixes_date=True)
 
 
 def latest_facts(facts: DataFrame) -> DataFrame:
@@ -114,3 +116,12 @@ def listing_facts(snapshots: DataFrame) -> DataFrame:
         "contingent_type",
         "date_price_changed_id",
     )
+
+
+def _inherited_marks(fact: Table, history: Table) -> PeriodMarks | None:
+    """The history's newest loads as the fact's marks, if every row has the same period in both."""
+    filed_apart = history.read([UNDATED]).where(F.col("snapshot_date").isNotNull())
+    if fact.grain() != history.grain() or not filed_apart.isEmpty():
+        return None
+    newest = history.greatest_by_period("ingested_time")
+    return {period: {"digested_time": loaded} for period, loaded in newest.items()}

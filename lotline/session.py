@@ -55,6 +55,13 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(leaves.apply(at).stats().sizeInBytes()) for at in range(leaves.size()))
 
 
+def is_repeatable(rows: DataFrame) -> bool:
+    """Whether the same input always gives the same rows, with nothing left to chance or a clock."""
+    plan = rows._jdf.queryExecution().analyzed()
+    patterns = getattr(rows.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern")
+    return plan.deterministic() and not plan.containsPattern(patterns.CURRENT_LIKE())
+
+
 def small_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

@@ -23,13 +23,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
 from lotline.operators.merge import greatest_value, rows_with_keys, rows_without_keys
-from lotline.session import input_bytes, setting, side_by_side, small_frame
+from lotline.session import input_bytes, is_repeatable, setting, side_by_side, small_frame
 from lotline.sources.files import Files
 from lotline.sources.scratch import COMPRESSION
 from lotline.sources.sql_names import publish_table
 
 Grain = Literal["day", "month"]
 Mark = int | datetime
+# For each period, the greatest value of each marked column; instants are in microseconds.
+PeriodMarks = Mapping[str, Mapping[str, int | None]]
 
 SEGMENT = "segment"
 UNDATED = "undated"
@@ -189,13 +191,28 @@ class Table:
         is_instant = StructType.fromJson(state.schema)[column].dataType == TimestampType()
         return _EPOCH + most * _MICROSECOND if is_instant and most is not None else most
 
+    def greatest_by_period(self, column: str) -> dict[str, int]:
+        """A marked column's noted value for each period that has one, as in ``PeriodMarks``."""
+        greatest = {}
+        for name, most in self._state().marks.get(column, {}).items():
+            period = name.partition(".")[0]
+            greatest[period] = max(most, greatest.get(period, most))
+        return greatest
+
     def overwrite(
-        self, rows: DataFrame, *, from_scan: bool = False, change_id: str | None = None
+        self,
+        rows: DataFrame,
+        *,
+        from_scan: bool = False,
+        period_marks: PeriodMarks | None = None,
+        change_id: str | None = None,
     ) -> None:
         """Build the table anew. If the rows cannot be computed, it stays as it was.
 
         ``from_scan`` says that the rows come from files without a shuffle, so that they may still
-        lie in date order, and that it is cheap to find out.
+        lie in date order, and that it is cheap to find out. The pass that does so also finds their
+        marks. Rows copied from a table with the same periods need no such pass, if its
+        ``period_marks`` are given.
         """
         self._claim()
         self.recover()
@@ -203,8 +220,9 @@ class Table:
         marks = {column: {} for column in self._marked if column in rows.columns}
         schema = rows.schema.toNullable().jsonValue()
         built = _State(self.version(), schema, grain, change_id, marks)
-        with self._change(built, self.segments()) as staged:
-            self._stage(rows, staged, built, from_scan)
+        known = {}
+        with self._change(built, self.segments(), known) as staged:
+            known |= self._stage(rows, staged, built, from_scan, period_marks)
 
     def append(self, rows: DataFrame) -> None:
         """Add all rows or none, building the table if it is absent. No stored file is touched."""
@@ -219,6 +237,7 @@ class Table:
         keys: Sequence[str],
         *,
         from_scan: bool = False,
+        period_marks: PeriodMarks | None = None,
         key_fixes_date: bool = False,
         within: Collection[str] | None = None,
         remove: DataFrame | None = None,
@@ -231,22 +250,26 @@ class Table:
         periods, or only among the undated rows if ``key_fixes_date`` says that a dated row can only
         be in the period of the rows that replace it.
 
-        The delta goes straight into its new segments, with ``from_scan`` as in ``overwrite``. Its
-        keys are read from there, and the stored rows that stay are added beside it.
+        The delta goes straight into its new segments, with ``from_scan`` and ``period_marks`` as in
+        ``overwrite``. Its keys are read from there, and the stored rows that stay are added beside.
         """
         if not self.recover():
-            self.overwrite(delta, from_scan=from_scan, change_id=change_id)
+            self.overwrite(
+                delta, from_scan=from_scan, period_marks=period_marks, change_id=change_id
+            )
             return
         delta, replaced = self.read(()).unionByName(delta, allowMissingColumns=True), set()
-        changed = self._changed_by(delta, change_id)
-        with self._change(changed, replaced) as staged:
-            self._stage(delta, staged, changed, from_scan)
+        changed, known = self._changed_by(delta, change_id), {}
+        with self._change(changed, replaced, known) as staged:
+            of_delta = self._stage(delta, staged, changed, from_scan, period_marks)
             outdated = self._read_staged(staged, changed)
             periods = {name.partition(".")[0] for name in self._segments_in(staged)}
             if remove is not None:
                 outdated = outdated.select(*keys).union(remove.select(*keys))
                 periods |= self.periods_of(remove) if key_fixes_date else set()
             stored = self.periods()
+            # Stored rows may join the delta in a period, and then have a say in its marks.
+            known |= {period: marks for period, marks in of_delta.items() if period not in stored}
             searched = stored if within is None else stored.intersection(within)
             searched = (searched & {UNDATED} if key_fixes_date else searched) - periods
             if searched and (periods or remove is not None):
@@ -264,7 +287,7 @@ class Table:
         be completed by ``recover``.
         """
         changed = self._changed_by(rows, change_id)
-        with self._change(changed, self._segments_of(periods)) as staged:
+        with self._change(changed, self._segments_of(periods), {}) as staged:
             self._stage(rows, staged, changed)
 
     def recover(self) -> bool:
@@ -290,12 +313,15 @@ class Table:
         return replace(state, schema=self._widened(state, rows), change_id=change_id)
 
     @contextmanager
-    def _change(self, outcome: _State, replaced: set[str]) -> Iterator[str]:
-        """A folder whose segments take the place of those ``replaced`` when the block ends."""
+    def _change(self, outcome: _State, replaced: set[str], known: PeriodMarks) -> Iterator[str]:
+        """A folder whose segments take the place of those ``replaced`` when the block ends.
+
+        Those whose marks are not ``known`` by then are read back for them.
+        """
         staged = self._files.new_folder(f"{self.path}/staged", "change")
         try:
             yield staged.path
-            marks = self._updated_marks(outcome, replaced, staged.path)
+            marks = self._updated_marks(outcome, replaced, staged.path, known)
         except Exception:
             staged.remove()
             raise
@@ -304,14 +330,27 @@ class Table:
         self.recover()
         staged.remove()
 
-    def _stage(self, rows: DataFrame, staged: str, state: _State, from_scan: bool = False) -> None:
+    def _stage(
+        self,
+        rows: DataFrame,
+        staged: str,
+        state: _State,
+        from_scan: bool = False,
+        period_marks: PeriodMarks | None = None,
+    ) -> PeriodMarks:
+        """Write the rows into segments, and give those of their marks that are known already."""
         segment = F.concat(self._placement(state.grain), F.lit(f".{state.number + 1}"))
         placed = rows.select("*", segment.alias(SEGMENT))
-        worth_checking = from_scan and input_bytes(rows) >= CHECK_ORDER_FROM_BYTES
-        if state.grain and not (worth_checking and self._lies_in_order(rows, state.grain)):
+        in_order, known = False, {}
+        if state.grain and period_marks:
+            in_order, known = True, period_marks
+        elif state.grain and from_scan and input_bytes(rows) >= CHECK_ORDER_FROM_BYTES:
+            in_order, known = self._order_and_marks(rows, state)
+        if state.grain and not in_order:
             placed = self._gathered(placed)
         with _table_settings(rows.sparkSession):
             placed.write.parquet(staged, "append", partitionBy=SEGMENT, compression=COMPRESSION)
+        return known
 
     def _read_staged(self, staged: str, state: _State) -> DataFrame:
         return self._scan(StructType.fromJson(state.schema).add(SEGMENT, "string"), [staged])
@@ -323,21 +362,25 @@ class Table:
         restored = {name: sent[name].otherwise(value) for name, value in implied.items()}
         return placed.withColumns(sent).hint("rebalance", SEGMENT).withColumns(restored)
 
-    def _updated_marks(self, state: _State, replaced: Collection[str], staged: str) -> dict:
+    def _updated_marks(
+        self, state: _State, replaced: Collection[str], staged: str, known: PeriodMarks
+    ) -> dict:
         """The marks of the segments that stay, and those of the staged ones."""
         marks = {
             column: {name: most for name, most in noted.items() if name not in replaced}
             for column, noted in state.marks.items()
         }
-        if marks and self._segments_in(staged):
-            schema = StructType.fromJson(state.schema)
-            instants = {name for name in marks if schema[name].dataType == TimestampType()}
-            maxima = (F.max(F.unix_micros(name) if name in instants else name) for name in marks)
-            written = self._read_staged(staged, state).groupBy(SEGMENT).agg(*maxima)
-            for name, *values in written.collect():
-                for column, most in zip(marks, values, strict=True):
-                    if most is not None:
-                        marks[column][name] = most
+        new = {name: known.get(name.partition(".")[0], {}) for name in self._segments_in(staged)}
+        if unknown := [name for name, most in new.items() if marks.keys() - most.keys()]:
+            written = self._read_staged(staged, state)
+            if len(unknown) < len(new):
+                written = written.where(F.col(SEGMENT).isin(unknown))
+            for name, *values in written.groupBy(SEGMENT).agg(*_maxima(state)).collect():
+                new[name] = dict(zip(marks, values, strict=True))
+        for name, most in new.items():
+            for column in marks:
+                if most.get(column) is not None:
+                    marks[column][name] = most[column]
         return marks
 
     def _move_segments(self, segments: Sequence[str], source: str, target: str) -> None:
@@ -368,12 +411,26 @@ class Table:
     def _segments_of(self, periods: Collection[str]) -> set[str]:
         return {name for name in self._segments_in(self.data_path) if name.split(".")[0] in periods}
 
-    def _lies_in_order(self, rows: DataFrame, grain: Grain | None) -> bool:
+    def _order_and_marks(self, rows: DataFrame, state: _State) -> tuple[bool, PeriodMarks]:
+        """In one pass, whether the rows lie in date order, and their marks unless they can vary."""
+        placement = self._placement(state.grain).alias(SEGMENT)
+        places = rows.select(F.spark_partition_id().alias("_task"), placement, *state.marks)
+        greatest = (F.max(name).alias(name) for name in state.marks)
+        per_file = places.groupBy("_task", SEGMENT).agg(F.count("*"), *greatest)
+        figures = per_file.rollup(SEGMENT).agg(F.size(F.collect_set("_task")), *_maxima(state))
+        n_tasks, files, marks = 0, [], {}
+        for period, tasks, *values in figures.collect():
+            if period is None:
+                n_tasks = tasks
+            else:
+                files.append(tasks)
+                marks[period] = dict(zip(state.marks, values, strict=True))
+        return self._lies_in_order(files, n_tasks), marks if is_repeatable(rows) else {}
+
+    @staticmethod
+    def _lies_in_order(files_by_period: Sequence[int], n_tasks: int) -> bool:
         """Whether the tasks would write few more files than the one that each period needs."""
-        places = rows.select(F.spark_partition_id(), self._placement(grain)).toDF("task", "period")
-        counts = F.count("*"), F.count_distinct("task"), F.size(F.collect_set("period"))
-        n_files, n_tasks, n_periods = places.distinct().agg(*counts).first()
-        return n_files <= n_periods + _EXTRA_FILES_PER_TASK * n_tasks
+        return sum(files_by_period) <= len(files_by_period) + _EXTRA_FILES_PER_TASK * n_tasks
 
     def _widened(self, state: _State, rows: DataFrame) -> dict:
         schema = StructType.fromJson(state.schema)
@@ -441,6 +498,13 @@ def _table_settings(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def _maxima(state: _State) -> list[Column]:
+    """The greatest value of each marked column, as it is noted."""
+    schema = StructType.fromJson(state.schema)
+    instants = {name for name in state.marks if schema[name].dataType == TimestampType()}
+    return [F.max(F.unix_micros(name) if name in instants else name) for name in state.marks]
+
+
 def _period(day: Column | str | None, grain: Grain | None) -> Column:
     if grain is None:
         return F.lit(UNDATED)
