Build the date dimension from the outer periods in warehouse_catalog

Symptom: Each rebuild of the date dimension read the whole history to learn its first and last day.
Evidence: On 1.5 million history rows, the two rebuilds read 1.50 and 1.99 million rows in 274 tasks.
Fix: Read only the periods that can hold those days: the first, the last and the undated one, which can hold rows of any date.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1969 -> 1364 s, shuffle 9.00 -> 9.00 GB, spill 0.00 -> 0.00 GB, read 7.18 -> 6.95 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 906 -> 906 MB; at 6 GB of input CPU 8855 -> 5998 s, shuffle 67.28 -> 67.23 GB, spill 0.45 -> 0.45 GB, read 38.41 -> 38.08 GB, longest task 47 -> 33 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 1394 -> 1410 s, shuffle 10.78 -> 10.78 GB, spill 0.00 -> 0.00 GB, read 7.49 -> 7.34 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -299,11 +299,13 @@ class Warehouse:
             self.dim_property.overwrite(property_dimension(rows))
 
         snapshots = self.history.read()
+        # The calendar needs only the first and the last date, which no inner period holds.
+        outermost = self.history.read(self.history.periods() - {*self.history.inner_periods()})
         write_side_by_side(
             self.spark,
             *other_writes,
             write_properties,
-            lambda: self.dim_date.overwrite(date_dimension(snapshots)),
+            lambda: self.dim_date.overwrite(date_dimension(outermost)),
         )
         if self.star.country:
             self.star.update(self.history, self.dim_date.read())

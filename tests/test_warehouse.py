@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from lotline.analytics import queries as reports
 from lotline.cli import main
+from lotline.plans.dimensions import date_dimension
 from lotline.plans.facts import latest_facts
 from lotline.plans.history import latest_listings
 from lotline.plans.listing_star import ListingStar
@@ -28,7 +29,7 @@ from tests.support.helpers import (
     values_of,
     write_csv,
 )
-from tests.support.tables import at
+from tests.support.tables import at, frame, snapshot
 
 HEADER = "property_id,extracted_at,price,listing_status,address"
 MONDAY, TUESDAY = at("2025-08-04T23:00"), at("2025-08-05T23:00")
@@ -169,6 +170,25 @@ def test_a_days_work_opens_and_rewrites_only_that_day(spark, warehouse, tmp_path
     assert ["2025-08-06" in path for path in compared.inputFiles()] == [True]
 
 
+@pytest.mark.parametrize("grain, odd_key_day", [("day", "2024-12-30"), ("month", "2025-04-02")])
+def test_the_calendar_opens_no_period_between_the_first_and_the_last(
+    spark, open_warehouse, rules_file, monkeypatch, grain, odd_key_day
+):
+    rows = [
+        snapshot(1, None, "2025-01-15"),
+        *[snapshot(2, "a", "2025-02-10")] * 2,
+        snapshot(3, "a", "2025-03-20"),
+        snapshot(4, "b", None),
+        snapshot(5, "c", odd_key_day, property_sk="taken over"),
+    ]
+    snapshots, adopted = frame(spark, "listing_history", rows), open_warehouse(grain=grain)
+    adopted.adopt(frame(spark, "raw_listings", []), snapshots, read_rules_file(spark, rules_file))
+    monkeypatch.setattr(adopted.dim_property, "overwrite", lambda rows: None)
+    with unreadable(adopted.history.path, "2025-02"):
+        adopted.refresh([], MONDAY)
+    assert rows_of(adopted.dim_date.read()) == rows_of(date_dimension(snapshots))
+
+
 def test_published_views_equal_the_models(spark, open_warehouse, awkward_dir):
     adopted = open_warehouse(grain="month", default_district="it's \\ odd")
     adopted.adopt(*(read(spark, awkward_dir) for read in (read_landing, read_history, read_rules)))
